@@ -5,11 +5,14 @@ writes, ``plans`` and ``streaming`` compose them into batch and continuous jobs,
 report over a folder of tables.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+from tillbridge import codes, settings
+from tillbridge.operators import components
+from tillbridge.sources import database, protocol, rest
+
 __version__ = "0.1.0"
 
-# The few functions that run inside tasks travel with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# These modules hold all that runs inside tasks. It travels with the task, so executors need no copy of the package.
+for _module in (codes, settings, components, database, protocol, rest):
+    cloudpickle.register_pickle_by_value(_module)

@@ -2,15 +2,16 @@
 
 ``from_json`` alone is too forgiving for texts that may be damaged: it ignores whatever follows the first value,
 and answers a syntax error just as it answers an empty object. A cut-off payload would then read as "no price"
-and zero the price in the shop. So a text is first parsed in front of an end mark, which the parser reaches only
+and zero the price in the shop. So a text is parsed in front of an end mark, which the parser reaches only
 if the text is exactly one well-formed value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end of document"
+_FLAWED = "flawed_text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FLAWED}
 
 
 def _parse_between(before: str, text: Column | str, after: str, schema: str) -> Column:
@@ -28,19 +29,32 @@ def read_fields(text: Column | str, fields: str) -> Column:
     return F.from_json(text, fields, _STRICT)
 
 
+def _read_flawless(text: Column | str, data_type: str) -> Column:
+    """In a single pass, the value of a text that is well-formed and fits the type throughout; otherwise null."""
+    schema = f"value ARRAY<{data_type}>, `{_END}` INT, {_FLAWED} STRING"
+    parsed = _parse_between('{"value":[', text, f',null],"{_END}":1}}', schema)
+
+    def is_flawless(found: Column) -> Column:
+        is_alone = (F.array_size(found["value"]) == 2) & F.get(found["value"], 1).isNull()
+        return is_alone & found[_END].isNotNull() & found[_FLAWED].isNull()
+
+    return F.get(F.filter(F.array(parsed), is_flawless), 0)["value"][0]
+
+
 def parse_object(text: Column | str, fields: str) -> Column:
-    """The declared fields of a JSON object, or null if the text is anything else."""
-    return F.when(is_json_object(text), read_fields(text, fields))
+    """The declared fields of a JSON object, or null if the text is anything else. A field of another type is null."""
+    return F.coalesce(_read_flawless(text, f"STRUCT<{fields}>"), F.when(is_json_object(text), read_fields(text, fields)))
 
 
 def parse_array(text: Column | str, fields: str) -> Column:
-    """The entries of a JSON array with their declared fields, or null if the text is anything else."""
-    well_formed = _parse_between('{"value":', text, f',"{_END}":1}}', f"`{_END}` INT")[_END] == 1
-    objects = F.get(_parse_between("[", text, "]", f"ARRAY<ARRAY<STRUCT<{fields}>>>"), 0)
-    # One entry that is no object spoils the typed read. Only then are the entries read one by one.
-    entry_texts = F.get(_parse_between("[", text, "]", "ARRAY<ARRAY<STRING>>"), 0)
+    """The entries of a JSON array with their declared fields, or null if the text is anything else.
+
+    An entry of the wrong shape would spoil a typed read of the whole array, so such an array is read entry by entry.
+    """
+    well_formed = _parse_between('{"value":', text, f',"{_END}":1}}', f"`{_END}` INT")[_END].isNotNull()
+    entry_texts = F.when(well_formed, F.get(_parse_between("[", text, "]", "ARRAY<ARRAY<STRING>>"), 0))
     one_by_one = F.transform(entry_texts, lambda entry: read_fields(entry, fields))
-    return F.when(well_formed, F.coalesce(objects, one_by_one))
+    return F.coalesce(_read_flawless(text, f"ARRAY<STRUCT<{fields}>>"), one_by_one)
 
 
 def entries(array: Column | str) -> Column:

@@ -36,7 +36,7 @@ def blank_as_null(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null, empty or only white space. Never null."""
-    return or_empty(F.ltrim(text, F.lit(WHITE_SPACE))) == ""
+    return ~F.rlike(or_empty(text), F.lit(r"\P{IsWhite_Space}"))
 
 
 def unpadded(text: Column | str) -> Column:

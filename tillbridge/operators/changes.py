@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbridge.codes import CHANGE_KINDS, SKU_KINDS, Kind
 from tillbridge.functions.documents import evaluated_once, is_json_object
 from tillbridge.functions.text import fullmatch, is_blank, sku_order
-from tillbridge.operators.keyed import last_per_key, look_up
+from tillbridge.operators.keyed import last_per_key, look_up, reusable
 from tillbridge.operators.numbering import top
 
 # A change replaces the older ones with the same key. Without the store in it, another store's stock would hide ours.
@@ -31,28 +31,28 @@ def pending(log: DataFrame, kinds: Sequence[int] = CHANGE_KINDS) -> DataFrame:
     return log.where(is_pending(kinds)).select(*CHANGE_COLUMNS)
 
 
-def _has_valid_item() -> Column:
-    is_category_id = fullmatch("item", "0*[1-9][0-9]*")
-    return F.when(F.col("kind") == Kind.CATEGORY, is_category_id).otherwise(~is_blank("item"))
+def _is_category_id() -> Column:
+    return fullmatch("item", "0*[1-9][0-9]*")
 
 
 def with_target(changes: DataFrame) -> DataFrame:
     """The changes that name a SKU or a category id, with that ``target``: product or category."""
-    target = F.expr(f"IF(kind = {Kind.CATEGORY}, 'category', 'product')")
-    return changes.where(_has_valid_item()).withColumn("target", target)
+    is_category = F.col("kind") == Kind.CATEGORY
+    valid = changes.where(F.when(is_category, _is_category_id()).otherwise(~is_blank("item")))
+    return valid.withColumn("target", F.when(is_category, "category").otherwise("product"))
 
 
 def _reject_reason() -> Column:
     return (
         F.when(is_blank("item"), "blank_item")
-        .when(~_has_valid_item(), "bad_category_id")
+        .when((F.col("kind") == Kind.CATEGORY) & ~_is_category_id(), "bad_category_id")
         .when((F.col("kind") != Kind.STOCK) & ~is_json_object("payload"), "unreadable_payload")
     )
 
 
 def with_reject_reason(changes: DataFrame) -> DataFrame:
     """Add the ``reason`` why a change cannot be used; null for a readable one."""
-    return changes.withColumn("reason", evaluated_once(_reject_reason()))
+    return changes.withColumn("reason", _reject_reason())
 
 
 def readable(changes: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def acknowledge(log: DataFrame, confirmed: DataFrame) -> DataFrame:
     key = F.struct(*CHANGE_KEY).alias("key")
     queue = log.where(is_pending()).withColumn("key", key)
     marks = (
-        queue.join(confirmed.selectExpr("change_id AS id").distinct(), "id")
+        queue.join(reusable(confirmed.selectExpr("change_id AS id").distinct()), "id")
         .groupBy("key")
         .agg(F.expr("max(id) AS confirmed_id"))
     )

@@ -1,13 +1,19 @@
 """One row per key, and joins that stay even when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbridge.sources.workspace import materialize
+
 # A key with more than this share of the rows is spread over many tasks. At most 1 / HOT_SHARE keys can be hot.
 HOT_SHARE = 0.001
 
+# Slices land on partitions by hash. With many to a partition, their chance collisions even out.
+_SLICES_PER_PARTITION = 128
+
 
 def _one_per_key(
     pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[Column]
@@ -41,22 +47,39 @@ def is_small(table: DataFrame) -> bool:
     return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that several steps read: stored once, unless their sources are so small that reading those again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def _hot_shares(rows: DataFrame, key: str) -> dict[int, float]:
+    """The hash of each hot key with its share of the rows, from one pass with a frequent-items sketch."""
+    sketch = f"approx_top_k(xxhash64({key}), {math.ceil(1 / HOT_SHARE)})"
+    total, commonest = rows.selectExpr("count(*)", sketch).first()
+    return {key_hash: count / total for key_hash, count in commonest if count > HOT_SHARE * total}
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
+    all_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {key_hash: math.ceil(share * all_slices) for key_hash, share in _hot_shares(rows, key).items()}
+    pairs = ", ".join(f"{key_hash}L, {slices}" for key_hash, slices in hot.items())
+    slices = F.expr(f"coalesce(try_element_at(CAST(map({pairs}) AS MAP<BIGINT, INT>), xxhash64({key})), 1)")
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), slices))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table with one row per key onto rows among which a key, or null, may be hot.
 
-    A small table is broadcast. Otherwise one pass over the key column finds the hot keys; their rows are salted
-    across all shuffle partitions, and only their table rows are repeated to match. The salt is a hash of the
-    ``spread_by`` columns, which should tell the rows apart, so a repeated task routes every row as before.
+    A table that proves small is broadcast. Otherwise the rows of each hot key are salted into slices, as many as its
+    share calls for, and only its table row is repeated to match. The salt is a hash of the ``spread_by`` columns,
+    which should tell the rows apart, so a repeated task routes every row as before.
     """
+    table = reusable(table)
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    key_hash = F.xxhash64(key)
-    hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*spread_by), slices)).otherwise(0))
-    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))))
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    return _salted_join(rows, table, key, spread_by, how)
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbridge.codes import Kind
-from tillbridge.operators.keyed import first_per_key, look_up, without
+from tillbridge.operators.keyed import first_per_key, look_up, reusable, without
 
 
 def ledger_of(log: DataFrame) -> DataFrame:
@@ -26,23 +26,22 @@ def merge_entries(entries: DataFrame, additions: DataFrame) -> DataFrame:
     return entries.selectExpr(*columns, "false AS is_new").unionByName(added)
 
 
+def _delete(table: DataFrame, among: str, keys: DataFrame, key: str) -> DataFrame:
+    """The table without the rows that meet ``among`` and have one of the keys. Other rows are not even shuffled."""
+    return table.where(f"NOT ({among}) <=> true").unionByName(without(table.where(among), keys, key))
+
+
 def purge(log: DataFrame, trade_docs: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The log and the trade documents without the given orders' ledger rows, quotes and quote lines.
 
     A quote goes even if another order names it too. Sales and other kinds of log rows use the same numbers as
     quotes and orders, and are never touched.
     """
-    order_ids = orders.select("order_id").distinct()
-    removed = look_up(ledger_of(log), order_ids, "order_id", spread_by=["id"], how="left_semi")
-    log_rows = log.selectExpr("*", f"IF(kind = {Kind.WEB_ORDER}, sale_id, NULL) AS order_id")
-    documents = trade_docs.selectExpr("*", "IF(doc_type = 'quote', doc_id, NULL) AS quote_id")
-
-    # Only rows that can match are joined; the others pass through without a shuffle.
-    kept_ledger = log_rows.where("order_id IS NOT NULL").join(removed, "id", "left_anti")
-    kept_quotes = without(documents.where("quote_id IS NOT NULL"), removed, "quote_id")
+    ledger = reusable(ledger_of(log).select("id", "order_id", "quote_id"))
+    removed = reusable(look_up(ledger, orders.select("order_id").distinct(), "order_id", ["id"], "left_semi"))
     return (
-        log_rows.where("order_id IS NULL").unionByName(kept_ledger).drop("order_id"),
-        documents.where("quote_id IS NULL").unionByName(kept_quotes).drop("quote_id"),
+        _delete(log, f"kind = {Kind.WEB_ORDER}", removed, "id"),
+        _delete(trade_docs, "doc_type = 'quote'", removed.selectExpr("quote_id AS doc_id"), "doc_id"),
     )
 
 
@@ -72,7 +71,8 @@ def purge_report(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, Da
 
 def integrity_faults(ledger: DataFrame, trade_docs: DataFrame, web_customer: str) -> DataFrame:
     """One row per record and fault that keeps ledger rows and web quotes from pairing up one to one."""
-    quotes = trade_docs.where("doc_type = 'quote'").select(F.col("doc_id").alias("quote_id"), "customer")
+    ledger = reusable(ledger.select("id", "order_id", "quote_id"))
+    quotes = trade_docs.where("doc_type = 'quote'").selectExpr("doc_id AS quote_id", "customer")
     first_ids = ledger.groupBy("order_id").agg(F.expr("min(id) AS first_id"))
     named_quotes = (
         ledger.groupBy("quote_id")

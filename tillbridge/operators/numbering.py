@@ -28,9 +28,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     return ranged.withColumn(name, F.col("range_place") + shift).drop("range_no", "range_place")
 
 
-def highest(rows: DataFrame, column: str) -> int:
-    """The highest number in the column; 0 if there is none."""
-    return rows.agg(F.max(column)).first()[0] or 0
+def highest(rows: DataFrame, column: str, default: int = 0) -> int:
+    """The highest number in the column, or the default if there is none."""
+    found = rows.agg(F.max(column)).first()[0]
+    return default if found is None else found
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "row_no") -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbridge.codes import ORDER_STATUS_CODES
-from tillbridge.functions.documents import entry_count, evaluated_once, read_fields
+from tillbridge.functions.documents import entry_count, evaluated_once, parse_object
 from tillbridge.functions.metadata import meta_value
 from tillbridge.functions.money import parse_amount, percent, split_tax
 from tillbridge.functions.times import parse_shop_time, to_utc
 from tillbridge.operators.keyed import first_per_key, without
-from tillbridge.operators.webhooks import classify
+from tillbridge.operators.webhooks import early_outcome
 from tillbridge.schemas import ORDER
 from tillbridge.settings import IntakeSettings
 
@@ -55,17 +55,20 @@ def screen_requests(deliveries: DataFrame, settings: IntakeSettings) -> DataFram
     This is the only step that touches bodies, and it shuffles nothing. Repeated rows therefore stay; later steps
     drop them, once they are a fraction of their size.
     """
-    accepted = F.col("outcome") == "accepted"
-    documents = classify(deliveries, settings.secret).select(
+    documents = deliveries.withColumn("outcome", evaluated_once(early_outcome(deliveries, settings.secret))).select(
         "request_id",
         "received_at",
         "outcome",
-        F.when(F.col("outcome") == "bad_signature", F.substring("body", 1, EXCERPT_LENGTH)).alias("excerpt"),
-        evaluated_once(F.when(accepted, read_fields("body", ORDER))).alias("document"),
+        F.expr(f"IF(outcome = 'bad_signature', left(body, {EXCERPT_LENGTH}), NULL) AS excerpt"),
+        evaluated_once(F.when(F.isnull("outcome"), parse_object("body", ORDER))).alias("document"),
     )
+    added = {
+        "outcome": F.expr("coalesce(outcome, IF(document IS NULL, 'bad_json', 'accepted'))"),
+        "verdict": F.expr("IF(document IS NULL, NULL, verdict)"),
+        **{name: meta_value(F.col("meta_data"), key) for name, key in RECEIPT_KEYS.items()},
+    }
     orders = check_orders(documents.select("*", "document.*"), settings.time_zone)
-    receipt = {name: meta_value(F.col("meta_data"), key) for name, key in RECEIPT_KEYS.items()}
-    return orders.withColumns({**receipt, "verdict": F.when(accepted, F.col("verdict"))}).drop("document", "meta_data")
+    return orders.withColumns(added).drop("document", "meta_data")
 
 
 def valid_orders(requests: DataFrame) -> DataFrame:

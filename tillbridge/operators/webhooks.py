@@ -44,20 +44,25 @@ def with_body_digest(deliveries: DataFrame) -> DataFrame:
     return deliveries.selectExpr("*", "bigint(octet_length(body)) AS body_bytes", "sha2(body, 256) AS body_sha256")
 
 
-def classify(deliveries: DataFrame, secret: str) -> DataFrame:
-    """Add each request's ``outcome``, and the ``ping_id`` of pings. Works on streams too; repeated rows stay.
+def early_outcome(deliveries: DataFrame, secret: str) -> Column:
+    """The outcome of a request whose body is not to be parsed: empty, ping, not_json or bad_signature; else null.
 
-    The outcome is the first that applies of empty, ping, not_json, bad_signature, bad_json and accepted. A ping
-    needs no signature. No body is parsed before its signature has been checked, and the topic plays no part.
+    A ping needs no signature, and the topic plays no part.
     """
-    outcome = (
+    return (
         F.when(or_empty("body") == "", "empty")
         .when(_has_media_type("application/x-www-form-urlencoded") & F.col("body").rlike(_PING), "ping")
         .when(~_has_media_type("application/json"), "not_json")
         .when(~_is_signed(deliveries, secret), "bad_signature")
-        .when(~is_json_object("body"), "bad_json")
-        .otherwise("accepted")
     )
+
+
+def classify(deliveries: DataFrame, secret: str) -> DataFrame:
+    """Add each request's ``outcome``, and the ``ping_id`` of pings. Works on streams too; repeated rows stay.
+
+    A request without an ``early_outcome`` is accepted if its body is a JSON object, and bad_json otherwise.
+    """
+    outcome = early_outcome(deliveries, secret).when(is_json_object("body"), "accepted").otherwise("bad_json")
     return deliveries.withColumn("outcome", evaluated_once(outcome)).withColumn(
         "ping_id", F.when(F.col("outcome") == "ping", F.regexp_extract("body", _PING, 1))
     )

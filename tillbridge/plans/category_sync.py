@@ -8,8 +8,10 @@ from tillbridge.operators.answers import category_results, category_shop_ids, sp
 from tillbridge.operators.categories import category_upserts, link_categories, unusable_changes
 from tillbridge.operators.changes import acknowledge, is_pending, pending, readable
 from tillbridge.operators.entries import REQUEST, category_entries, pack
+from tillbridge.operators.keyed import reusable
 from tillbridge.schemas import TABLES
 from tillbridge.sources.output import OutputFolder, Table
+from tillbridge.sources.workspace import scratch_space
 
 REQUESTS = Table("category_requests", "change_ids ARRAY<BIGINT>, request STRING", replace=True)
 REJECTS = Table(
@@ -42,34 +44,30 @@ def _rejected_changes(changes: DataFrame) -> DataFrame:
 
 def prepare_upserts(log: DataFrame, out: OutputFolder) -> DataFrame:
     """Return the upserts for the pending category changes, and write the changes that cannot be sent as rejects."""
-    changes = pending(log, [Kind.CATEGORY])
+    changes = reusable(pending(log, [Kind.CATEGORY]))
     out.write(REJECTS, _rejected_changes(changes))
     return category_upserts(readable(changes))
 
 
-def linked_categories(log: DataFrame, categories: DataFrame, calls: DataFrame) -> DataFrame:
-    """The categories with the shop's ids from the landed answers written back."""
-    return link_categories(categories, pending(log, [Kind.CATEGORY]), category_shop_ids(category_results(calls)))
-
-
 def sync_categories(log: DataFrame, categories: DataFrame, calls: DataFrame, out: OutputFolder) -> DataFrame:
     """Write the requests, the rejects, the merged categories and the changes that stay pending; return the categories.
 
     A change leaves the queue when it is rejected, or when the shop has answered it or a newer one of its category.
     """
-    changes = pending(log, [Kind.CATEGORY])
-    good, failed = split_category_results(category_results(calls))
-    rejects = _rejected_changes(changes)
-    refusals = failed.selectExpr(
-        "change_id", "string(cod_cat_local) AS item", "'shop_error' AS reason", "error AS detail", "call_id"
-    )
-    backlog = acknowledge(log.where(is_pending([Kind.CATEGORY])), good)
-    out.write_all(
-        {
-            REQUESTS: _requests(category_upserts(readable(changes))),
-            REJECTS: rejects.unionByName(refusals),
-            CATEGORIES: linked_categories(log, categories, calls),
-            BACKLOG: backlog.join(rejects.selectExpr("change_id AS id"), "id", "left_anti"),
-        }
-    )
+    with scratch_space(out.spark):
+        queue = reusable(log.where(is_pending([Kind.CATEGORY])))
+        changes, results = pending(queue), reusable(category_results(calls))
+        good, failed = split_category_results(results)
+        rejects = _rejected_changes(changes)
+        refusals = failed.selectExpr(
+            "change_id", "string(cod_cat_local) AS item", "'shop_error' AS reason", "error AS detail", "call_id"
+        )
+        out.write_all(
+            {
+                REQUESTS: _requests(category_upserts(readable(changes))),
+                REJECTS: rejects.unionByName(refusals),
+                CATEGORIES: link_categories(categories, changes, category_shop_ids(results)),
+                BACKLOG: acknowledge(queue, good).join(rejects.selectExpr("change_id AS id"), "id", "left_anti"),
+            }
+        )
     return out.read(CATEGORIES)

@@ -71,11 +71,11 @@ class FullSync:
             done = self._read(PROGRESS).where("done")
             plan = without(read_plan(self.tables, self._current_mapping(done), self.settings.store), done, "sku")
             numbered = number_rows(plan, sku_order(), "place")
-            batches = math.ceil(numbered.count() / size)
-            step = batches_per_commit or max(_MIN_BATCHES_PER_COMMIT, math.ceil(batches / _COMMITS_PER_RUN))
-            outgoing = full_sync_entries(numbered, self.settings).selectExpr("*", f"(place - 1) DIV {size} + 1 AS batch_no")
-            for first in range(1, batches + 1, step):
-                self._send(outgoing.where(F.col("batch_no").between(first, first + step - 1)))
+            total = numbered.count()
+            step = size * (batches_per_commit or max(_MIN_BATCHES_PER_COMMIT, math.ceil(total / size / _COMMITS_PER_RUN)))
+            for before in range(0, total, step):
+                share = numbered.where(F.col("place").between(before + 1, before + step))
+                self._send(share.selectExpr("*", f"(place - 1) DIV {size} + 1 AS batch_no"))
         return self.progress()
 
     def map_catalog(self) -> DataFrame:
@@ -106,7 +106,8 @@ class FullSync:
         unsure = without(saved.where("remote_id IS NULL"), done, "sku")
         return without(mapping, unsure, "sku").unionByName(match_remote(unsure, self.shop.find(unsure)))
 
-    def _send(self, outgoing: DataFrame) -> None:
+    def _send(self, batches: DataFrame) -> None:
+        outgoing = full_sync_entries(batches, self.settings)
         with self.out.commit() as commit:
             results = commit.write(RESULTS, self._tagged(self.shop.deliver_batches(outgoing, ["batch_no"])))
             commit.write(PROGRESS, results.selectExpr("run_id", "sku", "error IS NULL AS done"))

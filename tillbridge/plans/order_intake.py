@@ -59,9 +59,11 @@ UNREADABLE_LINES = Table("unreadable_lines", "file STRING, line STRING", replace
 
 def _last_quote_id(tables: Tables, out: OutputFolder) -> int:
     """The highest quote id in use. Ids rise from commit to commit, and Parquet skips the older documents."""
-    own = highest(out.read_last(LEDGER), "quote_id") or highest(out.read(LEDGER), "quote_id")
     quotes = tables.read("trade_docs", {"doc_type": "quote"})
-    return highest(quotes.where(F.col("doc_id") > own) if own else quotes, "doc_id") or own
+    if not out.has(LEDGER):
+        return highest(quotes, "doc_id")
+    own = highest(out.read_last(LEDGER), "quote_id") or highest(out.read(LEDGER), "quote_id")
+    return highest(quotes.where(F.col("doc_id") > own), "doc_id", default=own)
 
 
 def _unstored_orders(requests: DataFrame, tables: Tables, out: OutputFolder) -> DataFrame:
@@ -83,6 +85,8 @@ def take_in_orders(
     Quotes are numbered by order id, after the highest quote id so far. With ``log_errors``, the rejects also go to
     the folder's error log.
     """
+    out.consolidate(LEDGER)
+    out.consolidate(REJECTS)
     with scratch_space(out.spark):
         requests = materialize(screen_requests(deliveries, settings))
         numbered = number_rows(

@@ -15,7 +15,7 @@ from tillbridge.operators.capture import as_log_rows, category_changes, snapshot
 from tillbridge.operators.categories import link_categories
 from tillbridge.operators.keyed import last_per_key
 from tillbridge.plans.category_sync import CATEGORIES
-from tillbridge.plans.change_capture import CHANGE_LOG, append_changes
+from tillbridge.plans.change_capture import append_changes, with_captured
 from tillbridge.plans.incremental_sync import ACKNOWLEDGED, BACKLOG, REJECTS, RESULTS, IncrementalSync
 from tillbridge.sources.output import Table
 
@@ -43,7 +43,7 @@ def write_back_categories(sync: IncrementalSync, log: DataFrame, now: datetime)
 def sync_until_settled(sync: IncrementalSync, log: DataFrame, now: datetime) -> DataFrame:
     """Run passes until nothing is left, or a pass leaves no less than the one before. Returns one row per pass."""
     out = sync.out
-    changes = log.unionByName(out.read(CHANGE_LOG), allowMissingColumns=True)
+    changes = with_captured(log, out)
     report, left_before = None, None
     for pass_no in itertools.count(1):
         sync.run(changes)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbridge.codes import Kind
 from tillbridge.operators import catalog, categories, entries, payloads, prices, progress, shop_audits, suggestions
+from tillbridge.operators.answers import category_results, category_shop_ids
+from tillbridge.operators.changes import pending
 from tillbridge.operators.patches import shop_view
-from tillbridge.plans.category_sync import linked_categories
 from tillbridge.plans.full_sync import FullSync, read_details, read_plan
 from tillbridge.queries.trial import RUN_ID, SYNC, trial_folder, trial_shop
 from tillbridge.settings import SyncSettings
@@ -162,7 +164,9 @@ def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def recategorize_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop products to move once the shop's category ids are written back."""
     tables = ParquetTables(spark, data_dir)
-    linked = linked_categories(tables.read("sync_log"), tables.read("categories"), tables.read("shop_calls"))
+    changes = pending(tables.read("sync_log"), [Kind.CATEGORY])
+    shop_ids = category_shop_ids(category_results(tables.read("shop_calls")))
+    linked = categories.link_categories(tables.read("categories"), changes, shop_ids)
     details = catalog.product_details(tables.read("products"), tables.read("product_lines"), linked)
     return categories.products_to_move(details, catalog.listings_by_sku(tables.read("shop_products")))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbridge.codes import ORDER_STATUS_CODES, Endpoint
 from tillbridge.operators import ledger, order_audits, orders, quotes, webhooks
+from tillbridge.operators.keyed import reusable
 from tillbridge.operators.numbering import highest, number_rows
 from tillbridge.plans import order_intake as intake
 from tillbridge.plans import order_upkeep
@@ -104,7 +105,8 @@ def quote_headers(spark: SparkSession, data_dir: str, settings: IntakeSettings =
 def quote_lines(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
     """The item and shipping lines of each new order's quote."""
     tables = ParquetTables(spark, data_dir)
-    lines = quotes.quote_lines(_orders_to_store(tables, settings), tables.read("unit_prices"), settings)
+    new = reusable(_orders_to_store(tables, settings).select("order_id", "line_items", "shipping_lines"))
+    lines = quotes.quote_lines(new, tables.read("unit_prices"), settings)
     return lines.select("order_id", "line_no", "sku", "unit", "quantity", "amount", "status")
 
 

@@ -12,6 +12,8 @@ _DEFAULTS = {
     # Recording a Python call site for every column expression makes building a plan several times slower,
     # and the streams build their plans anew for each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass of the sync generates more classes than the default cache holds, so each batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

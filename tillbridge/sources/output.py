@@ -10,8 +10,9 @@ Nothing is overwritten or deleted, so a job that stops half-way leaves the earli
 Different jobs can share a folder, but each table has one writer at a time.
 """
 
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,7 +21,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbridge.sources.workspace import hadoop_path
+from tillbridge.sources.workspace import hadoop_path, list_names
+
+_WHOLE = "-whole"
+_COMMIT_NAME = re.compile(f"[0-9]+-[0-9a-f]+({_WHOLE})?")
 
 # Options under which the text formats give back exactly what was written.
 FORMAT_OPTIONS = {
@@ -48,9 +52,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 class OutputFolder:
     """The committed tables under one root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = 100):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
+        self.max_parts = max_parts
 
     def has(self, table: Table) -> bool:
         """Whether any commit has written the table."""
@@ -58,9 +63,10 @@ class OutputFolder:
 
     def paths(self, table: Table) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        written = {name.removeprefix("commit=") for name in self._list(table.name)}
-        commits = sorted(written.intersection(self._list("_commits"))) if written else []
-        return [self.path(table, commit) for commit in (commits[-1:] if table.replace else commits)]
+        written = self._commits_in(table.name)
+        commits = sorted(written & self._commits_in("_commits")) if written else []
+        starts = [place for place, commit in enumerate(commits) if table.replace or commit.endswith(_WHOLE)]
+        return [self.path(table, commit) for commit in commits[max(starts, default=0) :]]
 
     def path(self, table: Table, commit: str) -> str:
         """The folder of one commit's part of the table."""
@@ -88,10 +94,13 @@ class OutputFolder:
         return rows.to(StructType.fromDDL(schema)) if table.partition_by else rows
 
     @contextmanager
-    def commit(self) -> Iterator["Commit"]:
-        """Everything written inside the block appears at its end, and never if the block raises."""
-        last = max((int(name.partition("-")[0]) for name in self._list("_commits")), default=0)
-        commit = Commit(self, f"{last + 1:08d}-{uuid.uuid4().hex[:8]}")
+    def commit(self, whole: bool = False) -> Iterator["Commit"]:
+        """Everything written inside the block appears at its end, and never if the block raises.
+
+        With ``whole``, what is written takes the place of all earlier rows of the same tables.
+        """
+        last = max((int(name.partition("-")[0]) for name in self._commits_in("_commits")), default=0)
+        commit = Commit(self, f"{last + 1:08d}-{uuid.uuid4().hex[:8]}{_WHOLE if whole else ''}")
         yield commit
         files, marker = hadoop_path(self.spark, f"{self.root}/_commits/{commit.name}")
         files.create(marker, False).close()
@@ -106,13 +115,22 @@ class OutputFolder:
         with self.commit() as commit:
             commit.write_all(tables)
 
+    def consolidate(self, table: Table, current: Callable[[], DataFrame] | None = None) -> None:
+        """Rewrite a table as one commit once it is spread over more than ``max_parts``, so that reading stays cheap.
+
+        ``current`` can give the rows that still matter, in place of all.
+        """
+        if len(self.paths(table)) > self.max_parts:
+            with self.commit(whole=True) as commit:
+                commit.write(table, current() if current else self.read(table))
+
     def progress_path(self, flow: str) -> str:
         """Where a stream keeps its offsets and state."""
         return f"{self.root}/_progress/{flow}"
 
-    def _list(self, subfolder: str) -> list[str]:
-        files, path = hadoop_path(self.spark, f"{self.root}/{subfolder}")
-        return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    def _commits_in(self, subfolder: str) -> set[str]:
+        names = (name.removeprefix("commit=") for name in list_names(self.spark, f"{self.root}/{subfolder}"))
+        return {name for name in names if _COMMIT_NAME.fullmatch(name)}
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillbridge.schemas import TABLES
 from tillbridge.settings import require
@@ -108,8 +108,11 @@ class JdbcTables(Tables):
         table = self.tables[name]
         rows = self.spark.read.load(format="jdbc", **{**self._options, **table.options, "dbtable": table.name})
 
-        def stored(column: str):
-            source = table.columns.get(column, column)
-            return rows[source] if source else F.lit(None)
+        def declared_column(column: StructField) -> Column:
+            source = table.columns.get(column.name, column.name)
+            value = rows[source] if source else F.lit(None)
+            # Even a cast to the same type keeps a filter on a text column from reaching the database.
+            has_type = rows.select(value).schema[0].dataType == column.dataType
+            return (value if has_type else value.cast(column.dataType)).alias(column.name)
 
-        return rows.select([stored(column.name).cast(column.dataType).alias(column.name) for column in declared])
+        return rows.select([declared_column(column) for column in declared])

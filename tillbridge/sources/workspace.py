@@ -17,6 +17,17 @@ def hadoop_path(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, none of which may hold a comma; none if the folder does not exist."""
+    files, path = hadoop_path(spark, folder)
+    if not files.exists(path):
+        return []
+    # One text for the whole listing, because asking the JVM for each name costs more than the listing itself.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return [entry.rpartition("/")[2] for entry in listing.split(",") if entry]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext

@@ -15,7 +15,7 @@ from tillbridge.streaming.flows import start_catalog_sync, start_order_intake
 from tillbridge.streaming.runner import await_all
 
 # A buyer is waiting for the order, so intake looks for new deliveries far more often than the sync does.
-INTAKE_INTERVAL_SECONDS = 1
+INTAKE_INTERVAL_SECONDS = 5
 
 
 def run_service(
