@@ -138,7 +138,8 @@ class _Maker:
     def delivery(self, request_id):
         body = self.mostly(self.as_json(self.order()), ["webhook_id=07", "a=1&webhook_id=x", "WEBHOOK_ID=1"])
         signature = self.mostly(sign(body or ""), [None, "", sign("other"), sign(body or "").rstrip("=")])
-        types = [None, "text/plain", " Application/JSON ; x=1", "application/json5", "application/x-www-form-urlencoded"]
+        form = "application/x-www-form-urlencoded"
+        types = [None, "text/plain", " Application/JSON ; x=1", "application/json5", form]
         return {
             "request_id": request_id,
             "received_at": self.time(),
@@ -164,14 +165,17 @@ class _Maker:
             "low_stock_amount": pick(LEVELS),
             "ean": pick(BARCODES),
             "categories": self.categories(),
-            "meta_data": self.many(lambda: {"id": pick([None, 1]), "key": pick([None, "_alg_ean", "x"]), "value": "v"}, 3),
+            "meta_data": self.many(
+                lambda: {"id": pick([None, 1]), "key": pick([None, "_alg_ean", "x"]), "value": "v"}, 3
+            ),
         }
 
     def product_result(self):
         pick = self.pick
         accepted = {"sku": pick([None, *SKUS]), "name": pick(TEXTS), "regular_price": pick(AMOUNTS), "error": None}
         refused = {"error": {"code": "refused", "message": pick(TEXTS)}}
-        return self.sparse({"id": pick([None, 0, *range(1, 30)])} | self.mostly(accepted, [refused, accepted | refused]))
+        named = {"id": pick([None, 0, *range(1, 30)])}
+        return self.sparse(named | self.mostly(accepted, [refused, accepted | refused]))
 
     def page_entry(self):
         pick = self.pick

@@ -110,7 +110,8 @@ def delivery(request_id, body, **columns):
 def change(change_id, kind, item, payload=None, **columns):
     """A pending row of the sync log."""
     text = json.dumps(payload) if isinstance(payload, dict) else payload
-    return {"id": change_id, "kind": kind, "changed_at": at(change_id), "item": item, "payload": text, "op": "U"} | columns
+    usual = {"id": change_id, "kind": kind, "changed_at": at(change_id), "item": item, "payload": text, "op": "U"}
+    return usual | columns
 
 
 def stock_change(change_id, sku, stock, store="01", **columns):

@@ -30,4 +30,5 @@ def assert_matches_sql(result, folder, sql, json_columns=()):
             for name, value in zip(columns, row)
         )
 
-    assert Counter(comparable(row.values()) for row in result.toArrow().to_pylist()) == Counter(map(comparable, expected))
+    found = (row.values() for row in result.toArrow().to_pylist())
+    assert Counter(map(comparable, found)) == Counter(map(comparable, expected))

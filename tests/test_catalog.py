@@ -53,7 +53,9 @@ def test_a_payload_has_a_fixed_layout(spark):
 )
 def test_decoding_undoes_encoding_up_to_trimming(spark, rows):
     products = frame(
-        spark, "products", [{"sku": str(sku), "name": name, "min_stock": level} for sku, (name, level) in enumerate(rows)]
+        spark,
+        "products",
+        [{"sku": str(sku), "name": name, "min_stock": level} for sku, (name, level) in enumerate(rows)],
     )
     details = products.selectExpr("*", "7L AS category_id", "bigint(NULL) AS remote_category_id")
     cleaned = dict(values(catalog.clean_products(products), "sku", "name"))

@@ -43,7 +43,8 @@ def test_a_price_change_carries_the_best_price_and_not_the_touched_one(spark):
     writes = [({"price": 8}, {"price": 9}), ({"price": 9}, None), (None, {"price": 9}), ({"price": 9}, {"price": 9})]
 
     def captured(sku):
-        changes = capture.price_changes(images_of(spark, "price", *writes, item=sku, sale_unit="BLS "), products, prices)
+        images = images_of(spark, "price", *writes, item=sku, sale_unit="BLS ")
+        changes = capture.price_changes(images, products, prices)
         return values(changes, "image_id", "op", "precio", "unidad")
 
     assert captured("1") == [(1, "U", 2, "UND"), (3, "I", 2, "UND")]
@@ -53,7 +54,8 @@ def test_a_price_change_carries_the_best_price_and_not_the_touched_one(spark):
 
 def test_category_changes(spark):
     food = {"name": "Food", "active": 1}
-    writes = [(food, food | {"active": 0}), (food, food | {"name": "Food "}), (food, food | {"remote_id": 0}), (None, {})]
+    updates = [{"active": 0}, {"name": "Food "}, {"remote_id": 0}]
+    writes = [*((food, food | update) for update in updates), (None, {})]
     changes = capture.category_changes(images_of(spark, "category", *writes))
     assert values(changes, "image_id", "op", "descripcion", "activo") == [
         (1, "U", "Food", 0),

@@ -39,19 +39,22 @@ def test_age_percentiles_are_ages_of_nearly_the_right_rank(spark, folder):
 
 def test_distinct_sku_counts_are_within_five_percent(spark, folder):
     items = defaultdict(list)
-    for day, kind, item in run_sql(folder, "SELECT changed_at::DATE, kind, item FROM sync_log WHERE kind IN (6, 8, 9)")[1]:
+    _, log = run_sql(folder, "SELECT changed_at::DATE, kind, item FROM sync_log WHERE kind IN (6, 8, 9)")
+    for day, kind, item in log:
         if (item or "").strip(WHITE_SPACE):
             items[day, kind].append(item)
     estimates = sync.distinct_changed_skus(spark, folder).collect()
-    assert {(row.change_day, row.kind): row.changes for row in estimates} == {key: len(skus) for key, skus in items.items()}
+    changes = {key: len(skus) for key, skus in items.items()}
+    assert {(row.change_day, row.kind): row.changes for row in estimates} == changes
     for row in estimates:
         for days, estimate in {1: row.day_skus, 7: row.week_skus}.items():
-            exact = len({sku for back in range(days) for sku in items.get((row.change_day - timedelta(back), row.kind), [])})
+            exact = len({sku for back in range(days) for sku in items[row.change_day - timedelta(back), row.kind]})
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
 def test_suggestions_beat_the_commonest_category_on_held_out_products(spark, data_dir):
-    labels = f"SELECT category_id FROM ({catalog_sql.PRODUCT_DETAILS}) WHERE category_id > 0 AND sku[-1] NOT IN ('0', '5')"
+    labels = f"""SELECT category_id FROM ({catalog_sql.PRODUCT_DETAILS})
+        WHERE category_id IS NOT NULL AND sku[-1] NOT IN ('0', '5')"""
     training = Counter(label for (label,) in run_sql(data_dir, labels)[1])
     suggestions = catalog.suggest_categories(spark, data_dir).collect()
     assert all(row.suggested_category_id in training and 0 <= row.confidence <= 1 for row in suggestions)

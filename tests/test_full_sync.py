@@ -20,7 +20,8 @@ def sent_skus(fake_shop):
 def test_every_product_is_sent_whole_in_create_and_update_lists(spark, tmp_path, fake_shop, out):
     listed = [{"id": 12, "sku": "1"}, {"id": 11, "sku": "1"}, {"id": 10, "sku": " 2"}]
     fake_shop.set(products=listed)
-    bread = {"sku": "1", "name": "\xa0Pan ", "unit": "UND ", "ean": "775 ", "line_code": "L1", "min_stock": 2, "cost": 4}
+    padded = {"name": "\xa0Pan ", "unit": "UND ", "ean": "775 "}
+    bread = {"sku": "1", "line_code": "L1", "min_stock": 2, "cost": 4} | padded
     tables = make_tables(
         spark,
         tmp_path / "tables",

@@ -21,7 +21,8 @@ few_examples = settings(max_examples=5, deadline=None, database=None, derandomiz
 
 
 def evaluate(spark, expression, inputs, data_type="STRING"):
-    return [row[0] for row in frame(spark, f"x {data_type}", [(value,) for value in inputs]).select(expression).collect()]
+    rows = frame(spark, f"x {data_type}", [(value,) for value in inputs])
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def strict_json(source):

@@ -85,7 +85,8 @@ def test_one_pass_sends_categories_then_creates_then_minimal_patches(sync, fake_
         {"id": 11, "regular_price": 2.5},
         {"id": fake_shop.product("3")["id"], "stock_quantity": 4},
     ]
-    expected = [{"categories": [{"id": None, "name": "Food", "cod_cat_local": 1}]}, {"create": [tea]}, {"update": updates}]
+    food = {"id": None, "name": "Food", "cod_cat_local": 1}
+    expected = [{"categories": [food]}, {"create": [tea]}, {"update": updates}]
     assert fake_shop.get("requests") == expected
 
     run(sync, *changes)
@@ -109,7 +110,11 @@ def test_failed_changes_are_kept_and_late_ones_overwrite_nothing(sync, fake_shop
     assert values(sync.out.read(ACKNOWLEDGED), "id") == [20, 21, 26]
 
     fake_shop.set(refused=[], requests=[])
-    late = [change(1, 9, "1", {"precio": 1}, store="02"), stock_change(2, "2", 1), change(3, 10, "3", {"descripcion": "T"})]
+    late = [
+        change(1, 9, "1", {"precio": 1}, store="02"),
+        stock_change(2, "2", 1),
+        change(3, 10, "3", {"descripcion": "T"}),
+    ]
     run(sync, *late, stock_change(30, "1", 5))
     assert sync.out.read(BACKLOG).isEmpty()
     assert [entry["name"] for entry in fake_shop.sent("categories")] == ["Food"]
@@ -158,7 +163,7 @@ def test_every_due_entry_of_the_sample_log_is_sent_once(spark, data_dir):
     assert Counter((row.change_id, row.action, row.remote_id, row.fields) for row in sent) == Counter(
         expected(sync_sql.CATEGORY_PAYLOADS, "category")
         + expected(sync_sql.BACKFILL_NEW_PRODUCTS, "create", remote_id="NULL")
-        + expected(sync_sql.PRODUCT_PATCHES, "update", f"array_to_string(list_sort(string_split({wire_keys}, ',')), ',')")
+        + expected(sync_sql.PRODUCT_PATCHES, "update", f"array_to_string(list_sort(split({wire_keys}, ',')), ',')")
         + expected(sync_sql.PRICE_PATCHES, "update", "'regular_price'")
         + expected(sync_sql.STOCK_PATCHES, "update", "'stock_quantity'")
     )

@@ -79,7 +79,8 @@ def test_the_category_sync_links_answered_categories_and_keeps_the_failed_pendin
         (7, 307, "idle", False),
     ]
     assert values(pending(out.read(category_sync.BACKLOG)), "id") == [3, *range(100, 600)]
-    assert values(out.read(category_sync.REJECTS), "change_id", "reason") == [(3, "shop_error"), (4, "unreadable_payload")]
+    rejects = out.read(category_sync.REJECTS)
+    assert values(rejects, "change_id", "reason") == [(3, "shop_error"), (4, "unreadable_payload")]
     requests = [json.loads(text)["categories"] for text in values(out.read(category_sync.REQUESTS), "request")]
     assert max(map(len, requests)) == 100
     assert sorted(entry["cod_cat_local"] for entries in requests for entry in entries) == [4, 5, *range(100, 600)]

@@ -127,7 +127,9 @@ def test_an_order_becomes_a_header_lines_and_a_ledger_row(tables, out):
 
 
 def test_settings_reach_the_quote(tables, out):
-    settings = replace(INTAKE, store="07", customer="9", tax_rate=Decimal(11), shipping_sku="55", time_zone="Asia/Tokyo")
+    settings = replace(
+        INTAKE, store="07", customer="9", tax_rate=Decimal(11), shipping_sku="55", time_zone="Asia/Tokyo"
+    )
     take_in(tables, out, delivery(1, BASKET), settings=settings)
     assert values(out.read(QUOTES), "store", "customer", "net", "issued_at") == [
         ("07", "9", 30, datetime(2024, 6, 5, 9, 36, 48))

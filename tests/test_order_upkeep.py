@@ -66,7 +66,7 @@ def test_publishing_is_one_transaction_per_order_and_safe_to_repeat(spark, tmp_p
     office.run("CREATE TRIGGER outage BEFORE INSERT ON log WHEN new.sale_id = 8 BEGIN SELECT RAISE(FAIL, 'down'); END")
 
     first = order_upkeep.publish_quotes(office.database, out)
-    assert values(first, "order_id", "outcome", "error") == [(7, "published", None), (8, "failed", "IntegrityError: down")]
+    assert values(first) == [(7, 1, "published", None), (8, 2, "failed", "IntegrityError: down")]
     assert office.run("SELECT quote_id FROM quotes UNION ALL SELECT quote_id FROM quote_lines") == [(1,), (1,)]
 
     office.run("DROP TRIGGER outage")

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives exactly the rows of that SQL: on the sample tables, on awkward and on empty ones."""
+"""Every query that SQL can state gives exactly the rows of that SQL, on sample, awkward and empty tables."""
 
 import pytest
 

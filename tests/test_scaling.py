@@ -24,7 +24,8 @@ def plan_of(rows, capsys):
 
 
 def test_one_whole_row_is_picked_per_key_nulls_included(spark):
-    rows = frame(spark, "key STRING, a INT, b INT, value STRING", [(None, 1, 2, None), (None, 1, 1, "x"), ("k", 0, 0, "y")])
+    schema = "key STRING, a INT, b INT, value STRING"
+    rows = frame(spark, schema, [(None, 1, 2, None), (None, 1, 1, "x"), ("k", 0, 0, "y")])
     assert values(last_per_key(rows, ["key"], ["a", "b"])) == [("k", 0, 0, "y"), (None, 1, 2, None)]
     assert values(first_per_key(rows, ["key"], ["a", "b"], F.count("*"))) == [("k", 0, 0, "y", 1), (None, 1, 1, "x", 2)]
 

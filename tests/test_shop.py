@@ -17,7 +17,8 @@ ENTRIES = "change_id BIGINT, action STRING, item STRING, remote_id BIGINT, entry
 
 
 def creates(spark, count):
-    return frame(spark, ENTRIES, [(sku, "create", str(sku), None, json.dumps({"sku": str(sku)})) for sku in range(count)])
+    rows = [(sku, "create", str(sku), None, json.dumps({"sku": str(sku)})) for sku in range(count)]
+    return frame(spark, ENTRIES, rows)
 
 
 def result_ids(response, *entries):
@@ -35,12 +36,13 @@ def test_answers_belong_to_entries_by_their_place_in_their_own_list():
 
 def test_a_short_answer_confirms_only_what_it_names_unmistakably():
     response = {"create": [{"id": 9, "sku": "2"}], "update": [{"id": 5}, {"id": 6}]}
-    entries = [("create", {"sku": "1"}), ("create", {"sku": "2"}), *(("update", {"id": number}) for number in (5, 5, 6))]
+    entries = [*(("create", {"sku": sku}) for sku in "12"), *(("update", {"id": number}) for number in (5, 5, 6))]
     assert result_ids(response, *entries) == [None, 9, None, None, 6]
 
 
 @pytest.mark.parametrize(
-    "response", ["<html>", '{"create":[{"id":9', "null", [{"id": 9}], {"create": 1}, {"create": [{"id": 0}]}, {"create": [7]}]
+    "response",
+    ["<html>", '{"create":[{"id":9', "null", [{"id": 9}], {"create": 1}, {"create": [{"id": 0}]}, {"create": [7]}],
 )
 def test_an_unusable_answer_confirms_nothing(response):
     assert result_ids(response, ("create", {"sku": "1"})) == [None]
@@ -108,7 +110,8 @@ def test_the_rest_client_keeps_its_keys_out_of_the_address(monkeypatch):
     calls = []
 
     def urlopen(request, timeout):
-        calls.append((request.get_method(), request.full_url, request.data, request.get_header("Authorization"), timeout))
+        authorization = request.get_header("Authorization")
+        calls.append((request.get_method(), request.full_url, request.data, authorization, timeout))
         return io.BytesIO(b"[]")
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)

@@ -109,8 +109,10 @@ def test_the_stock_feed_keeps_the_highest_image_of_each_sku(spark, tmp_path, out
         row_images=[write(5, "1", 7), write(6, "2", 3), write(7, "3", 1)],
     )
     for _ in range(2):
-        stock_feed.start_stock_feed(tables.stream("row_images", 1), tables.read("shop_products"), "01", out).awaitTermination()
-        add_file(tables, "row_images", [write(1, "1", 5), write(8, "2", None), write(9, "1", 5, "02"), write(10, "1", -1)])
+        images = tables.stream("row_images", 1)
+        stock_feed.start_stock_feed(images, tables.read("shop_products"), "01", out).awaitTermination()
+        later = [write(1, "1", 5), write(8, "2", None), write(9, "1", 5, "02"), write(10, "1", -1)]
+        add_file(tables, "row_images", later)
     assert values(out.read(stock_feed.STOCK_FEED)) == [
         ("1", 5, 7, 11, "update"),
         ("2", 8, 0, 12, "noop"),
@@ -131,11 +133,12 @@ def burst(first_id, count, second, ip="192.0.2.1"):
 
 
 @pytest.mark.parametrize(("lateness", "expected"), [(None, 23), ("1 hour", 21)])
-def test_bursts_count_each_request_once_however_late_unless_lateness_is_bounded(spark, tmp_path, out, lateness, expected):
+def test_bursts_count_late_requests_once_unless_lateness_is_bounded(spark, tmp_path, out, lateness, expected):
     first = [*burst(0, 21, 4.999), *burst(100, 20, 5), *burst(200, 20, 0, ip="192.0.2.2"), *burst(300, 21, 86_400)]
     tables = make_tables(spark, tmp_path / "tables", webhook_deliveries=first)
     for _ in range(2):
-        monitors.start_rate_limit_monitor(tables.stream("webhook_deliveries"), out, lateness=lateness).awaitTermination()
+        deliveries = tables.stream("webhook_deliveries")
+        monitors.start_rate_limit_monitor(deliveries, out, lateness=lateness).awaitTermination()
         add_file(tables, "webhook_deliveries", [*first, *burst(400, 2, 0)])
     assert values(monitors.read_bursts(out)) == [
         ("192.0.2.1", at(0), expected, expected - 20),
@@ -171,7 +174,9 @@ def test_the_service_runs_both_flows_into_one_masked_error_log(busy_tables, fake
     fake_shop.set(products=[{"id": 11, "sku": "1"}], fatal=["1"])
     streams = busy_tables.stream("webhook_deliveries"), busy_tables.stream("sync_log")
     for _ in range(2):
-        service.run_service(*streams, busy_tables, fake_shop.connect(), ServiceSettings(INTAKE), out, keep_running=False)
+        service.run_service(
+            *streams, busy_tables, fake_shop.connect(), ServiceSettings(INTAKE), out, keep_running=False
+        )
         assert dict(values(service.service_totals(out))) == {
             "orders_stored": 1,
             "requests_refused": 2,

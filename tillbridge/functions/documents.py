@@ -43,7 +43,8 @@ def _read_flawless(text: Column | str, data_type: str) -> Column:
 
 def parse_object(text: Column | str, fields: str) -> Column:
     """The declared fields of a JSON object, or null if the text is anything else. A field of another type is null."""
-    return F.coalesce(_read_flawless(text, f"STRUCT<{fields}>"), F.when(is_json_object(text), read_fields(text, fields)))
+    checked_first = F.when(is_json_object(text), read_fields(text, fields))
+    return F.coalesce(_read_flawless(text, f"STRUCT<{fields}>"), checked_first)
 
 
 def parse_array(text: Column | str, fields: str) -> Column:

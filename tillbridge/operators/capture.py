@@ -15,7 +15,7 @@ from tillbridge.codes import Kind
 from tillbridge.functions.text import fullmatch
 from tillbridge.functions.times import utc_literal
 from tillbridge.operators.catalog import with_categories
-from tillbridge.operators.keyed import look_up
+from tillbridge.operators.keyed import last_per_key, look_up
 from tillbridge.operators.payloads import encode_payload, with_product_fields
 from tillbridge.operators.prices import capture_prices
 from tillbridge.settings import require
@@ -140,6 +140,21 @@ def catalog_changes(
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def missed_stock_writes(images: DataFrame, stock: DataFrame) -> DataFrame:
+    """Stock rows whose level is not the one that their newest image left, or that are there although it deleted them.
+
+    The change feed has then missed a write, and no change will ever bring the true level to the shop.
+    """
+    writes = images.where("entity = 'stock'").selectExpr(
+        "item AS sku", "store", "image_id", "new_row IS NULL AS was_deleted", "new_row.stock AS captured_stock"
+    )
+    return (
+        last_per_key(writes, ["sku", "store"], ["image_id"])
+        .join(stock, ["sku", "store"])
+        .where("was_deleted OR NOT captured_stock <=> stock")
+    )
+
+
 def snapshot_images(before: DataFrame, after: DataFrame, entity: str, now: datetime) -> DataFrame:
     """Row images from two snapshots of an entity's table, for sources that have neither triggers nor a change feed.
 

@@ -42,9 +42,13 @@ def with_target(changes: DataFrame) -> DataFrame:
     return valid.withColumn("target", F.when(is_category, "category").otherwise("product"))
 
 
+def _blank_item_reason() -> Column:
+    return F.when(is_blank("item"), "blank_item")
+
+
 def _reject_reason() -> Column:
     return (
-        F.when(is_blank("item"), "blank_item")
+        _blank_item_reason()
         .when((F.col("kind") == Kind.CATEGORY) & ~_is_category_id(), "bad_category_id")
         .when((F.col("kind") != Kind.STOCK) & ~is_json_object("payload"), "unreadable_payload")
     )
@@ -52,7 +56,7 @@ def _reject_reason() -> Column:
 
 def with_reject_reason(changes: DataFrame) -> DataFrame:
     """Add the ``reason`` why a change cannot be used; null for a readable one."""
-    return changes.withColumn("reason", _reject_reason())
+    return changes.withColumn("reason", evaluated_once(_reject_reason()))
 
 
 def readable(changes: DataFrame) -> DataFrame:
@@ -69,9 +73,24 @@ def compact(changes: DataFrame, key: Sequence[str] = CHANGE_KEY) -> DataFrame:
 
 
 def triage(changes: DataFrame) -> DataFrame:
-    """In one pass: the compacted readable changes, whose ``reason`` is null, and every rejected one with its reason."""
-    checked = with_reject_reason(changes).selectExpr("*", "IF(reason IS NULL, NULL, id) AS rejected_id")
-    return last_per_key(checked, [*CHANGE_KEY, "rejected_id"], ["id"]).drop("rejected_id")
+    """The compacted readable changes, whose ``reason`` is null, and every rejected change with its reason.
+
+    The sync needs neither ``op`` nor a stock change's payload. Without them, stock changes, which are most of the
+    log, hold only numbers and are compacted in a hash table instead of by sorting.
+    """
+
+    def compacted(checked: DataFrame) -> DataFrame:
+        apart = checked.selectExpr("*", "IF(reason IS NULL, NULL, id) AS rejected_id")
+        return last_per_key(apart, [*CHANGE_KEY, "reason", "rejected_id"], ["id"]).drop("rejected_id")
+
+    others = with_reject_reason(changes.where(f"kind <> {Kind.STOCK}").drop("op"))
+    stock = changes.where(f"kind = {Kind.STOCK}").drop("op", "payload").withColumn("reason", _blank_item_reason())
+    return compacted(others).unionByName(compacted(stock), allowMissingColumns=True)
+
+
+def newest_readable(changes: DataFrame) -> DataFrame:
+    """The changes that the sync acts on: ``triage`` without the rejected ones."""
+    return triage(changes).where("reason IS NULL").drop("reason")
 
 
 def next_batch(log: DataFrame, size: int = 100) -> DataFrame:
@@ -85,7 +104,7 @@ def latest_per_item(log: DataFrame, items: int = 50) -> DataFrame:
     changes = pending(log, SKU_KINDS).where("item IS NOT NULL")
     newest = changes.groupBy("item").agg(F.expr("max(changed_at) AS changed_at"))
     order = [key.desc() for key in (F.col("changed_at"), *sku_order("item"))]
-    return log.join(top(newest, order, items, "item_rank"), ["item", "changed_at"])
+    return log.join(F.broadcast(top(newest, order, items, "item_rank")), ["item", "changed_at"])
 
 
 def acknowledge(log: DataFrame, confirmed: DataFrame) -> DataFrame:

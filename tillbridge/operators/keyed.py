@@ -20,7 +20,10 @@ def _one_per_key(
 ) -> DataFrame:
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked, *totals)
+    if len(keys) == 1:
+        return rows.groupBy(*keys).agg(*picked, *totals)
+    # To pick a text, Spark sorts by the key, and does so fast only as far as the key's first column tells rows apart.
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys).agg(*picked, *totals).drop("key_hash")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -48,7 +51,7 @@ def is_small(table: DataFrame) -> bool:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that several steps read: stored once, unless their sources are so small that reading those again is cheaper."""
+    """Rows that several steps read: stored once, unless their sources are small enough to read again."""
     return rows if is_small(rows) else materialize(rows)
 
 

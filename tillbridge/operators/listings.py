@@ -60,8 +60,6 @@ _LISTINGS = {
     ),
 }
 
-LISTED_ENDPOINTS = tuple(_LISTINGS)
-
 
 def newest_entries(calls: DataFrame, endpoint: str, fields: str) -> DataFrame:
     """The declared fields of each id's newest entry on the endpoint's pages. Older versions never fill a null."""

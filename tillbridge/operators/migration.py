@@ -14,7 +14,7 @@ def _kind_code() -> Column:
 
 
 def migrate(log: DataFrame) -> DataFrame:
-    """A log of any layout in the current one. Missing columns are null, and so is a kind that ``unknown_kinds`` reports."""
+    """A log of any layout in the current one. Missing columns are null, and so are the ``unknown_kinds``."""
     stored = {**{name: F.col(name) for name in log.columns}, "kind": _kind_code()}
     return log.select(
         [

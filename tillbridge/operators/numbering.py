@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbridge.settings import require
 from tillbridge.sources.workspace import materialize
 
+# A ranking ends in one task, and may be broadcast. For more rows than this, use ``number_rows``.
+MAX_RANKED = 100_000
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Add the column ``name``, counting from ``after + 1`` without gaps, in an order that has no ties.
@@ -36,4 +40,5 @@ def highest(rows: DataFrame, column: str, default: int = 0) -> int:
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "row_no") -> DataFrame:
     """The first ``count`` rows in the order, with their place from 1. Each task keeps only that many."""
+    require(1 <= count <= MAX_RANKED, f"a ranking has at least one row and at most {MAX_RANKED}")
     return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -86,7 +86,7 @@ def new_orders(requests: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def attach_latest_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``fx_rate``, the newest official rate whatever the order's date, and ``has_rate``, false without any rates."""
+    """Add ``fx_rate``, the newest official rate whatever the order's date, and ``has_rate``, false without rates."""
     newest = rates.agg(F.max(F.struct("rate_date", "official"))).scalar()
     return orders.withColumns({"fx_rate": newest["official"], "has_rate": newest.isNotNull()})
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbridge.functions.text import sku_order
 from tillbridge.functions.times import utc_literal
 from tillbridge.operators.numbering import top
-from tillbridge.settings import SHOP_STORE, require
+from tillbridge.settings import SHOP_STORE
 
 DEFAULT_ROWS = 50
 MAX_ROWS = 1000
@@ -17,19 +17,14 @@ MAX_ROWS = 1000
 SALES_CUT_OFF = datetime(2023, 11, 30, 8)
 
 
-def _capped(rows: int) -> int:
-    require(rows >= 1, "a listing has at least one row")
-    return min(rows, MAX_ROWS)
-
-
 def _recent_documents(trade_docs: DataFrame, doc_type: str, store: str, rows: int) -> DataFrame:
     documents = trade_docs.where((F.col("doc_type") == doc_type) & (F.col("store") == store))
-    return top(documents, [F.desc("processed_at"), F.desc("doc_id")], _capped(rows))
+    return top(documents, [F.desc("processed_at"), F.desc("doc_id")], min(rows, MAX_ROWS))
 
 
 def latest_products(products: DataFrame, rows: int = 250) -> DataFrame:
     """The newest products. SKUs are given out in ascending order, so those are the highest."""
-    return top(products, [key.desc() for key in sku_order()], _capped(rows))
+    return top(products, [key.desc() for key in sku_order()], min(rows, MAX_ROWS))
 
 
 def recent_sales(
@@ -47,4 +42,4 @@ def recent_quotes(trade_docs: DataFrame, store: str = SHOP_STORE, rows: int = DE
 
 def recent_rates(rates: DataFrame, rows: int = DEFAULT_ROWS) -> DataFrame:
     """The newest exchange rates. The first row holds the rate that order intake stores."""
-    return top(rates, [F.desc("rate_date"), F.desc("official"), F.desc("parallel")], _capped(rows))
+    return top(rates, [F.desc("rate_date"), F.desc("official"), F.desc("parallel")], min(rows, MAX_ROWS))

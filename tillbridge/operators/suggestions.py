@@ -34,7 +34,8 @@ def suggest_categories(details: DataFrame, held_out: Column) -> DataFrame:
     asked = named.where(F.isnull("category_id") | held_out).selectExpr(
         "sku", "category_id AS known_category_id", "words"
     )
-    training = named.where(F.isnotnull("category_id") & ~held_out).selectExpr("string(category_id) AS category", "words")
+    labelled = named.where(F.isnotnull("category_id") & ~held_out)
+    training = labelled.selectExpr("string(category_id) AS category", "words")
     if training.isEmpty():
         return asked.selectExpr(
             "sku", "known_category_id", "bigint(NULL) AS suggested_category_id", "double(NULL) AS confidence"

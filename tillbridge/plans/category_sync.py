@@ -1,4 +1,4 @@
-"""The category sync for a shop that is called from outside Spark: requests go out as a table, answers come back landed."""
+"""The category sync where the shop is called from outside Spark: requests go out as a table, and answers are landed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,9 @@ from tillbridge.codes import MAX_REQUEST_SIZE, Kind
 from tillbridge.operators.answers import category_results, category_shop_ids, split_category_results
 from tillbridge.operators.categories import category_upserts, link_categories, unusable_changes
 from tillbridge.operators.changes import acknowledge, is_pending, pending, readable
-from tillbridge.operators.entries import REQUEST, category_entries, pack
+from tillbridge.operators.entries import category_entries
 from tillbridge.operators.keyed import reusable
+from tillbridge.operators.numbering import number_rows
 from tillbridge.schemas import TABLES
 from tillbridge.sources.output import OutputFolder, Table
 from tillbridge.sources.workspace import scratch_space
@@ -22,17 +23,14 @@ CATEGORIES = Table(
 )
 BACKLOG = Table("category_backlog", TABLES["sync_log"], replace=True)
 
-_LANES = 4
-
 
 def _requests(upserts: DataFrame) -> DataFrame:
+    body = """concat('{"categories":[', concat_ws(',', rows.entry), ']}')"""
     return (
-        pack(category_entries(upserts), "change_id", MAX_REQUEST_SIZE, _LANES)
-        .groupBy(*REQUEST)
+        number_rows(category_entries(upserts), ["change_id"], "place")
+        .groupBy(F.ceil(F.col("place") / MAX_REQUEST_SIZE))
         .agg(F.expr("sort_array(collect_list(struct(change_id, entry))) AS rows"))
-        .selectExpr(
-            "rows.change_id AS change_ids", """concat('{"categories":[', concat_ws(',', rows.entry), ']}') AS request"""
-        )
+        .selectExpr("rows.change_id AS change_ids", f"{body} AS request")
     )
 
 

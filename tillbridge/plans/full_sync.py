@@ -72,7 +72,8 @@ class FullSync:
             plan = without(read_plan(self.tables, self._current_mapping(done), self.settings.store), done, "sku")
             numbered = number_rows(plan, sku_order(), "place")
             total = numbered.count()
-            step = size * (batches_per_commit or max(_MIN_BATCHES_PER_COMMIT, math.ceil(total / size / _COMMITS_PER_RUN)))
+            usual = max(_MIN_BATCHES_PER_COMMIT, math.ceil(total / size / _COMMITS_PER_RUN))
+            step = size * (batches_per_commit or usual)
             for before in range(0, total, step):
                 share = numbered.where(F.col("place").between(before + 1, before + step))
                 self._send(share.selectExpr("*", f"(place - 1) DIV {size} + 1 AS batch_no"))

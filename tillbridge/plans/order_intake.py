@@ -127,7 +127,8 @@ def quarantine_rejects(deliveries: DataFrame, tables: Tables, settings: IntakeSe
     """
     with scratch_space(out.spark):
         screened = screen_requests(deliveries, settings)
-        requests = materialize(screened.select("request_id", "received_at", "outcome", "verdict", "order_id", "excerpt"))
+        needed = ("request_id", "received_at", "outcome", "verdict", "order_id", "excerpt")
+        requests = materialize(screened.select(*needed))
         rejects = refused_requests(requests, _unstored_orders(requests, tables, out))
         return out.write(QUARANTINE, without(rejects, out.read(LEDGER), "request_id"))
 

@@ -54,7 +54,8 @@ def sync_until_settled(sync: IncrementalSync, log: DataFrame, now: datetime) ->
             "failed": out.read(BACKLOG),
         }
         counts = {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
-        summary = out.write(PASSES, changes.selectExpr(f"{pass_no} AS pass_no", "count(*) AS echoes").withColumns(counts))
+        echoes = changes.selectExpr(f"{pass_no} AS pass_no", "count(*) AS echoes")
+        summary = out.write(PASSES, echoes.withColumns(counts))
         report = summary if report is None else report.unionByName(summary)
         left = summary.selectExpr("failed + echoes").first()[0]
         if left == 0 or (left_before is not None and left >= left_before):

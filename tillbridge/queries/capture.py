@@ -42,3 +42,9 @@ def capture_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_sale_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log entry for every new till sale."""
     return capture.sale_inserts(ParquetTables(spark, data_dir).read("row_images"))
+
+
+def missed_stock_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock levels that differ from their newest row image, so the change feed has missed a write."""
+    tables = ParquetTables(spark, data_dir)
+    return capture.missed_stock_writes(tables.read("row_images"), tables.read("store_stock"))

@@ -78,3 +78,11 @@ SELECT image_id, (SELECT coalesce(max(id), 0) FROM sync_log) + row_number() OVER
        changed_at, item, store, stock, payload
 FROM changes
 """
+
+MISSED_STOCK_WRITES = """
+WITH newest AS (
+    SELECT *, item AS sku FROM row_images WHERE entity = 'stock'
+    QUALIFY row_number() OVER (PARTITION BY item, store ORDER BY image_id DESC) = 1)
+SELECT sku, store, image_id, new_row IS NULL AS was_deleted, new_row.stock AS captured_stock, stock
+FROM newest JOIN store_stock USING (sku, store) WHERE was_deleted OR captured_stock IS DISTINCT FROM stock
+"""

@@ -141,7 +141,8 @@ def order_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_order_recovery(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
     """Orders on the shop's pages that no valid webhook delivered, prepared for intake."""
     tables = ParquetTables(spark, data_dir)
-    missed = order_audits.missed_orders(tables.read("shop_calls"), _requests(tables, settings), _ledger(tables), settings)
+    calls, requests = tables.read("shop_calls"), _requests(tables, settings)
+    missed = order_audits.missed_orders(calls, requests, _ledger(tables), settings)
     return missed.select("order_id", "status", "item_count", "created_at", "gross", "net", "tax", "verdict")
 
 

@@ -51,7 +51,9 @@ _CLASSIFIED = f"""
     FROM ({_REQUESTS})
 """
 
-_ACCEPTED = f"SELECT request_id, received_at, {json_if('body', 'OBJECT')} AS doc FROM classified WHERE outcome = 'accepted'"
+_ACCEPTED = f"""
+    SELECT request_id, received_at, {json_if("body", "OBJECT")} AS doc FROM classified WHERE outcome = 'accepted'
+"""
 
 _INTAKE = f"""
 WITH classified AS MATERIALIZED ({_CLASSIFIED}),

@@ -85,10 +85,16 @@ def check_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.check_batches(ParquetTables(spark, data_dir).read("shop_calls"))
 
 
+def shop_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls to each endpoint failed or came back unreadable, per day."""
+    return answers.call_health(ParquetTables(spark, data_dir).read("shop_calls"))
+
+
 def shop_mirror_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the shop's batch answers into the local copy of its catalog: the merged products."""
     tables = ParquetTables(spark, data_dir)
-    mirror = copies.update_mirror(tables.read("shop_products"), tables.read("shop_calls"), trial_folder(spark, "mirror"))
+    out = trial_folder(spark, "mirror")
+    mirror = copies.update_mirror(tables.read("shop_products"), tables.read("shop_calls"), out)
     return mirror.selectExpr(
         "id AS remote_id", "sku", "name", "regular_price", "stock_quantity", "origin", "last_call_id"
     )

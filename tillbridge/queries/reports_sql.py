@@ -98,6 +98,14 @@ SELECT call_id, action, json_array_length(asked -> action)::INT AS sent,
 FROM batches WHERE sent > 0
 """
 
+SHOP_CALL_HEALTH = f"""
+SELECT called_at::DATE AS call_day, endpoint, count(*) AS calls, count(error_text) AS failed_calls,
+       count(*) FILTER (error_text IS NULL AND CASE endpoint WHEN 'products/batch' THEN {json_if("response", "OBJECT")}
+                                                             ELSE {json_if("response", "ARRAY")} END IS NULL)
+           AS unreadable_calls
+FROM shop_calls GROUP BY call_day, endpoint
+"""
+
 SHOP_MIRROR_UPSERT = f"""
 WITH winners AS (
     SELECT {integer("result", "id")} AS id, result, call_id FROM ({CALL_RESULTS})

@@ -89,7 +89,8 @@ CALL_RESULTS = f"""
 FIRST_LISTINGS = "SELECT * FROM shop_products QUALIFY row_number() OVER (PARTITION BY sku ORDER BY id) = 1"
 
 LINE_CATEGORIES = """
-    SELECT line_code, category_id, remote_id AS remote_category_id FROM product_lines JOIN categories USING (category_id)
+    SELECT line_code, category_id, remote_id AS remote_category_id
+    FROM product_lines JOIN categories USING (category_id)
 """
 
 PENDING = "SELECT * FROM sync_log WHERE kind IN (6, 8, 9, 10) AND synced_at IS NULL"

@@ -1,5 +1,6 @@
 """The change queue, the incremental sync and its steps."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,12 @@ def _sync(tables: Tables, settings: SyncSettings) -> IncrementalSync:
     return IncrementalSync(tables, trial_shop(tables), settings, trial_folder(tables.spark, "incremental-sync"))
 
 
-def _patches(tables: Tables, kind: int, settings: SyncSettings) -> DataFrame:
-    readable = changes.readable(changes.pending(tables.read("sync_log"), [kind]))
-    return patches.patches(readable, _view(tables), settings.store)
+def _newest_changes(tables: Tables, kinds: Sequence[int] = SKU_KINDS) -> DataFrame:
+    return changes.newest_readable(changes.pending(tables.read("sync_log"), kinds))
 
 
-def _compacted_sku_changes(tables: Tables) -> DataFrame:
-    return changes.compact(changes.readable(changes.pending(tables.read("sync_log"), SKU_KINDS)))
+def _patches(tables: Tables, kind: int, settings: SyncSettings) -> DataFrame:
+    return patches.patches(_newest_changes(tables, [kind]), _view(tables), settings.store)
 
 
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +105,15 @@ def stock_patches(spark: SparkSession, data_dir: str, settings: SyncSettings = S
 def first_create_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each changed SKU that the shop lacks, the change that creates it."""
     tables = ParquetTables(spark, data_dir)
-    firsts = patches.first_changes_of_missing(_compacted_sku_changes(tables), _view(tables))
+    firsts = patches.first_changes_of_missing(_newest_changes(tables), _view(tables))
     return firsts.selectExpr("item AS sku", "id AS change_id", "kind", "store")
 
 
 def backfill_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new shop product for each changed SKU that the shop lacks."""
     tables = ParquetTables(spark, data_dir)
-    return patches.new_products(
-        _compacted_sku_changes(tables), _view(tables), tables.read("products"), tables.read("unit_prices")
-    )
+    products, prices = tables.read("products"), tables.read("unit_prices")
+    return patches.new_products(_newest_changes(tables), _view(tables), products, prices)
 
 
 def route_actions(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:
@@ -161,6 +160,14 @@ def acknowledge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stuck_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that stay pending because the shop refuses them, with its last reason."""
+    tables = ParquetTables(spark, data_dir)
+    calls = tables.read("shop_calls")
+    backlog = changes.pending(changes.acknowledge(tables.read("sync_log"), answers.confirmed_changes(calls)))
+    return answers.stuck_changes(backlog, calls)
+
+
 def hidden_stock_changes(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:
     """Stock changes at the shop's store that a sync blind to stores would lose."""
     tables = ParquetTables(spark, data_dir)

@@ -87,7 +87,8 @@ WITH answers AS (
     QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY call_id DESC, position DESC) = 1),
 judged AS (
     SELECT *, CASE WHEN pending_changes = 0 THEN 'idle' WHEN shop_id IS NULL THEN 'retry' ELSE 'linked' END AS outcome
-    FROM (SELECT *, (SELECT count(*) FROM ({PENDING}) WHERE kind = 10 AND item = category_id::VARCHAR) AS pending_changes
+    FROM (SELECT *, (SELECT count(*) FROM ({PENDING}) WHERE kind = 10 AND item = category_id::VARCHAR)
+                        AS pending_changes
           FROM categories)
     LEFT JOIN answers USING (category_id))
 SELECT category_id, name, active, CASE WHEN outcome = 'linked' THEN shop_id ELSE judged.remote_id END AS remote_id,
@@ -103,7 +104,8 @@ compared AS (
            nullif(coalesce(unidad, ''), {tidy("s.short_description")}) AS short_description,
            nullif(stockmin, 0) AS level,
            level IS DISTINCT FROM nullif(s.low_stock_amount, 0) AS level_differs,
-           CASE WHEN NOT coalesce(list_contains(list_transform(s.categories, lambda e: e.id), remote_category_id), false)
+           list_transform(s.categories, lambda entry: entry.id) AS category_ids,
+           CASE WHEN NOT coalesce(list_contains(category_ids, remote_category_id), false)
                 THEN nullif(remote_category_id, 0) END AS category
     FROM last_product c JOIN shop s USING (sku))
 SELECT sku, change_id, remote_id,
@@ -195,11 +197,24 @@ FROM acknowledged LEFT JOIN carried USING (id)
 QUALIFY NOT coalesce(bool_or(confirmed) OVER (PARTITION BY item, kind, store ORDER BY id DESC), false)
 """
 
+STUCK_CHANGES = rf"""
+WITH backlog AS ({ACKNOWLEDGE_CHANGES}),
+refused AS (
+    SELECT change_ids[position] AS id, count(*) OVER (PARTITION BY id) AS refusals, called_at AS last_refused_at,
+           coalesce(result ->> '$.error.message', result ->> 'error') AS message
+    FROM ({CALL_RESULTS}) WHERE (result ->> 'error') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY call_id DESC, position DESC) = 1)
+SELECT id, kind, item, store, refusals, last_refused_at,
+       regexp_replace(message, '\b(c[ks]_)\w+', '\1XXXXX', 'g') AS last_error
+FROM backlog JOIN refused USING (id)
+"""
+
 HIDDEN_STOCK_CHANGES = f"""
 WITH changes AS (SELECT * FROM ({PENDING}) WHERE kind = 8 AND {tidy("item")} <> '' AND op IS NOT NULL),
 ours AS (SELECT * FROM changes WHERE store = '01' QUALIFY id = max(id) OVER (PARTITION BY item)),
 hidden AS (
-    SELECT item AS sku, ours.id AS change_id, coalesce(ours.stock, 0)::DECIMAL(15,4) AS stock, max(other.id) AS hidden_by
+    SELECT item AS sku, ours.id AS change_id, coalesce(ours.stock, 0)::DECIMAL(15,4) AS stock,
+           max(other.id) AS hidden_by
     FROM ours JOIN changes other USING (item, op)
     WHERE other.store IS DISTINCT FROM '01' AND other.id > ours.id GROUP BY ALL)
 SELECT hidden.*, CASE WHEN id IS NOT NULL THEN coalesce(stock_quantity, 0) END::DECIMAL(15,4) AS shop_stock,

@@ -50,9 +50,10 @@ def run_service(
 
 def service_totals(out: OutputFolder) -> DataFrame:
     """What the service has handled so far, counted from the tables that its flows wrote."""
+    ledger = out.read(order_intake.LEDGER)
     measures = {
-        "orders_stored": out.read(order_intake.LEDGER),
-        "requests_refused": out.read(order_intake.REJECTS).join(out.read(order_intake.LEDGER), "request_id", "left_anti"),
+        "orders_stored": ledger,
+        "requests_refused": out.read(order_intake.REJECTS).join(ledger, "request_id", "left_anti"),
         "skus_handled": out.read(incremental_sync.SHOP_VIEW).select("sku").distinct(),
         "skus_created": out.read(incremental_sync.RESULTS).where("action = 'create' AND error IS NULL"),
     }
