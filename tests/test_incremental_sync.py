@@ -1,10 +1,13 @@
 import json
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
+from tests.awkward import SKUS, awkward_rows
 from tests.rows import NOON, change, frame, make_tables, stock_change, values
 from tests.sql import run_sql
+from tillbridge.functions.text import WHITE_SPACE
 from tillbridge.plans import settle
 from tillbridge.plans.category_sync import CATEGORIES
 from tillbridge.plans.incremental_sync import ACKNOWLEDGED, BACKLOG, REJECTS, RESULTS, IncrementalSync
@@ -134,6 +137,31 @@ def test_a_stop_after_the_creates_does_not_create_twice(sync, fake_shop, monkeyp
     assert fake_shop.sent("update") == [{"id": fake_shop.product("7")["id"], "regular_price": 50}]
 
 
+@pytest.mark.parametrize("live", [True, False])
+def test_the_shop_ends_up_right_whatever_the_order_of_arrival_and_the_failures(spark, tmp_path, fake_shop, out, live):
+    rows = awkward_rows(seed=5)
+    tables = make_tables(spark, tmp_path / "tables", **rows)
+    fake_shop.set(products=rows["shop_products"])
+    shop = fake_shop.connect(None if live else tables.read("shop_products"))
+    sync = IncrementalSync(tables, shop, SyncSettings(request_size=3), out)
+    for part, troubled in enumerate([SKUS[::2], SKUS[1::2], []]):
+        fake_shop.set(refused=troubled[::3], ignored=troubled[1::3], fatal=troubled[2::3])
+        run(sync, *rows["sync_log"][part::3])
+        assert out.read(BACKLOG).isEmpty() == (not troubled)
+
+    # What a new product starts with depends on which of its changes came first, but its stock does not.
+    for sku, remote_id, _, *expected in run_sql(tables.folder, sync_sql.INCREMENTAL_SYNC)[1]:
+        if remote_id is None:
+            assert Decimal(str(fake_shop.product(sku)["stock_quantity"])) == expected[-1]
+            continue
+        (product,) = (product for product in fake_shop.get("products") if product["id"] == remote_id)
+        texts = [(product[name] or "").strip(WHITE_SPACE) for name in ("name", "ean", "short_description")]
+        level, price, stock = (
+            Decimal(str(product[name] or 0)) for name in ("low_stock_amount", "regular_price", "stock_quantity")
+        )
+        assert [*texts, level or None, price, stock] == expected
+
+
 def test_settling_writes_category_ids_back_sends_their_echo_and_gives_up_on_refusals(spark, tables, fake_shop, out):
     fake_shop.set(refused=[6])
     sync = IncrementalSync(tables, fake_shop.connect(tables.read("shop_products")), SyncSettings(), out)

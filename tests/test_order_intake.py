@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import NOON, RATE, add_file, at, delivery, frame, ledger_row, make_tables, order, sign, values
+from tests.rows import NOON, RATE, add_file, at, call, delivery, frame, ledger_row, make_tables, order, sign, values
 from tillbridge.operators.orders import screen_requests
 from tillbridge.operators.webhooks import classify
 from tillbridge.plans import order_intake
@@ -199,6 +199,20 @@ def test_an_order_is_stored_whole_or_not_at_all(tables, out, monkeypatch):
     assert [out.read(table).count() for table in (QUOTES, QUOTE_LINES, LEDGER)] == [1, 1, 1]
 
 
+def test_an_order_recovered_from_a_page_is_stored_like_a_delivered_one_and_only_once(spark, tables, out):
+    add_file(tables, "shop_calls", [call(1, "orders", f"[{BASKET},{order(100)},{order(7)},{order(8, total='')}]")])
+    deliveries = frame(spark, "webhook_deliveries", [delivery(1, BASKET, headers={}), delivery(2, order(7))])
+    for _ in range(2):
+        order_intake.store_missed_orders(deliveries, tables, INTAKE, out, NOON)
+    take_in(tables, out, delivery(3, BASKET))
+
+    (stored,) = order_intake.stored_orders(out).collect()
+    assert (stored.order_id, stored.quote_id, stored.request_id, stored.net) == (501, 41, None, Decimal("28.22"))
+    assert "DNI: 0000001" in stored.note
+    assert out.read(QUOTE_LINES).count() == 5
+    assert values(out.read(REJECTS), "request_id", "reason") == [(3, "duplicate")]
+
+
 def test_the_quarantine_has_one_folder_per_stage_and_no_second_copy(spark, tables, out):
     forged = delivery(1, "🌵" * 150, headers={}, received_at=at(0.000001))
     deliveries = frame(spark, "webhook_deliveries", [forged, delivery(2, order(100)), delivery(3, order(7))])

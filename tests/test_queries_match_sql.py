@@ -1,5 +1,7 @@
 """Every query that SQL can state gives exactly the rows of that SQL, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import awkward_rows
@@ -26,17 +28,29 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def folder(request, spark, data_dir, tmp_path_factory):
-    if request.param == "sample":
-        return data_dir
-    rows = awkward_rows(seed=1) if request.param == "awkward" else {}
-    return make_tables(spark, tmp_path_factory.mktemp(request.param), **rows).folder
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The selected comparisons, running side by side, since each alone keeps only one core busy."""
+    folders = {
+        "sample": data_dir,
+        "awkward": make_tables(spark, tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=1)).folder,
+        "empty": make_tables(spark, tmp_path_factory.mktemp("empty")).folder,
+    }
+
+    def compare(tables, name):
+        result = QUERIES[name](spark, folders[tables])
+        assert_matches_sql(result, folders[tables], STATEMENTS[name], json_columns=("billing", "shipping"))
+
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name], json_columns=("billing", "shipping"))
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 def test_no_query_is_left_unchecked():

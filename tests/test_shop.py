@@ -9,7 +9,7 @@ from pyspark import TaskContext
 
 from tests.rows import frame, values
 from tillbridge.plans.incremental_sync import RESULTS
-from tillbridge.sources.protocol import dry_run, exchange, fetch
+from tillbridge.sources.protocol import dry_run, exchange, fetch, paced
 from tillbridge.sources.rest import RestClient
 from tillbridge.sources.shop import Shop
 
@@ -98,6 +98,16 @@ def test_an_error_page_is_not_taken_for_an_empty_lookup():
         fetch(lambda skus: '{"code":"rest_no_route"}', ["1"], retries=1, pause_seconds=0)
 
 
+def test_a_paced_call_waits_after_successes_and_failures(monkeypatch):
+    waits = []
+    monkeypatch.setattr("time.sleep", waits.append)
+    call = paced(lambda number: str(1 / number), 0.5)
+    assert call(2) == "0.5"
+    with pytest.raises(ZeroDivisionError):
+        call(0)
+    assert waits == [0.5, 0.5]
+
+
 def test_a_dry_run_keeps_ids_and_gives_new_products_the_same_placeholder_every_time():
     body = json.dumps({"create": [{"sku": "1"}, {"sku": "2"}], "update": [{"id": 5}]})
     answer = json.loads(dry_run("products/batch", body))

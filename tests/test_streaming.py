@@ -98,6 +98,20 @@ def test_the_catalog_sync_retries_with_the_next_batch_and_ignores_late_changes(s
     ]
 
 
+def test_a_write_reaches_the_shop_despite_a_stop_between_capture_and_sync(spark, tmp_path, fake_shop, out, monkeypatch):
+    fake_shop.set(products=[{"id": 11, "sku": "1", "stock_quantity": 5}])
+    sale = image(1, "stock", "1", {"stock": 5}, {"stock": 4}, store="01")
+    tables = make_tables(spark, tmp_path / "tables", row_images=[sale])
+    sync = IncrementalSync(tables, fake_shop.connect(), SYNC, out)
+
+    def start():
+        return flows.start_capture_and_sync(tables.stream("row_images"), sync)
+
+    stop_after_first_batch(monkeypatch, "capture_changes", start)
+    start().awaitTermination()
+    assert fake_shop.sent("update") == [{"id": 11, "stock_quantity": 4}]
+
+
 def test_the_stock_feed_keeps_the_highest_image_of_each_sku(spark, tmp_path, out):
     def write(image_id, sku, stock, store="01"):
         return image(image_id, "stock", sku, {"stock": -1}, {"stock": stock}, store=store)

@@ -87,7 +87,8 @@ class _Run:
 def _intake(run: _Run) -> None:
     """store the new orders among the webhook deliveries"""
     settings = run.intake_settings()
-    order_intake.take_in_orders(run.deliveries(streaming=False), run.tables, settings, run.out, run.now)
+    job = order_intake.store_missed_orders if run.options.missed else order_intake.take_in_orders
+    job(run.deliveries(streaming=False), run.tables, settings, run.out, run.now)
     print(f"stored {run.out.read_last(order_intake.LEDGER).count()} orders")
 
 
@@ -115,6 +116,8 @@ def _sync(run: _Run) -> None:
     else:
         job.run(log, log_errors_at=run.now)
     print(f"{run.out.read(BACKLOG).count()} changes are left")
+    if run.options.follow:
+        flows.start_capture_and_sync(run.tables.stream("row_images"), job, run.options.follow).awaitTermination()
 
 
 def _full_sync(run: _Run) -> None:
@@ -188,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--shop-url", help="the base address of the shop's API")
     target.add_argument("--dry-run", action="store_true", help="compare with the shop_products table; send nothing")
     shop.add_argument("--parallel-requests", type=int)
+    shop.add_argument("--pause", dest="request_pause_seconds", type=float, metavar="SECONDS", help="between requests")
 
     parser = argparse.ArgumentParser(prog="tillbridge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -197,13 +201,17 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    command("intake", _intake, tables, output, store, intake)
+    command("intake", _intake, tables, output, store, intake).add_argument(
+        "--missed", action="store_true", help="instead, store the orders on landed pages that no webhook delivered"
+    )
 
     mode = command("capture", _capture, tables, output).add_mutually_exclusive_group()
     mode.add_argument("--follow", type=int, metavar="SECONDS", help="keep running, with a batch this often")
     mode.add_argument("--since-snapshot", metavar="FOLDER", help="compare with earlier tables instead of using images")
 
-    command("sync", _sync, tables, output, store, shop).add_argument("--until-settled", action="store_true")
+    passes = command("sync", _sync, tables, output, store, shop)
+    passes.add_argument("--until-settled", action="store_true", help="repeat, and write category ids back")
+    passes.add_argument("--follow", type=int, metavar="SECONDS", help="then keep capturing and syncing row images")
 
     full = command("full-sync", _full_sync, tables, output, store, shop)
     full.add_argument("--run-id", required=True, help="the same id resumes a run; a new one starts over")

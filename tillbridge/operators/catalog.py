@@ -8,7 +8,6 @@ from tillbridge.functions.metadata import upsert_meta
 from tillbridge.functions.text import sku_order, tidy, trimmed
 from tillbridge.operators.keyed import first_per_key, look_up
 from tillbridge.operators.numbering import number_rows
-from tillbridge.operators.prices import catalog_prices
 from tillbridge.schemas import MONEY, QUANTITY
 from tillbridge.settings import require
 
@@ -104,10 +103,10 @@ def full_sync_plan(
 ) -> DataFrame:
     """A complete shop product for each of the ``product_details``, to create or to update as ``mapping`` says.
 
-    Nothing is compared: the full sync also sends products that the shop already has right.
+    ``prices`` are the ``catalog_prices``. Nothing is compared: products that the shop has right are sent too.
     """
     drafts = (
-        details.join(catalog_prices(prices, details).select("sku", "price"), "sku", "left")
+        details.join(prices.select("sku", "price"), "sku", "left")
         .join(stock_at(stock, store).withColumnRenamed("stock", "stock_quantity"), "sku", "left")
         .join(mapping.select("sku", "remote_id"), "sku", "left")
         .selectExpr(

@@ -92,7 +92,7 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if is_small(table) or not is_small(keys):
         return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
 def without(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:

@@ -27,7 +27,7 @@ def status_code(status: Column | str) -> Column:
 
 
 def check_orders(documents: DataFrame, time_zone: str) -> DataFrame:
-    """Type the fields of order documents, given as columns, and add a ``verdict``.
+    """Type the fields of order documents, given as columns, and add the receipt details and a ``verdict``.
 
     The verdict is the first that applies of no_id, no_items, bad_total, bad_date and ok. One bad field leaves the
     others filled. ``created_at`` is UTC, while ``order_day`` is the day in the shop's own zone.
@@ -40,13 +40,14 @@ def check_orders(documents: DataFrame, time_zone: str) -> DataFrame:
             "gross": parse_amount(F.col("total")),
             "created_at": to_utc(local_time, time_zone),
             "order_day": local_time.cast("DATE"),
+            **{name: meta_value(F.col("meta_data"), key) for name, key in RECEIPT_KEYS.items()},
         }
     )
     verdict = F.expr(
         """CASE WHEN order_id IS NULL THEN 'no_id' WHEN item_count = 0 THEN 'no_items'
                 WHEN gross IS NULL THEN 'bad_total' WHEN created_at IS NULL THEN 'bad_date' ELSE 'ok' END"""
     )
-    return typed.withColumn("verdict", verdict).drop("id", "total", "date_created")
+    return typed.withColumn("verdict", verdict).drop("id", "total", "date_created", "meta_data")
 
 
 def screen_requests(deliveries: DataFrame, settings: IntakeSettings) -> DataFrame:
@@ -65,10 +66,9 @@ def screen_requests(deliveries: DataFrame, settings: IntakeSettings) -> DataFram
     added = {
         "outcome": F.expr("coalesce(outcome, IF(document IS NULL, 'bad_json', 'accepted'))"),
         "verdict": F.expr("IF(document IS NULL, NULL, verdict)"),
-        **{name: meta_value(F.col("meta_data"), key) for name, key in RECEIPT_KEYS.items()},
     }
     orders = check_orders(documents.select("*", "document.*"), settings.time_zone)
-    return orders.withColumns(added).drop("document", "meta_data")
+    return orders.withColumns(added).drop("document")
 
 
 def valid_orders(requests: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def catalog_drift(plan: DataFrame, view: DataFrame, log: DataFrame, store: str)
         for name, kind in _DRIFT_FIELDS.items()
     )
     return (
-        plan.join(view.selectExpr("sku", "struct(*) AS shop"), "sku")
+        plan.withColumn("name", trimmed("name"))
+        .join(view.selectExpr("sku", "struct(*) AS shop"), "sku")
         .join(queued_kinds, "sku", "left")
         .selectExpr(
             "sku",

@@ -14,6 +14,7 @@ from tillbridge.operators.catalog import full_sync_plan, match_remote, product_d
 from tillbridge.operators.entries import full_sync_entries
 from tillbridge.operators.keyed import without
 from tillbridge.operators.numbering import number_rows
+from tillbridge.operators.prices import catalog_prices
 from tillbridge.operators.progress import mark_done, progress_total
 from tillbridge.schemas import MONEY, QUANTITY
 from tillbridge.settings import SyncSettings, require
@@ -47,7 +48,8 @@ def read_details(tables: Tables) -> DataFrame:
 
 def read_plan(tables: Tables, mapping: DataFrame, store: str) -> DataFrame:
     """What a full sync sends for each product, given the SKUs' shop ids."""
-    return full_sync_plan(read_details(tables), tables.read("unit_prices"), tables.read("store_stock"), mapping, store)
+    prices = catalog_prices(tables.read("unit_prices"), tables.read("products"))
+    return full_sync_plan(read_details(tables), prices, tables.read("store_stock"), mapping, store)
 
 
 class FullSync:

@@ -14,6 +14,7 @@ from tillbridge.operators import error_log
 from tillbridge.operators.keyed import narrowed, without
 from tillbridge.operators.ledger import ledger_of
 from tillbridge.operators.numbering import highest, number_rows
+from tillbridge.operators.order_audits import missed_orders
 from tillbridge.operators.orders import attach_latest_rate, new_orders, refused_requests, screen_requests
 from tillbridge.operators.quotes import ledger_rows, quote_headers, quote_lines
 from tillbridge.operators.webhooks import with_body_digest, with_headers
@@ -66,12 +67,29 @@ def _last_quote_id(tables: Tables, out: OutputFolder) -> int:
     return highest(quotes.where(F.col("doc_id") > own), "doc_id", default=own)
 
 
+def _stored_order_ids(tables: Tables, out: OutputFolder) -> DataFrame:
+    return ledger_of(tables.read("sync_log")).select("order_id").unionByName(out.read(LEDGER).select("order_id"))
+
+
 def _unstored_orders(requests: DataFrame, tables: Tables, out: OutputFolder) -> DataFrame:
-    stored = ledger_of(tables.read("sync_log")).select("order_id").unionByName(out.read(LEDGER).select("order_id"))
-    orders = new_orders(requests, narrowed(stored, requests.select("order_id")))
+    orders = new_orders(requests, narrowed(_stored_order_ids(tables, out), requests.select("order_id")))
     return attach_latest_rate(orders, tables.read("exchange_rates"))
 
 
+def _with_quote_ids(orders: DataFrame, tables: Tables, out: OutputFolder) -> DataFrame:
+    return number_rows(orders, ["order_id"], "quote_id", after=_last_quote_id(tables, out))
+
+
+def _records(numbered: DataFrame, tables: Tables, settings: IntakeSettings, now: datetime) -> dict[Table, DataFrame]:
+    orders = numbered.where("has_rate")
+    prices = narrowed(tables.read("unit_prices"), orders.selectExpr("explode(line_items.sku) AS sku"))
+    return {
+        QUOTES: quote_headers(orders, settings),
+        QUOTE_LINES: quote_lines(orders, prices, settings),
+        LEDGER: ledger_rows(orders, now),
+    }
+
+
 def take_in_orders(
     deliveries: DataFrame,
     tables: Tables,
@@ -89,26 +107,29 @@ def take_in_orders(
     out.consolidate(REJECTS)
     with scratch_space(out.spark):
         requests = materialize(screen_requests(deliveries, settings))
-        numbered = number_rows(
-            _unstored_orders(requests, tables, out), ["order_id"], "quote_id", after=_last_quote_id(tables, out)
-        )
-        orders = numbered.where("has_rate")
-        prices = narrowed(tables.read("unit_prices"), orders.selectExpr("explode(line_items.sku) AS sku"))
+        numbered = _with_quote_ids(_unstored_orders(requests, tables, out), tables, out)
         recorded = out.read(LEDGER).select("request_id").unionByName(out.read(REJECTS).select("request_id"))
         rejects = without(
             refused_requests(requests, numbered), narrowed(recorded, requests.select("request_id")), "request_id"
         )
-        written = {
-            QUOTES: quote_headers(orders, settings),
-            QUOTE_LINES: quote_lines(orders, prices, settings),
-            LEDGER: ledger_rows(orders, now),
-            REJECTS: rejects,
-        }
+        written = _records(numbered, tables, settings, now) | {REJECTS: rejects}
         if log_errors:
             written[ERRORS] = error_log.refused_requests(rejects)
         out.write_all(written)
 
 
+def store_missed_orders(
+    deliveries: DataFrame, tables: Tables, settings: IntakeSettings, out: OutputFolder, now: datetime
+) -> None:
+    """Store the sound orders on the shop's landed pages that no valid delivery brought. They have no request id."""
+    with scratch_space(out.spark):
+        requests = screen_requests(deliveries, settings)
+        missed = missed_orders(tables.read("shop_calls"), requests, _stored_order_ids(tables, out), settings)
+        sound = missed.where("verdict = 'ok'").selectExpr("*", "bigint(NULL) AS request_id")
+        numbered = _with_quote_ids(attach_latest_rate(sound, tables.read("exchange_rates")), tables, out)
+        out.write_all(_records(numbered, tables, settings, now))
+
+
 def stored_orders(out: OutputFolder) -> DataFrame:
     """Every order that intake has stored, with its ledger row and its quote header."""
     return out.read(LEDGER).join(out.read(QUOTES), "quote_id")

@@ -146,6 +146,15 @@ def missed_order_recovery(spark: SparkSession, data_dir: str, settings: IntakeSe
     return missed.select("order_id", "status", "item_count", "created_at", "gross", "net", "tax", "verdict")
 
 
+def store_missed_orders(
+    spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Store the sound orders among the missed ones: each with its quote and its amounts."""
+    tables, out = ParquetTables(spark, data_dir), trial_folder(spark, "order-intake")
+    intake.store_missed_orders(tables.read("webhook_deliveries"), tables, settings, out, now)
+    return intake.stored_orders(out).select("order_id", "quote_id", "issued_at", "item_count", "gross", "net", "tax")
+
+
 def stale_order_status(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
     """Orders whose status changed in the shop after they were stored."""
     tables = ParquetTables(spark, data_dir)

@@ -190,6 +190,14 @@ FROM ({_checked_orders(f"SELECT entry AS doc FROM ({newest_entries('orders')})")
 WHERE order_id NOT IN (SELECT sale_id FROM ledger UNION ALL SELECT order_id FROM parsed WHERE verdict = 'ok')
 """
 
+STORE_MISSED_ORDERS = f"""
+SELECT order_id,
+       (SELECT coalesce(max(doc_id), 0) FROM trade_docs WHERE doc_type = 'quote')
+           + row_number() OVER (ORDER BY order_id) AS quote_id,
+       created_at AS issued_at, item_count, gross, net, tax
+FROM ({MISSED_ORDER_RECOVERY}) WHERE verdict = 'ok' AND EXISTS (SELECT 1 FROM exchange_rates)
+"""
+
 STALE_ORDER_STATUS = f"""{_INTAKE},
 newest AS (
     SELECT * FROM parsed WHERE verdict = 'ok'

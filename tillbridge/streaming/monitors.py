@@ -5,6 +5,9 @@ version. By default a request counts however late it comes, and the state grows
 such as "7 days", to bound the state at the price of ignoring requests that come later than that.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +29,22 @@ HEALTH = Table(
 )
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies of a row that lie close together, before any shuffle.
+
+    On a stream, ``dropDuplicates`` does not do so itself, and would send all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def _per_window(requests: DataFrame, length: str, key: str, lateness: str | None, *totals: Column) -> DataFrame:
     """The number of distinct ``requests`` and further totals per key and window, with the window's ``start``."""
-    timed = requests.withColumn("event_time", to_instant(F.col("received_at")))
+    timed = _thin_out_copies(requests).withColumn("event_time", to_instant(F.col("received_at")))
     if lateness:
         timed = timed.withWatermark("event_time", lateness)
     return (
