@@ -5,7 +5,7 @@ import pytest
 
 from tests.rows import make_tables, values
 from tests.sql import run_sql
-from tillbridge.plans.full_sync import FullSync
+from tillbridge.plans.full_sync import PROGRESS, FullSync
 from tillbridge.queries import catalog, catalog_sql
 from tillbridge.settings import SyncSettings
 
@@ -95,6 +95,17 @@ def test_a_stopped_run_resumes_where_the_shop_stopped_confirming(spark, tmp_path
     assert sorted(batches, key=lambda skus: int(skus[0])) == [SKUS[:10], SKUS[10:20], SKUS[20:]]
 
 
+def test_a_long_run_commits_along_the_way_and_sends_each_product_once(spark, tmp_path, fake_shop, out):
+    skus = [str(number) for number in range(275)]
+    tables = make_tables(spark, tmp_path / "tables", products=[(sku,) for sku in skus])
+    shop = fake_shop.connect(tables.read("shop_products"), parallel_requests=1)
+    sync = FullSync(tables, shop, BATCHES_OF_TEN, out, "monday")
+    sync.run()
+    assert len(out.paths(PROGRESS)) > 1
+    assert sent_skus(fake_shop) == skus
+    assert all(batch_no == int(sku) // 10 + 1 for sku, batch_no in values(sync.results(), "sku", "batch_no"))
+
+
 def test_a_saved_mapping_is_not_looked_up_again(spark, tmp_path, fake_shop, out):
     fake_shop.set(products=[{"id": 12, "sku": "90"}, {"id": 11, "sku": "90", "name": " Pan "}])
     tables = make_tables(spark, tmp_path / "tables", products=[("90",), ("91",)])

@@ -2,10 +2,13 @@
 
 import io
 import json
+import subprocess
+import sys
 import urllib.request
 
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import functions as F
 
 from tests.rows import frame, values
 from tillbridge.plans.incremental_sync import RESULTS
@@ -73,6 +76,15 @@ def test_no_more_tasks_call_the_shop_than_allowed_and_a_repeat_sends_the_same_re
     assert {task for _, _, task in first} == {1, 2, 3}
 
 
+def test_packing_and_sending_take_one_shuffle(spark, capsys):
+    shop = Shop(dry_run, frame(spark, "shop_products"), parallel_requests=3)
+    one_action = creates(spark, 30).withColumn("action", F.lit("create"))
+    batched = creates(spark, 30).selectExpr("*", "change_id DIV 10 AS batch_no")
+    for results in (shop.deliver(creates(spark, 30), 10), shop.deliver(one_action, 10), shop.deliver_batches(batched)):
+        results.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_lookups_ask_for_each_sku_once_and_for_at_most_a_hundred_at_a_time(spark, fake_shop):
     fake_shop.set(products=[{"id": 1, "sku": "7", "regular_price": "2.50"}, {"id": 2, "sku": " 8"}])
     skus = creates(spark, 250).selectExpr("item AS sku")
@@ -134,3 +146,9 @@ def test_the_rest_client_keeps_its_keys_out_of_the_address(monkeypatch):
     assert "cs_b" not in repr(client)
     with pytest.raises(ValueError, match="https"):
         RestClient("http://shop.example", "ck_a", "cs_b")
+
+
+def test_what_runs_in_tasks_loads_where_the_package_is_not_installed():
+    shipped = cloudpickle.dumps((exchange, fetch, paced(dry_run, 1), RestClient("https://shop.example", "a", "b").send))
+    load = "import pickle, sys; sys.modules['tillbridge'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)

@@ -1,6 +1,8 @@
 """The streams over several batches, with late and repeated rows, stops and replays."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -206,6 +208,31 @@ def test_the_service_runs_both_flows_into_one_masked_error_log(busy_tables, fake
     ]
 
 
+def test_the_running_service_retries_a_failed_change_although_no_new_one_comes(spark, tmp_path, fake_shop, out):
+    fake_shop.set(products=[{"id": 11, "sku": "1"}], refused=["1"])
+    tables = make_tables(spark, tmp_path / "tables", sync_log=[stock_change(1, "1", 7)])
+    streams = tables.stream("webhook_deliveries"), tables.stream("sync_log")
+    shop, settings = fake_shop.connect(parallel_requests=1), ServiceSettings(INTAKE, sync_interval_seconds=1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(service.run_service, *streams, tables, shop, settings, out)
+
+        def wait_until(condition):
+            deadline = time.monotonic() + 300
+            while not condition():
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.5)
+
+        try:
+            wait_until(lambda: out.read(incremental_sync.BACKLOG).count() == 1)
+            fake_shop.set(refused=[])
+            wait_until(lambda: out.read(incremental_sync.BACKLOG).isEmpty())
+        finally:
+            for flow in spark.streams.active:
+                flow.stop()
+    assert fake_shop.product("1")["stock_quantity"] == 7
+
+
 def test_the_service_checks_before_it_starts_and_can_run_without_the_sync(spark, busy_tables, out):
     deliveries, log = busy_tables.stream("webhook_deliveries"), busy_tables.stream("sync_log")
     with pytest.raises(ValueError, match="needs a shop"):

@@ -28,6 +28,7 @@ from tillbridge.sources.rest import RestClient
 from tillbridge.sources.shop import Shop
 from tillbridge.sources.tables import ParquetTables
 from tillbridge.streaming import flows
+from tillbridge.streaming.runner import await_all
 from tillbridge.streaming.service import run_service, service_totals
 
 QUERIES = {
@@ -116,8 +117,9 @@ def _sync(run: _Run) -> None:
     else:
         job.run(log, log_errors_at=run.now)
     print(f"{run.out.read(BACKLOG).count()} changes are left")
-    if run.options.follow:
-        flows.start_capture_and_sync(run.tables.stream("row_images"), job, run.options.follow).awaitTermination()
+    if interval := run.options.follow:
+        images = run.tables.stream("row_images")
+        await_all(flows.start_capture_and_sync(images, job, interval), flows.start_backlog_retries(job, interval))
 
 
 def _full_sync(run: _Run) -> None:

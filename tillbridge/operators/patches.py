@@ -1,5 +1,7 @@
 """Comparing product, price and stock changes with the shop: what to create, what to patch and what to leave."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +15,28 @@ from tillbridge.operators.prices import backfill_prices
 from tillbridge.schemas import MONEY, QUANTITY
 from tillbridge.sources.workspace import materialize
 
-# Per shop field: the kind of change that sets it, the value that the change gives it, and when the shop needs that.
+
+class _Field(NamedTuple):
+    """The kind of change that sets a shop field, the value that it gives it, and when the shop needs that value."""
+
+    kind: int
+    value: str
+    differs: str
+
+
 # A name is never blanked, and a change without a category leaves the shop's categories alone.
 _FIELDS = {
-    "name": (Kind.PRODUCT, "descripcion", "name <> shop.name"),
-    "ean": (Kind.PRODUCT, "coalesce(codean, '')", "ean <> shop.ean"),
-    "short_description": (Kind.PRODUCT, "coalesce(unidad, '')", "short_description <> shop.short_description"),
-    "low_stock_amount": (Kind.PRODUCT, "nullifzero(stockmin)", "NOT low_stock_amount <=> shop.low_stock_amount"),
-    "remote_category_id": (
-        Kind.PRODUCT,
-        "nullifzero(remote_category_id)",
-        "array_position(shop.category_ids, remote_category_id) = 0",
+    "name": _Field(Kind.PRODUCT, "descripcion", "name <> shop_name"),
+    "ean": _Field(Kind.PRODUCT, "coalesce(codean, '')", "ean <> shop_ean"),
+    "short_description": _Field(Kind.PRODUCT, "coalesce(unidad, '')", "short_description <> shop_short_description"),
+    "low_stock_amount": _Field(Kind.PRODUCT, "nullifzero(stockmin)", "NOT low_stock_amount <=> shop_low_stock_amount"),
+    "remote_category_id": _Field(
+        Kind.PRODUCT, "nullifzero(remote_category_id)", "array_position(shop_category_ids, remote_category_id) = 0"
+    ),
+    "regular_price": _Field(Kind.PRICE, f"CAST(zeroifnull(precio) AS {MONEY})", "regular_price <> shop_regular_price"),
+    "stock_quantity": _Field(
+        Kind.STOCK, f"CAST(zeroifnull(stock) AS {QUANTITY})", "stock_quantity <> shop_stock_quantity"
     ),
-    "regular_price": (Kind.PRICE, f"CAST(zeroifnull(precio) AS {MONEY})", "regular_price <> shop.regular_price"),
-    "stock_quantity": (Kind.STOCK, f"CAST(zeroifnull(stock) AS {QUANTITY})", "stock_quantity <> shop.stock_quantity"),
 }
 
 
@@ -43,40 +53,49 @@ def shop_view(shop_products: DataFrame) -> DataFrame:
     )
 
 
-def patches(changes: DataFrame, view: DataFrame, store: str) -> DataFrame:
-    """The smallest updates that bring the ``shop_view`` in line with readable changes.
+def beside(view: DataFrame) -> DataFrame:
+    """The ``shop_view`` with ``shop_`` in front of its values' names, to be joined beside local values."""
+    return view.withColumnsRenamed({name: f"shop_{name}" for name in view.columns if name not in ("sku", "remote_id")})
+
+
+def patches(changes: DataFrame, view: DataFrame, store: str, kind: int | None = None) -> DataFrame:
+    """The smallest updates that bring the ``shop_view`` in line with readable changes, or with those of one kind.
 
     Only a SKU's newest product change, price change and stock change at the store count, and each gives at most
-    one patch. ``changed`` names its fields, which hold the new values; the other fields are null, and the struct
-    ``shop`` has the old values. A null ``low_stock_amount`` that ``changed`` names is to be cleared.
+    one patch. ``changed`` names its fields, which hold the new values; the other fields are null, and the ``shop_``
+    columns have the old values. A null ``low_stock_amount`` that ``changed`` names is to be cleared.
     """
     relevant = changes.where((F.col("kind") != Kind.STOCK) | (F.col("store") == store))
-    wanted = decode_readable(last_per_key(relevant, ["item", "kind"], ["id"]))
-    values = [f"{value} AS {name}" for name, (_, value, _) in _FIELDS.items()]
-    needed = {name: f"kind = {kind} AND {differs}" for name, (kind, _, differs) in _FIELDS.items()}
+    if kind:
+        newest = last_per_key(relevant.where(F.col("kind") == kind), ["item"], ["id"])
+    else:
+        newest = last_per_key(relevant, ["item", "kind"], ["id"])
+    fields = {name: field for name, field in _FIELDS.items() if kind in (None, field.kind)}
+    wanted = (newest if kind == Kind.STOCK else decode_readable(newest)).selectExpr(
+        "item AS sku", "id AS change_id", "kind", *(f"{field.value} AS {name}" for name, field in fields.items())
+    )
+    needed = {name: f"kind = {field.kind} AND {field.differs}" for name, field in fields.items()}
     names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in needed.items())
+    patched = {name: F.expr(f"IF({condition}, {name}, NULL)") for name, condition in needed.items()}
     return (
-        wanted.selectExpr("item AS sku", "id AS change_id", "kind", *values)
-        .join(view.selectExpr("sku", "remote_id", "struct(*) AS shop"), "sku")
+        wanted.join(beside(view), "sku")
         .where(" OR ".join(needed.values()))
-        .selectExpr(
-            "sku",
-            "change_id",
-            "remote_id",
-            f"array_compact(array({names})) AS changed",
-            *(f"IF({condition}, {name}, NULL) AS {name}" for name, condition in needed.items()),
-            "shop",
-        )
+        .withColumns({"changed": F.expr(f"array_compact(array({names}))"), **patched})
     )
 
 
-def first_changes_of_missing(compacted: DataFrame, view: DataFrame) -> DataFrame:
-    """For each changed SKU that the shop lacks, the one change that creates it: the oldest of its compacted ones."""
-    return first_per_key(compacted, ["item"], ["id"]).join(view.selectExpr("sku AS item"), "item", "left_anti")
+def changes_of_missing(compacted: DataFrame, view: DataFrame) -> DataFrame:
+    """The compacted changes of the SKUs that the shop lacks."""
+    return compacted.join(view.selectExpr("sku AS item"), "item", "left_anti")
+
+
+def creating_changes(missing: DataFrame) -> DataFrame:
+    """Of the ``changes_of_missing``, the one per SKU that creates it: the oldest."""
+    return first_per_key(missing, ["item"], ["id"])
 
 
-def new_products(compacted: DataFrame, view: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
-    """A complete shop product for each changed SKU that the shop lacks.
+def new_products(missing: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+    """A complete shop product for each SKU in the ``changes_of_missing``.
 
     A change that carries no name says too little to create a product, and is ``backfilled`` from the catalog and
     the price list. Stock starts at 0; like the SKU's other changes, it follows as a patch.
@@ -84,7 +103,7 @@ def new_products(compacted: DataFrame, view: DataFrame, products: DataFrame, pri
     catalog = products.selectExpr("sku AS item", "true AS is_product", "name", "unit", "ean", "min_stock")
     priced = backfill_prices(prices, products).selectExpr("sku AS item", "true AS is_priced", "price")
     drafts = (
-        decode_readable(first_changes_of_missing(compacted.select("item", "id", "kind", "payload"), view))
+        decode_readable(creating_changes(missing))
         .withColumn("backfilled", F.isnull("descripcion"))
         .join(catalog, "item", "left")
         .join(priced, "item", "left")
@@ -114,7 +133,7 @@ def route_changes(log: DataFrame, view: DataFrame, store: str) -> DataFrame:
     changes = pending(log, SKU_KINDS)
     triaged = materialize(triage(changes))
     winners = triaged.where("reason IS NULL")
-    creates = first_changes_of_missing(winners.select("item", "id"), view).selectExpr("id", "'create' AS sent_as")
+    creates = creating_changes(changes_of_missing(winners, view)).selectExpr("id", "'create' AS sent_as")
     updates = patches(winners, view, store).selectExpr("change_id AS id", "'update' AS sent_as")
     decided = (
         winners.join(view.selectExpr("sku AS item", "remote_id"), "item", "left")

@@ -8,6 +8,7 @@ from tillbridge.functions.text import blank_as_null, is_blank, trimmed
 from tillbridge.operators.changes import pending
 from tillbridge.operators.components import connected_components
 from tillbridge.operators.keyed import last_per_key, look_up
+from tillbridge.operators.patches import beside
 from tillbridge.schemas import QUANTITY
 from tillbridge.sources.workspace import materialize
 
@@ -33,16 +34,16 @@ def catalog_drift(plan: DataFrame, view: DataFrame, log: DataFrame, store: str)
         .agg(*(F.expr(f"bool_or(kind = {kind}) AS queued_{kind}") for kind in SKU_KINDS))
     )
     fields = ", ".join(
-        f"'{name}', string({name}), string(shop.{name}), coalesce(queued_{kind}, false)"
+        f"'{name}', string({name}), string(shop_{name}), coalesce(queued_{kind}, false)"
         for name, kind in _DRIFT_FIELDS.items()
     )
     return (
         plan.withColumn("name", trimmed("name"))
-        .join(view.selectExpr("sku", "struct(*) AS shop"), "sku")
+        .join(beside(view).drop("remote_id"), "sku")
         .join(queued_kinds, "sku", "left")
         .selectExpr(
             "sku",
-            "shop.remote_id",
+            "remote_id",
             f"stack({len(_DRIFT_FIELDS)}, {fields}) AS (field, local_value, shop_value, queued)",
         )
         .where("local_value <> shop_value")

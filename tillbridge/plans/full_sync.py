@@ -5,6 +5,7 @@ stopped run resumes and refused products get another try. A new id starts from n
 """
 
 import math
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +37,9 @@ RESULTS = Table(
 )
 PROGRESS = Table("full_sync_progress", "run_id STRING, sku STRING, done BOOLEAN")
 
-# Unless told otherwise, a run saves its progress about this often, but not for fewer than this many batches.
-_COMMITS_PER_RUN = 20
-_MIN_BATCHES_PER_COMMIT = 1000
+# Unless told otherwise, a run commits after its first few batches, and then at the shop's pace about this often.
+_FIRST_BATCHES_PER_LANE = 25
+_SECONDS_PER_COMMIT = 300
 
 
 def read_details(tables: Tables) -> DataFrame:
@@ -66,19 +67,14 @@ class FullSync:
     def run(self, batches_per_commit: int | None = None) -> DataFrame:
         """Send every product that is not done, once, in batches by SKU order. Returns the ``progress``.
 
-        Results and progress are committed after each ``batches_per_commit`` batches; a stop loses no more than those.
+        Results and progress are committed every few minutes, or after each ``batches_per_commit`` batches. A stop
+        loses only what was sent since the last commit.
         """
-        size = self.settings.full_sync_batch_size
+        require(batches_per_commit is None or batches_per_commit >= 1, "a commit holds at least one batch")
         with scratch_space(self.out.spark):
             done = self._read(PROGRESS).where("done")
             plan = without(read_plan(self.tables, self._current_mapping(done), self.settings.store), done, "sku")
-            numbered = number_rows(plan, sku_order(), "place")
-            total = numbered.count()
-            usual = max(_MIN_BATCHES_PER_COMMIT, math.ceil(total / size / _COMMITS_PER_RUN))
-            step = size * (batches_per_commit or usual)
-            for before in range(0, total, step):
-                share = numbered.where(F.col("place").between(before + 1, before + step))
-                self._send(share.selectExpr("*", f"(place - 1) DIV {size} + 1 AS batch_no"))
+            self._send_in_portions(number_rows(plan, sku_order(), "place"), batches_per_commit)
         return self.progress()
 
     def map_catalog(self) -> DataFrame:
@@ -109,10 +105,20 @@ class FullSync:
         unsure = without(saved.where("remote_id IS NULL"), done, "sku")
         return without(mapping, unsure, "sku").unionByName(match_remote(unsure, self.shop.find(unsure)))
 
+    def _send_in_portions(self, numbered: DataFrame, batches_per_commit: int | None) -> None:
+        size, total, sent = self.settings.full_sync_batch_size, numbered.count(), 0
+        batches = batches_per_commit or _FIRST_BATCHES_PER_LANE * self.shop.parallel_requests
+        while sent < total:
+            started = time.monotonic()
+            portion = numbered.where(F.col("place").between(sent + 1, sent + batches * size))
+            self._send(portion.selectExpr("*", f"(place - 1) DIV {size} + 1 AS batch_no"))
+            sent += batches * size
+            batches = batches_per_commit or math.ceil(batches * _SECONDS_PER_COMMIT / (time.monotonic() - started))
+
     def _send(self, batches: DataFrame) -> None:
         outgoing = full_sync_entries(batches, self.settings)
         with self.out.commit() as commit:
-            results = commit.write(RESULTS, self._tagged(self.shop.deliver_batches(outgoing, ["batch_no"])))
+            results = commit.write(RESULTS, self._tagged(self.shop.deliver_batches(outgoing)))
             commit.write(PROGRESS, results.selectExpr("run_id", "sku", "error IS NULL AS done"))
 
     def _read(self, table: Table) -> DataFrame:

@@ -1,6 +1,5 @@
 """The change queue, the incremental sync and its steps."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +28,14 @@ def _sync(tables: Tables, settings: SyncSettings) -> IncrementalSync:
     return IncrementalSync(tables, trial_shop(tables), settings, trial_folder(tables.spark, "incremental-sync"))
 
 
-def _newest_changes(tables: Tables, kinds: Sequence[int] = SKU_KINDS) -> DataFrame:
-    return changes.newest_readable(changes.pending(tables.read("sync_log"), kinds))
+def _changes_of_missing(tables: Tables) -> DataFrame:
+    newest = changes.newest_readable(changes.pending(tables.read("sync_log"), SKU_KINDS))
+    return patches.changes_of_missing(newest, _view(tables))
 
 
 def _patches(tables: Tables, kind: int, settings: SyncSettings) -> DataFrame:
-    return patches.patches(_newest_changes(tables, [kind]), _view(tables), settings.store)
+    readable = changes.readable(changes.pending(tables.read("sync_log"), [kind]))
+    return patches.patches(readable, _view(tables), settings.store, kind)
 
 
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,29 +92,27 @@ def product_patches(spark: SparkSession, data_dir: str, settings: SyncSettings =
 def price_patches(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:
     """The price changes that the shop still needs."""
     return _patches(ParquetTables(spark, data_dir), Kind.PRICE, settings).selectExpr(
-        "sku", "change_id", "remote_id", "shop.regular_price AS shop_price", "regular_price"
+        "sku", "change_id", "remote_id", "shop_regular_price AS shop_price", "regular_price"
     )
 
 
 def stock_patches(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:
     """The stock changes at the shop's store that the shop still needs."""
     return _patches(ParquetTables(spark, data_dir), Kind.STOCK, settings).selectExpr(
-        "sku", "change_id", "remote_id", "shop.stock_quantity AS shop_stock", "stock_quantity"
+        "sku", "change_id", "remote_id", "shop_stock_quantity AS shop_stock", "stock_quantity"
     )
 
 
 def first_create_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each changed SKU that the shop lacks, the change that creates it."""
-    tables = ParquetTables(spark, data_dir)
-    firsts = patches.first_changes_of_missing(_newest_changes(tables), _view(tables))
+    firsts = patches.creating_changes(_changes_of_missing(ParquetTables(spark, data_dir)))
     return firsts.selectExpr("item AS sku", "id AS change_id", "kind", "store")
 
 
 def backfill_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new shop product for each changed SKU that the shop lacks."""
     tables = ParquetTables(spark, data_dir)
-    products, prices = tables.read("products"), tables.read("unit_prices")
-    return patches.new_products(_newest_changes(tables), _view(tables), products, prices)
+    return patches.new_products(_changes_of_missing(tables), tables.read("products"), tables.read("unit_prices"))
 
 
 def route_actions(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:

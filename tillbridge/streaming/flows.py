@@ -53,6 +53,12 @@ def start_catalog_sync(
     return start_batches(log, run_pass, sync.out, "catalog_sync", interval_seconds)
 
 
+def start_backlog_retries(sync: IncrementalSync, interval_seconds: int) -> StreamingQuery:
+    """Try the backlog again at each interval. A quiet stream has no next batch with which that would happen."""
+    ticks = sync.out.spark.readStream.format("rate").load()
+    return start_batches(ticks, lambda _: sync.retry_backlog(datetime.now(UTC)), sync.out, "retries", interval_seconds)
+
+
 def start_capture_and_sync(
     images: DataFrame, sync: IncrementalSync, interval_seconds: int | None = None
 ) -> StreamingQuery:

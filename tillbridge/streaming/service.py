@@ -11,7 +11,7 @@ from tillbridge.settings import ServiceSettings, require
 from tillbridge.sources.output import OutputFolder
 from tillbridge.sources.shop import Shop
 from tillbridge.sources.tables import Tables
-from tillbridge.streaming.flows import start_catalog_sync, start_order_intake
+from tillbridge.streaming.flows import start_backlog_retries, start_catalog_sync, start_order_intake
 from tillbridge.streaming.runner import await_all
 
 # A buyer is waiting for the order, so intake looks for new deliveries far more often than the sync does.
@@ -43,9 +43,12 @@ def run_service(
         if settings.sync_enabled:
             sync = IncrementalSync(tables, shop, settings.sync, out)
             flows.append(start_catalog_sync(log, sync, sync_interval, log_errors=True))
+            if keep_running:
+                flows.append(start_backlog_retries(sync, sync_interval))
         await_all(*flows)
     finally:
-        flows[0].stop()
+        for flow in flows:
+            flow.stop()
 
 
 def service_totals(out: OutputFolder) -> DataFrame:
