@@ -15,7 +15,8 @@ from tillbridge.codes import Kind
 from tillbridge.functions.text import fullmatch
 from tillbridge.functions.times import utc_literal
 from tillbridge.operators.catalog import with_categories
-from tillbridge.operators.keyed import last_per_key, look_up
+from tillbridge.operators.keyed import look_up
+from tillbridge.operators.numbering import number_rows
 from tillbridge.operators.payloads import encode_payload, with_product_fields
 from tillbridge.operators.prices import capture_prices
 from tillbridge.settings import require
@@ -141,17 +142,35 @@ def catalog_changes(
 
 
 def missed_stock_writes(images: DataFrame, stock: DataFrame) -> DataFrame:
-    """Stock rows whose level is not the one that their newest image left, or that are there although it deleted them.
+    """Stock images after which the change feed has missed a write, so that the shop showed a wrong level.
 
-    The change feed has then missed a write, and no change will ever bring the true level to the shop.
+    What an image left must be what the key's next image found or, after its last image, what the table holds.
+    All images are numbered in key order and joined to their neighbours, since a window per key would put a busy SKU
+    in one task.
     """
-    writes = images.where("entity = 'stock'").selectExpr(
-        "item AS sku", "store", "image_id", "new_row IS NULL AS was_deleted", "new_row.stock AS captured_stock"
+    writes = images.where("entity = 'stock' AND store IS NOT NULL").selectExpr(
+        "item AS sku",
+        "store",
+        "image_id",
+        "struct(old_row IS NOT NULL AS has_row, old_row.stock) AS found",
+        "struct(new_row IS NOT NULL AS has_row, new_row.stock) AS written",
+    )
+    chain = number_rows(writes.distinct(), ["sku", "store", "image_id"], "place")
+    following = chain.selectExpr("sku", "store", "place - 1 AS place", "image_id AS next_image_id", "found")
+    table = stock.selectExpr("sku", "store", "true AS is_stored", "stock")
+    links = chain.drop("found").join(following, ["sku", "store", "place"], "left")
+    last_links = (
+        links.where("next_image_id IS NULL")
+        .join(table, ["sku", "store"], "left")
+        .withColumn("found", F.expr("struct(is_stored IS NOT NULL AS has_row, stock)"))
     )
     return (
-        last_per_key(writes, ["sku", "store"], ["image_id"])
-        .join(stock, ["sku", "store"])
-        .where("was_deleted OR NOT captured_stock <=> stock")
+        links.where("next_image_id IS NOT NULL")
+        .unionByName(last_links.select(links.columns))
+        .where("written <> found")
+        .selectExpr(
+            "image_id", "sku", "store", "written.stock AS written_stock", "next_image_id", "found.stock AS found_stock"
+        )
     )
 
 

@@ -45,6 +45,6 @@ def capture_sale_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_stock_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock levels that differ from their newest row image, so the change feed has missed a write."""
+    """The places in the stock images at which the change feed has missed a write."""
     tables = ParquetTables(spark, data_dir)
     return capture.missed_stock_writes(tables.read("row_images"), tables.read("store_stock"))

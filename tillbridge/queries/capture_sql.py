@@ -80,9 +80,14 @@ FROM changes
 """
 
 MISSED_STOCK_WRITES = """
-WITH newest AS (
-    SELECT *, item AS sku FROM row_images WHERE entity = 'stock'
-    QUALIFY row_number() OVER (PARTITION BY item, store ORDER BY image_id DESC) = 1)
-SELECT sku, store, image_id, new_row IS NULL AS was_deleted, new_row.stock AS captured_stock, stock
-FROM newest JOIN store_stock USING (sku, store) WHERE was_deleted OR captured_stock IS DISTINCT FROM stock
+WITH writes AS (
+    SELECT DISTINCT ON (image_id) *, item AS sku FROM row_images WHERE entity = 'stock' AND store IS NOT NULL),
+links AS (
+    SELECT *, lead(image_id) OVER same_key AS next_image_id, lead(old_row) OVER same_key AS next_row
+    FROM writes WINDOW same_key AS (PARTITION BY sku, store ORDER BY image_id))
+SELECT image_id, sku, store, new_row.stock AS written_stock, next_image_id,
+       CASE WHEN next_image_id IS NULL THEN s.stock ELSE next_row.stock END AS found_stock
+FROM links LEFT JOIN store_stock s USING (sku, store)
+WHERE written_stock IS DISTINCT FROM found_stock
+   OR (new_row IS NULL) <> CASE WHEN next_image_id IS NULL THEN s.sku IS NULL ELSE next_row IS NULL END
 """
