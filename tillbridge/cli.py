@@ -6,6 +6,7 @@ intake, and TILLBRIDGE_SHOP_KEY and TILLBRIDGE_SHOP_SECRET for the shop's API.
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -242,6 +243,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A bad setting ends it with a message, before any work starts."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillbridge").setLevel(logging.INFO)
     try:
         options.handler(_Run(options))
     except ValueError as problem:

@@ -4,6 +4,7 @@ A run is named by its ``run_id``. Calling it again with the same id sends only w
 stopped run resumes and refused products get another try. A new id starts from nothing.
 """
 
+import logging
 import math
 import time
 
@@ -24,6 +25,8 @@ from tillbridge.sources.shop import Shop
 from tillbridge.sources.tables import Tables
 from tillbridge.sources.workspace import scratch_space
 
+_log = logging.getLogger(__name__)
+
 MAPPING = Table(
     "sku_mapping",
     f"""run_id STRING, sku STRING, matches BIGINT, remote_id BIGINT, name STRING, stock_quantity {QUANTITY},
@@ -112,7 +115,8 @@ class FullSync:
             started = time.monotonic()
             portion = numbered.where(F.col("place").between(sent + 1, sent + batches * size))
             self._send(portion.selectExpr("*", f"(place - 1) DIV {size} + 1 AS batch_no"))
-            sent += batches * size
+            sent = min(total, sent + batches * size)
+            _log.info("run %s has sent %d of its %d open products", self.run_id, sent, total)
             batches = batches_per_commit or math.ceil(batches * _SECONDS_PER_COMMIT / (time.monotonic() - started))
 
     def _send(self, batches: DataFrame) -> None:
