@@ -8,6 +8,7 @@ from tests.sql import run_sql
 from tillbridge.plans.full_sync import PROGRESS, FullSync
 from tillbridge.queries import catalog, catalog_sql
 from tillbridge.settings import SyncSettings
+from tillbridge.sources.shop import Shop
 
 SKUS = [str(number) for number in range(90, 115)]
 BATCHES_OF_TEN = SyncSettings(full_sync_batch_size=10)
@@ -115,6 +116,20 @@ def test_a_saved_mapping_is_not_looked_up_again(spark, tmp_path, fake_shop, out)
         assert fake_shop.get("lookups") == [["90", "91"]]
 
 
+def test_a_mapping_that_fails_late_keeps_what_it_has_looked_up(spark, tmp_path, fake_shop, out):
+    def fail_at_the_end(skus):
+        return "<html>" if "2599" in skus else "[]"
+
+    tables = make_tables(spark, tmp_path / "tables", products=[(str(number),) for number in range(2600)])
+    failing = Shop(fake_shop.send, fail_at_the_end, parallel_requests=1, lookup_retries=0)
+    with pytest.raises(Exception, match="lookup failed"):
+        FullSync(tables, failing, SyncSettings(), out, "monday").map_catalog()
+
+    mapping = FullSync(tables, fake_shop.connect(parallel_requests=1), SyncSettings(), out, "monday").map_catalog()
+    assert mapping.count() == 2600
+    assert fake_shop.get("lookups") == [[str(number) for number in range(2500, 2600)]]
+
+
 def test_the_sample_payloads_hold_exactly_the_planned_values(spark, data_dir):
     columns, rows = run_sql(data_dir, catalog_sql.FULL_SYNC)
     planned = {row[0]: dict(zip(columns, row)) for row in rows}

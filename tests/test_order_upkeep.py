@@ -1,11 +1,14 @@
 import sqlite3
+import sys
 from contextlib import closing
 from datetime import datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
 from tests.rows import NOON, RATE, at, delivery, frame, ledger_row, make_tables, order, values
+from tillbridge.cli import main
 from tillbridge.plans import order_upkeep
 from tillbridge.plans.order_intake import LEDGER, QUOTE_LINES, QUOTES, take_in_orders
 from tillbridge.plans.order_upkeep import MERGED_LEDGER
@@ -57,7 +60,7 @@ class BackOfficeFile:
             return connection.execute(sql).fetchall()
 
 
-def test_publishing_is_one_transaction_per_order_and_safe_to_repeat(spark, tmp_path, out):
+def test_publishing_is_one_transaction_per_order_and_safe_to_repeat(spark, tmp_path, out, monkeypatch):
     items = [{"sku": "1", "quantity": 1, "price": 2}, {"sku": "x'); --", "quantity": 1, "price": 3}]
     deliveries = frame(spark, "webhook_deliveries", [delivery(1, order(7)), delivery(2, order(8, line_items=items))])
     take_in_orders(deliveries, make_tables(spark, tmp_path / "tables", exchange_rates=[RATE]), INTAKE, out, NOON)
@@ -70,7 +73,9 @@ def test_publishing_is_one_transaction_per_order_and_safe_to_repeat(spark, tmp_p
     assert office.run("SELECT quote_id FROM quotes UNION ALL SELECT quote_id FROM quote_lines") == [(1,), (1,)]
 
     office.run("DROP TRIGGER outage")
-    assert values(order_upkeep.publish_quotes(office.database, out), "order_id", "outcome") == [(8, "published")]
+    monkeypatch.setitem(sys.modules, "back_office", SimpleNamespace(LIVE=office.database))
+    main(["publish", "--output", out.root, "--database", "back_office:LIVE"])
+    assert values(out.read_last(order_upkeep.PUBLICATIONS), "order_id", "outcome") == [(8, "published")]
 
     repeated = office.database.publish(out.read(QUOTES), out.read(QUOTE_LINES), out.read(LEDGER))
     assert values(repeated, "outcome") == ["already_there"] * 2

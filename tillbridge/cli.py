@@ -8,6 +8,7 @@ import argparse
 import inspect
 import logging
 import os
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
@@ -22,6 +23,7 @@ from tillbridge.plans.incremental_sync import BACKLOG, IncrementalSync
 from tillbridge.queries import capture, catalog, orders, reports, sync
 from tillbridge.session import build_session
 from tillbridge.settings import IntakeSettings, ServiceSettings, SyncSettings, require
+from tillbridge.sources.database import Database
 from tillbridge.sources.landing import deliveries_in, read_webhook_lines
 from tillbridge.sources.output import OutputFolder
 from tillbridge.sources.protocol import dry_run
@@ -94,6 +96,13 @@ def _intake(run: _Run) -> None:
     print(f"stored {run.out.read_last(order_intake.LEDGER).count()} orders")
 
 
+def _publish(run: _Run) -> None:
+    """write the stored orders into the live database, one transaction each"""
+    database = pkgutil.resolve_name(run.options.database)
+    require(isinstance(database, Database), f"{run.options.database} is not a Database")
+    order_upkeep.publish_quotes(database, run.out).groupBy("outcome").count().show()
+
+
 def _capture(run: _Run) -> None:
     """append the back office's writes to the change log"""
     if run.options.follow:
@@ -207,6 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     command("intake", _intake, tables, output, store, intake).add_argument(
         "--missed", action="store_true", help="instead, store the orders on landed pages that no webhook delivered"
     )
+    command("publish", _publish, output).add_argument(
+        "--database", required=True, metavar="MODULE:NAME", help="a Database object in a module of your own"
+    )
 
     mode = command("capture", _capture, tables, output).add_mutually_exclusive_group()
     mode.add_argument("--follow", type=int, metavar="SECONDS", help="keep running, with a batch this often")

@@ -7,10 +7,12 @@ stopped run resumes and refused products get another try. A new id starts from n
 import logging
 import math
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbridge.codes import MAX_REQUEST_SIZE
 from tillbridge.functions.text import sku_order
 from tillbridge.operators.catalog import full_sync_plan, match_remote, product_details
 from tillbridge.operators.entries import full_sync_entries
@@ -77,14 +79,17 @@ class FullSync:
         with scratch_space(self.out.spark):
             done = self._read(PROGRESS).where("done")
             plan = without(read_plan(self.tables, self._current_mapping(done), self.settings.store), done, "sku")
-            self._send_in_portions(number_rows(plan, sku_order(), "place"), batches_per_commit)
+            for batches in self._portions(plan, "sent", self.settings.full_sync_batch_size, batches_per_commit):
+                self._send(batches)
         return self.progress()
 
     def map_catalog(self) -> DataFrame:
-        """The shop product of every catalog SKU. Only SKUs that this run has not saved yet are looked up."""
+        """The shop product of every catalog SKU. Lookups are saved as they go, and not repeated in the same run."""
         with scratch_space(self.out.spark):
             unknown = without(self.tables.read("products").select("sku"), self._read(MAPPING), "sku")
-            self.out.write(MAPPING, self._tagged(match_remote(unknown, self.shop.find(unknown))))
+            portions = self._portions(unknown, "looked up", MAX_REQUEST_SIZE) if self.shop.is_live else [unknown]
+            for skus in portions:
+                self.out.write(MAPPING, self._tagged(match_remote(skus, self.shop.find(skus))))
         return self._read(MAPPING)
 
     def record_done(self, skus: DataFrame) -> None:
@@ -108,16 +113,18 @@ class FullSync:
         unsure = without(saved.where("remote_id IS NULL"), done, "sku")
         return without(mapping, unsure, "sku").unionByName(match_remote(unsure, self.shop.find(unsure)))
 
-    def _send_in_portions(self, numbered: DataFrame, batches_per_commit: int | None) -> None:
-        size, total, sent = self.settings.full_sync_batch_size, numbered.count(), 0
-        batches = batches_per_commit or _FIRST_BATCHES_PER_LANE * self.shop.parallel_requests
-        while sent < total:
-            started = time.monotonic()
-            portion = numbered.where(F.col("place").between(sent + 1, sent + batches * size))
-            self._send(portion.selectExpr("*", f"(place - 1) DIV {size} + 1 AS batch_no"))
-            sent = min(total, sent + batches * size)
-            _log.info("run %s has sent %d of its %d open products", self.run_id, sent, total)
-            batches = batches_per_commit or math.ceil(batches * _SECONDS_PER_COMMIT / (time.monotonic() - started))
+    def _portions(self, rows: DataFrame, verb: str, size: int, fixed_batches: int | None = None) -> Iterator[DataFrame]:
+        """The rows in SKU order with their ``batch_no``, in portions that each take the caller a few minutes."""
+        numbered = number_rows(rows, sku_order(), "place")
+        total, handled = numbered.count(), 0
+        batches = fixed_batches or _FIRST_BATCHES_PER_LANE * self.shop.parallel_requests
+        while handled < total:
+            started, end = time.monotonic(), min(total, handled + batches * size)
+            portion = numbered.where(F.col("place").between(handled + 1, end))
+            yield portion.selectExpr("*", f"(place - 1) DIV {size} + 1 AS batch_no")
+            handled = end
+            _log.info("run %s has %s %d of %d products", self.run_id, verb, handled, total)
+            batches = fixed_batches or math.ceil(batches * _SECONDS_PER_COMMIT / (time.monotonic() - started))
 
     def _send(self, batches: DataFrame) -> None:
         outgoing = full_sync_entries(batches, self.settings)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillbridge.operators.keyed import without
+from tillbridge.operators.keyed import narrowed, reusable, without
 from tillbridge.operators.ledger import first_entries, ledger_of, merge_entries, purge
 from tillbridge.plans.order_intake import LEDGER, QUOTE_LINES, QUOTES
 from tillbridge.schemas import TABLES
@@ -42,5 +42,7 @@ def publish_quotes(database: Database, out: OutputFolder) -> DataFrame:
     Orders that an earlier run has published are not offered again; those that failed are.
     """
     published = out.read(PUBLICATIONS).where("outcome <> 'failed'")
-    ledger = without(out.read(LEDGER), published, "order_id").drop("request_id", "item_count")
-    return out.write(PUBLICATIONS, database.publish(out.read(QUOTES), out.read(QUOTE_LINES), ledger))
+    with scratch_space(out.spark):
+        ledger = reusable(without(out.read(LEDGER), published, "order_id").drop("request_id", "item_count"))
+        quotes, lines = (narrowed(out.read(table), ledger.select("quote_id")) for table in (QUOTES, QUOTE_LINES))
+        return out.write(PUBLICATIONS, database.publish(quotes, lines, ledger))
