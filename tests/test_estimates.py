@@ -76,3 +76,4 @@ def test_suggestions_ignore_case_padding_and_held_out_labels(spark):
     assert [row[:2] for row in first] == [("held", 5), ("new", 4), ("odd", 4)]
     assert suggest(*training, ("held", " JABÓN DULCE\xa0", 9), ("new", "PAN", None), ("odd", "12", None)) == first
     assert suggest(("held", "Pan", 4)) == [("held", None, None)]
+    assert suggest(("1", "12", -7), ("held", "Pan", 4)) == [("held", -7, 1)]
