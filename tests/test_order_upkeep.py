@@ -7,13 +7,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.rows import NOON, RATE, at, delivery, frame, ledger_row, make_tables, order, values
+from tests.rows import NOON, RATE, add_file, at, delivery, frame, ledger_row, make_tables, order, values
 from tillbridge.cli import main
 from tillbridge.plans import order_upkeep
 from tillbridge.plans.order_intake import LEDGER, QUOTE_LINES, QUOTES, take_in_orders
 from tillbridge.plans.order_upkeep import MERGED_LEDGER
 from tillbridge.queries.trial import INTAKE
+from tillbridge.settings import ServiceSettings
 from tillbridge.sources.database import Database, Target
+from tillbridge.sources.output import OutputFolder
+from tillbridge.streaming.service import run_service
 
 
 def test_merging_keeps_the_first_entry_of_each_order(spark, out):
@@ -87,6 +90,19 @@ def test_publishing_is_one_transaction_per_order_and_safe_to_repeat(spark, tmp_p
     assert office.run("SELECT * FROM log WHERE kind = 3 ORDER BY 1") == [(7, 1, 2, 3), (8, 2, 2, 3)]
 
 
+def test_the_service_publishes_each_batch_and_offers_no_order_twice(spark, tmp_path):
+    out = OutputFolder(spark, tmp_path / "out", max_parts=1)
+    tables = make_tables(spark, tmp_path / "tables", exchange_rates=[RATE])
+    add_file(tables, "webhook_deliveries", [delivery(1, order(8))])
+    add_file(tables, "webhook_deliveries", [delivery(2, order(8)), delivery(3, order(7))])
+    office = BackOfficeFile(tmp_path / "office.sqlite", out)
+
+    deliveries, settings = tables.stream("webhook_deliveries", 1), ServiceSettings(INTAKE, sync_enabled=False)
+    run_service(deliveries, None, tables, None, settings, out, keep_running=False, database=office.database)
+    assert office.run("SELECT sale_id, quote_id FROM log ORDER BY 2") == [(8, 1), (7, 2)]
+    assert values(out.read(order_upkeep.PUBLICATIONS), "outcome") == ["published"] * 2
+
+
 def test_table_and_column_names_must_be_plain():
     with pytest.raises(ValueError, match="plain SQL name"):
         Target("quotes; DROP TABLE quotes")

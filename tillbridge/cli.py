@@ -82,6 +82,11 @@ class _Run:
         client = RestClient(self.options.shop_url, *keys)
         return Shop(client.send, client.lookup, **self.given(Shop))
 
+    def database(self) -> Database:
+        database = pkgutil.resolve_name(self.options.database)
+        require(isinstance(database, Database), f"{self.options.database} is not a Database")
+        return database
+
     def deliveries(self, streaming: bool) -> DataFrame:
         if self.options.landed:
             return deliveries_in(read_webhook_lines(self.spark, self.options.landed, streaming))
@@ -98,9 +103,7 @@ def _intake(run: _Run) -> None:
 
 def _publish(run: _Run) -> None:
     """write the stored orders into the live database, one transaction each"""
-    database = pkgutil.resolve_name(run.options.database)
-    require(isinstance(database, Database), f"{run.options.database} is not a Database")
-    order_upkeep.publish_quotes(database, run.out).groupBy("outcome").count().show()
+    order_upkeep.publish_quotes(run.database(), run.out).groupBy("outcome").count().show()
 
 
 def _capture(run: _Run) -> None:
@@ -143,7 +146,9 @@ def _serve(run: _Run) -> None:
     """run order intake and the catalog sync continuously"""
     settings = ServiceSettings(run.intake_settings(), run.sync_settings(), **run.given(ServiceSettings))
     shop, log = (run.shop(), run.tables.stream("sync_log")) if settings.sync_enabled else (None, None)
-    run_service(run.deliveries(streaming=True), log, run.tables, shop, settings, run.out, not run.options.once)
+    database = run.database() if run.options.database else None
+    deliveries = run.deliveries(streaming=True)
+    run_service(deliveries, log, run.tables, shop, settings, run.out, not run.options.once, database)
     service_totals(run.out).show()
 
 
@@ -236,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     serve = command("serve", _serve, tables, output, store, intake, shop)
     serve.add_argument("--no-sync", dest="sync_enabled", action="store_false")
     serve.add_argument("--sync-interval", dest="sync_interval_seconds", type=int, metavar="SECONDS")
+    serve.add_argument("--database", metavar="MODULE:NAME", help="publish orders as they come; see publish")
     serve.add_argument("--once", action="store_true", help="work off what has arrived, and end")
 
     command("export", _export, tables, output).add_argument("--store", required=True)

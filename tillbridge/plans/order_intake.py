@@ -103,8 +103,8 @@ def take_in_orders(
     Quotes are numbered by order id, after the highest quote id so far. With ``log_errors``, the rejects also go to
     the folder's error log.
     """
-    out.consolidate(LEDGER)
-    out.consolidate(REJECTS)
+    for table in (QUOTES, QUOTE_LINES, LEDGER, REJECTS):
+        out.consolidate(table)
     with scratch_space(out.spark):
         requests = materialize(screen_requests(deliveries, settings))
         numbered = _with_quote_ids(_unstored_orders(requests, tables, out), tables, out)

@@ -1,8 +1,9 @@
 """Jobs on stored orders: merging the ledger, purging orders, and publishing quotes to the live database."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbridge.operators.keyed import narrowed, reusable, without
+from tillbridge.operators.keyed import narrowed, reusable
 from tillbridge.operators.ledger import first_entries, ledger_of, merge_entries, purge
 from tillbridge.plans.order_intake import LEDGER, QUOTE_LINES, QUOTES
 from tillbridge.schemas import TABLES
@@ -36,13 +37,23 @@ def purge_orders(
     return out.read(PURGED_LOG), out.read(PURGED_DOCS)
 
 
+def _unpublished(out: OutputFolder) -> DataFrame:
+    """The ledger rows to offer. Quote ids rise and each run offers all that is open, so no history needs joining."""
+    ledger = out.read(LEDGER).drop("request_id", "item_count")
+    last_offered = out.read(PUBLICATIONS).agg(F.max("quote_id")).first()[0]
+    if last_offered is None:
+        return ledger
+    failed = out.read_last(PUBLICATIONS).where("outcome = 'failed'")
+    return ledger.where(F.col("quote_id") > last_offered).unionByName(ledger.join(failed, "order_id", "left_semi"))
+
+
 def publish_quotes(database: Database, out: OutputFolder) -> DataFrame:
     """Write the orders that intake has stored into the live database, and return this run's outcome per order.
 
     Orders that an earlier run has published are not offered again; those that failed are.
     """
-    published = out.read(PUBLICATIONS).where("outcome <> 'failed'")
+    out.consolidate(PUBLICATIONS)
     with scratch_space(out.spark):
-        ledger = reusable(without(out.read(LEDGER), published, "order_id").drop("request_id", "item_count"))
+        ledger = reusable(_unpublished(out))
         quotes, lines = (narrowed(out.read(table), ledger.select("quote_id")) for table in (QUOTES, QUOTE_LINES))
         return out.write(PUBLICATIONS, database.publish(quotes, lines, ledger))

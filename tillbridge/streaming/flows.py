@@ -13,7 +13,9 @@ from tillbridge.operators.changes import notifications
 from tillbridge.plans.change_capture import CHANGE_LOG, capture_changes
 from tillbridge.plans.incremental_sync import IncrementalSync
 from tillbridge.plans.order_intake import take_in_orders
+from tillbridge.plans.order_upkeep import publish_quotes
 from tillbridge.settings import IntakeSettings
+from tillbridge.sources.database import Database
 from tillbridge.sources.output import OutputFolder
 from tillbridge.sources.tables import Tables
 from tillbridge.streaming.runner import start, start_batches
@@ -26,11 +28,17 @@ def start_order_intake(
     out: OutputFolder,
     interval_seconds: int | None = None,
     log_errors: bool = False,
+    database: Database | None = None,
 ) -> StreamingQuery:
-    """Store each order of a stream of deliveries once, however late it is delivered again."""
+    """Store each order of a stream of deliveries once, however late it is delivered again.
+
+    With a database, each batch's orders are published to it too, together with any that failed before.
+    """
 
     def take_in(batch: DataFrame) -> None:
         take_in_orders(batch, tables, settings, out, datetime.now(UTC), log_errors)
+        if database:
+            publish_quotes(database, out)
 
     return start_batches(deliveries, take_in, out, "order_intake", interval_seconds)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbridge.plans import incremental_sync, order_intake
 from tillbridge.plans.incremental_sync import IncrementalSync
 from tillbridge.settings import ServiceSettings, require
+from tillbridge.sources.database import Database
 from tillbridge.sources.output import OutputFolder
 from tillbridge.sources.shop import Shop
 from tillbridge.sources.tables import Tables
@@ -26,10 +27,12 @@ def run_service(
     settings: ServiceSettings,
     out: OutputFolder,
     keep_running: bool = True,
+    database: Database | None = None,
 ) -> None:
     """Run both flows over their streams until one fails or, without ``keep_running``, both have used them up.
 
-    The log and the shop are needed only if the sync is enabled.
+    The log and the shop are needed only if the sync is enabled. With a database, orders are published to it as
+    they are stored.
     """
     require(deliveries.isStreaming, "the deliveries must be a stream")
     if settings.sync_enabled:
@@ -38,7 +41,10 @@ def run_service(
 
     intake_interval = INTAKE_INTERVAL_SECONDS if keep_running else None
     sync_interval = settings.sync_interval_seconds if keep_running else None
-    flows = [start_order_intake(deliveries, tables, settings.intake, out, intake_interval, log_errors=True)]
+    intake = start_order_intake(
+        deliveries, tables, settings.intake, out, intake_interval, log_errors=True, database=database
+    )
+    flows = [intake]
     try:
         if settings.sync_enabled:
             sync = IncrementalSync(tables, shop, settings.sync, out)
