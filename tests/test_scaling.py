@@ -12,8 +12,8 @@ from tests.sql import assert_matches_sql
 from tests.test_queries_match_sql import STATEMENTS
 from tillbridge.cli import QUERIES
 from tillbridge.functions.text import sku_order
-from tillbridge.operators.components import connected_components
-from tillbridge.operators.keyed import first_per_key, is_small, last_per_key, look_up, narrowed
+from tillbridge.operators import components
+from tillbridge.operators.keyed import first_per_key, is_small, last_per_key, look_up, narrowed, sparse_join
 from tillbridge.operators.numbering import number_rows
 from tillbridge.sources.workspace import materialize
 
@@ -37,6 +37,13 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, as_if_large, how)
     assert values(look_up(rows, table, "key", ["id"], how)) == values(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_join_gives_the_rows_of_a_plain_join(spark, as_if_large, how):
+    rows = spark.range(9000).selectExpr("nullif(id, 14) AS key", "id")
+    table = spark.range(0, 12_000, 7).selectExpr("id AS key", "id * 10 AS value")
+    assert values(sparse_join(rows, table, "key", how)) == values(rows.join(table, "key", how))
+
+
 def test_a_hot_key_and_a_hot_null_are_spread_over_all_tasks(spark, as_if_large):
     rows = spark.range(24_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key")
     joined = look_up(rows, spark.range(24_000).selectExpr("id AS key", "id AS value"), "key", ["id"])
@@ -61,7 +68,9 @@ def test_rows_are_numbered_without_gaps_across_ranges(spark, as_if_large):
     assert values(numbered, "place", "sku") == list(enumerate(sorted(skus, key=int), 2**40 + 1))
 
 
-def test_components_equal_those_of_a_search(spark, as_if_large, configure):
+@pytest.mark.parametrize("edges_per_task", [40, components.EDGES_PER_TASK])
+def test_components_equal_those_of_a_search(spark, as_if_large, configure, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     configure({"spark.sql.shuffle.partitions": "3"})
     pick = random.Random(1)
     chain = [(node, node + 1) for node in range(150)]
@@ -73,7 +82,7 @@ def test_components_equal_those_of_a_search(spark, as_if_large, configure):
     for a, b in edges:
         merged = expected.get(a, frozenset([a])) | expected.get(b, frozenset([b]))
         expected.update(dict.fromkeys(merged, merged))
-    roots = connected_components(frame(spark, "a BIGINT, b BIGINT", edges))
+    roots = components.connected_components(frame(spark, "a BIGINT, b BIGINT", edges))
     found = [nodes for _, nodes in roots.groupBy("root").agg(F.collect_list("node")).collect()]
     assert sorted(map(sorted, found)) == sorted(sorted(nodes) for nodes in set(expected.values()) if len(nodes) > 1)
 

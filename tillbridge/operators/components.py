@@ -2,10 +2,10 @@
 
 Each step merges every node into a nearby node of lower random rank, and so shrinks the graph by a constant factor:
 chains of any length take logarithmically many steps. Before the shuffle, each task merges all that its own edges
-connect. The edges of a hub stay spread over the tasks, and no task ever gathers a component.
+connect. The edges of a hub stay spread over the tasks, and no task holds more than a fixed number of edges.
 """
 
-import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tillbridge.operators.keyed import look_up
 from tillbridge.sources.workspace import materialize
 
-# A task holds at most this many Arrow batches of edges at a time.
-_BATCHES_IN_MEMORY = 100
+# A task merges about this many edges at a time.
+EDGES_PER_TASK = 1_000_000
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that the edges connect each to."""
     root = np.arange(nodes)
     while (root[left] != root[right]).any():
@@ -30,14 +30,26 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nda
     return root
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= EDGES_PER_TASK:
+            yield pa.Table.from_batches(chunk)
+            chunk, size = [], 0
+    if size:
+        yield pa.Table.from_batches(chunk)
+
+
 def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in itertools.batched(batches, _BATCHES_IN_MEMORY):
-        a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+    for chunk in _chunks(batches):
+        a, b, rank_a, rank_b = (column.to_numpy() for column in chunk.columns)
         nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         ranks = np.concatenate([rank_a, rank_b])[first_seen]
         by_rank = np.argsort(ranks, kind="stable")
         left, right = np.split(np.argsort(by_rank)[ends], 2)
-        roots = by_rank[_lowest_connected(left, right, len(nodes))]
+        roots = by_rank[lowest_connected(left, right, len(nodes))]
         yield pa.record_batch({"node": nodes[by_rank], "root": nodes[roots], "root_rank": ranks[roots]})
 
 
@@ -61,12 +73,12 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that an edge (``a``, ``b``) links to another a ``root``, which its whole component shares."""
     steps = []
-    edges = materialize(edges.where("a <> b").select("a", "b").distinct())
-    while not edges.isEmpty():
-        merges = materialize(_merges(edges, len(steps)))
+    edges = materialize(edges.where("a <> b").select("a", "b"))
+    while (count := edges.count()) > EDGES_PER_TASK:
+        merges = materialize(_merges(edges.coalesce(math.ceil(count / EDGES_PER_TASK)), len(steps)))
         edges = materialize(_renamed(_renamed(edges, "a", merges), "b", merges).where("a <> b").distinct())
         steps.append(merges)
-    roots = steps.pop() if steps else edges.selectExpr("a AS node", "b AS root")
+    roots = materialize(_merges(edges.coalesce(1), len(steps)))
     for merges in reversed(steps):
         roots = materialize(_renamed(merges, "root", roots))
     return roots

@@ -14,6 +14,10 @@ HOT_SHARE = 0.001
 # Slices land on partitions by hash. With many to a partition, their chance collisions even out.
 _SLICES_PER_PARTITION = 128
 
+# The Bloom filter of a sparse join has at most this many 64-bit words, and is of use for some ten keys per word.
+_FILTER_WORDS = 1 << 21
+_FILTER_KEYS = 10 * _FILTER_WORDS
+
 
 def _one_per_key(
     pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[Column]
@@ -85,6 +89,33 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str
     return _salted_join(rows, table, key, spread_by, how)
 
 
+def _filter_slot(key: str) -> tuple[Column, Column]:
+    """The word of the Bloom filter that a key falls into, and its three bits there."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (32, 40, 48))
+    return F.expr(f"pmod(xxhash64({key}), {_FILTER_WORDS})"), F.expr(bits)
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide rows, which are cheap to scan but dear to shuffle, with a table that holds only some of their keys.
+
+    A Bloom filter of the table's keys, whose size is bounded, is broadcast, and only the rows that pass it are
+    shuffled. ``how`` is ``inner``, ``left_semi``, ``left`` or ``left_anti``; the last two scan the rows twice.
+    """
+    table = reusable(table)
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    if table.count() > _FILTER_KEYS:
+        return rows.join(table, key, how)
+    word, bits = _filter_slot(key)
+    bloom = table.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("filter_word"), "left")
+    passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = probed.where(passes).drop(*bloom.columns).join(table, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(probed.where(~passes).drop(*bloom.columns), allowMissingColumns=True)
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The table, cut down to the given keys where that is cheap; it may keep other rows too.
 
