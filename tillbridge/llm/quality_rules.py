@@ -45,7 +45,7 @@ class QualityRules:
     min_characters_to_compare: int = 100
     min_words_to_compare: int = 50
     max_character_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.2
 
     def __post_init__(self):
         require(self.common_words >= 1 and self.min_reference_documents >= 1, "a reference needs words and documents")
@@ -92,10 +92,11 @@ def _reference_counts(rules: QualityRules, chunk: pa.RecordBatch) -> Columns:
     for number in range(len(languages.dictionary)):
         rows = np.flatnonzero(sound & (languages.indices.to_numpy() == number))
         words, counts = _lower_case_words(chunk["text"].take(rows))
+        weights = np.bincount(words.indices.to_numpy(), np.repeat(share(1, counts), counts))
         parts += [
             (number, _DOCUMENTS, pa.array([""]), [len(rows)]),
             (number, _CHARACTER_CLASS, pa.array(CHARACTER_CLASSES), classes[rows].sum(axis=0)),
-            (number, _WORD, words.dictionary, np.bincount(words.indices.to_numpy(), np.repeat(share(1, counts), counts))),
+            (number, _WORD, words.dictionary, weights),
         ]
     numbers, kinds, names, weights = zip(*parts)
     sizes = [len(part) for part in names]
@@ -141,13 +142,13 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dic
 def _word_distances(texts: pa.Array, references: list[LanguageReference]) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distance from the nearest reference by its words, and the number of these."""
     words, counts = _lower_case_words(texts)
-    known = sorted({word for reference in references for word in reference.words})
-    numbers = pc.index_in(words.dictionary, pa.array(known, pa.string())).fill_null(-1).to_numpy()[words.indices.to_numpy()]
+    known = pa.array(sorted({word for reference in references for word in reference.words}), pa.string())
+    numbers = pc.index_in(words.dictionary, known).fill_null(-1).to_numpy()[words.indices.to_numpy()]
     owners, numbers = np.repeat(np.arange(len(counts)), counts)[numbers >= 0], numbers[numbers >= 0]
     nearest = np.ones(len(counts))
     for reference in references:
         others = len(reference.words)
-        bins = pc.index_in(pa.array(known, pa.string()), pa.array(reference.words, pa.string())).fill_null(others)
+        bins = pc.index_in(known, pa.array(reference.words, pa.string())).fill_null(others)
         cells = np.bincount(owners * (others + 1) + bins.to_numpy()[numbers], minlength=len(counts) * (others + 1))
         histograms = cells.reshape(len(counts), others + 1)
         histograms[:, others] = counts - histograms[:, :others].sum(axis=1)
