@@ -72,7 +72,8 @@ def _best_splits(
     g, h = left_sums(gradient), left_sums(hessian)
     gain = merit(g, h) + merit(g[..., -1:] - g, h[..., -1:] - h) - merit(g[..., -1:], h[..., -1:])
     gain = gain.reshape(nodes, -1)
-    return np.divmod(np.where(gain.max(axis=1) > boosting.min_gain, gain.argmax(axis=1), boosting.bins - 1), boosting.bins)
+    best = np.where(gain.max(axis=1) > boosting.min_gain, gain.argmax(axis=1), boosting.bins - 1)
+    return np.divmod(best, boosting.bins)
 
 
 def fit_forest(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Forest:

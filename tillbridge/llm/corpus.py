@@ -55,7 +55,9 @@ def per_text(compute: Callable[..., Columns], schema: str, text: Column | str, *
     return F.arrow_udf(on_batch, schema).asNondeterministic()(text, *others)
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, size=CHUNK_BYTES) -> DataFrame:
+def map_texts(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, size: int = CHUNK_BYTES
+) -> DataFrame:
     """Any number of rows that ``compute`` makes from each chunk of the rows; a chunk has ``size`` bytes of ``text``."""
     fields = arrow_schema(schema)
 

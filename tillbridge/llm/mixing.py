@@ -69,7 +69,7 @@ def plan_quotas(sizes: Mapping[str | None, int], mix: Mix) -> tuple[int, dict[st
     """The words in a block, and for each source of the given size its target and its quota of blocks in each shard."""
     sources = sorted(sizes, key=lambda source: (source is None, source))
     weights = mix.weights(sources) if callable(mix.weights) else [mix.weights.get(source, 0) for source in sources]
-    require(len(weights) == len(sources) and all(weight >= 0 for weight in weights), "each source needs a weight from 0")
+    require(len(weights) == len(sources) and min(weights, default=0) >= 0, "each source needs a weight from 0")
     total = sum(sizes.values()) if mix.total_words is None else mix.total_words
     targets = capped_shares(total, weights, [mix.max_epochs * sizes[source] for source in sources])
 
@@ -114,11 +114,13 @@ def _selection(documents: DataFrame, mix: Mix) -> DataFrame:
     in_slice = F.sum("size").over(Window.partitionBy("number", "slice").orderBy("draw", "key")) - F.col("size")
     middles = f"transform(sequence(0, {mix.max_epochs - 1}), epoch -> epoch * source_size + start + size DIV 2)"
     taken = f"filter({middles}, middle -> size > 0 AND middle < element_at(words_by_shard, -1))"
+    shards = f"transform({taken}, middle -> size(filter(words_by_shard, end -> end <= middle)))"
+    # There is a slice per source and a fixed number per shuffle partition, which bounds this broadcast.
     return (
         drawn.join(F.broadcast(slices), ["number", "slice"])
         .withColumn("start", F.col("words_before") + in_slice)
         .join(F.broadcast(plan), "number")
-        .withColumn("shards", F.expr(f"transform({taken}, middle -> size(filter(words_by_shard, end -> end <= middle)))"))
+        .withColumn("shards", F.expr(shards))
     )
 
 

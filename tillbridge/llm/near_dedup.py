@@ -36,8 +36,10 @@ class Similarity:
     risk: float = 1e-7
 
     def __post_init__(self):
-        require(self.shingle_words >= 1 and 1 <= self.percent <= 100, "a shingle has words, and a share is a percentage")
-        require(1 <= self.sketch_size <= 500 and 0 < self.risk < 1, "a sketch has 1 to 500 values, and a risk is a chance")
+        require(self.shingle_words >= 1, "a shingle has at least one word")
+        require(1 <= self.percent <= 100, "the similarity is a percentage")
+        require(1 <= self.sketch_size <= 500, "a sketch has 1 to 500 values")
+        require(0 < self.risk < 1, "the risk is a probability")
         require(self.misses(self.sketch_size) < self.sketch_size, "so low a similarity needs a larger sketch")
 
     def misses(self, sample: int) -> int:
@@ -57,7 +59,8 @@ def _sketch(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
 
 
 def _full_sets(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
-    return {"group": chunk["component"], "key": chunk["key"], "items": shingle_sets(chunk["text"], similarity.shingle_words)}
+    sets = shingle_sets(chunk["text"], similarity.shingle_words)
+    return {"group": chunk["component"], "key": chunk["key"], "items": sets}
 
 
 def _exact_copies(sketched: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The ``centroid`` of all vectors, and a ``rotation`` with orthonormal rows into as many dimensions as a code has bits."""
+    """The ``centroid`` of all vectors, and a random ``rotation`` into as many dimensions as a code has bits."""
 
     centroid: np.ndarray
     rotation: np.ndarray
@@ -178,7 +178,8 @@ def search(index: VectorIndex, queries: DataFrame, count: int = 10, confidence:
     blocks = max(math.ceil((values or 0) / QUERY_BLOCK_VALUES), 1)
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     for number in range(blocks):
-        block = spark.sparkContext.broadcast(queries.where(F.pmod(F.xxhash64("vec_id"), blocks) == number).distinct().toArrow())
+        asked = queries.where(F.pmod(F.xxhash64("vec_id"), blocks) == number)
+        block = spark.sparkContext.broadcast(asked.distinct().toArrow())
         found = index.entries.mapInArrow(partial(_scan, index.quantizer, block, count, confidence), _FOUND)
         found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")

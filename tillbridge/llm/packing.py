@@ -44,7 +44,8 @@ class _Cutter:
     def __call__(self, chunk: pa.RecordBatch) -> Columns:
         pre_tokens, bounds = self.tokenizer.get().split(chunk["text"])
         encoded = pa.array([*self._ids(as_list(pre_tokens.dictionary)), self.end_mark], pa.large_binary())
-        ids, id_bounds = buffers_of(encoded.take(np.insert(pre_tokens.indices.to_numpy(), bounds[1:], len(encoded) - 1)))
+        with_end_marks = np.insert(pre_tokens.indices.to_numpy(), bounds[1:], len(encoded) - 1)
+        ids, id_bounds = buffers_of(encoded.take(with_end_marks))
         starts = id_bounds[bounds + np.arange(len(bounds))] // ID_BYTES
 
         counts = -(-np.diff(starts) // self.capacity)

@@ -77,7 +77,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, where those that share 85 percent of their three-word shingles are linked."""
     similarity = near_dedup.Similarity(shingle_words=3, percent=85)
-    return near_dedup.find_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+    groups = near_dedup.find_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+    # This report says which ids stay, so rows that share an id agree.
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(1, 3)
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out)
     toxic, labelled = labels.selectExpr("count_if(toxic = 1)", "count(toxic)").first()
-    model = toxicity.train_toxicity_model(docs.where(~held_out), labels.where("toxic = 1"), (toxic + 1) / (labelled + 2))
+    prior = (toxic + 1) / (labelled + 2)
+    model = toxicity.train_toxicity_model(docs.where(~held_out), labels.where("toxic = 1"), prior)
     return _predictions(toxicity.score_toxicity(docs, model), held_out, 0.7)
 
 

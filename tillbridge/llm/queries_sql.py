@@ -61,7 +61,8 @@ FROM documents
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages),
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages),
 ranked AS (
     SELECT *, payload_bytes >= 100 AND row_number() OVER same > 1 AS repeated, first(page_id) OVER same AS original
     FROM payloads WINDOW same AS (PARTITION BY payload_digest ORDER BY page_id NULLS LAST))

@@ -65,9 +65,9 @@ class TextStatistics:
         """The number of characters in each of ``CHARACTER_CLASSES``, one row per text."""
         starts = np.flatnonzero(self._texts.data >= 0xC0)
         names, which = categories(code_points(self._texts.data, starts))
-        classes = np.array([_CLASS_OF_CATEGORY.get(name, _CLASS_OF_CATEGORY.get(name[0], _OTHER)) for name in names], int)
+        classes = [_CLASS_OF_CATEGORY.get(name, _CLASS_OF_CATEGORY.get(name[0], _OTHER)) for name in names]
         counts = np.zeros((len(self._texts), len(CHARACTER_CLASSES)), np.int64)
-        np.add.at(counts, (np.searchsorted(self._texts.bounds, starts, "right") - 1, classes[which]), 1)
+        np.add.at(counts, (np.searchsorted(self._texts.bounds, starts, "right") - 1, np.array(classes, int)[which]), 1)
         for characters, number in _ASCII_CLASSES.items():
             counts[:, number] += self.occurrences(characters)
         counts[:, _OTHER] += self._byte_counts[:, :0x80].sum(axis=1) - self.occurrences("".join(_ASCII_CLASSES))

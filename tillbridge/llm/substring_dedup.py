@@ -113,7 +113,8 @@ def _word_hashes(chunk: pa.RecordBatch) -> Columns:
 
 def _chains_with_excerpts(documents: DataFrame, repeats: Repeats) -> DataFrame:
     """Per ``key``, its ``chains``, each with the hashes of the source's words around it."""
-    chains = materialize(_matches(documents, repeats).mapInArrow(partial(_chain, repeats, arrow_schema(_CHAIN)), _CHAIN))
+    chain = partial(_chain, repeats, arrow_schema(_CHAIN))
+    chains = materialize(_matches(documents, repeats).mapInArrow(chain, _CHAIN))
     wanted = chains.selectExpr("source AS key").distinct()
     sources = sparse_join(documents.select("key", "doc_id", "text"), wanted, "key", "left_semi")
     hashes = map_texts(sources, _word_hashes, "source BIGINT, source_doc_id BIGINT, hashes BINARY")
@@ -130,7 +131,8 @@ def _aligned(repeats: Repeats, hashes: np.ndarray, chain: dict) -> Iterator[dict
     runs, y = np.frombuffer(chain["runs"], "<i4").reshape(-1, 3), chain["y"]
     x = max(int(runs[0, 0]) - _REACH, 0)
     own = hashes[x : runs[-1, 0] + runs[-1, 2] + repeats.seed_words + _REACH].tolist()
-    earlier, shifted = np.frombuffer(chain["excerpt"], "<u4").tolist(), [Run(*run) for run in (runs - (x, y, 0)).tolist()]
+    earlier = np.frombuffer(chain["excerpt"], "<u4").tolist()
+    shifted = [Run(*run) for run in (runs - (x, y, 0)).tolist()]
     for found in align_chain(own, earlier, shifted, repeats.min_identity):
         if found.x_end - found.x >= repeats.seed_words:
             yield {
@@ -144,10 +146,13 @@ def _aligned(repeats: Repeats, hashes: np.ndarray, chain: dict) -> Iterator[dict
 
 
 def _stretches(passages: list[dict], min_words: int) -> list[list[dict]]:
-    """Group passages that overlap or touch, without those that add nothing, and keep the groups that are long enough."""
+    """The long enough groups of passages that overlap or touch, without passages that add nothing to their group."""
+
+    def longest_first(found: dict) -> tuple:
+        return found["start"], -found["end"], found["edits"], found["source_doc_id"] or 0, found["source_start"]
+
     stretches: list[list[dict]] = []
-    order = sorted(passages, key=lambda p: (p["start"], -p["end"], p["edits"], p["source_doc_id"] or 0, p["source_start"]))
-    for passage in order:
+    for passage in sorted(passages, key=longest_first):
         if not stretches or passage["start"] > stretches[-1][-1]["end"]:
             stretches.append([passage])
         elif passage["end"] > stretches[-1][-1]["end"]:
@@ -163,7 +168,7 @@ def _cut(repeats: Repeats, column: pa.Array, chains: pa.Array) -> Columns:
     result = {"text": [None] * len(texts), "removed_words": [0] * len(texts), "passages": [[]] * len(texts)}
     for number in np.flatnonzero(chains.is_valid()):
         first, last = words.bounds[number : number + 2]
-        found = [passage for chain in chains[number].as_py() for passage in _aligned(repeats, hashes[first:last], chain)]
+        found = [part for chain in chains[number].as_py() for part in _aligned(repeats, hashes[first:last], chain)]
         if not (stretches := _stretches(found, repeats.min_words)):
             continue
         word_starts = np.append(words.starts[first:last], texts.bounds[number + 1] - 1)
@@ -201,6 +206,6 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
 
 
 def cut_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """The documents with all their columns and the text of ``find_repeated_passages``. One that loses all of it goes."""
+    """The documents with all their columns and the text of ``find_repeated_passages``, unless all of it is cut."""
     left = _with_cuts(docs, repeats).where(~F.col("cut.text").eqNullSafe(""))
     return left.select(F.col("row").withField("text", F.coalesce("cut.text", "row.text")).alias("row")).select("row.*")

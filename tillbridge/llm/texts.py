@@ -96,7 +96,7 @@ def categories(points: np.ndarray) -> tuple[list[str], np.ndarray]:
 
 @dataclass(frozen=True)
 class Spans:
-    """Stretches of bytes in the order of the texts. Those of text ``i`` are numbers ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Stretches of bytes in the order of the texts. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     starts: np.ndarray
     ends: np.ndarray

@@ -48,8 +48,8 @@ def _commonest(vocabulary: DataFrame, room: int) -> pa.Table:
     """The most frequent pre-tokens that fit into ``room`` bytes, found from a histogram instead of a sort."""
     level = F.floor(8 * F.log2("occurrences"))
     short = vocabulary.where(F.octet_length("pre_token") <= _LONGEST_BROADCAST)
-    too_rare = -1
-    for number, size in sorted(short.groupBy(level).agg(F.sum(F.octet_length("pre_token") + 8)).collect(), reverse=True):
+    bytes_per_level, too_rare = short.groupBy(level).agg(F.sum(F.octet_length("pre_token") + 8)), -1
+    for number, size in sorted(bytes_per_level.collect(), reverse=True):
         room -= size
         if room < 0:
             too_rare = number

@@ -163,8 +163,8 @@ def train_toxicity_model(
     twice counts once, and one of no document is ignored. Without confirmed documents, every score is the prior.
     """
     require(0 < prior < 1, "the share of toxic documents lies between 0 and 1")
-    unlabelled = docs.select(document_id(), whole_text())
-    confirmed = materialize(sparse_join(unlabelled, confirmed_ids.select(document_id()).distinct(), "doc_id", "left_semi"))
+    unlabelled, ids = docs.select(document_id(), whole_text()), confirmed_ids.select(document_id()).distinct()
+    confirmed = materialize(sparse_join(unlabelled, ids, "doc_id", "left_semi"))
     cues = _telling_cues(confirmed, unlabelled, training)
     samples = (_sample(texts, cues, training.max_rows) for texts in (confirmed, unlabelled))
     return ToxicityModel(cues, minimise_risk(*samples, len(cues), prior, training))

@@ -39,7 +39,8 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The ``key`` of each page whose payload an earlier page has, with that ``original`` page."""
     large = pages.where(F.octet_length("html") >= min_bytes)
     digests = materialize(large.select("key", "page_id", "url", F.unhex(F.sha2("html", 256)).alias("digest")))
-    firsts = digests.groupBy("digest").agg(F.min(F.struct("key", "page_id", "url")).alias("original"), F.count("*").alias("pages"))
+    original = F.min(F.struct("key", "page_id", "url")).alias("original")
+    firsts = digests.groupBy("digest").agg(original, F.count("*").alias("pages"))
     copies = look_up(digests.select("key", "digest"), firsts.where("pages > 1"), "digest", ["key"], "inner")
     return copies.where("key <> original.key").select("key", "original")
 
@@ -93,30 +94,39 @@ def _archives(crawl: uuid.UUID, date: str, size: int, batches: Iterator[pa.Recor
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 100, archive_bytes: int = ARCHIVE_BYTES
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    min_revisit_bytes: int = 100,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Write a record per page (``page_id``, ``url``, ``html``) to ``.warc.gz`` files in a folder that does not exist yet.
+    """Write a record per page (``page_id``, ``url``, ``html``) to ``.warc.gz`` files in a new folder.
 
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, the one with the smallest id is a response and
     the others revisit it. The ids are kept in the fields ``Page-ID`` and ``Refers-To-Page-ID``. A null ``html`` is an
     empty payload, a null ``url`` becomes ``about:blank``, and a null id is left out and counts as the largest. Repeated
     rows each get a record. An empty table gives a folder without archives.
     """
-    pages = with_keys(pages.select("page_id", "url", "html"), "page_id", "html").select("key", "page_id", "row.url", "html")
+    keyed = with_keys(pages.select("page_id", "url", "html"), "page_id", "html")
+    pages = keyed.select("key", "page_id", "row.url", "html")
     records = sparse_join(pages, _revisits(pages, min_revisit_bytes), "key", "left")
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pack = partial(_archives, uuid.uuid5(uuid.NAMESPACE_URL, f"{folder} {date}"), date, archive_bytes)
-    archives = records.withColumn("payload", F.col("html").cast("binary")).drop("html").mapInArrow(pack, "archive BINARY")
+    archives = records.selectExpr("* EXCEPT (html)", "binary(html) AS payload").mapInArrow(pack, "archive BINARY")
     # The text writer copies bytes as they are and ends each row with the 0 that it lacks. Spark thus commits the files,
     # on any file system, and a task that is run again leaves no second copy.
     archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none", "\0")
+    _name_as_archives(pages.sparkSession, folder)
 
-    files, _ = hadoop_path(pages.sparkSession, folder)
-    for name in list_names(pages.sparkSession, folder):
+
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that have just been written the ending that other tools expect."""
+    for name in list_names(spark, folder):
         if name.endswith(".txt"):
-            written, archive = (f"{folder}/{name.removesuffix('.txt')}{suffix}" for suffix in (".txt", ".warc.gz"))
-            if not files.rename(*(hadoop_path(pages.sparkSession, path)[1] for path in (written, archive))):
-                raise OSError(f"could not rename {written}")
+            files, written = hadoop_path(spark, f"{folder}/{name}")
+            _, archive = hadoop_path(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+            if not files.rename(written, archive):
+                raise OSError(f"could not rename {name} in {folder}")
 
 
 def _entry(found: Record | Gap) -> dict:
@@ -125,7 +135,8 @@ def _entry(found: Record | Gap) -> dict:
     fields, (http, payload) = found.fields, split_http(found)
     size, digest = len(payload), hashlib.sha256(payload).hexdigest()
     if fields["warc-type"] == "revisit":
-        stated, (algorithm, _, digest) = http.get("content-length", ""), fields.get("warc-payload-digest", "").partition(":")
+        stated = http.get("content-length", "")
+        algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
         payload, size = None, int(stated) if stated.isdecimal() and len(stated) < 19 else None
         digest = digest.lower() if algorithm == "sha256" and len(digest) == 64 else None
     return {
@@ -162,7 +173,8 @@ def read_archives(spark: SparkSession, folder: str, max_member_bytes: int = MAX_
     the size and digest that it states. A task holds one file at a time, so files must fit into its memory.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return files.select("path", "content").mapInArrow(partial(_entries, arrow_schema(_ENTRIES), max_member_bytes), _ENTRIES)
+    read = partial(_entries, arrow_schema(_ENTRIES), max_member_bytes)
+    return files.select("path", "content").mapInArrow(read, _ENTRIES)
 
 
 def salvage_archives(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
