@@ -11,6 +11,7 @@ from tests.awkward import awkward_rows
 from tests.rows import frame, make_tables, values
 from tests.sql import run_sql
 from tillbridge.functions.text import WHITE_SPACE
+from tillbridge.operators import suggestions
 from tillbridge.operators.suggestions import suggest_categories
 from tillbridge.queries import catalog, catalog_sql, sync
 
@@ -77,3 +78,17 @@ def test_suggestions_ignore_case_padding_and_held_out_labels(spark):
     assert suggest(*training, ("held", " JABÓN DULCE\xa0", 9), ("new", "PAN", None), ("odd", "12", None)) == first
     assert suggest(("held", "Pan", 4)) == [("held", None, None)]
     assert suggest(("1", "12", -7), ("held", "Pan", 4)) == [("held", -7, 1)]
+
+
+def test_words_get_the_same_features_however_many_categories_there_are(spark, monkeypatch):
+    buckets, hashing = [], suggestions.HashingTF
+    monkeypatch.setattr(
+        suggestions, "HashingTF", lambda **given: buckets.append(given["numFeatures"]) or hashing(**given)
+    )
+    monkeypatch.setattr(suggestions, "Pipeline", lambda stages: 1 / 0)
+    for count in (3, 1100):
+        with pytest.raises(ZeroDivisionError):
+            suggest_categories(
+                spark.range(count).selectExpr("id AS sku", "'Pan' AS name", "id AS category_id"), F.lit(False)
+            )
+    assert buckets == [suggestions.WORD_BUCKETS] * 2

@@ -10,6 +10,7 @@ from tillbridge.functions.times import utc_literal
 from tillbridge.operators.numbering import top
 from tillbridge.settings import SHOP_STORE
 
+# The listings of recent documents and rates show this many rows, and never more than the maximum.
 DEFAULT_ROWS = 50
 MAX_ROWS = 1000
 
@@ -24,7 +25,7 @@ def _recent_documents(trade_docs: DataFrame, doc_type: str, store: str, rows: in
 
 def latest_products(products: DataFrame, rows: int = 250) -> DataFrame:
     """The newest products. SKUs are given out in ascending order, so those are the highest."""
-    return top(products, [key.desc() for key in sku_order()], min(rows, MAX_ROWS))
+    return top(products, [key.desc() for key in sku_order()], rows)
 
 
 def recent_sales(

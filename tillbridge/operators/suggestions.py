@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillbridge.functions.text import is_blank
 
 # The model has one weight per category and word bucket, so its size does not depend on the number of products.
-# With very many categories, words share fewer buckets, so that the model still fits every task.
+# It takes 128 KiB per category.
 WORD_BUCKETS = 2**14
-MAX_WEIGHTS = 2**24
 
 # Most buckets are empty for any one category. Adding a whole count to each would drown the words that were seen.
 SMOOTHING = 0.05
@@ -44,8 +43,7 @@ def suggest_categories(details: DataFrame, held_out: Column) -> DataFrame:
         )
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
     (categories,) = indexer.labelsArray
-    buckets = min(WORD_BUCKETS, MAX_WEIGHTS // len(categories))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
     model = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)]).fit(indexer.transform(training))
     as_category = IndexToString(inputCol="prediction", outputCol="suggestion", labels=categories)
     return as_category.transform(model.transform(asked)).select(
