@@ -5,15 +5,18 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward import SKUS, awkward_rows
-from tests.rows import NOON, change, frame, make_tables, stock_change, values
+from tests.rows import NOON, change, frame, image, make_tables, stock_change, values
 from tests.sql import run_sql
 from tillbridge.functions.text import WHITE_SPACE
 from tillbridge.plans import settle
-from tillbridge.plans.category_sync import CATEGORIES
+from tillbridge.plans.category_links import LinkedTables
+from tillbridge.plans.change_capture import capture_changes
+from tillbridge.plans.full_sync import FullSync
 from tillbridge.plans.incremental_sync import ACKNOWLEDGED, BACKLOG, REJECTS, RESULTS, IncrementalSync
 from tillbridge.queries import sync as sync_queries
 from tillbridge.queries import sync_sql
 from tillbridge.settings import SyncSettings
+from tillbridge.sources.shop import Shop
 
 BREAD = {
     "id": 11,
@@ -137,6 +140,31 @@ def test_a_stop_after_the_creates_does_not_create_twice(sync, fake_shop, monkeyp
     assert fake_shop.sent("update") == [{"id": fake_shop.product("7")["id"], "regular_price": 50}]
 
 
+def test_after_a_stop_no_portion_that_was_committed_is_sent_again(spark, tmp_path, fake_shop, out, monkeypatch):
+    listed = [{"id": number, "sku": str(number)} for number in range(1, 31)]
+    fake_shop.set(products=listed)
+    tables = make_tables(spark, tmp_path / "tables", shop_products=listed)
+    shop = fake_shop.connect(tables.read("shop_products"), parallel_requests=1)
+    sync = IncrementalSync(tables, shop, SyncSettings(changes_per_commit=10), out)
+    changes = [
+        change(99, 10, "4", {"descripcion": "Food"}),
+        *(stock_change(row["id"], row["sku"], 7) for row in listed),
+    ]
+    deliver = Shop.deliver
+    with monkeypatch.context() as patched:
+        patched.setattr(
+            Shop, "deliver", lambda *given: deliver(*given) if len(fake_shop.get("requests")) < 3 else 1 / 0
+        )
+        with pytest.raises(ZeroDivisionError):
+            run(sync, *changes)
+    assert 0 < len(fake_shop.sent("update")) < 30
+
+    run(sync, *changes)
+    assert sorted(entry["id"] for entry in fake_shop.sent("update")) == list(range(1, 31))
+    assert len(fake_shop.sent("categories")) == 1
+    assert values(out.read(ACKNOWLEDGED), "id") == [*range(1, 31), 99]
+
+
 @pytest.mark.parametrize("live", [True, False])
 def test_the_shop_ends_up_right_whatever_the_order_of_arrival_and_the_failures(spark, tmp_path, fake_shop, out, live):
     rows = awkward_rows(seed=5)
@@ -170,12 +198,43 @@ def test_settling_writes_category_ids_back_sends_their_echo_and_gives_up_on_refu
         change(2, 10, "5", {"descripcion": "Toys", "woocommerce_id": 305}),
         change(3, 10, "6", {"descripcion": "Pets"}),
     ]
-    report = settle.sync_until_settled(sync, frame(spark, "sync_log", changes), NOON)
+    report = settle.sync_until_settled(sync, frame(spark, "sync_log", changes))
     assert values(report, "pass_no", "acknowledged", "failed", "echoes") == [(1, 2, 1, 1), (2, 1, 1, 0), (3, 0, 1, 0)]
-    assert values(out.read(CATEGORIES), "category_id", "remote_id") == [(4, 904), (5, 305), (6, None)]
+    linked = LinkedTables(tables, out).read("categories")
+    assert values(linked, "category_id", "remote_id") == [(4, 904), (5, 305), (6, None)]
     assert [entry["id"] for entry in fake_shop.sent("categories") if entry["name"] == "Food"] == [None, 904]
 
 
+def test_later_runs_see_renamed_and_new_categories_and_all_jobs_use_the_ids(spark, tmp_path, tables, fake_shop, out):
+    def settle_over(current, *changes):
+        sync = IncrementalSync(current, fake_shop.connect(parallel_requests=1), SyncSettings(), out)
+        settle.sync_until_settled(sync, frame(spark, "sync_log", changes))
+
+    pets = change(1, 10, "6", {"descripcion": "Pets"})
+    settle_over(tables, pets)
+    later = make_tables(
+        spark,
+        tmp_path / "later",
+        categories=[(6, "Animals", 1, None), (7, "Books", 1, None)],
+        product_lines=[("L6", 6)],
+        products=[{"sku": "8", "line_code": "L6"}],
+        row_images=[image(1, "product", "8", None, {"line_code": "L6"})],
+    )
+    settle_over(
+        later, pets, change(2, 10, "6", {"descripcion": "Animals"}), change(3, 10, "7", {"descripcion": "Books"})
+    )
+    sent = [(entry["id"], entry["name"]) for entry in fake_shop.sent("categories")]
+    assert sent == [(None, "Pets"), (906, "Pets"), (906, "Animals"), (None, "Books"), (907, "Books")]
+
+    (payload,) = values(capture_changes(later.read("row_images"), later, out), "payload")
+    assert json.loads(payload)["woocommerce_id_cat"] == 906
+    FullSync(later, fake_shop.connect(), SyncSettings(), out, "monday").run()
+    assert fake_shop.product("8")["categories"] == [{"id": 906}]
+
+    relinked = make_tables(spark, tmp_path / "relinked", categories=[(6, "Animals", 1, 66)])
+    assert values(LinkedTables(relinked, out).read("categories"), "remote_id") == [66]
+
+
 def test_the_sample_log_settles_after_one_echo(spark, data_dir):
     first, second = sorted(sync_queries.sync_until_settled(spark, data_dir).collect())
     assert (first.failed, second.failed, second.rejected, second.echoes) == (0, 0, 0, 0)

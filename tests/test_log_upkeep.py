@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from tests.rows import NOON, call, change, frame, ledger_row, stock_change, values
 from tillbridge.operators.changes import compact, pending
 from tillbridge.plans import category_sync, log_upkeep
@@ -87,3 +89,35 @@ def test_the_category_sync_links_answered_categories_and_keeps_the_failed_pendin
 
     again = category_sync.sync_categories(log, merged, calls, out)
     assert values(again, "category_id", "remote_id", "echo") == [(4, 904, False), (5, 305, False), (7, 307, False)]
+
+
+@pytest.mark.parametrize(
+    ("answers", "backlog"),
+    [
+        ([{"id": 905, "cod_cat_local": 5}], [1, 3]),
+        ([{"cod_cat_local": 5, "status": "error"}, {"id": 904, "cod_cat_local": 4}], [2, 3]),
+        ([{"id": 906, "cod_cat_local": 6}], [1, 2, 3]),
+    ],
+    ids=["short", "reordered", "not asked for"],
+)
+def test_an_answer_acknowledges_only_the_change_of_the_category_that_it_names(spark, out, answers, backlog):
+    log = frame(
+        spark, "sync_log", [change(number, 10, item, {"descripcion": "Food"}) for number, item in enumerate("456", 1)]
+    )
+    calls = frame(spark, "shop_calls", [call(1, "upsert_categories", answers, change_ids=[1, 2])])
+    category_sync.sync_categories(log, frame(spark, "categories", [(4,), (5,), (6,)]), calls, out)
+    assert values(out.read(category_sync.BACKLOG), "id") == backlog
+
+
+def test_a_blank_name_takes_the_older_changes_with_it_but_a_broken_payload_does_not(spark, out):
+    old, blank = {"descripcion": "Old"}, {"descripcion": " "}
+    changes = [
+        change(10, 10, "4", old, store="02"),
+        change(11, 10, "4", blank),
+        change(12, 10, "5", old),
+        change(13, 10, "5", "{"),
+    ]
+    category_sync.sync_categories(
+        frame(spark, "sync_log", changes), frame(spark, "categories"), frame(spark, "shop_calls"), out
+    )
+    assert values(out.read(category_sync.BACKLOG), "id") == [12]

@@ -14,7 +14,7 @@ from tillbridge.cli import QUERIES
 from tillbridge.functions.text import sku_order
 from tillbridge.operators import components
 from tillbridge.operators.keyed import first_per_key, is_small, last_per_key, look_up, narrowed, sparse_join
-from tillbridge.operators.numbering import number_rows
+from tillbridge.operators.numbering import Numbering, number_rows
 from tillbridge.sources.workspace import materialize
 
 
@@ -68,6 +68,31 @@ def test_rows_are_numbered_without_gaps_across_ranges(spark, as_if_large):
     assert values(numbered, "place", "sku") == list(enumerate(sorted(skus, key=int), 2**40 + 1))
 
 
+def test_a_portion_of_numbered_rows_has_its_bounds_pushed_to_the_scan(spark, as_if_large, capsys):
+    portion = Numbering(spark.range(0, 6000, 2), ["id"], "place").between(700, 1600)
+    assert values(portion) == [(2 * place - 2, place) for place in range(700, 1601)]
+    portion.explain("formatted")
+    assert re.search(
+        r"PushedFilters:.*GreaterThanOrEqual\(range_place.*LessThanOrEqual\(range_place", capsys.readouterr().out
+    )
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "id * id - 9000000",
+        "concat('o\\'\\\\é', id)",
+        "timestamp_ntz '2024-06-05' + make_interval(0, 0, 0, 0, 0, 0, id)",
+    ],
+)
+@pytest.mark.parametrize("count", [0, 300, 6000])
+def test_a_narrowed_table_has_the_rows_of_its_keys(spark, configure, key, count):
+    table = spark.range(50_000).selectExpr("id", f"{key} AS key")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    keys = spark.range(0, 7 * count, 7).selectExpr(f"explode(array({key}, {key}, NULL)) AS key")
+    assert values(narrowed(table, keys), "id") == list(range(0, 7 * count, 7))
+
+
 @pytest.mark.parametrize("edges_per_task", [40, components.EDGES_PER_TASK])
 def test_components_equal_those_of_a_search(spark, as_if_large, configure, monkeypatch, edges_per_task):
     monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)

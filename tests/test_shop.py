@@ -43,6 +43,15 @@ def test_a_short_answer_confirms_only_what_it_names_unmistakably():
     assert result_ids(response, *entries) == [None, 9, None, None, 6]
 
 
+def test_answers_in_another_order_go_to_the_entries_that_they_name():
+    categories = [("category", {"cod_cat_local": number}) for number in (4, 5)]
+    four, five, other = ({"id": 900 + number, "cod_cat_local": number} for number in (4, 5, 6))
+    assert result_ids([five, four], *categories) == [904, 905]
+    assert result_ids([five], *categories) == result_ids([other, five], *categories) == [None, 905]
+    swapped = {"create": [{"id": 12, "sku": "2"}, {"id": 11, "sku": "1"}]}
+    assert result_ids(swapped, ("create", {"sku": "1"}), ("create", {"sku": "2"})) == [11, 12]
+
+
 @pytest.mark.parametrize(
     "response",
     ["<html>", '{"create":[{"id":9', "null", [{"id": 9}], {"create": 1}, {"create": [{"id": 0}]}, {"create": [7]}],

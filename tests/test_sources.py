@@ -11,7 +11,7 @@ from tillbridge.sources.output import OutputFolder, Table
 from tillbridge.sources.tables import DatabaseTable, JdbcTables, ParquetTables
 from tillbridge.sources.workspace import materialize, scratch_space, shared_folder
 
-NUMBERS = Table("numbers", "id BIGINT")
+NUMBERS = Table("numbers", "id BIGINT", key="id")
 LATEST = Table("latest", "id BIGINT", replace=True)
 
 
@@ -32,16 +32,18 @@ def test_a_stopped_write_leaves_the_earlier_tables_readable(spark, out):
     assert not out.has(NUMBERS)
 
 
-def test_consolidating_keeps_every_row_and_every_file(spark, tmp_path):
+def test_consolidating_merges_recent_small_parts_and_keeps_every_row_and_the_last_commit(spark, tmp_path):
     out = OutputFolder(spark, tmp_path / "a, b", max_parts=2)
-    parts = []
-    for number in range(4):
-        out.write(NUMBERS, spark.range(number, number + 1))
+    out.write(NUMBERS, spark.range(-20_000, 0))
+    (large,), parts = out.paths(NUMBERS), []
+    for number in range(6):
+        out.write(NUMBERS, spark.range(number, number + 1, 1, 1))
         out.consolidate(NUMBERS)
         parts.append(len(out.paths(NUMBERS)))
-    assert parts == [1, 2, 1, 2]
-    assert values(out.read(NUMBERS), "id") == [0, 1, 2, 3]
-    assert len(os.listdir(f"{out.root}/numbers")) == 5
+        assert values(out.read_last(NUMBERS), "id") == [number]
+    assert parts == [2, 3, 3, 3, 3, 3] and out.paths(NUMBERS)[0] == large
+    assert values(out.read(NUMBERS), "id") == list(range(-20_000, 6))
+    assert len(os.listdir(f"{out.root}/numbers")) == 11
 
 
 def test_working_files_go_to_the_shared_folder_and_only_their_own_are_removed(spark, tmp_path, monkeypatch):
@@ -84,10 +86,14 @@ def test_database_tables_are_renamed_cast_and_filtered_at_the_source(spark, tmp_
     mapped = {
         "store_stock": DatabaseTable("LEVELS", {"sku": "ITEM", "store": "SHOP", "stock": "QTY"}, in_parallel),
         "product_lines": DatabaseTable("LEVELS", {"line_code": "SHOP", "category_id": None}),
+        "exchange_rates": DatabaseTable("LEVELS", {"rate_date": None, "official": "SHOP", "parallel": "QTY"}),
     }
     tables = JdbcTables(spark, url, mapped)
 
     tables.check("store_stock")
+    tables.check("product_lines")
+    with pytest.raises(ValueError, match="table exchange_rates.*official"):
+        tables.check("exchange_rates")
     assert values(tables.read("store_stock")) == [("1", "01", Decimal("2.5")), ("2", "o'1", 3), ("3", "02", None)]
     assert values(tables.read("store_stock", {"stock": None}), "sku") == ["3"]
     assert values(tables.read("product_lines", {"line_code": "02"})) == [("02", None)]

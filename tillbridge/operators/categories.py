@@ -1,11 +1,12 @@
 """Category changes on their way to the shop, and the shop's category ids on their way back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbridge.codes import Kind
 from tillbridge.operators.changes import with_reject_reason
-from tillbridge.operators.keyed import last_per_key
-from tillbridge.operators.payloads import decode_readable
+from tillbridge.operators.keyed import last_per_key, look_up
+from tillbridge.operators.payloads import decode_readable, encode_payload
 
 
 def category_upserts(changes: DataFrame) -> DataFrame:
@@ -52,6 +53,52 @@ def link_categories(categories: DataFrame, changes: DataFrame, shop_ids: DataFra
     )
 
 
+def merge_links(links: DataFrame, answers: DataFrame) -> DataFrame:
+    """The links after the shop has answered once more, with a ``shop_id`` for each category sent with ``sent_id``.
+
+    A link holds only the shop's id of a category, the ids that this one has ``replaced``, and the newest change that
+    the shop has answered. Everything else about the category stays the back office's to say.
+    """
+    answered = answers.selectExpr("category_id", "shop_id AS new_id", "sent_id", "change_id AS new_change_id")
+    replaced = "array_union(coalesce(replaced, array()), array_compact(array(nullif(sent_id, new_id))))"
+    return links.join(answered, "category_id", "full").selectExpr(
+        "category_id",
+        "coalesce(new_id, shop_id) AS shop_id",
+        f"{replaced} AS replaced",
+        "greatest(change_id, new_change_id) AS change_id",
+    )
+
+
+def _linked(own_id: str) -> Column:
+    """The link's id, unless the back office has since been given one that the shop has not replaced."""
+    is_outdated = f"zeroifnull({own_id}) = 0 OR array_contains(replaced, {own_id})"
+    return F.expr(f"IF(shop_id IS NOT NULL AND ({is_outdated}), shop_id, {own_id})")
+
+
+def with_links(categories: DataFrame, links: DataFrame) -> DataFrame:
+    """The categories as they are now, with the shop's ids from the links."""
+    joined = categories.join(links.drop("change_id"), "category_id", "left")
+    return joined.withColumn("remote_id", _linked("remote_id")).select(categories.columns)
+
+
+def unanswered_upserts(upserts: DataFrame, links: DataFrame) -> DataFrame:
+    """The upserts that the shop has not answered yet, with its ids, so that it creates no category a second time."""
+    known = links.selectExpr("string(category_id) AS cod_cat_local", "shop_id", "replaced", "change_id AS answered_id")
+    unanswered = upserts.join(known, "cod_cat_local", "left").where("answered_id IS NULL OR change_id > answered_id")
+    return unanswered.withColumn("remote_id", _linked("remote_id")).select(upserts.columns)
+
+
+def with_linked_payloads(changes: DataFrame, links: DataFrame) -> DataFrame:
+    """Readable changes, of which those of products now carry the shop's id of a category that had none at capture."""
+    products = decode_readable(changes.where(F.col("kind") == Kind.PRODUCT))
+    linked = (
+        look_up(products, links.selectExpr("category_id AS categoria", "shop_id", "replaced"), "categoria", ["id"])
+        .withColumn("remote_category_id", _linked("remote_category_id"))
+        .withColumn("payload", encode_payload(Kind.PRODUCT))
+    )
+    return changes.where(F.col("kind") != Kind.PRODUCT).unionByName(linked.select(changes.columns))
+
+
 def products_to_move(details: DataFrame, listings: DataFrame) -> DataFrame:
     """Shop products that lack their catalog category. A category change queues no product changes, so none moves them.
 

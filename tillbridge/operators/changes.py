@@ -107,19 +107,21 @@ def latest_per_item(log: DataFrame, items: int = 50) -> DataFrame:
     return log.join(F.broadcast(top(newest, order, items, "item_rank")), ["item", "changed_at"])
 
 
-def acknowledge(log: DataFrame, confirmed: DataFrame) -> DataFrame:
+def acknowledge(log: DataFrame, confirmed: DataFrame, key: Sequence[str] = CHANGE_KEY) -> DataFrame:
     """The log without the pending changes that ``confirmed.change_id`` names, and without those they supersede.
 
     A newer change of the same key stays, and so does every row that is no pending change.
     """
-    key = F.struct(*CHANGE_KEY).alias("key")
-    queue = log.where(is_pending()).withColumn("key", key)
-    marks = (
-        queue.join(reusable(confirmed.selectExpr("change_id AS id").distinct()), "id")
-        .groupBy("key")
-        .agg(F.expr("max(id) AS confirmed_id"))
-    )
-    left = look_up(queue, marks, "key", spread_by=["id"]).where("confirmed_id IS NULL OR id > confirmed_id")
+    handled = log.where(is_pending()).join(reusable(confirmed.selectExpr("change_id AS id").distinct()), "id")
+    return without_handled(log, handled, key)
+
+
+def without_handled(log: DataFrame, handled: DataFrame, key: Sequence[str] = CHANGE_KEY) -> DataFrame:
+    """The log without the pending changes up to the newest ``handled`` one of the same key, a list of expressions."""
+    whole_key = F.expr(f"struct({', '.join(key)}) AS key")
+    queue = log.where(is_pending()).select("*", whole_key)
+    marks = handled.groupBy(whole_key).agg(F.expr("max(id) AS handled_id"))
+    left = look_up(queue, marks, "key", spread_by=["id"]).where("handled_id IS NULL OR id > handled_id")
     return log.where(~is_pending().eqNullSafe(True)).unionByName(left.select(log.columns))
 
 

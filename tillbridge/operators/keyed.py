@@ -1,7 +1,9 @@
 """One row per key, and joins that stay even when one key holds a large share of the rows."""
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ _SLICES_PER_PARTITION = 128
 _FILTER_WORDS = 1 << 21
 _FILTER_KEYS = 10 * _FILTER_WORDS
 
+# Up to this many keys become a filter that reaches the scan, together with at most so many ranges that cover them.
+_FILTERED_KEYS = 5000
+_FILTERED_RANGES = 64
+
 
 def _one_per_key(
     pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[Column]
@@ -116,14 +122,46 @@ def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return joined.unionByName(probed.where(~passes).drop(*bloom.columns), allowMissingColumns=True)
 
 
+def _literal(value: int | str | datetime) -> str:
+    if isinstance(value, str):
+        return f"string(X'{value.encode().hex()}')"
+    return f"TIMESTAMP_NTZ '{value}'" if isinstance(value, datetime) else f"{value:d}L"
+
+
+def _among(key: str, values: list) -> str:
+    """A condition for the sorted values. Parquet skips pages only by a list's two ends, so ranges come with it."""
+    if isinstance(values[0], str):
+        cuts = range(0, len(values), math.ceil(len(values) / _FILTERED_RANGES))
+    else:
+        cuts = sorted(range(1, len(values)), key=lambda cut: values[cut - 1] - values[cut])[: _FILTERED_RANGES - 1]
+    literals = list(map(_literal, values))
+    bounds = itertools.pairwise(sorted({0, *cuts, len(values)}))
+    ranges = " OR ".join(f"{key} >= {literals[start]} AND {key} <= {literals[end - 1]}" for start, end in bounds)
+    return f"{key} IN ({', '.join(literals)}) AND ({ranges})"
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The table, cut down to the given keys where that is cheap; it may keep other rows too.
+    """The table, cut down to the keys in the one column of ``keys`` where that is cheap; it may keep other rows too.
 
-    When a small batch meets a large table, this filters the table as it is scanned, so it is never shuffled whole.
+    When a small batch meets a large table, the table is filtered as it is scanned and never shuffled whole. If the
+    keys are few, the filter is pushed down: a table in key order, or a database, then reads only what holds them.
     """
     if is_small(table) or not is_small(keys):
         return table
-    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+    (key,), keys = keys.columns, keys.dropna().distinct()
+    values = sorted(value for (value,) in keys.limit(_FILTERED_KEYS + 1).collect())
+    if len(values) > _FILTERED_KEYS:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return table.where(_among(key, values)) if values else table.limit(0)
+
+
+def in_portions(rows: DataFrame, key: str, portions: int) -> list[DataFrame]:
+    """The rows dealt into portions by a hash of the key, and stored so that each portion reads only its own."""
+    if portions <= 1:
+        return [rows] * portions
+    dealt = rows.withColumn("portion", F.pmod(F.xxhash64(key), portions))
+    stored = materialize(dealt.repartition("portion"), partition_by="portion")
+    return [stored.where(F.col("portion") == number).drop("portion") for number in range(portions)]
 
 
 def without(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:

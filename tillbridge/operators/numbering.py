@@ -1,5 +1,6 @@
 """Consecutive numbers in a given order, for tables of any size and for short rankings."""
 
+import bisect
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,24 +13,48 @@ from tillbridge.sources.workspace import materialize
 MAX_RANKED = 100_000
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Add the column ``name``, counting from ``after + 1`` without gaps, in an order that has no ties.
+class Numbering:
+    """Rows with the column ``name``, which counts from ``after + 1`` without gaps, in an order that has no ties.
 
     No task sees all rows. They are sorted into ranges and counted within each; one size per range then tells
     where each range starts. The sorted rows are stored first, so the numbers hold whatever is computed again.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS range_place")
-    )
-    ranges = ranged.groupBy("range_no").agg(F.min("range_place"), F.count("*")).collect()
-    shifts = [0] * (max((range_no for range_no, _, _ in ranges), default=0) + 1)
-    for range_no, first_place, size in sorted(ranges):
-        shifts[range_no] = after + 1 - first_place
-        after += size
-    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[range_no]")
-    return ranged.withColumn(name, F.col("range_place") + shift).drop("range_no", "range_place")
+
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0):
+        self._name, self.after = name, after
+        self._ranged = materialize(
+            rows.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS range_place")
+        )
+        ranges = sorted(self._ranged.groupBy("range_no").agg(F.min("range_place"), F.count("*")).collect())
+        self._shifts = [0] * (ranges[-1].range_no + 1 if ranges else 1)
+        self._starts, self.last = [], after
+        for range_no, first_place, size in ranges:
+            self._starts.append((self.last + 1, range_no))
+            self._shifts[range_no] = self.last + 1 - first_place
+            self.last += size
+
+    def rows(self) -> DataFrame:
+        """All rows."""
+        return self._numbered(self._ranged)
+
+    def between(self, first: int, last: int) -> DataFrame:
+        """The rows with the numbers from one to another. The bounds reach the scan, so it skips the other rows."""
+        return self._numbered(self._ranged.where(F.col("range_place").between(self._place(first), self._place(last))))
+
+    def _place(self, number: int) -> int:
+        _, range_no = self._starts[bisect.bisect_right(self._starts, number, key=lambda start: start[0]) - 1]
+        return number - self._shifts[range_no]
+
+    def _numbered(self, ranged: DataFrame) -> DataFrame:
+        shift = F.expr(f"array({', '.join(f'{shift}L' for shift in self._shifts)})[range_no]")
+        return ranged.withColumn(self._name, F.col("range_place") + shift).drop("range_no", "range_place")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
+    """All rows of a ``Numbering``."""
+    return Numbering(rows, order, name, after).rows()
 
 
 def highest(rows: DataFrame, column: str, default: int = 0) -> int:

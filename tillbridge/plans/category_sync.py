@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbridge.codes import MAX_REQUEST_SIZE, Kind
-from tillbridge.operators.answers import category_results, category_shop_ids, split_category_results
-from tillbridge.operators.categories import category_upserts, link_categories, unusable_changes
+from tillbridge.operators import answers
+from tillbridge.operators.categories import category_upserts, link_categories, merge_links, unusable_changes
 from tillbridge.operators.changes import acknowledge, is_pending, pending, readable
 from tillbridge.operators.entries import category_entries
-from tillbridge.operators.keyed import reusable
+from tillbridge.operators.keyed import reusable, without
 from tillbridge.operators.numbering import number_rows
+from tillbridge.plans.category_links import LINKS
 from tillbridge.schemas import TABLES
 from tillbridge.sources.output import OutputFolder, Table
-from tillbridge.sources.workspace import scratch_space
+from tillbridge.sources.workspace import materialize, scratch_space
 
 REQUESTS = Table("category_requests", "change_ids ARRAY<BIGINT>, request STRING", replace=True)
 REJECTS = Table(
@@ -50,22 +51,27 @@ def prepare_upserts(log: DataFrame, out: OutputFolder) -> DataFrame:
 def sync_categories(log: DataFrame, categories: DataFrame, calls: DataFrame, out: OutputFolder) -> DataFrame:
     """Write the requests, the rejects, the merged categories and the changes that stay pending; return the categories.
 
-    A change leaves the queue when it is rejected, or when the shop has answered it or a newer one of its category.
+    A change leaves the queue when it is rejected, when the shop has answered it or a newer one of its category, and
+    when a newer one has no name: an older name must not be sent in that one's place.
     """
     with scratch_space(out.spark):
         queue = reusable(log.where(is_pending([Kind.CATEGORY])))
-        changes, results = pending(queue), reusable(category_results(calls))
-        good, failed = split_category_results(results)
+        changes = pending(queue)
+        results = materialize(answers.with_answered_changes(answers.category_results(calls), calls, changes))
+        good, failed = answers.split_category_results(results)
         rejects = _rejected_changes(changes)
-        refusals = failed.selectExpr(
-            "change_id", "string(cod_cat_local) AS item", "'shop_error' AS reason", "error AS detail", "call_id"
-        )
+        refusals = failed.selectExpr("change_id", "item", "'shop_error' AS reason", "error AS detail", "call_id")
+        settled = good.select("change_id").union(rejects.where("reason = 'blank_name'").select("change_id"))
+        merged = link_categories(categories, changes, answers.category_shop_ids(results))
+        new_ids = merged.where("echo").selectExpr("category_id", "remote_id AS shop_id", "bigint(NULL) AS change_id")
+        old_ids = categories.selectExpr("category_id", "remote_id AS sent_id")
         out.write_all(
             {
                 REQUESTS: _requests(category_upserts(readable(changes))),
                 REJECTS: rejects.unionByName(refusals),
-                CATEGORIES: link_categories(categories, changes, category_shop_ids(results)),
-                BACKLOG: acknowledge(queue, good).join(rejects.selectExpr("change_id AS id"), "id", "left_anti"),
+                CATEGORIES: merged,
+                LINKS: merge_links(out.read(LINKS), new_ids.join(old_ids, "category_id")),
+                BACKLOG: without(acknowledge(queue, settled, ["item"]), rejects.selectExpr("change_id AS id"), "id"),
             }
         )
     return out.read(CATEGORIES)

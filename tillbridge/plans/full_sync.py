@@ -17,9 +17,10 @@ from tillbridge.functions.text import sku_order
 from tillbridge.operators.catalog import full_sync_plan, match_remote, product_details
 from tillbridge.operators.entries import full_sync_entries
 from tillbridge.operators.keyed import without
-from tillbridge.operators.numbering import number_rows
+from tillbridge.operators.numbering import Numbering
 from tillbridge.operators.prices import catalog_prices
 from tillbridge.operators.progress import mark_done, progress_total
+from tillbridge.plans.category_links import LinkedTables
 from tillbridge.schemas import MONEY, QUANTITY
 from tillbridge.settings import SyncSettings, require
 from tillbridge.sources.output import OutputFolder, Table
@@ -33,14 +34,16 @@ MAPPING = Table(
     "sku_mapping",
     f"""run_id STRING, sku STRING, matches BIGINT, remote_id BIGINT, name STRING, stock_quantity {QUANTITY},
     regular_price {MONEY}, ean STRING""",
+    partition_by=("run_id",),
 )
 RESULTS = Table(
     "full_sync_results",
     f"""run_id STRING, sku STRING, batch_no BIGINT, action STRING, remote_id BIGINT, name STRING,
     short_description STRING, ean STRING, stock_quantity {QUANTITY}, regular_price {MONEY}, status STRING,
     low_stock_amount {QUANTITY}, remote_category_id BIGINT, result_id BIGINT, error STRING""",
+    partition_by=("run_id",),
 )
-PROGRESS = Table("full_sync_progress", "run_id STRING, sku STRING, done BOOLEAN")
+PROGRESS = Table("full_sync_progress", "run_id STRING, sku STRING, done BOOLEAN", partition_by=("run_id",))
 
 # Unless told otherwise, a run commits after its first few batches, and then at the shop's pace about this often.
 _FIRST_BATCHES_PER_LANE = 25
@@ -63,7 +66,7 @@ class FullSync:
 
     def __init__(self, tables: Tables, shop: Shop, settings: SyncSettings, out: OutputFolder, run_id: str):
         require(run_id, "the run id is missing")
-        self.tables = tables
+        self.tables = LinkedTables(tables, out)
         self.shop = shop
         self.settings = settings
         self.out = out
@@ -115,12 +118,12 @@ class FullSync:
 
     def _portions(self, rows: DataFrame, verb: str, size: int, fixed_batches: int | None = None) -> Iterator[DataFrame]:
         """The rows in SKU order with their ``batch_no``, in portions that each take the caller a few minutes."""
-        numbered = number_rows(rows, sku_order(), "place")
-        total, handled = numbered.count(), 0
+        numbering = Numbering(rows, sku_order(), "place")
+        total, handled = numbering.last, 0
         batches = fixed_batches or _FIRST_BATCHES_PER_LANE * self.shop.parallel_requests
         while handled < total:
             started, end = time.monotonic(), min(total, handled + batches * size)
-            portion = numbered.where(F.col("place").between(handled + 1, end))
+            portion = numbering.between(handled + 1, end)
             yield portion.selectExpr("*", f"(place - 1) DIV {size} + 1 AS batch_no")
             handled = end
             _log.info("run %s has %s %d of %d products", self.run_id, verb, handled, total)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillbridge.operators.answers import confirmed_changes
 from tillbridge.operators.changes import acknowledge, compact, pending, with_target
 from tillbridge.operators.migration import migrate, unknown_kinds
+from tillbridge.plans.incremental_sync import unhandled
 from tillbridge.schemas import QUANTITY, TABLES
 from tillbridge.settings import require
 from tillbridge.sources.output import OutputFolder, Table
@@ -35,6 +36,12 @@ def acknowledge_confirmed(log: DataFrame, calls: DataFrame, out: OutputFolder) -
         return out.write(REMAINING_LOG, acknowledge(log, confirmed_changes(calls)))
 
 
+def remove_handled(log: DataFrame, out: OutputFolder) -> DataFrame:
+    """Write the log without all that the folder's incremental sync has handled, to take the place of the old queue."""
+    with scratch_space(out.spark):
+        return out.write(REMAINING_LOG, unhandled(log, out))
+
+
 def migrate_logs(paths: Sequence[str], out: OutputFolder) -> DataFrame:
     """Merge stored logs of any layouts into one table of the current layout, and report kinds that mean nothing."""
     require(paths, "there is no log to migrate")

@@ -1,63 +1,58 @@
 """Repeating the incremental sync until the shop has everything that it will take.
 
-After each pass the shop's category ids are written back. That is a write to the categories like any other, so it is
-captured as a change, its echo, and the next pass sends it together with whatever failed.
+Each pass writes the shop's category ids back. A new id is a change of the category like any other, its echo, and the
+next pass sends it together with whatever failed.
 """
 
 import itertools
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbridge.codes import Kind
-from tillbridge.operators.capture import as_log_rows, category_changes, snapshot_images
-from tillbridge.operators.categories import link_categories
-from tillbridge.operators.keyed import last_per_key
-from tillbridge.plans.category_sync import CATEGORIES
-from tillbridge.plans.change_capture import append_changes, with_captured
+from tillbridge.functions.text import blank_as_null
+from tillbridge.plans.category_links import LINKS, LinkedTables
+from tillbridge.plans.change_capture import with_captured
 from tillbridge.plans.incremental_sync import ACKNOWLEDGED, BACKLOG, REJECTS, RESULTS, IncrementalSync
-from tillbridge.sources.output import Table
+from tillbridge.sources.output import Table, no_rows
 
 PASSES = Table("settling_passes", "pass_no INT, acknowledged BIGINT, rejected BIGINT, failed BIGINT, echoes BIGINT")
 
 
-def write_back_categories(sync: IncrementalSync, log: DataFrame, now: datetime) -> DataFrame:
-    """Merge the shop's ids from the sync's results into the written categories, and return the echoes as log rows."""
-    out = sync.out
-    before = out.read(CATEGORIES) if out.has(CATEGORIES) else sync.tables.read("categories")
-    answered = (
-        out.read(RESULTS)
-        .where("action = 'category' AND error IS NULL")
-        .selectExpr("item", "change_id", "try_cast(item AS BIGINT) AS category_id", "result_id AS shop_id")
-        .where("item = string(category_id)")
+def _echoes(before: DataFrame, after: DataFrame, links: DataFrame) -> DataFrame:
+    """An upsert, under its current name, for each category whose id has changed.
+
+    An echo keeps the id of the change that caused it. One of its own could collide with the back office's next.
+    """
+    return (
+        after.join(before.selectExpr("category_id", "remote_id AS old_id"), "category_id")
+        .where("NOT remote_id <=> old_id")
+        .join(links, "category_id")
+        .withColumn("name", blank_as_null("name"))
+        .where("name IS NOT NULL")
+        .selectExpr("string(category_id) AS cod_cat_local", "change_id", "name", "remote_id")
     )
-    shop_ids = last_per_key(answered, ["category_id"], ["change_id"]).select("category_id", "shop_id")
-    # The echoes are committed first: a stop in between repeats one, which is harmless, rather than losing it.
-    with out.commit() as commit:
-        after = commit.write(CATEGORIES, link_categories(before, answered, shop_ids))
-        echoes = category_changes(snapshot_images(before, after, "category", now))
-        return append_changes(as_log_rows(echoes, Kind.CATEGORY), log, out)
 
 
-def sync_until_settled(sync: IncrementalSync, log: DataFrame, now: datetime) -> DataFrame:
+def sync_until_settled(sync: IncrementalSync, log: DataFrame) -> DataFrame:
     """Run passes until nothing is left, or a pass leaves no less than the one before. Returns one row per pass."""
-    out = sync.out
-    changes = with_captured(log, out)
-    report, left_before = None, None
+    out, tables = sync.out, LinkedTables(sync.tables, sync.out)
+    changes, echoed = with_captured(log, out), no_rows(out.spark, RESULTS.schema)
+    report, left_before = no_rows(out.spark, PASSES.schema), None
     for pass_no in itertools.count(1):
+        before = tables.read("categories")
         sync.run(changes)
-        changes = write_back_categories(sync, log, now)
+        echoes = _echoes(before, tables.read("categories"), out.read(LINKS))
+        accepted_echoes = echoed.where("error IS NULL").select("item")
         counted = {
-            "acknowledged": out.read_last(ACKNOWLEDGED),
+            "acknowledged": out.read_last(ACKNOWLEDGED).select("item").union(accepted_echoes),
             "rejected": out.read_last(REJECTS),
             "failed": out.read(BACKLOG),
         }
         counts = {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
-        echoes = changes.selectExpr(f"{pass_no} AS pass_no", "count(*) AS echoes")
-        summary = out.write(PASSES, echoes.withColumns(counts))
-        report = summary if report is None else report.unionByName(summary)
-        left = summary.selectExpr("failed + echoes").first()[0]
+        row = echoes.selectExpr(f"{pass_no} AS pass_no", "count(*) AS echoes").withColumns(counts)
+        summary = out.write(PASSES, row)
+        report, totals = report.unionByName(summary), summary.first()
+        left = totals.failed + totals.echoes
         if left == 0 or (left_before is not None and left >= left_before):
             return report
-        left_before = left
+        changes, echoed, left_before = log.limit(0), sync.send_categories(echoes, totals.echoes), left

@@ -1,7 +1,5 @@
 """The change queue, the incremental sync and its steps."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tillbridge.operators.entries import with_updated_fields
 from tillbridge.plans import log_upkeep, settle
 from tillbridge.plans.category_sync import prepare_upserts, sync_categories
 from tillbridge.plans.incremental_sync import IncrementalSync, synced_products
-from tillbridge.queries.trial import RUN_TIME, SYNC, trial_folder, trial_shop
+from tillbridge.queries.trial import SYNC, trial_folder, trial_shop
 from tillbridge.settings import SyncSettings
 from tillbridge.sources.tables import ParquetTables, Tables
 
@@ -141,12 +139,10 @@ def incremental_sync(spark: SparkSession, data_dir: str, settings: SyncSettings
     )
 
 
-def sync_until_settled(
-    spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC, now: datetime = RUN_TIME
-) -> DataFrame:
+def sync_until_settled(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:
     """Repeat the incremental sync, with category write-backs and their echoes, until it settles: one row per pass."""
     tables = ParquetTables(spark, data_dir)
-    return settle.sync_until_settled(_sync(tables, settings), tables.read("sync_log"), now)
+    return settle.sync_until_settled(_sync(tables, settings), tables.read("sync_log"))
 
 
 def acknowledge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Settings of the jobs. They are checked when they are made, so a job never starts on a bad value."""
 
+import os
 from dataclasses import dataclass, field
 from decimal import Decimal
+from typing import Self
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from tillbridge.codes import MAX_REQUEST_SIZE
@@ -12,6 +14,8 @@ WEB_CUSTOMER = "10001"
 
 MIN_FULL_SYNC_BATCH = 10
 
+SECRET_VARIABLE = "TILLBRIDGE_WEBHOOK_SECRET"
+
 
 def require(condition: object, message: str) -> None:
     """Raise ``ValueError`` with the message unless the condition holds."""
@@ -43,12 +47,19 @@ class IntakeSettings:
         except ZoneInfoNotFoundError:
             raise ValueError(f"unknown time zone {self.time_zone!r}") from None
 
+    @classmethod
+    def from_environment(cls, **settings: object) -> Self:
+        """Settings with the secret that ``TILLBRIDGE_WEBHOOK_SECRET`` holds. There is no default for it."""
+        return cls(os.environ.get(SECRET_VARIABLE, ""), **settings)
+
 
 @dataclass(frozen=True)
 class SyncSettings:
     """What is sent to the shop, and in which portions.
 
     ``request_size`` applies to the incremental sync and ``full_sync_batch_size`` to the full sync.
+    ``changes_per_commit`` is the size of the portions after which the incremental sync records the shop's results.
+    ``fill_category_ids`` gives a changed product the shop's id of its category if that was unknown at capture.
     ``blank_descriptions`` makes the full sync empty each product's description and tags.
     ``ean_meta_id`` is the id given to a new barcode entry in a product's metadata.
     """
@@ -56,11 +67,14 @@ class SyncSettings:
     store: str = SHOP_STORE
     request_size: int = MAX_REQUEST_SIZE
     full_sync_batch_size: int = 50
+    changes_per_commit: int = 100_000
+    fill_category_ids: bool = True
     blank_descriptions: bool = False
     ean_meta_id: int = 269384
 
     def __post_init__(self) -> None:
         require(self.store, "the store is missing")
+        require(self.changes_per_commit >= 1, "a commit holds at least one change")
         require(1 <= self.request_size <= MAX_REQUEST_SIZE, f"a request holds 1 to {MAX_REQUEST_SIZE} entries")
         require(
             MIN_FULL_SYNC_BATCH <= self.full_sync_batch_size <= MAX_REQUEST_SIZE,

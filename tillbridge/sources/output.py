@@ -6,15 +6,17 @@ Each write goes to a new subfolder, and counts only once the marker of its commi
     <root>/quote_lines/commit=00000002-1f3a9c07/part-....parquet
     <root>/_commits/00000002-1f3a9c07
 
-Nothing is overwritten or deleted, so a job that stops half-way leaves the earlier tables as they were.
+No data is overwritten or deleted, so a job that stops half-way leaves the earlier tables as they were.
+Small parts are merged from time to time, into a commit whose name says from which one on it takes their place.
 Different jobs can share a folder, but each table has one writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -23,8 +25,10 @@ from pyspark.sql.types import StructType
 
 from tillbridge.sources.workspace import hadoop_path, list_names
 
-_WHOLE = "-whole"
-_COMMIT_NAME = re.compile(f"[0-9]+-[0-9a-f]+({_WHOLE})?")
+_COMMIT_NAME = re.compile("(?P<number>[0-9]+)-[0-9a-f]+(?P<replaces>-whole|-from-(?P<first>[0-9]+))?")
+
+# Names the current files of a table, for readers that know nothing of commits.
+MANIFEST = "_manifest"
 
 # Options under which the text formats give back exactly what was written.
 FORMAT_OPTIONS = {
@@ -35,13 +39,17 @@ FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Table:
-    """A table that a job writes. Each commit adds rows to it or, with ``replace``, takes the place of the last."""
+    """A table that a job writes. Each commit adds rows to it or, with ``replace``, takes the place of the last.
+
+    Rows are stored in the order of the ``key``, so that Parquet can skip all pages but those of the keys asked for.
+    """
 
     name: str
     schema: str
     replace: bool = False
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    key: str | None = None
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -49,10 +57,20 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
+def _number(commit: str) -> int:
+    return int(_COMMIT_NAME.fullmatch(commit)["number"])
+
+
+def _replaces_from(commit: str) -> float:
+    """The number of the first commit that this one takes the place of; infinite if there is none."""
+    name = _COMMIT_NAME.fullmatch(commit)
+    return int(name["first"] or 0) if name["replaces"] else math.inf
+
+
 class OutputFolder:
     """The committed tables under one root."""
 
-    def __init__(self, spark: SparkSession, root: str, max_parts: int = 100):
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = 24):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.max_parts = max_parts
@@ -63,10 +81,7 @@ class OutputFolder:
 
     def paths(self, table: Table) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        written = self._commits_in(table.name)
-        commits = sorted(written & self._commits_in("_commits")) if written else []
-        starts = [place for place, commit in enumerate(commits) if table.replace or commit.endswith(_WHOLE)]
-        return [self.path(table, commit) for commit in commits[max(starts, default=0) :]]
+        return [self.path(table, commit) for commit in self._parts(table)]
 
     def path(self, table: Table, commit: str) -> str:
         """The folder of one commit's part of the table."""
@@ -77,7 +92,7 @@ class OutputFolder:
         return self.history(table).drop("commit")
 
     def read_last(self, table: Table) -> DataFrame:
-        """The rows that the table's newest commit wrote."""
+        """The rows that the table's newest commit wrote. Consolidating never changes them."""
         return self.load(table, self.paths(table)[-1:]).drop("commit")
 
     def history(self, table: Table) -> DataFrame:
@@ -99,11 +114,9 @@ class OutputFolder:
 
         With ``whole``, what is written takes the place of all earlier rows of the same tables.
         """
-        last = max((int(name.partition("-")[0]) for name in self._commits_in("_commits")), default=0)
-        commit = Commit(self, f"{last + 1:08d}-{uuid.uuid4().hex[:8]}{_WHOLE if whole else ''}")
-        yield commit
-        files, marker = hadoop_path(self.spark, f"{self.root}/_commits/{commit.name}")
-        files.create(marker, False).close()
+        last = max(map(_number, self._commits_in("_commits")), default=0)
+        with self._commit(last + 1, "-whole" if whole else "") as commit:
+            yield commit
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Commit one table, and return the new rows as stored."""
@@ -115,19 +128,63 @@ class OutputFolder:
         with self.commit() as commit:
             commit.write_all(tables)
 
-    def consolidate(self, table: Table, current: Callable[[], DataFrame] | None = None) -> None:
-        """Rewrite a table as one commit once it is spread over more than ``max_parts``, so that reading stays cheap.
+    def consolidate(self, table: Table, thin_out: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge a table's recent small parts once more than ``max_parts`` precede its newest, to keep reading cheap.
 
-        ``current`` can give the rows that still matter, in place of all.
+        An older part joins a merge only if it is at most twice as large as the later ones together. A row is thus
+        rewritten a logarithmic number of times. ``thin_out`` can drop those rows of the merged ``history`` that later
+        ones make needless.
         """
-        if len(self.paths(table)) > self.max_parts:
-            with self.commit(whole=True) as commit:
-                commit.write(table, current() if current else self.read(table))
+        older, merged, size = self._parts(table)[:-1], [], 0
+        if len(older) <= self.max_parts:
+            return
+        for part in reversed(older):
+            files, path = hadoop_path(self.spark, self.path(table, part))
+            part_size = files.getContentSummary(path).getLength()
+            if merged and part_size > 2 * size:
+                break
+            merged, size = [part, *merged], size + part_size
+        if len(merged) > 1:
+            rows = thin_out(self.load(table, [self.path(table, part) for part in merged]))
+            first = min(_number(merged[0]), _replaces_from(merged[0]))
+            with self._commit(_number(merged[-1]), f"-from-{first}") as commit:
+                commit.write(table, rows.repartitionByRange(table.key) if table.key else rows)
+
+    def write_manifest(self, table: Table) -> str:
+        """List the table's current files in order, one per line and relative to its folder. Returns the list's path."""
+        lines = [
+            f"commit={commit}/{name}\n"
+            for commit in self._parts(table)
+            for name in sorted(list_names(self.spark, self.path(table, commit)))
+            if not name.startswith(("_", "."))
+        ]
+        manifest = f"{self.root}/{table.name}/{MANIFEST}"
+        files, path = hadoop_path(self.spark, manifest)
+        with closing(files.create(path, True)) as stream:
+            stream.write("".join(lines).encode())
+        return manifest
 
     def progress_path(self, flow: str) -> str:
         """Where a stream keeps its offsets and state."""
         return f"{self.root}/_progress/{flow}"
 
+    def _parts(self, table: Table) -> list[str]:
+        """The commits that make up the table now, oldest first."""
+        written, parts = self._commits_in(table.name), []
+        committed = written & self._commits_in("_commits") if written else []
+        for commit in sorted(committed, key=lambda name: (_number(name), -_replaces_from(name), name)):
+            while parts and (table.replace or _number(parts[-1]) >= _replaces_from(commit)):
+                parts.pop()
+            parts.append(commit)
+        return parts
+
+    @contextmanager
+    def _commit(self, number: int, suffix: str) -> Iterator["Commit"]:
+        commit = Commit(self, f"{number:08d}-{uuid.uuid4().hex[:8]}{suffix}")
+        yield commit
+        files, marker = hadoop_path(self.spark, f"{self.root}/_commits/{commit.name}")
+        files.create(marker, False).close()
+
     def _commits_in(self, subfolder: str) -> set[str]:
         names = (name.removeprefix("commit=") for name in list_names(self.spark, f"{self.root}/{subfolder}"))
         return {name for name in names if _COMMIT_NAME.fullmatch(name)}
@@ -156,7 +213,8 @@ class Commit:
             write.result()
 
     def _save(self, table: Table, rows: DataFrame) -> None:
-        rows.to(StructType.fromDDL(table.schema)).write.save(
+        rows = rows.to(StructType.fromDDL(table.schema))
+        (rows.sortWithinPartitions(table.key) if table.key else rows).write.save(
             self.folder.path(table, self.name),
             table.format,
             partitionBy=list(table.partition_by) or None,

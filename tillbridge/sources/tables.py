@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -102,17 +103,46 @@ class JdbcTables(Tables):
         for name in self.tables:
             declared_schema(name)
 
-    def _scan(self, name: str) -> DataFrame:
+    def check(self, name: str) -> None:
+        """Raise ``ValueError`` if a column is missing, or of a type that SQL would not assign to the declared one."""
+        try:
+            self._renamed(name).to(StructType.fromDDL(declared_schema(name)))
+        except AnalysisException as problem:
+            raise ValueError(f"table {name}: {problem.getMessage()}") from None
+
+    def _renamed(self, name: str) -> DataFrame:
+        """The table under the declared column names, in the database's own types."""
         declared = StructType.fromDDL(declared_schema(name))
         require(name in self.tables, f"no database table is set for {name!r}")
         table = self.tables[name]
         rows = self.spark.read.load(format="jdbc", **{**self._options, **table.options, "dbtable": table.name})
+        sources = {column: table.columns.get(column, column) for column in declared.names}
+        return rows.select([(rows[source] if source else F.lit(None)).alias(own) for own, source in sources.items()])
+
+    def _scan(self, name: str) -> DataFrame:
+        rows = self._renamed(name)
 
         def declared_column(column: StructField) -> Column:
-            source = table.columns.get(column.name, column.name)
-            value = rows[source] if source else F.lit(None)
             # Even a cast to the same type keeps a filter on a text column from reaching the database.
-            has_type = rows.select(value).schema[0].dataType == column.dataType
-            return (value if has_type else value.cast(column.dataType)).alias(column.name)
+            has_type = rows.schema[column.name].dataType == column.dataType
+            return rows[column.name] if has_type else rows[column.name].cast(column.dataType)
+
+        return rows.select([declared_column(column) for column in StructType.fromDDL(declared_schema(name))])
+
+
+class LiveTables(ParquetTables):
+    """The tables that a database holds, and from a folder the others, such as what was landed from the shop."""
 
-        return rows.select([declared_column(column) for column in declared])
+    def __init__(self, database: JdbcTables, folder: str, names: Mapping[str, str] | None = None):
+        super().__init__(database.spark, folder, names)
+        self.database = database
+
+    def check(self, name: str) -> None:
+        (self.database if name in self.database.tables else super()).check(name)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        require(name not in self.database.tables, f"{name} is in the database, which cannot be read as a stream")
+        return super().stream(name, files_per_batch)
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.database.read(name) if name in self.database.tables else super()._scan(name)

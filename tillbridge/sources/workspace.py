@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -62,7 +63,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         files.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into the shared folder, and return them as read from there.
 
     This cuts the lineage like a checkpoint. As Parquet, it also lets later steps read single columns, and tells
@@ -71,5 +72,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     scratch = _scratch_folder.get()
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, Observation]:
+    """The rows, and a count of those that meet each condition. Writing the rows takes the counts on the way."""
+    counts = Observation()
+    return rows.observe(counts, *(F.count_if(F.expr(test)).alias(name) for name, test in conditions.items())), counts
