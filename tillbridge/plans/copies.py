@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillbridge.functions.text import sku_order
 from tillbridge.operators.answers import upsert_mirror
 from tillbridge.operators.catalog import stock_at
+from tillbridge.operators.keyed import without
 from tillbridge.operators.listings import listing, unreadable_pages
 from tillbridge.operators.profiles import column_profile
 from tillbridge.schemas import TABLES
@@ -53,6 +54,8 @@ def take_snapshot(
     for name in names:
         tables.check(name)
     out.write_all({snapshot_table(name): tables.read(name, filters.get(name)) for name in names})
+    for name in names:
+        out.write_manifest(snapshot_table(name))
     return reduce(DataFrame.unionByName, (column_profile(out.read(snapshot_table(name)), name) for name in names))
 
 
@@ -65,11 +68,14 @@ def in_stock_export(store: str) -> Table:
 def export_in_stock(stock: DataFrame, store: str, out: OutputFolder) -> DataFrame:
     """Write the SKUs in stock at the store as CSV without a header, in place of its last export, and return them.
 
-    The SKUs are in numeric order, and a large export's files continue each other in the order of their names.
+    The SKUs are in numeric order, and a large export's files continue each other in the order of their names. Older
+    exports are not deleted: the file ``_manifest`` in the export's folder tells other tools which files are current.
     """
     skus = stock_at(stock, store).where("stock > 0").select("sku").orderBy(sku_order())
+    exported = out.write(in_stock_export(store), skus)
+    out.write_manifest(in_stock_export(store))
     # CSV reads an empty text as null, and a SKU is never null.
-    return out.write(in_stock_export(store), skus).fillna("")
+    return exported.fillna("")
 
 
 def unreadable_pages_table(endpoint: str) -> Table:
@@ -87,6 +93,7 @@ def load_listing(calls: DataFrame, endpoint: str, out: OutputFolder) -> DataFram
 
 
 def update_mirror(shop_products: DataFrame, calls: DataFrame, out: OutputFolder) -> DataFrame:
-    """Merge the shop's batch answers into the mirror of its catalog, which starts as the downloaded products."""
-    mirror = out.read(SHOP_MIRROR) if out.has(SHOP_MIRROR) else shop_products
+    """Merge the shop's batch answers into the mirror of its catalog, and add the downloaded products that it lacks."""
+    mirror = out.read(SHOP_MIRROR)
+    mirror = mirror.unionByName(without(shop_products, mirror, "id"), allowMissingColumns=True)
     return out.write(SHOP_MIRROR, upsert_mirror(mirror, calls))
