@@ -3,7 +3,9 @@ import os
 import pytest
 
 from tests.fake_shop import FakeShop
+from tests.rows import SAMPLE_SECRET
 from tillbridge.session import build_session
+from tillbridge.settings import SECRET_VARIABLE
 from tillbridge.sources.output import OutputFolder
 
 
@@ -21,6 +23,13 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_secret():
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setenv(SECRET_VARIABLE, SAMPLE_SECRET)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

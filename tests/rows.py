@@ -13,10 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbridge.queries.trial import SAMPLE_SECRET
+from tillbridge.queries.orders_sql import SAMPLE_SECRET
 from tillbridge.schemas import TABLES
+from tillbridge.settings import IntakeSettings
 from tillbridge.sources.tables import ParquetTables
 
+INTAKE = IntakeSettings(SAMPLE_SECRET)
 NOON = datetime(2024, 6, 5, 12)
 RATE = {"rate_date": NOON, "official": 3.75}
 

@@ -1,13 +1,25 @@
 import json
+import uuid
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.rows import RATE, delivery, image, ledger_row, make_tables, order, values
+from tests.rows import (
+    RATE,
+    add_file,
+    change,
+    delivery,
+    frame,
+    image,
+    ledger_row,
+    make_tables,
+    order,
+    stock_change,
+    values,
+)
 from tillbridge.cli import main
-from tillbridge.plans import incremental_sync, order_intake, order_upkeep
-from tillbridge.queries.trial import SAMPLE_SECRET
+from tillbridge.plans import incremental_sync, log_upkeep, order_intake, order_upkeep
 from tillbridge.sources.output import OutputFolder
 
 
@@ -27,9 +39,7 @@ def tables(spark, tmp_path):
 
 
 @pytest.fixture
-def run(tables, out, capsys, monkeypatch):
-    monkeypatch.setenv("TILLBRIDGE_WEBHOOK_SECRET", SAMPLE_SECRET)
-
+def run(tables, out, capsys):
     def run_command(*arguments):
         main([*arguments, "--tables", tables.folder, *([] if arguments[0] == "query" else ["--output", out.root])])
         return capsys.readouterr().out.strip()
@@ -46,6 +56,43 @@ def test_intake_then_the_service_on_landed_files(run, out, tmp_path):
     assert values(order_intake.stored_orders(out), "order_id", "store") == [(7, "07"), (8, "01")]
 
 
+@pytest.mark.parametrize("command", [["intake"], ["serve", "--once", "--no-sync"]])
+def test_a_cut_off_landed_line_is_recorded_once(run, out, tmp_path, command):
+    # The second line is cut off on purpose.
+    line = json.dumps(delivery(1, order(7)), default=datetime.isoformat)
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "a.jsonl").write_text(f"{line}\n{line[:40]}")
+    for _ in range(2):
+        run(*command, "--landed", str(tmp_path / "landed"))
+    assert values(order_intake.stored_orders(out), "order_id") == [7]
+    assert values(out.read(order_intake.DAMAGED_LINES), "line") == [line[:40]]
+
+
+def test_a_sync_can_write_the_queue_without_what_it_has_handled(spark, tables, run, out):
+    add_file(
+        tables,
+        "sync_log",
+        [stock_change(2, "1", 5), stock_change(3, "1", 6), change(4, 9, "1", "{bad"), change(5, 2, "1")],
+    )
+    run("sync", "--dry-run", "--write-remaining")
+    trial = OutputFolder(spark, f"{out.root}/dry-run")
+    assert values(trial.read(log_upkeep.REMAINING_LOG), "id") == [1, 5]
+    add_file(tables, "sync_log", [stock_change(6, "1", 7), stock_change(0, "1", 7, store="02")])
+    assert values(log_upkeep.remove_handled(tables.read("sync_log"), trial), "id") == [0, 1, 5, 6]
+
+
+def test_a_job_reads_the_tables_that_a_jdbc_file_names_from_the_database(spark, run, tmp_path):
+    # Spark's bundled Derby, embedded and in memory: no server is started.
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    stored = frame(spark, "ITEM INT, SHOP STRING, QTY INT", [(8, "01", 2), (9, "01", 0)])
+    stored.coalesce(1).write.option("createTableColumnTypes", "SHOP VARCHAR(8)").jdbc(url, "LEVELS")
+    columns = '{ sku = "ITEM", store = "SHOP", stock = "QTY" }'
+    (tmp_path / "office.toml").write_text(f'url = "{url}"\n[tables.store_stock]\nname = "LEVELS"\ncolumns = {columns}')
+    folder = run("export", "--store", "01", "--jdbc", str(tmp_path / "office.toml"))
+    assert [file.read_text() for file in Path(folder).glob("*.csv")] == ["8\n"]
+
+
 def test_a_dry_run_syncs_captured_changes_without_acknowledging_them_for_real(spark, run, out):
     assert run("capture") == "captured 1 changes"
     assert run("sync", "--dry-run") == "0 changes are left"

@@ -7,12 +7,26 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import NOON, RATE, add_file, at, call, delivery, frame, ledger_row, make_tables, order, sign, values
+from tests.rows import (
+    INTAKE,
+    NOON,
+    RATE,
+    SAMPLE_SECRET,
+    add_file,
+    at,
+    call,
+    delivery,
+    frame,
+    ledger_row,
+    make_tables,
+    order,
+    sign,
+    values,
+)
 from tillbridge.operators.orders import screen_requests
 from tillbridge.operators.webhooks import classify
 from tillbridge.plans import order_intake
 from tillbridge.plans.order_intake import LEDGER, QUARANTINE, QUOTE_LINES, QUOTES, REJECTS, UNREADABLE_LINES
-from tillbridge.queries.trial import INTAKE, SAMPLE_SECRET
 from tillbridge.sources.output import Commit
 
 # A made-up buyer and order.

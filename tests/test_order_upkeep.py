@@ -1,18 +1,18 @@
 import sqlite3
 import sys
 from contextlib import closing
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 
-from tests.rows import NOON, RATE, add_file, at, delivery, frame, ledger_row, make_tables, order, values
+from tests.rows import INTAKE, NOON, RATE, add_file, at, delivery, frame, ledger_row, make_tables, order, values
 from tillbridge.cli import main
 from tillbridge.plans import order_upkeep
-from tillbridge.plans.order_intake import LEDGER, QUOTE_LINES, QUOTES, take_in_orders
+from tillbridge.plans.order_intake import LEDGER, QUOTE_LINES, QUOTES, stored_orders, take_in_orders
 from tillbridge.plans.order_upkeep import MERGED_LEDGER
-from tillbridge.queries.trial import INTAKE
 from tillbridge.settings import ServiceSettings
 from tillbridge.sources.database import Database, Target
 from tillbridge.sources.output import OutputFolder
@@ -42,12 +42,25 @@ def test_a_purge_removes_ledger_rows_and_quotes_but_no_sale_of_the_same_number(s
         assert values(documents, "doc_id", "doc_type") == [(7, "quote"), (10, "sale"), (11, "quote")]
 
 
+def test_a_purged_order_leaves_the_stored_ones_for_good_and_its_quote_id_is_not_used_again(spark, tmp_path, out):
+    tables = make_tables(spark, tmp_path / "tables", exchange_rates=[RATE])
+    deliveries = [delivery(1, order(6)), delivery(2, order(7))]
+    take_in_orders(frame(spark, "webhook_deliveries", deliveries), tables, INTAKE, out, NOON)
+    order_upkeep.purge_orders(
+        tables.read("sync_log"), tables.read("trade_docs"), frame(spark, "order_id BIGINT", [(7,)]), out
+    )
+    assert [values(out.read(table), "quote_id") for table in (QUOTES, QUOTE_LINES, LEDGER)] == [[1]] * 3
+
+    take_in_orders(frame(spark, "webhook_deliveries", [*deliveries, delivery(3, order(8))]), tables, INTAKE, out, NOON)
+    assert values(stored_orders(out), "order_id", "quote_id") == [(6, 1), (8, 3)]
+
+
 class BackOfficeFile:
     """An embedded SQLite file in place of the live database. Its ledger has column names of its own."""
 
     def __init__(self, path, out):
         self.path = path = str(path)
-        self.run(f"CREATE TABLE quotes ({', '.join(out.read(QUOTES).columns)})")
+        self.run(f"CREATE TABLE quotes (quote_id INTEGER PRIMARY KEY, {', '.join(out.read(QUOTES).columns[1:])})")
         self.run(f"CREATE TABLE quote_lines ({', '.join(out.read(QUOTE_LINES).columns)})")
         self.run("CREATE TABLE log (sale_id, quote_id, status_code, kind, UNIQUE (sale_id, kind))")
 
@@ -72,7 +85,7 @@ def test_publishing_is_one_transaction_per_order_and_safe_to_repeat(spark, tmp_p
     office.run("CREATE TRIGGER outage BEFORE INSERT ON log WHEN new.sale_id = 8 BEGIN SELECT RAISE(FAIL, 'down'); END")
 
     first = order_upkeep.publish_quotes(office.database, out)
-    assert values(first) == [(7, 1, "published", None), (8, 2, "failed", "IntegrityError: down")]
+    assert values(first) == [(7, 1, 1, "published", None), (8, 2, None, "failed", "IntegrityError: down")]
     assert office.run("SELECT quote_id FROM quotes UNION ALL SELECT quote_id FROM quote_lines") == [(1,), (1,)]
 
     office.run("DROP TRIGGER outage")
@@ -81,7 +94,7 @@ def test_publishing_is_one_transaction_per_order_and_safe_to_repeat(spark, tmp_p
     assert values(out.read_last(order_upkeep.PUBLICATIONS), "order_id", "outcome") == [(8, "published")]
 
     repeated = office.database.publish(out.read(QUOTES), out.read(QUOTE_LINES), out.read(LEDGER))
-    assert values(repeated, "outcome") == ["already_there"] * 2
+    assert values(repeated, "database_quote_id", "outcome") == [(1, "already_there"), (2, "already_there")]
     assert office.run("SELECT quote_id, sku, amount FROM quote_lines ORDER BY quote_id, line_no") == [
         (1, "1", "11.80"),
         (2, "1", "2.00"),
@@ -90,6 +103,19 @@ def test_publishing_is_one_transaction_per_order_and_safe_to_repeat(spark, tmp_p
     assert office.run("SELECT * FROM log WHERE kind = 3 ORDER BY 1") == [(7, 1, 2, 3), (8, 2, 2, 3)]
 
 
+@pytest.mark.parametrize("last_id_query", [None, "SELECT last_insert_rowid()"])
+def test_a_clerks_quote_with_the_same_number_blocks_nothing_and_gains_no_lines(spark, tmp_path, out, last_id_query):
+    tables = make_tables(spark, tmp_path / "tables", exchange_rates=[RATE], webhook_deliveries=[delivery(1, order(7))])
+    take_in_orders(tables.read("webhook_deliveries"), tables, INTAKE, out, NOON)
+    office = BackOfficeFile(tmp_path / "office.sqlite", out)
+    office.run("INSERT INTO quotes (quote_id, clerk) VALUES (1, 'ANA')")
+
+    outcomes = order_upkeep.publish_quotes(replace(office.database, last_id_query=last_id_query), out)
+    assert values(outcomes) == [(7, 1, 2, "published", None)]
+    assert office.run("SELECT quote_id, clerk FROM quotes") == [(1, "ANA"), (2, "WEB")]
+    assert office.run("SELECT quote_id FROM quote_lines UNION ALL SELECT quote_id FROM log") == [(2,), (2,)]
+
+
 def test_the_service_publishes_each_batch_and_offers_no_order_twice(spark, tmp_path):
     out = OutputFolder(spark, tmp_path / "out", max_parts=1)
     tables = make_tables(spark, tmp_path / "tables", exchange_rates=[RATE])

@@ -2,7 +2,8 @@ from decimal import Decimal
 
 import pytest
 
-from tillbridge.queries.trial import INTAKE, SAMPLE_SECRET
+from tests.rows import INTAKE, SAMPLE_SECRET
+from tillbridge.queries import orders
 from tillbridge.settings import IntakeSettings, ServiceSettings, SyncSettings
 
 
@@ -34,3 +35,9 @@ def test_defaults():
 
 def test_the_secret_is_not_printed():
     assert SAMPLE_SECRET not in repr(ServiceSettings(INTAKE))
+
+
+def test_no_query_falls_back_on_a_secret_of_its_own(monkeypatch):
+    monkeypatch.delenv("TILLBRIDGE_WEBHOOK_SECRET")
+    with pytest.raises(ValueError, match="secret is missing"):
+        orders.classify_webhooks(None, "unused")

@@ -8,12 +8,26 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import RATE, add_file, at, change, delivery, image, ledger_row, make_tables, order, stock_change, values
+from tests.rows import (
+    INTAKE,
+    RATE,
+    SAMPLE_SECRET,
+    add_file,
+    at,
+    change,
+    delivery,
+    image,
+    ledger_row,
+    make_tables,
+    order,
+    stock_change,
+    values,
+)
 from tillbridge.plans import incremental_sync, order_intake
 from tillbridge.plans.change_capture import CHANGE_LOG
 from tillbridge.plans.error_log import ERRORS
 from tillbridge.plans.incremental_sync import IncrementalSync, synced_products
-from tillbridge.queries.trial import INTAKE, SAMPLE_SECRET, SYNC
+from tillbridge.queries.trial import SYNC
 from tillbridge.settings import ServiceSettings
 from tillbridge.sources.output import OutputFolder
 from tillbridge.streaming import flows, monitors, service, stock_feed
@@ -129,7 +143,7 @@ def test_the_stock_feed_keeps_the_highest_image_of_each_sku(spark, tmp_path, out
         stock_feed.start_stock_feed(images, tables.read("shop_products"), "01", out).awaitTermination()
         later = [write(1, "1", 5), write(8, "2", None), write(9, "1", 5, "02"), write(10, "1", -1)]
         add_file(tables, "row_images", later)
-    assert values(out.read(stock_feed.STOCK_FEED)) == [
+    assert values(stock_feed.read_stock_feed(out)) == [
         ("1", 5, 7, 11, "update"),
         ("2", 8, 0, 12, "noop"),
         ("3", 7, 1, None, "create"),
@@ -148,18 +162,15 @@ def burst(first_id, count, second, ip="192.0.2.1"):
     return [delivery(number, "{}", received_at=at(second), ip=ip) for number in range(first_id, first_id + count)]
 
 
-@pytest.mark.parametrize(("lateness", "expected"), [(None, 23), ("1 hour", 21)])
-def test_bursts_count_late_requests_once_unless_lateness_is_bounded(spark, tmp_path, out, lateness, expected):
+def test_a_very_late_request_counts_once_across_restarts_without_state_in_memory(spark, tmp_path, out):
     first = [*burst(0, 21, 4.999), *burst(100, 20, 5), *burst(200, 20, 0, ip="192.0.2.2"), *burst(300, 21, 86_400)]
     tables = make_tables(spark, tmp_path / "tables", webhook_deliveries=first)
-    for _ in range(2):
-        deliveries = tables.stream("webhook_deliveries")
-        monitors.start_rate_limit_monitor(deliveries, out, lateness=lateness).awaitTermination()
-        add_file(tables, "webhook_deliveries", [*first, *burst(400, 2, 0)])
-    assert values(monitors.read_bursts(out)) == [
-        ("192.0.2.1", at(0), expected, expected - 20),
-        ("192.0.2.1", at(86_400), 21, 1),
-    ]
+    for _ in range(4):
+        monitor = monitors.start_rate_limit_monitor(tables.stream("webhook_deliveries"), out)
+        monitor.awaitTermination()
+        assert not monitor.lastProgress.stateOperators
+        add_file(tables, "webhook_deliveries", [*first, *burst(400, 2, 0), *burst(400, 2, 0)])
+    assert values(monitors.read_bursts(out)) == [("192.0.2.1", at(0), 23, 3), ("192.0.2.1", at(86_400), 21, 1)]
 
 
 def test_hourly_health_survives_a_restart(spark, tmp_path, out):
@@ -208,6 +219,24 @@ def test_the_service_runs_both_flows_into_one_masked_error_log(busy_tables, fake
     ]
 
 
+def test_under_the_service_a_new_category_gets_its_id_and_its_products_carry_it(spark, tmp_path, fake_shop, out):
+    fake_shop.set(products=[{"id": 11, "sku": "1", "name": "Leash"}])
+    first = [change(1, 10, "6", {"descripcion": "Pets"}), change(2, 6, "2", {"descripcion": "Bone", "categoria": 6})]
+    later = [
+        change(3, 10, "6", {"descripcion": "Animals"}),
+        change(4, 6, "1", {"descripcion": "Leash", "categoria": 6}),
+    ]
+    tables = make_tables(spark, tmp_path / "tables", sync_log=first)
+    add_file(tables, "sync_log", later)
+    streams = tables.stream("webhook_deliveries"), tables.stream("sync_log", 1)
+    service.run_service(*streams, tables, fake_shop.connect(), ServiceSettings(INTAKE), out, keep_running=False)
+    assert [(entry["id"], entry["name"]) for entry in fake_shop.sent("categories")] == [
+        (None, "Pets"),
+        (906, "Animals"),
+    ]
+    assert [fake_shop.product(sku)["categories"] for sku in "12"] == [[{"id": 906}]] * 2
+
+
 def test_the_running_service_retries_a_failed_change_although_no_new_one_comes(spark, tmp_path, fake_shop, out):
     fake_shop.set(products=[{"id": 11, "sku": "1"}], refused=["1"])
     tables = make_tables(spark, tmp_path / "tables", sync_log=[stock_change(1, "1", 7)])

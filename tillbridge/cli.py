@@ -1,7 +1,7 @@
 """Run a job: python -m tillbridge COMMAND --tables FOLDER --output FOLDER.
 
 Secrets come from the environment, so that they show up in no process list: TILLBRIDGE_WEBHOOK_SECRET for order
-intake, and TILLBRIDGE_SHOP_KEY and TILLBRIDGE_SHOP_SECRET for the shop's API.
+intake, TILLBRIDGE_SHOP_KEY and TILLBRIDGE_SHOP_SECRET for the shop's API, and TILLBRIDGE_JDBC_PASSWORD for --jdbc.
 """
 
 import argparse
@@ -9,11 +9,13 @@ import inspect
 import logging
 import os
 import pkgutil
+import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +26,12 @@ from tillbridge.queries import capture, catalog, orders, reports, sync
 from tillbridge.session import build_session
 from tillbridge.settings import IntakeSettings, ServiceSettings, SyncSettings, require
 from tillbridge.sources.database import Database
-from tillbridge.sources.landing import deliveries_in, read_webhook_lines
+from tillbridge.sources.landing import read_webhook_lines
 from tillbridge.sources.output import OutputFolder
 from tillbridge.sources.protocol import dry_run
 from tillbridge.sources.rest import RestClient
 from tillbridge.sources.shop import Shop
-from tillbridge.sources.tables import ParquetTables
+from tillbridge.sources.tables import DatabaseTable, JdbcTables, LiveTables, ParquetTables
 from tillbridge.streaming import flows
 from tillbridge.streaming.runner import await_all
 from tillbridge.streaming.service import run_service, service_totals
@@ -55,7 +57,15 @@ class _Run:
 
     @cached_property
     def tables(self) -> ParquetTables:
-        return ParquetTables(self.spark, self.options.tables, dict(self.options.table_name))
+        folder, names = self.options.tables, dict(self.options.table_name)
+        if not self.options.jdbc:
+            return ParquetTables(self.spark, folder, names)
+        connection = tomllib.loads(Path(self.options.jdbc).read_text())
+        require({"url", "tables"} <= connection.keys(), f"{self.options.jdbc} must give a url and tables")
+        if password := os.environ.get("TILLBRIDGE_JDBC_PASSWORD"):
+            connection["password"] = password
+        connection["tables"] = {name: DatabaseTable(**table) for name, table in connection["tables"].items()}
+        return LiveTables(JdbcTables(self.spark, **connection), folder, names)
 
     @cached_property
     def out(self) -> OutputFolder:
@@ -69,7 +79,7 @@ class _Run:
         return {name: value for name, value in values.items() if value is not None}
 
     def intake_settings(self) -> IntakeSettings:
-        return IntakeSettings(os.environ.get("TILLBRIDGE_WEBHOOK_SECRET", ""), **self.given(IntakeSettings))
+        return IntakeSettings.from_environment(**self.given(IntakeSettings))
 
     def sync_settings(self) -> SyncSettings:
         return SyncSettings(**self.given(SyncSettings))
@@ -89,7 +99,7 @@ class _Run:
 
     def deliveries(self, streaming: bool) -> DataFrame:
         if self.options.landed:
-            return deliveries_in(read_webhook_lines(self.spark, self.options.landed, streaming))
+            return read_webhook_lines(self.spark, self.options.landed, streaming)
         return (self.tables.stream if streaming else self.tables.read)("webhook_deliveries")
 
 
@@ -126,9 +136,12 @@ def _sync(run: _Run) -> None:
     job = IncrementalSync(run.tables, shop, settings, run.out)
     log = change_capture.with_captured(run.tables.read("sync_log"), OutputFolder(run.spark, run.options.output))
     if run.options.until_settled:
-        settle.sync_until_settled(job, log, run.now).show()
+        settle.sync_until_settled(job, log).show()
     else:
         job.run(log, log_errors_at=run.now)
+    if run.options.write_remaining:
+        log_upkeep.remove_handled(run.tables.read("sync_log"), run.out)
+        print(*run.out.paths(log_upkeep.REMAINING_LOG))
     print(f"{run.out.read(BACKLOG).count()} changes are left")
     if interval := run.options.follow:
         images = run.tables.stream("row_images")
@@ -164,7 +177,7 @@ def _snapshot(run: _Run) -> None:
 
 
 def _purge(run: _Run) -> None:
-    """write the sync log and the trade documents without the listed orders"""
+    """write the sync log, the trade documents and the stored orders without the listed ones"""
     order_ids = run.spark.read.csv(run.options.orders, "order_id BIGINT", mode="FAILFAST")
     order_upkeep.purge_orders(run.tables.read("sync_log"), run.tables.read("trade_docs"), order_ids, run.out)
     print(*run.out.paths(order_upkeep.PURGED_LOG), *run.out.paths(order_upkeep.PURGED_DOCS), sep="\n")
@@ -180,7 +193,7 @@ def _query(run: _Run) -> None:
     """show or save the result of a report, or of a trial run of a job"""
     query = QUERIES[run.options.name]
     wanted = inspect.signature(query).parameters.get("settings")
-    makers = {IntakeSettings: run.intake_settings, SyncSettings: run.sync_settings}
+    makers = {IntakeSettings | None: run.intake_settings, SyncSettings: run.sync_settings}
     arguments = {"settings": makers[wanted.annotation]()} if wanted else {}
     result = query(run.spark, run.options.tables, **arguments)
     if run.options.save:
@@ -199,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument(
         "--table-name", nargs=2, action="append", default=[], metavar=("TABLE", "STORED_AS"), help="another file name"
     )
+    tables.add_argument("--jdbc", metavar="FILE", help="a TOML file that names tables to read from a database instead")
     store.add_argument("--store", help="the store that supplies the shop")
     intake.add_argument("--landed", help="read deliveries from this folder of JSON lines, not from the table")
     intake.add_argument("--tax-rate", type=Decimal, help="in percent")
@@ -230,7 +244,8 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--since-snapshot", metavar="FOLDER", help="compare with earlier tables instead of using images")
 
     passes = command("sync", _sync, tables, output, store, shop)
-    passes.add_argument("--until-settled", action="store_true", help="repeat, and write category ids back")
+    passes.add_argument("--until-settled", action="store_true", help="repeat until the backlog stops shrinking")
+    passes.add_argument("--write-remaining", action="store_true", help="write the sync log without what is handled")
     passes.add_argument("--follow", type=int, metavar="SECONDS", help="then keep capturing and syncing row images")
 
     full = command("full-sync", _full_sync, tables, output, store, shop)

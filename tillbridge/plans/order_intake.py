@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbridge.operators import error_log
 from tillbridge.operators.keyed import narrowed, without
 from tillbridge.operators.ledger import ledger_of
-from tillbridge.operators.numbering import highest, number_rows
+from tillbridge.operators.numbering import Numbering, highest
 from tillbridge.operators.order_audits import missed_orders
 from tillbridge.operators.orders import attach_latest_rate, new_orders, refused_requests, screen_requests
 from tillbridge.operators.quotes import ledger_rows, quote_headers, quote_lines
@@ -21,7 +21,7 @@ from tillbridge.operators.webhooks import with_body_digest, with_headers
 from tillbridge.plans.error_log import ERRORS
 from tillbridge.schemas import FX_RATE, MONEY, QUANTITY, TABLES, TAX_RATE
 from tillbridge.settings import IntakeSettings
-from tillbridge.sources.landing import deliveries_in, read_webhook_lines, unreadable_in
+from tillbridge.sources.landing import are_lines, deliveries_in, read_webhook_lines, unreadable_in
 from tillbridge.sources.output import OutputFolder, Table
 from tillbridge.sources.tables import Tables
 from tillbridge.sources.workspace import materialize, scratch_space
@@ -32,21 +32,28 @@ QUOTES = Table(
     gross {MONEY}, tax_rate {TAX_RATE}, currency STRING, fx_rate {FX_RATE}, note STRING, payment_code STRING,
     clerk STRING, status STRING, terms_code STRING, processed_at TIMESTAMP_NTZ, invoice_name STRING,
     invoice_id STRING""",
+    key="quote_id",
 )
 QUOTE_LINES = Table(
     "quote_lines",
     f"""quote_id BIGINT, line_no INT, store STRING, sku STRING, unit STRING, quantity {QUANTITY}, amount {MONEY},
     out_quantity {QUANTITY}, out_unit STRING, status STRING, tax_rate {TAX_RATE}""",
+    key="quote_id",
 )
 LEDGER = Table(
     "order_ledger",
     """order_id BIGINT, quote_id BIGINT, status_code INT, recorded_at TIMESTAMP_NTZ, kind INT, request_id BIGINT,
     item_count INT""",
+    key="order_id",
 )
 REJECTS = Table(
     "request_rejects",
     "request_id BIGINT, rejected_at TIMESTAMP_NTZ, stage STRING, reason STRING, order_id BIGINT, excerpt STRING",
+    key="request_id",
 )
+DAMAGED_LINES = Table("damaged_lines", "file STRING, line STRING", key="file")
+LAST_QUOTE = Table("last_quote", "quote_id BIGINT", replace=True)
+PURGED = Table("purged_orders", "order_id BIGINT, quote_id BIGINT, request_id BIGINT", key="order_id")
 QUARANTINE = Table("quarantine", REJECTS.schema, replace=True, format="json", partition_by=("stage",))
 
 REQUESTS = Table(
@@ -59,16 +66,31 @@ UNREADABLE_LINES = Table("unreadable_lines", "file STRING, line STRING", replace
 
 
 def _last_quote_id(tables: Tables, out: OutputFolder) -> int:
-    """The highest quote id in use. Ids rise from commit to commit, and Parquet skips the older documents."""
+    """The highest quote id in use. Intake saves its own, and Parquet skips the documents up to that one."""
     quotes = tables.read("trade_docs", {"doc_type": "quote"})
     if not out.has(LEDGER):
         return highest(quotes, "doc_id")
-    own = highest(out.read_last(LEDGER), "quote_id") or highest(out.read(LEDGER), "quote_id")
+    own = highest(out.read(LAST_QUOTE), "quote_id") or highest(_entries(out), "quote_id")
     return highest(quotes.where(F.col("doc_id") > own), "doc_id", default=own)
 
 
+def _entries(out: OutputFolder) -> DataFrame:
+    """Every order that intake has ever stored. A purged one counts, or its old delivery would bring it back."""
+    purged = out.read(PURGED)
+    return out.read(LEDGER).select(purged.columns).union(purged)
+
+
 def _stored_order_ids(tables: Tables, out: OutputFolder) -> DataFrame:
-    return ledger_of(tables.read("sync_log")).select("order_id").unionByName(out.read(LEDGER).select("order_id"))
+    return ledger_of(tables.read("sync_log")).select("order_id").union(_entries(out).select("order_id"))
+
+
+def _readable(deliveries: DataFrame, out: OutputFolder) -> tuple[DataFrame, dict[Table, DataFrame]]:
+    """The deliveries and, if they come as landed lines, the damaged ones among these that are not on record yet."""
+    if not are_lines(deliveries):
+        return deliveries, {}
+    damaged = materialize(unreadable_in(deliveries).distinct())
+    recorded = narrowed(out.read(DAMAGED_LINES), damaged.select("file"))
+    return deliveries_in(deliveries), {DAMAGED_LINES: damaged.join(recorded, damaged.columns, "left_anti")}
 
 
 def _unstored_orders(requests: DataFrame, tables: Tables, out: OutputFolder) -> DataFrame:
@@ -76,17 +98,18 @@ def _unstored_orders(requests: DataFrame, tables: Tables, out: OutputFolder) ->
     return attach_latest_rate(orders, tables.read("exchange_rates"))
 
 
-def _with_quote_ids(orders: DataFrame, tables: Tables, out: OutputFolder) -> DataFrame:
-    return number_rows(orders, ["order_id"], "quote_id", after=_last_quote_id(tables, out))
+def _with_quote_ids(orders: DataFrame, tables: Tables, out: OutputFolder) -> Numbering:
+    return Numbering(orders, ["order_id"], "quote_id", after=_last_quote_id(tables, out))
 
 
-def _records(numbered: DataFrame, tables: Tables, settings: IntakeSettings, now: datetime) -> dict[Table, DataFrame]:
-    orders = numbered.where("has_rate")
+def _records(numbered: Numbering, tables: Tables, settings: IntakeSettings, now: datetime) -> dict[Table, DataFrame]:
+    orders = numbered.rows().where("has_rate")
     prices = narrowed(tables.read("unit_prices"), orders.selectExpr("explode(line_items.sku) AS sku"))
     return {
         QUOTES: quote_headers(orders, settings),
         QUOTE_LINES: quote_lines(orders, prices, settings),
         LEDGER: ledger_rows(orders, now),
+        LAST_QUOTE: orders.selectExpr(f"coalesce(max(quote_id), {numbered.after}L) AS quote_id"),
     }
 
 
@@ -101,18 +124,19 @@ def take_in_orders(
     """Store the new orders among the deliveries, and record every other request except pings as a reject.
 
     Quotes are numbered by order id, after the highest quote id so far. With ``log_errors``, the rejects also go to
-    the folder's error log.
+    the folder's error log. The deliveries may also be landed lines from ``read_webhook_lines``; those that cannot be
+    read are then recorded in the same commit.
     """
-    for table in (QUOTES, QUOTE_LINES, LEDGER, REJECTS):
+    for table in (QUOTES, QUOTE_LINES, LEDGER, REJECTS, DAMAGED_LINES):
         out.consolidate(table)
     with scratch_space(out.spark):
+        deliveries, damaged = _readable(deliveries, out)
         requests = materialize(screen_requests(deliveries, settings))
         numbered = _with_quote_ids(_unstored_orders(requests, tables, out), tables, out)
-        recorded = out.read(LEDGER).select("request_id").unionByName(out.read(REJECTS).select("request_id"))
-        rejects = without(
-            refused_requests(requests, numbered), narrowed(recorded, requests.select("request_id")), "request_id"
-        )
-        written = _records(numbered, tables, settings, now) | {REJECTS: rejects}
+        recorded = _entries(out).select("request_id").union(out.read(REJECTS).select("request_id"))
+        refused = refused_requests(requests, numbered.rows())
+        rejects = without(refused, narrowed(recorded, requests.select("request_id")), "request_id")
+        written = _records(numbered, tables, settings, now) | {REJECTS: rejects} | damaged
         if log_errors:
             written[ERRORS] = error_log.refused_requests(rejects)
         out.write_all(written)
@@ -123,11 +147,12 @@ def store_missed_orders(
 ) -> None:
     """Store the sound orders on the shop's landed pages that no valid delivery brought. They have no request id."""
     with scratch_space(out.spark):
+        deliveries, damaged = _readable(deliveries, out)
         requests = screen_requests(deliveries, settings)
         missed = missed_orders(tables.read("shop_calls"), requests, _stored_order_ids(tables, out), settings)
         sound = missed.where("verdict = 'ok'").selectExpr("*", "bigint(NULL) AS request_id")
         numbered = _with_quote_ids(attach_latest_rate(sound, tables.read("exchange_rates")), tables, out)
-        out.write_all(_records(numbered, tables, settings, now))
+        out.write_all(_records(numbered, tables, settings, now) | damaged)
 
 
 def stored_orders(out: OutputFolder) -> DataFrame:
@@ -151,7 +176,7 @@ def quarantine_rejects(deliveries: DataFrame, tables: Tables, settings: IntakeSe
         needed = ("request_id", "received_at", "outcome", "verdict", "order_id", "excerpt")
         requests = materialize(screened.select(*needed))
         rejects = refused_requests(requests, _unstored_orders(requests, tables, out))
-        return out.write(QUARANTINE, without(rejects, out.read(LEDGER), "request_id"))
+        return out.write(QUARANTINE, without(rejects, _entries(out), "request_id"))
 
 
 def load_requests(path: str, out: OutputFolder) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbridge.operators.keyed import narrowed, reusable
+from tillbridge.operators.keyed import narrowed, reusable, without
 from tillbridge.operators.ledger import first_entries, ledger_of, merge_entries, purge
-from tillbridge.plans.order_intake import LEDGER, QUOTE_LINES, QUOTES
+from tillbridge.plans.order_intake import LEDGER, PURGED, QUOTE_LINES, QUOTES
 from tillbridge.schemas import TABLES
-from tillbridge.sources.database import Database
+from tillbridge.sources.database import OUTCOMES, Database
 from tillbridge.sources.output import OutputFolder, Table
-from tillbridge.sources.workspace import scratch_space
+from tillbridge.sources.workspace import materialize, scratch_space
 
 MERGED_LEDGER = Table(
     "merged_ledger",
@@ -18,7 +18,10 @@ MERGED_LEDGER = Table(
 )
 PURGED_LOG = Table("purged_sync_log", TABLES["sync_log"], replace=True)
 PURGED_DOCS = Table("purged_trade_docs", TABLES["trade_docs"], replace=True)
-PUBLICATIONS = Table("publications", "order_id BIGINT, quote_id BIGINT, outcome STRING, error STRING")
+PUBLICATIONS = Table("publications", OUTCOMES, key="quote_id")
+
+# Where publishing stands: the orders that have ``failed``, and the highest quote id that has been offered.
+PUBLICATION_MARKS = Table("publication_marks", "quote_id BIGINT, failed BOOLEAN", replace=True)
 
 
 def merge_ledger(log: DataFrame, additions: DataFrame, out: OutputFolder) -> DataFrame:
@@ -30,21 +33,36 @@ def merge_ledger(log: DataFrame, additions: DataFrame, out: OutputFolder) -> Dat
 def purge_orders(
     log: DataFrame, trade_docs: DataFrame, orders: DataFrame, out: OutputFolder
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the log and the trade documents without the orders, both or neither, and return them as written."""
-    with scratch_space(out.spark):
+    """Write the log and the trade documents without the orders, and return them as written.
+
+    In the same commit, the orders leave the tables that intake has written to this folder. Only their ids stay, so
+    that no delivery stores them again.
+    """
+    with scratch_space(out.spark), out.commit(whole=True) as commit:
         kept_log, kept_docs = purge(log, trade_docs, orders)
-        out.write_all({PURGED_LOG: kept_log, PURGED_DOCS: kept_docs})
+        own = _without_orders(orders, out) if out.has(LEDGER) else {}
+        commit.write_all({PURGED_LOG: kept_log, PURGED_DOCS: kept_docs, **own})
     return out.read(PURGED_LOG), out.read(PURGED_DOCS)
 
 
-def _unpublished(out: OutputFolder) -> DataFrame:
+def _without_orders(orders: DataFrame, out: OutputFolder) -> dict[Table, DataFrame]:
+    purged = out.read(PURGED)
+    gone = materialize(out.read(LEDGER).join(orders.select("order_id").distinct(), "order_id").select(purged.columns))
+    if gone.isEmpty():
+        return {}
+    kept = {table: without(out.read(table), gone, "quote_id") for table in (QUOTES, QUOTE_LINES, LEDGER)}
+    return kept | {PURGED: purged.union(gone)}
+
+
+def _unpublished(marks: DataFrame, out: OutputFolder) -> DataFrame:
     """The ledger rows to offer. Quote ids rise and each run offers all that is open, so no history needs joining."""
     ledger = out.read(LEDGER).drop("request_id", "item_count")
-    last_offered = out.read(PUBLICATIONS).agg(F.max("quote_id")).first()[0]
+    last_offered = marks.agg(F.max("quote_id")).first()[0]
     if last_offered is None:
         return ledger
-    failed = out.read_last(PUBLICATIONS).where("outcome = 'failed'")
-    return ledger.where(F.col("quote_id") > last_offered).unionByName(ledger.join(failed, "order_id", "left_semi"))
+    failed = marks.where("failed").select("quote_id")
+    again = narrowed(ledger, failed).join(failed, "quote_id", "left_semi")
+    return ledger.where(F.col("quote_id") > last_offered).unionByName(again)
 
 
 def publish_quotes(database: Database, out: OutputFolder) -> DataFrame:
@@ -53,7 +71,12 @@ def publish_quotes(database: Database, out: OutputFolder) -> DataFrame:
     Orders that an earlier run has published are not offered again; those that failed are.
     """
     out.consolidate(PUBLICATIONS)
-    with scratch_space(out.spark):
-        ledger = reusable(_unpublished(out))
+    marks = out.read(PUBLICATION_MARKS)
+    with scratch_space(out.spark), out.commit() as commit:
+        ledger = reusable(_unpublished(marks, out))
         quotes, lines = (narrowed(out.read(table), ledger.select("quote_id")) for table in (QUOTES, QUOTE_LINES))
-        return out.write(PUBLICATIONS, database.publish(quotes, lines, ledger))
+        outcomes = commit.write(PUBLICATIONS, database.publish(quotes, lines, ledger))
+        failed = outcomes.where("outcome = 'failed'").selectExpr("quote_id", "true AS failed")
+        offered = outcomes.select("quote_id").union(marks.select("quote_id"))
+        commit.write(PUBLICATION_MARKS, failed.union(offered.selectExpr("max(quote_id)", "false")))
+    return outcomes

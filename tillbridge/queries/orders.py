@@ -1,4 +1,7 @@
-"""Webhooks, order intake and the checks on stored orders."""
+"""Webhooks, order intake and the checks on stored orders.
+
+A query that is given no ``settings`` takes the default ones, with the webhook secret from the environment.
+"""
 
 from datetime import datetime
 
@@ -12,8 +15,8 @@ from tillbridge.operators.numbering import highest, number_rows
 from tillbridge.plans import order_intake as intake
 from tillbridge.plans import order_upkeep
 from tillbridge.plans.copies import load_listing
-from tillbridge.queries.trial import INTAKE, RUN_TIME, trial_folder
-from tillbridge.settings import IntakeSettings
+from tillbridge.queries.trial import RUN_TIME, trial_folder
+from tillbridge.settings import WEB_CUSTOMER, IntakeSettings
 from tillbridge.sources.tables import ParquetTables, Tables
 from tillbridge.streaming import monitors
 
@@ -31,14 +34,16 @@ def _orders_to_store(tables: Tables, settings: IntakeSettings) -> DataFrame:
     return orders.attach_latest_rate(new, tables.read("exchange_rates")).where("has_rate")
 
 
-def classify_webhooks(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def classify_webhooks(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """For each request: a genuine delivery, a ping, or why it is refused."""
+    settings = settings or IntakeSettings.from_environment()
     deliveries = ParquetTables(spark, data_dir).read("webhook_deliveries")
     return webhooks.classify(deliveries, settings.secret).select("request_id", "outcome", "ping_id").distinct()
 
 
-def verify_signatures(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def verify_signatures(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """Valid, missing and wrong signatures per sender."""
+    settings = settings or IntakeSettings.from_environment()
     return webhooks.signatures_per_sender(ParquetTables(spark, data_dir).read("webhook_deliveries"), settings.secret)
 
 
@@ -50,16 +55,18 @@ def rate_limit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.read_bursts(out)
 
 
-def webhook_health_stream(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def webhook_health_stream(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """Stream the deliveries through the health monitor: requests per hour and outcome."""
+    settings = settings or IntakeSettings.from_environment()
     out = trial_folder(spark, "webhook-health")
     deliveries = ParquetTables(spark, data_dir).stream("webhook_deliveries")
     monitors.start_health_monitor(deliveries, settings.secret, out).awaitTermination()
     return monitors.read_health(out)
 
 
-def parse_orders(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def parse_orders(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """The typed order in each accepted request, and whether it is fit to store."""
+    settings = settings or IntakeSettings.from_environment()
     return (
         _requests(ParquetTables(spark, data_dir), settings)
         .where("outcome = 'accepted'")
@@ -69,9 +76,10 @@ def parse_orders(spark: SparkSession, data_dir: str, settings: IntakeSettings =
 
 
 def order_intake(
-    spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE, now: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
     """Run order intake: each stored order with its quote, its request and its amounts."""
+    settings = settings or IntakeSettings.from_environment()
     tables, out = ParquetTables(spark, data_dir), trial_folder(spark, "order-intake")
     intake.take_in_orders(tables.read("webhook_deliveries"), tables, settings, out, now)
     return intake.stored_orders(out).select(
@@ -79,14 +87,16 @@ def order_intake(
     )
 
 
-def order_rejects(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def order_rejects(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """Quarantine the requests that intake refuses: each with its stage and reason."""
+    settings = settings or IntakeSettings.from_environment()
     tables, out = ParquetTables(spark, data_dir), trial_folder(spark, "order-rejects")
     return intake.quarantine_rejects(tables.read("webhook_deliveries"), tables, settings, out)
 
 
-def quote_headers(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def quote_headers(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """The receipt details, the note and the codes of each new order's quote."""
+    settings = settings or IntakeSettings.from_environment()
     headers = quotes.quote_headers(_orders_to_store(ParquetTables(spark, data_dir), settings), settings)
     return headers.select(
         "order_id",
@@ -102,8 +112,9 @@ def quote_headers(spark: SparkSession, data_dir: str, settings: IntakeSettings =
     )
 
 
-def quote_lines(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def quote_lines(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """The item and shipping lines of each new order's quote."""
+    settings = settings or IntakeSettings.from_environment()
     tables = ParquetTables(spark, data_dir)
     new = reusable(_orders_to_store(tables, settings).select("order_id", "line_items", "shipping_lines"))
     lines = quotes.quote_lines(new, tables.read("unit_prices"), settings)
@@ -111,9 +122,10 @@ def quote_lines(spark: SparkSession, data_dir: str, settings: IntakeSettings = I
 
 
 def order_ledger_merge(
-    spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE, now: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
     """Merge the new orders into the ledger: one entry per order."""
+    settings = settings or IntakeSettings.from_environment()
     tables = ParquetTables(spark, data_dir)
     new = _orders_to_store(tables, settings).select("order_id", "status", "request_id", "item_count")
     last_quote_id = highest(tables.read("trade_docs", {"doc_type": "quote"}), "doc_id")
@@ -138,8 +150,9 @@ def order_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_audits.sync_status(listed, _ledger(tables))
 
 
-def missed_order_recovery(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def missed_order_recovery(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """Orders on the shop's pages that no valid webhook delivered, prepared for intake."""
+    settings = settings or IntakeSettings.from_environment()
     tables = ParquetTables(spark, data_dir)
     calls, requests = tables.read("shop_calls"), _requests(tables, settings)
     missed = order_audits.missed_orders(calls, requests, _ledger(tables), settings)
@@ -147,24 +160,26 @@ def missed_order_recovery(spark: SparkSession, data_dir: str, settings: IntakeSe
 
 
 def store_missed_orders(
-    spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE, now: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
     """Store the sound orders among the missed ones: each with its quote and its amounts."""
+    settings = settings or IntakeSettings.from_environment()
     tables, out = ParquetTables(spark, data_dir), trial_folder(spark, "order-intake")
     intake.store_missed_orders(tables.read("webhook_deliveries"), tables, settings, out, now)
     return intake.stored_orders(out).select("order_id", "quote_id", "issued_at", "item_count", "gross", "net", "tax")
 
 
-def stale_order_status(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def stale_order_status(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """Orders whose status changed in the shop after they were stored."""
+    settings = settings or IntakeSettings.from_environment()
     tables = ParquetTables(spark, data_dir)
     return order_audits.stale_statuses(_requests(tables, settings), _ledger(tables))
 
 
-def ledger_integrity(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def ledger_integrity(spark: SparkSession, data_dir: str, web_customer: str = WEB_CUSTOMER) -> DataFrame:
     """Ledger rows and web quotes that don't pair up one to one."""
     tables = ParquetTables(spark, data_dir)
-    return ledger.integrity_faults(_ledger(tables), tables.read("trade_docs"), settings.customer)
+    return ledger.integrity_faults(_ledger(tables), tables.read("trade_docs"), web_customer)
 
 
 def document_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,14 +187,16 @@ def document_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_audits.amount_faults(ParquetTables(spark, data_dir).read("trade_docs"))
 
 
-def order_stock_shortfall(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def order_stock_shortfall(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """SKUs of which the new orders ask more than the shop's store holds."""
+    settings = settings or IntakeSettings.from_environment()
     tables = ParquetTables(spark, data_dir)
     return order_audits.stock_shortfall(
         _orders_to_store(tables, settings), tables.read("store_stock"), tables.read("products"), settings.store
     )
 
 
-def daily_web_takings(spark: SparkSession, data_dir: str, settings: IntakeSettings = INTAKE) -> DataFrame:
+def daily_web_takings(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """The new orders' totals per shop day and status."""
+    settings = settings or IntakeSettings.from_environment()
     return order_audits.daily_takings(_orders_to_store(ParquetTables(spark, data_dir), settings), settings)

@@ -1,7 +1,11 @@
 """The results of the order queries in DuckDB's SQL, under the trial settings."""
 
 from tillbridge.queries.shared_sql import integer, json_if, net_and_tax, newest_entries, tidy
-from tillbridge.queries.trial import INTAKE, RUN_TIME, SAMPLE_SECRET
+from tillbridge.queries.trial import RUN_TIME
+from tillbridge.settings import IntakeSettings
+
+# A made-up secret, with which sample deliveries are signed. These statements hold only for deliveries signed with it.
+SAMPLE_SECRET = "test-secret"
 
 
 def _key(pad: int) -> str:
@@ -131,7 +135,7 @@ SELECT order_id, {_meta("billing_comprobante")} AS receipt_type, {_meta("billing
               ' - NOMBRES: ', doc ->> '$.billing.first_name', ' ', doc ->> '$.billing.last_name') AS note,
        created_at AS processed_at, '01' AS store, '10001' AS customer, 18::DECIMAL(5,2) AS tax_rate, 'S' AS currency,
        '01' AS payment_code, '00' AS terms_code, ' ' AS status, '0' AS invoice_id,
-       '{INTAKE.clerk}' AS clerk, '{INTAKE.invoice_name}' AS invoice_name
+       '{IntakeSettings.clerk}' AS clerk, '{IntakeSettings.invoice_name}' AS invoice_name
 FROM stored
 """
 

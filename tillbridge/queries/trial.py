@@ -4,18 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tillbridge.settings import IntakeSettings, SyncSettings
+from tillbridge.settings import SyncSettings
 from tillbridge.sources.output import OutputFolder
 from tillbridge.sources.protocol import dry_run
 from tillbridge.sources.shop import Shop
 from tillbridge.sources.tables import Tables
 from tillbridge.sources.workspace import new_folder
 
-# A made-up secret, with which sample deliveries are signed. Pass your own settings for real ones.
-SAMPLE_SECRET = "test-secret"
-
-INTAKE = IntakeSettings(secret=SAMPLE_SECRET)
-SYNC = SyncSettings()
+# A dry run answers new categories with placeholder ids, which do not belong in products.
+SYNC = SyncSettings(fill_category_ids=False)
 
 # A fixed run time and run id, so that a trial gives the same result every time.
 RUN_TIME = datetime(2024, 7, 5)

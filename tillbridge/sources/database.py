@@ -1,7 +1,8 @@
 """The retailer's live database as a sink, with one transaction per order.
 
 Spark's JDBC writer commits per partition and table, so a clerk could open a quote that has no lines yet. Here each
-task holds one DB-API connection and writes an order's three tables together.
+task holds one DB-API connection and writes an order's three tables together. Clerks write quotes too, so the database
+assigns each quote its id; the id that intake gave it only links the outcome with intake's tables.
 """
 
 import re
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tillbridge.settings import require
 
+OUTCOMES = "order_id BIGINT, quote_id BIGINT, database_quote_id BIGINT, outcome STRING, error STRING"
+
 
 @dataclass(frozen=True)
 class Target:
@@ -40,6 +43,9 @@ class Database:
     ``connect`` runs on the executors and returns a DB-API connection that does not commit by itself.
     ``placeholder`` is how that connection marks a parameter. Give the ledger a unique index on its order and kind,
     so that two attempts of a task that overlap cannot both succeed.
+
+    The quote table must generate its ids. The new id is the cursor's ``lastrowid`` or, where the database does not
+    set that, the result of ``last_id_query``, which must answer for its own connection, like ``SELECT lastval()``.
     """
 
     connect: Callable[[], Any]
@@ -48,11 +54,13 @@ class Database:
     ledger: Target = Target("order_ledger")
     placeholder: str = "?"
     connections: int = 4
+    last_id_query: str | None = None
 
     def publish(self, quotes: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
         """Each order's ``outcome``: published, already_there, or failed with an ``error`` and nothing written.
 
-        Computing the result does the writing: write it once, and read the copy.
+        ``database_quote_id`` is the id under which the database holds the order's quote. Computing the result does
+        the writing: write it once, and read the copy.
         """
 
         def nested(rows: DataFrame, name: str) -> DataFrame:
@@ -62,8 +70,9 @@ class Database:
             for batch in batches:
                 with closing(self.connect()) as connection:
                     outcomes = [self._publish_order(connection, order) for order in batch.to_pylist()]
-                texts = {name: pa.array([row[name] for row in outcomes], pa.string()) for name in ("outcome", "error")}
-                yield pa.record_batch({"order_id": batch["order_id"], "quote_id": batch["quote_id"], **texts})
+                types = {"database_quote_id": pa.int64(), "outcome": pa.string(), "error": pa.string()}
+                found = {name: pa.array([row.get(name) for row in outcomes], kind) for name, kind in types.items()}
+                yield pa.record_batch({"order_id": batch["order_id"], "quote_id": batch["quote_id"], **found})
 
         # A quote's lines all came in one request, which bounds the list.
         line_lists = nested(lines, "line").groupBy("quote_id").agg(F.expr("sort_array(collect_list(line)) AS lines"))
@@ -73,7 +82,7 @@ class Database:
             .join(line_lists, "quote_id")
             .selectExpr("entry.order_id", "*")
             .repartition(self.connections, "quote_id")
-            .mapInArrow(publish_all, "order_id BIGINT, quote_id BIGINT, outcome STRING, error STRING")
+            .mapInArrow(publish_all, OUTCOMES)
         )
 
     def _publish_order(self, connection: Any, order: dict) -> dict:
@@ -81,21 +90,34 @@ class Database:
         key = [name for name in ("order_id", "kind") if self.ledger.column(name)]
         matches = " AND ".join(f"{self.ledger.column(name)} = {self.placeholder}" for name in key)
         try:
-            cursor.execute(f"SELECT 1 FROM {self.ledger.name} WHERE {matches}", [entry[name] for name in key])
-            is_there = bool(cursor.fetchall())
-            if not is_there:
-                self._insert(cursor, self.quotes, [order["header"]])
-                self._insert(cursor, self.lines, order["lines"])
-                self._insert(cursor, self.ledger, [entry])
+            lookup = f"SELECT {self.ledger.column('quote_id') or 'NULL'} FROM {self.ledger.name} WHERE {matches}"
+            cursor.execute(lookup, [entry[name] for name in key])
+            if earlier := cursor.fetchall():
+                quote_id = earlier[0][0]
+            else:
+                quote_id = self._insert_header(cursor, order["header"])
+                for target, rows in ((self.lines, order["lines"]), (self.ledger, [entry])):
+                    cursor.executemany(*self._insert(target, [row | {"quote_id": quote_id} for row in rows]))
             connection.commit()
         except Exception as problem:
             connection.rollback()
             return {"outcome": "failed", "error": f"{type(problem).__name__}: {problem}"}
-        return {"outcome": "already_there" if is_there else "published", "error": None}
-
-    def _insert(self, cursor: Any, target: Target, rows: list[dict]) -> None:
+        outcome = "already_there" if earlier else "published"
+        return {"outcome": outcome, "database_quote_id": None if quote_id is None else int(quote_id)}
+
+    def _insert_header(self, cursor: Any, header: dict) -> int:
+        """Insert a quote without an id, and return the one that the database has given it."""
+        without_id = {name: value for name, value in header.items() if name != "quote_id"}
+        statement, (values,) = self._insert(self.quotes, [without_id])
+        cursor.execute(statement, values)
+        if self.last_id_query:
+            cursor.execute(self.last_id_query)
+        quote_id = cursor.fetchone()[0] if self.last_id_query else cursor.lastrowid
+        require(quote_id, "the database did not report the new quote's id; set last_id_query")
+        return int(quote_id)
+
+    def _insert(self, target: Target, rows: list[dict]) -> tuple[str, list[list]]:
         names = [name for name in rows[0] if target.column(name)]
         columns, values = ", ".join(map(target.column, names)), ", ".join([self.placeholder] * len(names))
-        cursor.executemany(
-            f"INSERT INTO {target.name} ({columns}) VALUES ({values})", [[row[name] for name in names] for row in rows]
-        )
+        statement = f"INSERT INTO {target.name} ({columns}) VALUES ({values})"
+        return statement, [[row[name] for name in names] for row in rows]

@@ -21,6 +21,11 @@ def read_webhook_lines(spark: SparkSession, path: str, streaming: bool = False)
     )
 
 
+def are_lines(rows: DataFrame) -> bool:
+    """Whether the rows are landed lines, as opposed to deliveries."""
+    return rows.columns == ["file", "line", "request"]
+
+
 def deliveries_in(lines: DataFrame) -> DataFrame:
     """The readable lines as webhook deliveries, their bodies untouched."""
     return lines.where(_READABLE).select("request.*")

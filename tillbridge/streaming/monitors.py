@@ -1,98 +1,116 @@
-"""Monitors of the webhook endpoint, as windowed aggregations in Spark's state store.
+"""Monitors of the webhook endpoint, which count each request once, however late it comes.
 
-Each batch writes the windows that it changed, so the newest ones show at once; the readers take each window's last
-version. By default a request counts however late it comes, and the state grows with the stream. Give ``lateness``,
-such as "7 days", to bound the state at the price of ignoring requests that come later than that.
+That needs every request id ever seen, so the state is no store in the executors' memory but tables in the output
+folder. They are kept in key order, and a batch reads only the pages that can hold its own requests and windows. It
+commits the new ids together with the windows that they changed, so a replayed batch counts nothing twice. Readers take
+each window's last version.
 """
 
-from collections.abc import Iterator
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbridge.functions.times import from_instant, to_instant
-from tillbridge.operators.keyed import last_per_key
+from tillbridge.operators.keyed import first_per_key, last_per_key, narrowed, without
 from tillbridge.operators.webhooks import classify
 from tillbridge.sources.output import OutputFolder, Table
+from tillbridge.sources.workspace import materialize, scratch_space
 from tillbridge.streaming.runner import start_batches
 
 # The endpoint admits this many requests per sender and window.
 RATE_LIMIT = 20
 RATE_WINDOW = "5 seconds"
 
-BURSTS = Table("bursts", "ip STRING, window_start TIMESTAMP_NTZ, requests BIGINT, over_limit BIGINT")
-HEALTH = Table(
-    "webhook_health",
-    "hour_start TIMESTAMP_NTZ, outcome STRING, requests BIGINT, body_bytes BIGINT, last_at TIMESTAMP_NTZ",
-)
-
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies of a row that lie close together, before any shuffle.
+@dataclass(frozen=True)
+class _Counter:
+    """Totals of requests per window, whose start is the ``windows`` table's key, and per value of the column ``by``.
 
-    On a stream, ``dropDuplicates`` does not do so itself, and would send all copies of a row to one task.
+    ``totals`` names further columns with the function that combines their values, such as ``sum``.
     """
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema.toNullable())
+    counted: Table
+    windows: Table
+    by: str
+    totals: Mapping[str, str]
+
+    def add(self, requests: DataFrame, out: OutputFolder) -> None:
+        out.consolidate(self.counted)
+        out.consolidate(self.windows, self.newest)
+        with scratch_space(out.spark), out.commit() as commit:
+            new = materialize(first_per_key(requests, ["request_id"], [self.windows.key]))
+            if out.has(self.counted):
+                counted = narrowed(out.read(self.counted), new.select("request_id"))
+                new = materialize(without(new, counted, "request_id"))
+            added = self._combined(new.withColumn("requests", F.lit(1)))
+            known = narrowed(out.read(self.windows), new.select(self.windows.key))
+            earlier = self.newest(known.join(added, self._key, "left_semi"))
+            commit.write_all({self.counted: new, self.windows: self._combined(added.unionByName(earlier))})
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self._key, ["requests"]).select(versions.columns)
+
+    @property
+    def _key(self) -> list[str]:
+        return [self.windows.key, self.by]
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        totals = (F.expr(f"{function}({name}) AS {name}") for name, function in self.totals.items())
+        return rows.groupBy(self._key).agg(F.expr("sum(requests) AS requests"), *totals)
+
+
+_RATES = _Counter(
+    Table("rate_counted_requests", "request_id BIGINT", key="request_id"),
+    Table("request_rates", "ip STRING, window_start TIMESTAMP_NTZ, requests BIGINT", key="window_start"),
+    by="ip",
+    totals={},
+)
+_HEALTH = _Counter(
+    Table("health_counted_requests", "request_id BIGINT", key="request_id"),
+    Table(
+        "hourly_health",
+        "hour_start TIMESTAMP_NTZ, outcome STRING, requests BIGINT, body_bytes BIGINT, last_at TIMESTAMP_NTZ",
+        key="hour_start",
+    ),
+    by="outcome",
+    totals={"body_bytes": "sum", "last_at": "max"},
+)
 
 
-def _per_window(requests: DataFrame, length: str, key: str, lateness: str | None, *totals: Column) -> DataFrame:
-    """The number of distinct ``requests`` and further totals per key and window, with the window's ``start``."""
-    timed = _thin_out_copies(requests).withColumn("event_time", to_instant(F.col("received_at")))
-    if lateness:
-        timed = timed.withWatermark("event_time", lateness)
-    return (
-        timed.dropDuplicates(["request_id", "event_time"])
-        .groupBy(F.window("event_time", length), key)
-        .agg(F.expr("count(*) AS requests"), *totals)
-        .withColumn("start", from_instant(F.col("window.start")))
-    )
+def _window_start(length: str) -> Column:
+    return F.window("received_at", length)["start"]
 
 
 def start_rate_limit_monitor(
-    deliveries: DataFrame,
-    out: OutputFolder,
-    limit: int = RATE_LIMIT,
-    window: str = RATE_WINDOW,
-    lateness: str | None = None,
-    interval_seconds: int | None = None,
+    deliveries: DataFrame, out: OutputFolder, window: str = RATE_WINDOW, interval_seconds: int | None = None
 ) -> StreamingQuery:
-    """Find the senders that exceed the limit within a window."""
-    bursts = (
-        _per_window(deliveries.select("request_id", "received_at", "ip"), window, "ip", lateness)
-        .withColumns({"window_start": F.col("start"), "over_limit": F.col("requests") - limit})
-        .where("over_limit > 0")
-    )
-    return start_batches(bursts, lambda batch: out.write(BURSTS, batch), out, "rate_limit", interval_seconds)
+    """Count each sender's requests per window."""
+    requests = deliveries.select("request_id", "ip", _window_start(window).alias("window_start"))
+    return start_batches(requests, lambda batch: _RATES.add(batch, out), out, "request_rates", interval_seconds)
 
 
-def read_bursts(out: OutputFolder) -> DataFrame:
-    """One row per sender and window over the limit."""
-    return last_per_key(out.read(BURSTS), ["ip", "window_start"], ["requests"])
+def read_bursts(out: OutputFolder, limit: int = RATE_LIMIT) -> DataFrame:
+    """One row per sender and window over the limit. Counts only rise, so the scan can skip all lower versions."""
+    over = out.read(_RATES.windows).where(F.col("requests") > limit)
+    return _RATES.newest(over).withColumn("over_limit", F.col("requests") - limit)
 
 
 def start_health_monitor(
-    deliveries: DataFrame,
-    secret: str,
-    out: OutputFolder,
-    lateness: str | None = None,
-    interval_seconds: int | None = None,
+    deliveries: DataFrame, secret: str, out: OutputFolder, interval_seconds: int | None = None
 ) -> StreamingQuery:
     """Count the requests of each outcome per hour. Bodies are classified first, so none is shuffled or kept."""
-    requests = classify(deliveries, secret).selectExpr(
-        "request_id", "received_at", "outcome", "zeroifnull(octet_length(body)) AS size"
+    requests = classify(deliveries, secret).select(
+        "request_id",
+        "outcome",
+        _window_start("1 hour").alias("hour_start"),
+        F.expr("zeroifnull(octet_length(body)) AS body_bytes"),
+        F.col("received_at").alias("last_at"),
     )
-    totals = (F.expr("sum(size) AS body_bytes"), F.expr("max(received_at) AS last_at"))
-    hours = _per_window(requests, "1 hour", "outcome", lateness, *totals).withColumnRenamed("start", "hour_start")
-    return start_batches(hours, lambda batch: out.write(HEALTH, batch), out, "webhook_health", interval_seconds)
+    return start_batches(requests, lambda batch: _HEALTH.add(batch, out), out, "hourly_health", interval_seconds)
 
 
 def read_health(out: OutputFolder) -> DataFrame:
     """One row per hour and outcome."""
-    return last_per_key(out.read(HEALTH), ["hour_start", "outcome"], ["requests"])
+    return _HEALTH.newest(out.read(_HEALTH.windows))

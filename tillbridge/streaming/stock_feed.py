@@ -15,22 +15,32 @@ from tillbridge.streaming.runner import start_batches
 STOCK_FEED = Table(
     "stock_feed",
     f"sku STRING, image_id BIGINT, stock_quantity {QUANTITY}, remote_id BIGINT, action STRING",
-    replace=True,
+    key="sku",
 )
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    return last_per_key(versions, ["sku"], ["commit"]).drop("commit")
+
+
+def read_stock_feed(out: OutputFolder) -> DataFrame:
+    """The current row of each SKU."""
+    return _newest(out.history(STOCK_FEED))
+
+
 def update_stock_feed(images: DataFrame, shop_products: DataFrame, store: str, out: OutputFolder) -> None:
     """Merge row images into the feed. The highest image id wins, so a late or repeated image changes nothing.
 
-    Only the SKUs in the images are merged and compared with the shop; the other rows are carried over.
+    Only the SKUs in the images are looked up, compared with the shop and appended; old versions go when parts merge.
     """
     changes = stock_changes(images.where(F.col("store") == store)).selectExpr(
         "item AS sku", "image_id", f"CAST(zeroifnull(stock) AS {QUANTITY}) AS stock_quantity"
     )
+    out.consolidate(STOCK_FEED, _newest)
     with scratch_space(out.spark):
         levels = materialize(last_per_key(changes, ["sku"], ["image_id"]))
-        skus, feed = levels.select("sku"), out.read(STOCK_FEED)
-        earlier = feed.join(skus, "sku", "left_semi").select(levels.columns)
+        skus = levels.select("sku")
+        earlier = narrowed(out.read(STOCK_FEED), skus).join(skus, "sku", "left_semi").select(levels.columns)
         shown = shop_view(narrowed(shop_products, skus)).selectExpr("sku", "remote_id", "stock_quantity AS shown")
         action = "CASE WHEN remote_id IS NULL THEN 'create' WHEN stock_quantity <> shown THEN 'update' ELSE 'noop' END"
         merged = (
@@ -38,7 +48,7 @@ def update_stock_feed(images: DataFrame, shop_products: DataFrame, store: str, o
             .join(shown, "sku", "left")
             .selectExpr("* EXCEPT (shown)", f"{action} AS action")
         )
-        out.write(STOCK_FEED, feed.join(skus, "sku", "left_anti").unionByName(merged))
+        out.write(STOCK_FEED, merged)
 
 
 def start_stock_feed(
