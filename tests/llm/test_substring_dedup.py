@@ -64,11 +64,14 @@ def test_exact_and_fuzzy_passages_stay_only_in_their_first_document(spark, as_if
         [*own("n"), *halves[0], *halves[1], *own("o")],
         random.Random(1).sample(long, len(long)),
         [*own("p"), *["la"] * 150, *own("q")],
+        [*own("chorus") * 9, *own("r", 5)],
+        [*own("chorus") * 9, *own("r", 5)],
     ]
     left = {2: own("g") + own("h"), 3: own("i") + own("j"), 5: own("m"), 6: own("n") + own("o"), 8: own("p") + own("q")}
+    left[10] = []
     found = sorted(find_repeated_passages(documents(spark, map(" ".join, texts))).collect())
     assert [row.text for row in found] == [" ".join(left.get(number, text)) for number, text in enumerate(texts)]
-    assert [row.removed_words for row in found] == [0, 0, 100, 202, 0, 200, 80, 0, 150]
+    assert [row.removed_words for row in found] == [0, 0, 100, 202, 0, 200, 80, 0, 150, 0, 275]
     assert list(map(tuple, found[3].passages)) == [(30, 232, 0, 110, 310, 15)]
     assert [part.source_doc_id for part in found[6].passages] == [0, 1]
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbridge.llm.chaining import Run, align_chain, collinear_chains, diagonal_runs, winnow
 from tillbridge.llm.corpus import Columns, arrow_schema, map_texts, per_text, with_keys
-from tillbridge.llm.texts import Texts, group_equal, sliced, window_hashes
+from tillbridge.llm.texts import GOLDEN, Texts, as_list, places_within, sliced, window_hashes
 from tillbridge.operators.keyed import look_up, sparse_join
 from tillbridge.settings import require
 from tillbridge.sources.workspace import materialize
@@ -55,22 +55,36 @@ class Repeats:
         require(0.5 <= self.min_identity <= 1, "the identity of a passage lies between 0.5 and 1")
 
 
+def _starts_of_runs(seeds: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each seed differs from the one before it, or belongs to another text."""
+    return (np.diff(seeds, prepend=seeds[:1]) != 0) | (np.diff(owners, prepend=-1) != 0)
+
+
 def _seeds(repeats: Repeats, chunk: pa.RecordBatch) -> Columns:
+    """The seeds with their places. A text has each seed only once with ``is_first``."""
     texts = Texts(chunk["text"])
     words = texts.words()
     hashes = window_hashes(texts.hashes(words), repeats.seed_words)
     places = winnow(hashes, words.remaining() - repeats.seed_words + 1, repeats.window)
     seeds, owners = hashes[places], words.owners[places]
+
     # Periodic text gives one seed over and over. It is kept once per window and numbered, so that it still chains.
-    is_new = (np.diff(seeds, prepend=seeds[:1]) != 0) | (np.diff(owners, prepend=-1) != 0)
+    is_new = _starts_of_runs(seeds, owners)
     turn = (places - np.maximum.accumulate(np.where(is_new, places, 0))) // repeats.window
     kept = is_new | (np.diff(turn, prepend=0) != 0)
     seeds, owners, places = (seeds + turn.astype(np.uint64))[kept], owners[kept], places[kept]
+
+    # A seed that its text has had before is also given with its count. It then matches the same repetition in an
+    # earlier document if there is one, and otherwise the first occurrence.
+    order, count = np.lexsort((seeds, owners)), np.empty(len(seeds), np.uint64)
+    starts = np.flatnonzero(_starts_of_runs(seeds[order], owners[order]))
+    count[order] = places_within(np.diff(starts, append=len(seeds)))
+    rows = np.concatenate([np.arange(len(seeds)), np.flatnonzero(count)])
     return {
-        "seed": seeds.view(np.int64),
-        "key": chunk["key"].take(owners),
-        "x": places - words.bounds[owners],
-        "is_first": group_equal(seeds, owners)[1],
+        "seed": np.concatenate([seeds + count * GOLDEN, seeds[count > 0]]).view(np.int64),
+        "key": chunk["key"].take(owners[rows]),
+        "x": (places - words.bounds[owners])[rows],
+        "is_first": np.arange(len(rows)) < len(seeds),
     }
 
 
@@ -85,8 +99,8 @@ def _matches(documents: DataFrame, repeats: Repeats) -> DataFrame:
         .where("documents > 1")
         .drop("documents")
     )
-    matches = look_up(seeds.drop("is_first"), firsts, "seed", ["key"], "inner").where("key <> source")
-    return matches.groupBy("key").agg(F.collect_list(F.struct("source", "x", "y")).alias("matches"))
+    matches = look_up(seeds, firsts, "seed", ["key"], "inner").where("key <> source")
+    return matches.groupBy("key").agg(F.collect_list(F.struct("is_first", "source", "x", "y")).alias("matches"))
 
 
 def _chain(repeats: Repeats, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +108,9 @@ def _chain(repeats: Repeats, schema: pa.Schema, batches: Iterator[pa.RecordBatch
     for batch in batches:
         rows = []
         for key, matches in zip(batch["key"].to_pylist(), batch["matches"]):
-            ordered = sorted(zip(*(field.to_numpy().tolist() for field in matches.values.flatten())))
-            for source, own in itertools.groupby(ordered, itemgetter(0)):
+            preferred_last = sorted(zip(*map(as_list, matches.values.flatten())))
+            one_per_place = {x: (source, x, y) for _, source, x, y in preferred_last}
+            for source, own in itertools.groupby(sorted(one_per_place.values()), itemgetter(0)):
                 runs = diagonal_runs([match[1:] for match in own], 2 * repeats.window)
                 for chain in collinear_chains(runs, repeats.seed_words):
                     y = max(chain[0].y - _REACH, 0)

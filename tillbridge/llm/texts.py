@@ -73,7 +73,7 @@ def sliced(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
 
 
 def as_list(column: pa.Array) -> list:
-    """The values of a text column as Python objects; several times faster than ``to_pylist``."""
+    """The values of a column without nulls as Python objects; several times faster than ``to_pylist``."""
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
