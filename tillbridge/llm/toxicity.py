@@ -7,6 +7,7 @@ contribute. A model that overfits drives this estimate below zero, so training d
 The model is linear in cues: whether a text holds a word, or a word with a certain beginning, anywhere.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,13 +33,14 @@ class Training:
     """How the model is fitted.
 
     Cues are counted in all documents. The model uses at most ``max_cues`` of those that are at least ``min_lift`` times
-    as common in confirmed documents, with a log-likelihood ratio of ``min_evidence`` against chance. Their weights are
-    fitted on at most ``max_rows`` confirmed documents and as many unlabelled ones.
+    as common in confirmed documents. The more of these there are, the more cues get a chance to look telling, so a
+    cue's log-likelihood ratio must exceed the logarithm of their number by ``evidence_margin``. The weights are fitted
+    on at most ``max_rows`` confirmed documents and as many unlabelled ones.
     """
 
     max_cues: int = 4096
     min_lift: float = 4.0
-    min_evidence: float = 8.0
+    evidence_margin: float = 1.0
     max_rows: int = 100_000
     steps: int = 300
     learning_rate: float = 0.1
@@ -129,13 +131,14 @@ def _telling_cues(confirmed: DataFrame, unlabelled: DataFrame, training: Trainin
         counts = map_texts(texts.select("text"), _count_cues, "cue BIGINT, documents BIGINT")
         return counts.groupBy("cue").agg(F.sum("documents").alias(name))
 
-    ratio = confirmed.count() / max(unlabelled.count(), 1)
+    count = confirmed.count()
+    ratio, min_evidence = count / max(unlabelled.count(), 1), math.log1p(count) + training.evidence_margin
     chosen = (
         documents_per_cue(confirmed, "found")
         .join(documents_per_cue(unlabelled, "anywhere"), "cue", "left")
         .withColumn("expected", F.coalesce("anywhere", F.lit(1)) * ratio)
         .withColumn("evidence", F.expr("found * ln(found / expected) - found + expected"))
-        .where(f"found >= {training.min_lift} * expected AND evidence >= {training.min_evidence}")
+        .where(f"found >= {training.min_lift} * expected AND evidence >= {min_evidence}")
         .orderBy(F.desc("evidence"), "cue")
         .limit(training.max_cues)
     )
