@@ -13,7 +13,7 @@ from tillbridge.llm import mixing, near_dedup, packing, quality_rules, substring
 from tillbridge.llm.queries import PACKING_TOKENIZER, SOURCE_MIX, read_table
 from tillbridge.llm.tokenizer import tokenizer_path
 from tillbridge.session import build_session
-from tillbridge.sources.workspace import materialize
+from tillbridge.sources.workspace import new_folder, scratch_space
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the folder, and return the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the table ``documents`` in the folder, and return the last one's result.
+
+    The stages' results stay under ``spark.checkpoint.dir``. A stage's working files go as soon as it is written.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_space(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
 
 
