@@ -74,6 +74,8 @@ class OutputFolder:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.max_parts = max_parts
+        # Markers are never removed, so they are listed again only when a table holds a commit that is not among these.
+        self._committed: set[str] = set()
 
     def has(self, table: Table) -> bool:
         """Whether any commit has written the table."""
@@ -171,8 +173,9 @@ class OutputFolder:
     def _parts(self, table: Table) -> list[str]:
         """The commits that make up the table now, oldest first."""
         written, parts = self._commits_in(table.name), []
-        committed = written & self._commits_in("_commits") if written else []
-        for commit in sorted(committed, key=lambda name: (_number(name), -_replaces_from(name), name)):
+        if not written <= self._committed:
+            self._committed.update(self._commits_in("_commits"))
+        for commit in sorted(written & self._committed, key=lambda name: (_number(name), -_replaces_from(name), name)):
             while parts and (table.replace or _number(parts[-1]) >= _replaces_from(commit)):
                 parts.pop()
             parts.append(commit)
@@ -184,6 +187,7 @@ class OutputFolder:
         yield commit
         files, marker = hadoop_path(self.spark, f"{self.root}/_commits/{commit.name}")
         files.create(marker, False).close()
+        self._committed.add(commit.name)
 
     def _commits_in(self, subfolder: str) -> set[str]:
         names = (name.removeprefix("commit=") for name in list_names(self.spark, f"{self.root}/{subfolder}"))
