@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,17 @@ from tillbridge.sources.workspace import materialize
 # Columns by name, as Arrow or NumPy arrays or lists.
 Columns = Mapping[str, object]
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in batches of a few megabytes, unless the session has chosen a size of its own.
+
+    A task holds several copies of a batch outside the heap. At Spark's default of 64 MB that crowds small executors.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def whole_text(name: str = "text") -> Column:
     """The text as the operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
@@ -45,6 +56,7 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def per_text(compute: Callable[..., Columns], schema: str, text: Column | str, *others: Column | str) -> Column:
     """A struct that ``compute(texts, *others)`` gives for each row. It is called on chunks of bounded size."""
+    use_small_batches(SparkSession.active())
     fields = arrow_schema(schema)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
@@ -59,6 +71,7 @@ def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, size: int = CHUNK_BYTES
 ) -> DataFrame:
     """Any number of rows that ``compute`` makes from each chunk of the rows; a chunk has ``size`` bytes of ``text``."""
+    use_small_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbridge.llm.corpus import arrow_schema, with_keys
+from tillbridge.llm.corpus import arrow_schema, use_small_batches, with_keys
 from tillbridge.llm.texts import CHUNK_BYTES, chunk_ranges
 from tillbridge.llm.warc_format import (
     MAX_MEMBER_BYTES,
@@ -107,6 +107,7 @@ def write_archives(
     empty payload, a null ``url`` becomes ``about:blank``, and a null id is left out and counts as the largest. Repeated
     rows each get a record. An empty table gives a folder without archives.
     """
+    use_small_batches(pages.sparkSession)
     keyed = with_keys(pages.select("page_id", "url", "html"), "page_id", "html")
     pages = keyed.select("key", "page_id", "row.url", "html")
     records = sparse_join(pages, _revisits(pages, min_revisit_bytes), "key", "left")
@@ -172,6 +173,7 @@ def read_archives(spark: SparkSession, folder: str, max_member_bytes: int = MAX_
     its type, id, target, all its ``fields``, and its ``payload`` with size and SHA-256. A revisit has no payload, and
     the size and digest that it states. A task holds one file at a time, so files must fit into its memory.
     """
+    use_small_batches(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     read = partial(_entries, arrow_schema(_ENTRIES), max_member_bytes)
     return files.select("path", "content").mapInArrow(read, _ENTRIES)
