@@ -20,8 +20,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbridge.plans import change_capture, copies, log_upkeep, order_intake, order_upkeep, settle
+from tillbridge.plans.catalog_history import TAILS, extend_history
 from tillbridge.plans.full_sync import FullSync
 from tillbridge.plans.incremental_sync import BACKLOG, IncrementalSync
+from tillbridge.plans.live_queue import drain_queue
+from tillbridge.plans.order_lifecycle import run_lifecycle
+from tillbridge.plans.round_trip import run_round_trip
 from tillbridge.queries import capture, catalog, orders, reports, sync
 from tillbridge.session import build_session
 from tillbridge.settings import IntakeSettings, ServiceSettings, SyncSettings, require
@@ -111,6 +115,13 @@ def _intake(run: _Run) -> None:
     print(f"stored {run.out.read_last(order_intake.LEDGER).count()} orders")
 
 
+def _lifecycle(run: _Run) -> None:
+    """store the new orders, and purge those that the shop has called off"""
+    settings = run.intake_settings()
+    run_lifecycle(run.deliveries(streaming=False), run.tables, settings, run.out, run.now)
+    print(*run.out.paths(order_upkeep.PURGED_LOG), *run.out.paths(order_upkeep.PURGED_DOCS), sep="\n")
+
+
 def _publish(run: _Run) -> None:
     """write the stored orders into the live database, one transaction each"""
     order_upkeep.publish_quotes(run.database(), run.out).groupBy("outcome").count().show()
@@ -148,6 +159,27 @@ def _sync(run: _Run) -> None:
         await_all(flows.start_capture_and_sync(images, job, interval), flows.start_backlog_retries(job, interval))
 
 
+def _round_trip(run: _Run) -> None:
+    """link categories, capture the back office's writes, send them, and write the remaining queue"""
+    settings, shop = run.sync_settings(), run.shop()
+    run_round_trip(IncrementalSync(run.tables, shop, settings, run.out), run.tables.read("row_images"))
+    print(f"{run.out.read(BACKLOG).count()} changes are left")
+
+
+def _drain(run: _Run) -> None:
+    """send the changes that are queued in the live database, and delete the handled ones from it"""
+    require(run.options.jdbc, "give --jdbc, which names the database and its tables")
+    require(not run.options.dry_run, "a dry run must delete no changes; use sync --dry-run --jdbc instead")
+    settings, shop = run.sync_settings(), run.shop()
+    print(f"deleted {drain_queue(run.tables.database, shop, settings, run.out)} changes")
+
+
+def _history(run: _Run) -> None:
+    """add the log's price and stock changes to the lasting history"""
+    extend_history(run.tables.read("sync_log"), run.out)
+    print(f"extended {run.out.read_last(TAILS).count()} series")
+
+
 def _full_sync(run: _Run) -> None:
     """send the whole catalog to the shop, or resume a run"""
     settings, shop = run.sync_settings(), run.shop()
@@ -235,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     command("intake", _intake, tables, output, store, intake).add_argument(
         "--missed", action="store_true", help="instead, store the orders on landed pages that no webhook delivered"
     )
+    command("lifecycle", _lifecycle, tables, output, store, intake)
     command("publish", _publish, output).add_argument(
         "--database", required=True, metavar="MODULE:NAME", help="a Database object in a module of your own"
     )
@@ -247,6 +280,9 @@ def _parser() -> argparse.ArgumentParser:
     passes.add_argument("--until-settled", action="store_true", help="repeat until the backlog stops shrinking")
     passes.add_argument("--write-remaining", action="store_true", help="write the sync log without what is handled")
     passes.add_argument("--follow", type=int, metavar="SECONDS", help="then keep capturing and syncing row images")
+    command("round-trip", _round_trip, tables, output, store, shop)
+    command("drain", _drain, tables, output, store, shop)
+    command("history", _history, tables, output)
 
     full = command("full-sync", _full_sync, tables, output, store, shop)
     full.add_argument("--run-id", required=True, help="the same id resumes a run; a new one starts over")

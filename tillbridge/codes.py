@@ -55,3 +55,6 @@ class Endpoint:
 
 # The shop takes at most this many entries in one request.
 MAX_REQUEST_SIZE = 100
+
+# An order in one of these statuses will not be paid, so its quote must be voided.
+VOID_STATUSES = ("cancelled", "refunded", "failed")

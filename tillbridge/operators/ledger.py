@@ -31,17 +31,45 @@ def _delete(table: DataFrame, among: str, keys: DataFrame, key: str) -> DataFram
     return table.where(f"NOT ({among}) <=> true").unionByName(without(table.where(among), keys, key))
 
 
-def purge(log: DataFrame, trade_docs: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The log and the trade documents without the given orders' ledger rows, quotes and quote lines.
+def entries_of(ledger: DataFrame, orders: DataFrame, spread_by: list[str]) -> DataFrame:
+    """The ledger rows of the given orders, which may be listed more than once."""
+    return look_up(reusable(ledger), orders.select("order_id").distinct(), "order_id", spread_by, "left_semi")
+
+
+def purge(log: DataFrame, trade_docs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log without the ledger rows in ``entries.log_id``, and the documents without those in ``entries.quote_id``.
 
     A quote goes even if another order names it too. Sales and other kinds of log rows use the same numbers as
     quotes and orders, and are never touched.
     """
-    ledger = reusable(ledger_of(log).select("id", "order_id", "quote_id"))
-    removed = reusable(look_up(ledger, orders.select("order_id").distinct(), "order_id", ["id"], "left_semi"))
     return (
-        _delete(log, f"kind = {Kind.WEB_ORDER}", removed, "id"),
-        _delete(trade_docs, "doc_type = 'quote'", removed.selectExpr("quote_id AS doc_id"), "doc_id"),
+        _delete(log, f"kind = {Kind.WEB_ORDER}", entries.selectExpr("log_id AS id"), "id"),
+        _delete(trade_docs, "doc_type = 'quote'", entries.selectExpr("quote_id AS doc_id"), "doc_id"),
+    )
+
+
+def order_balances(entries: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per order, its ledger rows and the different quotes that they name, with these quotes' lines and gross amount.
+
+    ``entries`` are ledger rows with their ``origin`` and whether they are ``purged``; ``quotes`` have their number of
+    ``lines`` and their ``gross``. An order is purged if all its entries are.
+    """
+    named = (
+        entries.where("order_id IS NOT NULL")
+        .groupBy("order_id", "quote_id")
+        .agg(F.expr("min(struct(purged, origin)) AS state"), F.expr("count_if(NOT purged) AS ledger_rows"))
+    )
+    return (
+        look_up(reusable(named), quotes.selectExpr("*", "true AS is_stored"), "quote_id", ["order_id"])
+        .groupBy("order_id")
+        .agg(
+            F.expr("min(state).origin AS origin"),
+            F.expr("min(state).purged AS purged"),
+            F.expr("sum(ledger_rows) AS ledger_rows"),
+            F.expr("count(is_stored) AS quotes_left"),
+            F.expr("zeroifnull(sum(lines)) AS lines_left"),
+            F.expr("CAST(zeroifnull(sum(gross)) AS DECIMAL(28,2)) AS gross_left"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbridge.operators import error_log
 from tillbridge.operators.keyed import narrowed, without
-from tillbridge.operators.ledger import ledger_of
+from tillbridge.operators.ledger import entries_of, ledger_of
 from tillbridge.operators.numbering import Numbering, highest
 from tillbridge.operators.order_audits import missed_orders
 from tillbridge.operators.orders import attach_latest_rate, new_orders, refused_requests, screen_requests
@@ -53,7 +53,9 @@ REJECTS = Table(
 )
 DAMAGED_LINES = Table("damaged_lines", "file STRING, line STRING", key="file")
 LAST_QUOTE = Table("last_quote", "quote_id BIGINT", replace=True)
-PURGED = Table("purged_orders", "order_id BIGINT, quote_id BIGINT, request_id BIGINT", key="order_id")
+
+# The ledger rows that have been purged. Those of the back office have a ``log_id``, their id in the sync log.
+PURGED = Table("purged_orders", "order_id BIGINT, quote_id BIGINT, request_id BIGINT, log_id BIGINT", key="order_id")
 QUARANTINE = Table("quarantine", REJECTS.schema, replace=True, format="json", partition_by=("stage",))
 
 REQUESTS = Table(
@@ -65,23 +67,33 @@ REQUESTS = Table(
 UNREADABLE_LINES = Table("unreadable_lines", "file STRING, line STRING", replace=True)
 
 
-def _last_quote_id(tables: Tables, out: OutputFolder) -> int:
-    """The highest quote id in use. Intake saves its own, and Parquet skips the documents up to that one."""
-    quotes = tables.read("trade_docs", {"doc_type": "quote"})
-    if not out.has(LEDGER):
+def last_quote_id(trade_docs: DataFrame, out: OutputFolder) -> int:
+    """The highest quote id ever in use. Intake and purges save it, and Parquet skips the documents up to that one."""
+    quotes = trade_docs.where("doc_type = 'quote'")
+    if not (out.has(LAST_QUOTE) or out.has(LEDGER)):
         return highest(quotes, "doc_id")
     own = highest(out.read(LAST_QUOTE), "quote_id") or highest(_entries(out), "quote_id")
     return highest(quotes.where(F.col("doc_id") > own), "doc_id", default=own)
 
 
 def _entries(out: OutputFolder) -> DataFrame:
-    """Every order that intake has ever stored. A purged one counts, or its old delivery would bring it back."""
-    purged = out.read(PURGED)
-    return out.read(LEDGER).select(purged.columns).union(purged)
+    """The quote and the request of every order that intake has ever stored, purged or not."""
+    return out.read(LEDGER).select("quote_id", "request_id").union(out.read(PURGED).select("quote_id", "request_id"))
+
 
+def current_ledger(log: DataFrame, out: OutputFolder) -> DataFrame:
+    """The ledger rows of the back office and of intake that have not been purged, in the columns of ``PURGED``."""
+    back_office = ledger_of(log).selectExpr("order_id", "quote_id", "id AS log_id")
+    if out.has(PURGED):
+        back_office = back_office.join(out.read(PURGED), ["order_id", "log_id"], "left_anti")
+    own = out.read(LEDGER).select("order_id", "quote_id", "request_id")
+    return own.unionByName(back_office, allowMissingColumns=True)
 
-def _stored_order_ids(tables: Tables, out: OutputFolder) -> DataFrame:
-    return ledger_of(tables.read("sync_log")).select("order_id").union(_entries(out).select("order_id"))
+
+def _recorded(requests: DataFrame, out: OutputFolder) -> DataFrame:
+    """Ids of requests that intake has stored or refused before, among them all such ones of the given requests."""
+    recorded = _entries(out).select("request_id").union(out.read(REJECTS).select("request_id"))
+    return narrowed(recorded, requests.select("request_id"))
 
 
 def _readable(deliveries: DataFrame, out: OutputFolder) -> tuple[DataFrame, dict[Table, DataFrame]]:
@@ -94,12 +106,18 @@ def _readable(deliveries: DataFrame, out: OutputFolder) -> tuple[DataFrame, dict
 
 
 def _unstored_orders(requests: DataFrame, tables: Tables, out: OutputFolder) -> DataFrame:
-    orders = new_orders(requests, narrowed(_stored_order_ids(tables, out), requests.select("order_id")))
-    return attach_latest_rate(orders, tables.read("exchange_rates"))
+    """The orders that the books lack. Only a request that intake has not seen before brings a purged one back."""
+    order_ids = requests.select("order_id")
+    if out.has(PURGED):
+        purged = narrowed(out.read(PURGED), order_ids)
+        of_purged = entries_of(valid_orders(requests).select("order_id", "request_id"), purged, ["request_id"])
+        requests = without(requests, of_purged.join(_recorded(requests, out), "request_id", "left_semi"), "request_id")
+    stored = narrowed(current_ledger(tables.read("sync_log"), out).select("order_id"), order_ids)
+    return attach_latest_rate(new_orders(requests, stored), tables.read("exchange_rates"))
 
 
 def _with_quote_ids(orders: DataFrame, tables: Tables, out: OutputFolder) -> Numbering:
-    return Numbering(orders, ["order_id"], "quote_id", after=_last_quote_id(tables, out))
+    return Numbering(orders, ["order_id"], "quote_id", after=last_quote_id(tables.read("trade_docs"), out))
 
 
 def _records(numbered: Numbering, tables: Tables, settings: IntakeSettings, now: datetime) -> dict[Table, DataFrame]:
@@ -127,19 +145,30 @@ def take_in_orders(
     the folder's error log. The deliveries may also be landed lines from ``read_webhook_lines``; those that cannot be
     read are then recorded in the same commit.
     """
+    with scratch_space(out.spark):
+        screen_and_store(deliveries, tables, settings, out, now, log_errors)
+
+
+def screen_and_store(
+    deliveries: DataFrame,
+    tables: Tables,
+    settings: IntakeSettings,
+    out: OutputFolder,
+    now: datetime,
+    log_errors: bool = False,
+) -> DataFrame:
+    """``take_in_orders`` inside the caller's ``scratch_space``. Returns the screened requests, for further steps."""
     for table in (QUOTES, QUOTE_LINES, LEDGER, REJECTS, DAMAGED_LINES):
         out.consolidate(table)
-    with scratch_space(out.spark):
-        deliveries, damaged = _readable(deliveries, out)
-        requests = materialize(screen_requests(deliveries, settings))
-        numbered = _with_quote_ids(_unstored_orders(requests, tables, out), tables, out)
-        recorded = _entries(out).select("request_id").union(out.read(REJECTS).select("request_id"))
-        refused = refused_requests(requests, numbered.rows())
-        rejects = without(refused, narrowed(recorded, requests.select("request_id")), "request_id")
-        written = _records(numbered, tables, settings, now) | {REJECTS: rejects} | damaged
-        if log_errors:
-            written[ERRORS] = error_log.refused_requests(rejects)
-        out.write_all(written)
+    deliveries, damaged = _readable(deliveries, out)
+    requests = materialize(screen_requests(deliveries, settings))
+    numbered = _with_quote_ids(_unstored_orders(requests, tables, out), tables, out)
+    rejects = without(refused_requests(requests, numbered.rows()), _recorded(requests, out), "request_id")
+    written = _records(numbered, tables, settings, now) | {REJECTS: rejects} | damaged
+    if log_errors:
+        written[ERRORS] = error_log.refused_requests(rejects)
+    out.write_all(written)
+    return requests
 
 
 def store_missed_orders(
@@ -149,7 +178,8 @@ def store_missed_orders(
     with scratch_space(out.spark):
         deliveries, damaged = _readable(deliveries, out)
         requests = screen_requests(deliveries, settings)
-        missed = missed_orders(tables.read("shop_calls"), requests, _stored_order_ids(tables, out), settings)
+        ever_stored = current_ledger(tables.read("sync_log"), out).unionByName(out.read(PURGED))
+        missed = missed_orders(tables.read("shop_calls"), requests, ever_stored, settings)
         sound = missed.where("verdict = 'ok'").selectExpr("*", "bigint(NULL) AS request_id")
         numbered = _with_quote_ids(attach_latest_rate(sound, tables.read("exchange_rates")), tables, out)
         out.write_all(_records(numbered, tables, settings, now) | damaged)

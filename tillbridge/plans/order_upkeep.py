@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbridge.operators.keyed import narrowed, reusable, without
-from tillbridge.operators.ledger import first_entries, ledger_of, merge_entries, purge
-from tillbridge.plans.order_intake import LEDGER, PURGED, QUOTE_LINES, QUOTES
+from tillbridge.operators.keyed import look_up, narrowed, reusable, without
+from tillbridge.operators.ledger import entries_of, first_entries, ledger_of, merge_entries, purge
+from tillbridge.plans.order_intake import LAST_QUOTE, LEDGER, PURGED, QUOTE_LINES, QUOTES, current_ledger, last_quote_id
 from tillbridge.schemas import TABLES
 from tillbridge.sources.database import OUTCOMES, Database
 from tillbridge.sources.output import OutputFolder, Table
@@ -36,22 +36,26 @@ def purge_orders(
     """Write the log and the trade documents without the orders, and return them as written.
 
     In the same commit, the orders leave the tables that intake has written to this folder. Only their ids stay, so
-    that no delivery stores them again.
+    that they are missing from every later copy too, no old delivery stores them again, and no quote id is used twice.
     """
     with scratch_space(out.spark), out.commit(whole=True) as commit:
-        kept_log, kept_docs = purge(log, trade_docs, orders)
-        own = _without_orders(orders, out) if out.has(LEDGER) else {}
-        commit.write_all({PURGED_LOG: kept_log, PURGED_DOCS: kept_docs, **own})
+        gone = materialize(_entries_to_purge(log, trade_docs, orders, out))
+        purged = out.read(PURGED).unionByName(gone)
+        last_id = out.spark.range(1).select(F.lit(last_quote_id(trade_docs, out)).alias("quote_id"))
+        kept_log, kept_docs = purge(log, trade_docs, purged)
+        written = {PURGED_LOG: kept_log, PURGED_DOCS: kept_docs, PURGED: purged, LAST_QUOTE: last_id}
+        if out.has(LEDGER) and not gone.isEmpty():
+            written |= {table: without(out.read(table), gone, table.key) for table in (QUOTES, QUOTE_LINES, LEDGER)}
+        commit.write_all(written)
     return out.read(PURGED_LOG), out.read(PURGED_DOCS)
 
 
-def _without_orders(orders: DataFrame, out: OutputFolder) -> dict[Table, DataFrame]:
-    purged = out.read(PURGED)
-    gone = materialize(out.read(LEDGER).join(orders.select("order_id").distinct(), "order_id").select(purged.columns))
-    if gone.isEmpty():
-        return {}
-    kept = {table: without(out.read(table), gone, "quote_id") for table in (QUOTES, QUOTE_LINES, LEDGER)}
-    return kept | {PURGED: purged.union(gone)}
+def _entries_to_purge(log: DataFrame, trade_docs: DataFrame, orders: DataFrame, out: OutputFolder) -> DataFrame:
+    """The orders' ledger rows. An id that names no quote becomes null, since a later quote may yet be given it."""
+    entries = reusable(entries_of(current_ledger(log, out), orders, ["log_id"]))
+    quote_ids = out.read(QUOTES).select("quote_id").union(trade_docs.where("doc_type = 'quote'").select("doc_id"))
+    stored = quote_ids.distinct().selectExpr("quote_id", "quote_id AS stored_id")
+    return look_up(entries, stored, "quote_id", ["log_id"]).drop("quote_id").withColumnRenamed("stored_id", "quote_id")
 
 
 def _unpublished(marks: DataFrame, out: OutputFolder) -> DataFrame:

@@ -1,7 +1,8 @@
 """The results of the change capture queries in DuckDB's SQL."""
 
 from tillbridge.queries.catalog_sql import CAPTURE_PRICE
-from tillbridge.queries.shared_sql import LINE_CATEGORIES, json_number, json_text
+from tillbridge.queries.shared_sql import FIRST_LISTINGS, LINE_CATEGORIES, json_number, json_text
+from tillbridge.queries.sync_sql import BACKFILL_NEW_PRODUCTS, CATEGORY_SYNC, INCREMENTAL_SYNC, PRODUCT_PATCHES
 
 
 def _writes(entity: str, differs: str, insert_op: str) -> str:
@@ -91,3 +92,19 @@ FROM links LEFT JOIN store_stock s USING (sku, store)
 WHERE written_stock IS DISTINCT FROM found_stock
    OR (new_row IS NULL) <> CASE WHEN next_image_id IS NULL THEN s.sku IS NULL ELSE next_row IS NULL END
 """
+
+# Each stage's statement runs over what the stage before has left, which takes the place of the table of that name.
+CATALOG_ROUND_TRIP = f"""
+WITH linked_categories AS MATERIALIZED ({CATEGORY_SYNC}),
+new_changes AS MATERIALIZED (WITH categories AS (FROM linked_categories) FROM ({CHANGE_CAPTURE})),
+whole_log AS MATERIALIZED (FROM sync_log UNION ALL BY NAME SELECT * EXCLUDE (image_id) FROM new_changes)
+FROM (
+    WITH sync_log AS (FROM whole_log)
+    SELECT synced.*, (SELECT count(*) FROM new_changes WHERE kind <> 10 AND item = synced.sku) AS captured,
+           coalesce(patched.remote_category_id::VARCHAR, created.remote_category_id::VARCHAR,
+                    array_to_string(list_transform(listed.categories, lambda entry: entry.id), ','), '') AS category_ids
+    FROM ({INCREMENTAL_SYNC}) synced
+    LEFT JOIN ({PRODUCT_PATCHES}) patched USING (sku)
+    LEFT JOIN ({BACKFILL_NEW_PRODUCTS}) created USING (sku)
+    LEFT JOIN ({FIRST_LISTINGS}) listed USING (sku))
+"""

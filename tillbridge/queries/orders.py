@@ -8,13 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbridge.codes import ORDER_STATUS_CODES, Endpoint
-from tillbridge.operators import ledger, order_audits, orders, quotes, webhooks
+from tillbridge.codes import ORDER_STATUS_CODES, Endpoint, Kind
+from tillbridge.operators import history, ledger, order_audits, orders, quotes, webhooks
 from tillbridge.operators.keyed import reusable
 from tillbridge.operators.numbering import highest, number_rows
 from tillbridge.plans import order_intake as intake
 from tillbridge.plans import order_upkeep
 from tillbridge.plans.copies import load_listing
+from tillbridge.plans.order_lifecycle import booked_orders, run_lifecycle
 from tillbridge.queries.trial import RUN_TIME, trial_folder
 from tillbridge.settings import WEB_CUSTOMER, IntakeSettings
 from tillbridge.sources.tables import ParquetTables, Tables
@@ -143,6 +144,16 @@ def purge_orders(spark: SparkSession, data_dir: str, order_ids: DataFrame | None
     return ledger.purge_report(before, order_upkeep.purge_orders(*before, order_ids, trial_folder(spark, "purge")))
 
 
+def order_lifecycle(
+    spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Take in the new orders and purge those that the shop has called off: what the books then hold of each order."""
+    settings = settings or IntakeSettings.from_environment()
+    tables, out = ParquetTables(spark, data_dir), trial_folder(spark, "order-lifecycle")
+    run_lifecycle(tables.read("webhook_deliveries"), tables, settings, out, now)
+    return booked_orders(out)
+
+
 def order_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on the shop's pages, and which of them have reached the back office."""
     tables = ParquetTables(spark, data_dir)
@@ -200,3 +211,12 @@ def daily_web_takings(spark: SparkSession, data_dir: str, settings: IntakeSettin
     """The new orders' totals per shop day and status."""
     settings = settings or IntakeSettings.from_environment()
     return order_audits.daily_takings(_orders_to_store(ParquetTables(spark, data_dir), settings), settings)
+
+
+def orders_against_history(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
+    """Each new order's lines beside the back office's price and stock at the moment of ordering."""
+    settings = settings or IntakeSettings.from_environment()
+    tables = ParquetTables(spark, data_dir)
+    log = tables.read("sync_log").where((F.col("kind") == Kind.PRICE) | (F.col("store") == settings.store))
+    periods = history.periods(history.value_changes(log))
+    return history.lines_against_history(_orders_to_store(tables, settings), periods, settings.store)

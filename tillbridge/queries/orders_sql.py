@@ -1,6 +1,6 @@
 """The results of the order queries in DuckDB's SQL, under the trial settings."""
 
-from tillbridge.queries.shared_sql import integer, json_if, net_and_tax, newest_entries, tidy
+from tillbridge.queries.shared_sql import VALUE_PERIODS, integer, json_if, net_and_tax, newest_entries, tidy
 from tillbridge.queries.trial import RUN_TIME
 from tillbridge.settings import IntakeSettings
 
@@ -263,3 +263,39 @@ SELECT shop_time::DATE AS order_day, status_code, count(*) AS order_count, sum(g
        sum(net)::DECIMAL(28,2) AS net, sum(tax)::DECIMAL(28,2) AS tax
 FROM stored GROUP BY order_day, status_code
 """
+
+ORDER_LIFECYCLE = f"""{_INTAKE},
+newest AS (
+    FROM parsed WHERE verdict = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, request_id DESC) = 1),
+books AS (
+    SELECT *, order_id IN (SELECT order_id FROM newest WHERE status IN ('cancelled', 'refunded', 'failed')) AS purged
+    FROM (SELECT sale_id AS order_id, quote_id, 'back_office' AS origin FROM ledger
+          UNION ALL SELECT order_id, quote_id, 'intake' FROM stored)),
+quotes AS (
+    SELECT doc_id AS quote_id, coalesce(len(doc_lines), 0) AS lines, gross FROM trade_docs WHERE doc_type = 'quote'
+    UNION ALL
+    SELECT quote_id, count(*), gross FROM stored JOIN ({QUOTE_LINES}) USING (order_id) GROUP BY quote_id, gross),
+remaining AS (FROM quotes ANTI JOIN (FROM books WHERE purged) USING (quote_id))
+SELECT order_id, origin, purged, sum(kept)::BIGINT AS ledger_rows, count(lines) AS quotes_left,
+       coalesce(sum(lines), 0)::BIGINT AS lines_left, coalesce(sum(gross), 0)::DECIMAL(28,2) AS gross_left
+FROM (SELECT *, count(*) FILTER (NOT purged) AS kept FROM books GROUP BY ALL) LEFT JOIN remaining USING (quote_id)
+GROUP BY order_id, origin, purged
+"""
+
+ORDERS_AGAINST_HISTORY = f"""{_INTAKE},
+periods AS MATERIALIZED ({VALUE_PERIODS}),
+lists AS (SELECT order_id, created_at, doc -> '$.line_items[*]' AS items FROM stored),
+lines AS (
+    SELECT order_id, position::INT AS line_no, item ->> 'sku' AS sku, created_at AS ordered_at,
+           (item ->> 'quantity')::DECIMAL(15,4) AS quantity, (item ->> 'price')::DECIMAL(18,6) AS charged_price
+    FROM (SELECT order_id, created_at, unnest(items) AS item, generate_subscripts(items, 1) AS position FROM lists))
+SELECT l.*, p.price AS list_price, s.stock,
+       round(quantity * (charged_price::DECIMAL(22,6) - p.price), 2)::DECIMAL(28,2) AS price_gap,
+       quantity > s.stock AS oversold
+FROM lines l
+LEFT JOIN (FROM periods WHERE kind = 9) p
+    ON p.sku = l.sku AND ordered_at >= p.valid_from AND ordered_at < coalesce(p.valid_to, 'infinity')
+LEFT JOIN (FROM periods WHERE kind = 8 AND store = '01') s
+    ON s.sku = l.sku AND ordered_at >= s.valid_from AND ordered_at < coalesce(s.valid_to, 'infinity')
+"""

@@ -94,3 +94,22 @@ LINE_CATEGORIES = """
 """
 
 PENDING = "SELECT * FROM sync_log WHERE kind IN (6, 8, 9, 10) AND synced_at IS NULL"
+
+# The periods in which each price and each stock level held.
+VALUE_PERIODS = f"""
+WITH changes AS (
+    SELECT id, item AS sku, kind, CASE WHEN kind = 8 THEN store END AS store, changed_at,
+           CASE WHEN kind = 9 THEN coalesce(try_cast(doc ->> 'precio' AS DECIMAL(18,2)), 0) END AS price,
+           CASE WHEN kind = 8 THEN coalesce(stock, 0) END AS stock
+    FROM (SELECT *, {json_if("payload", "OBJECT")} AS doc FROM sync_log)
+    WHERE {tidy("item")} <> '' AND (kind = 8 OR kind = 9 AND doc IS NOT NULL)),
+timed AS (SELECT *, max(changed_at) OVER (PARTITION BY sku, kind, store ORDER BY id) AS valid_from FROM changes),
+survivors AS (FROM timed QUALIFY id = max(id) OVER (PARTITION BY sku, kind, store, valid_from)),
+starts AS (
+    FROM survivors
+    QUALIFY coalesce(price, stock)
+        IS DISTINCT FROM lag(coalesce(price, stock)) OVER (PARTITION BY sku, kind, store ORDER BY id))
+SELECT id AS change_id, sku, kind, store, price, stock, valid_from,
+       lead(valid_from) OVER (PARTITION BY sku, kind, store ORDER BY id) AS valid_to
+FROM starts
+"""

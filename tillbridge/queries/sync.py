@@ -6,13 +6,26 @@ from pyspark.sql import functions as F
 from tillbridge.codes import SKU_KINDS, Kind
 from tillbridge.operators import answers, changes, log_statistics, patches, payloads, shop_audits
 from tillbridge.operators.entries import with_updated_fields
-from tillbridge.plans import log_upkeep, settle
+from tillbridge.plans import log_upkeep, round_trip, settle
+from tillbridge.plans.catalog_history import extend_history, read_history
 from tillbridge.plans.category_sync import prepare_upserts, sync_categories
 from tillbridge.plans.incremental_sync import IncrementalSync, synced_products
 from tillbridge.queries.trial import SYNC, trial_folder, trial_shop
 from tillbridge.settings import SyncSettings
 from tillbridge.sources.tables import ParquetTables, Tables
 
+_SYNCED_COLUMNS = (
+    "sku",
+    "IF(action = 'create', NULL, remote_id) AS remote_id",
+    "action",
+    "name",
+    "ean",
+    "short_description",
+    "low_stock_amount",
+    "regular_price",
+    "stock_quantity",
+)
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetTables(spark, data_dir).read("sync_log")
@@ -133,10 +146,24 @@ def incremental_sync(spark: SparkSession, data_dir: str, settings: SyncSettings
     tables = ParquetTables(spark, data_dir)
     sync = _sync(tables, settings)
     sync.run(tables.read("sync_log"))
-    fields = ("name", "ean", "short_description", "low_stock_amount", "regular_price", "stock_quantity")
-    return synced_products(sync.out, settings.store).selectExpr(
-        "sku", "IF(action = 'create', NULL, remote_id) AS remote_id", "action", *fields
-    )
+    return synced_products(sync.out, settings.store).selectExpr(*_SYNCED_COLUMNS)
+
+
+def catalog_round_trip(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:
+    """Link categories, capture the row images and sync: each changed SKU's shop product, with its categories."""
+    tables = ParquetTables(spark, data_dir)
+    sync = _sync(tables, settings)
+    round_trip.run_round_trip(sync, tables.read("row_images"))
+    products = round_trip.with_capture_counts(synced_products(sync.out, settings.store), sync.out)
+    category_ids = "concat_ws(',', CAST(category_ids AS ARRAY<STRING>)) AS category_ids"
+    return products.selectExpr(*_SYNCED_COLUMNS, "captured", category_ids)
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log into a lasting history: every price and stock level with the period in which it held."""
+    out = trial_folder(spark, "catalog-history")
+    extend_history(_log(spark, data_dir), out)
+    return read_history(out)
 
 
 def sync_until_settled(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:

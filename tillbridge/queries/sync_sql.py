@@ -4,6 +4,7 @@ from tillbridge.queries.shared_sql import (
     CALL_RESULTS,
     FIRST_LISTINGS,
     PENDING,
+    VALUE_PERIODS,
     first_price,
     integer,
     json_if,
@@ -238,3 +239,5 @@ SELECT item AS sku, count(*) AS estimated_changes, (sum(count(*)) OVER ())::BIGI
 FROM sync_log WHERE kind IN (6, 8, 9) AND {tidy("item")} <> ''
 GROUP BY item QUALIFY estimated_changes * 1000 > total_changes
 """
+
+CATALOG_HISTORY = VALUE_PERIODS

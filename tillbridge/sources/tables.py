@@ -99,7 +99,7 @@ class JdbcTables(Tables):
     def __init__(self, spark: SparkSession, url: str, tables: Mapping[str, DatabaseTable], **options: object):
         super().__init__(spark)
         self.tables = dict(tables)
-        self._options = {"url": url, "preferTimestampNTZ": True, "fetchsize": 10_000, **options}
+        self.options = {"url": url, "preferTimestampNTZ": True, "fetchsize": 10_000, **options}
         for name in self.tables:
             declared_schema(name)
 
@@ -110,12 +110,36 @@ class JdbcTables(Tables):
         except AnalysisException as problem:
             raise ValueError(f"table {name}: {problem.getMessage()}") from None
 
+    def connect(self):
+        """A JDBC connection of the driver's own, which commits each statement. The caller closes it."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for option, value in self.options.items():
+            if option not in ("url", "driver", "preferTimestampNTZ", "fetchsize"):
+                properties.setProperty(option, str(value))
+        return java.sql.DriverManager.getConnection(self.options["url"], properties)
+
+    def quoted(self, identifier: str) -> str:
+        """A column name as this database's SQL writes it."""
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.options["url"]).quoteIdentifier(identifier)
+
+    def stored_column(self, name: str, column: str) -> str:
+        """The database's own name for a declared column, quoted."""
+        stored = {own.lower(): own for own in self._stored(name).columns}
+        source = self.tables[name].columns.get(column, column)
+        require(source and source.lower() in stored, f"table {name}: the database has no column for {column}")
+        return self.quoted(stored[source.lower()])
+
+    def _stored(self, name: str) -> DataFrame:
+        require(name in self.tables, f"no database table is set for {name!r}")
+        table = self.tables[name]
+        return self.spark.read.load(format="jdbc", **{**self.options, **table.options, "dbtable": table.name})
+
     def _renamed(self, name: str) -> DataFrame:
         """The table under the declared column names, in the database's own types."""
         declared = StructType.fromDDL(declared_schema(name))
-        require(name in self.tables, f"no database table is set for {name!r}")
-        table = self.tables[name]
-        rows = self.spark.read.load(format="jdbc", **{**self._options, **table.options, "dbtable": table.name})
+        rows, table = self._stored(name), self.tables[name]
         sources = {column: table.columns.get(column, column) for column in declared.names}
         return rows.select([(rows[source] if source else F.lit(None)).alias(own) for own, source in sources.items()])
 
