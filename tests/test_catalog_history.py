@@ -51,8 +51,9 @@ def test_a_line_meets_the_period_that_holds_its_moment_and_its_gap_is_rounded_on
     item = {"sku": "1", "quantity": 2, "price": 2.5}
     # This line's exact gap is 0.0049999999, which would become a cent if it were rounded in two steps.
     close = {"sku": "1", "quantity": "4999.9999", "price": "3.000001"}
-    orders = frame(spark, ORDERS, [(1, at(9), [item]), (2, at(10), [item]), (3, at(20), [item, close, {"quantity": 1}])])
-    lines = lines_against_history(orders, periods(value_changes(frame(spark, "sync_log", log))), "01")
+    orders = [(1, at(9), [item]), (2, at(10), [item]), (3, at(20), [item, close, {"quantity": 1}])]
+    history = periods(value_changes(frame(spark, "sync_log", log)))
+    lines = lines_against_history(frame(spark, ORDERS, orders), history, "01")
     assert values(lines, "order_id", "line_no", "list_price", "stock", "price_gap", "oversold") == [
         (1, 1, None, None, None, None),
         (2, 1, 2, None, 1, None),

@@ -15,7 +15,7 @@ from tillbridge.operators.keyed import narrowed, without
 from tillbridge.operators.ledger import entries_of, ledger_of
 from tillbridge.operators.numbering import Numbering, highest
 from tillbridge.operators.order_audits import missed_orders
-from tillbridge.operators.orders import attach_latest_rate, new_orders, refused_requests, screen_requests
+from tillbridge.operators.orders import attach_latest_rate, new_orders, refused_requests, screen_requests, valid_orders
 from tillbridge.operators.quotes import ledger_rows, quote_headers, quote_lines
 from tillbridge.operators.webhooks import with_body_digest, with_headers
 from tillbridge.plans.error_log import ERRORS

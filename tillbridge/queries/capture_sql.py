@@ -1,8 +1,8 @@
 """The results of the change capture queries in DuckDB's SQL."""
 
 from tillbridge.queries.catalog_sql import CAPTURE_PRICE
-from tillbridge.queries.shared_sql import FIRST_LISTINGS, LINE_CATEGORIES, json_number, json_text
-from tillbridge.queries.sync_sql import BACKFILL_NEW_PRODUCTS, CATEGORY_SYNC, INCREMENTAL_SYNC, PRODUCT_PATCHES
+from tillbridge.queries.shared_sql import FIRST_LISTINGS, LINE_CATEGORIES, integer, json_if, json_number, json_text
+from tillbridge.queries.sync_sql import BACKFILL_NEW_PRODUCTS, CATEGORY_SYNC, INCREMENTAL_SYNC
 
 
 def _writes(entity: str, differs: str, insert_op: str) -> str:
@@ -99,12 +99,16 @@ WITH linked_categories AS MATERIALIZED ({CATEGORY_SYNC}),
 new_changes AS MATERIALIZED (WITH categories AS (FROM linked_categories) FROM ({CHANGE_CAPTURE})),
 whole_log AS MATERIALIZED (FROM sync_log UNION ALL BY NAME SELECT * EXCLUDE (image_id) FROM new_changes)
 FROM (
-    WITH sync_log AS (FROM whole_log)
+    WITH sync_log AS (FROM whole_log),
+    applied AS (
+        SELECT item AS sku, nullif({integer("doc", "woocommerce_id_cat")}, 0) AS category
+        FROM (SELECT *, {json_if("payload", "OBJECT")} AS doc FROM sync_log WHERE kind = 6 AND synced_at IS NULL)
+        WHERE doc IS NOT NULL QUALIFY id = max(id) OVER (PARTITION BY item)),
+    lists AS (
+        SELECT sku, list_transform(categories, lambda entry: entry.id) AS ids FROM ({FIRST_LISTINGS})
+        UNION ALL SELECT sku, [remote_category_id] FROM ({BACKFILL_NEW_PRODUCTS}))
     SELECT synced.*, (SELECT count(*) FROM new_changes WHERE kind <> 10 AND item = synced.sku) AS captured,
-           coalesce(patched.remote_category_id::VARCHAR, created.remote_category_id::VARCHAR,
-                    array_to_string(list_transform(listed.categories, lambda entry: entry.id), ','), '') AS category_ids
-    FROM ({INCREMENTAL_SYNC}) synced
-    LEFT JOIN ({PRODUCT_PATCHES}) patched USING (sku)
-    LEFT JOIN ({BACKFILL_NEW_PRODUCTS}) created USING (sku)
-    LEFT JOIN ({FIRST_LISTINGS}) listed USING (sku))
+           CASE WHEN category IS NULL OR list_contains(ids, category) THEN coalesce(array_to_string(ids, ','), '')
+                ELSE category::VARCHAR END AS category_ids
+    FROM ({INCREMENTAL_SYNC}) synced LEFT JOIN applied USING (sku) LEFT JOIN lists USING (sku))
 """
