@@ -36,7 +36,8 @@ def purge_orders(
     """Write the log and the trade documents without the orders, and return them as written.
 
     In the same commit, the orders leave the tables that intake has written to this folder. Only their ids stay, so
-    that they are missing from every later copy too, no old delivery stores them again, and no quote id is used twice.
+    that they are missing from every later copy too, no request that intake has seen stores them again, and no quote id
+    is used twice.
     """
     with scratch_space(out.spark), out.commit(whole=True) as commit:
         gone = materialize(_entries_to_purge(log, trade_docs, orders, out))
