@@ -37,7 +37,8 @@ def look_around(
     Both mappings give a new column's name and an expression. ``highest_before`` takes its highest value among the
     earlier rows, and ``following`` its value, which must not be null, in the next row. Without such a row it is null.
     """
-    part = Window.partitionBy("series", "slice").orderBy(order)
+    # ``at_edge`` divides no part. As a key, it lets a later call's summaries skip the other rows before this window.
+    part = Window.partitionBy("series", "slice", "at_edge").orderBy(order)
     parts = Window.partitionBy("series").orderBy("slice")
     summaries, carried, added = [], [], {}
     for name, value in (highest_before or {}).items():
