@@ -102,3 +102,36 @@ def test_every_long_exact_repeat_of_the_sample_corpus_is_cut_and_nothing_unrelat
         cut = {place for part in found[doc_id].passages for place in range(part.start, part.end)}
         assert repeated[50] <= cut and (repeated[12] or not cut)
         assert words_of(found[doc_id].text) == [word for place, word in enumerate(words) if place not in cut]
+
+
+def test_an_exact_repeat_is_cut_although_earlier_documents_hold_most_of_it(spark, as_if_large):
+    texts, expected = [], []
+    for case in range(12):
+        passage = prose(f"quoted {case}", 51)
+        # In every other case, the two short quotes are the first holders of all the passage's seeds.
+        quotes = [passage[:49], passage[2:] if case % 2 else []]
+        for part in (*quotes, passage, passage):
+            texts.append([*own(f"before{len(texts)}"), *part, *own(f"after{len(texts)}")])
+        expected.append((51, " ".join(texts[-1][:30] + texts[-1][81:])))
+    found = sorted(find_repeated_passages(documents(spark, map(" ".join, texts))).collect())
+    assert [(row.removed_words, row.text) for row in found[3::4]] == expected
+    assert not any(row.removed_words for row in found[0::4] + found[1::4] + found[2::8])
+    assert all(list(map(tuple, row.passages)) == [(30, 81, row.doc_id - 1, 30, 81, 0)] for row in found[3::8])
+
+
+def test_every_exact_repeat_among_overlapping_quotes_and_periodic_texts_is_cut(spark):
+    pick, origins = random.Random(5), [prose(f"origin {number}", 75) for number in range(30)]
+    texts = [["la"] * 55, ["la"] * 400, own("verse", 7) * 9, own("verse", 7) * 60]
+    for number in range(300):
+        length = pick.randint(40, 49 if number < 60 else 60)
+        start = pick.randint(0, 75 - length)
+        texts.append([*own(f"a{number}", pick.randint(0, 3)), *pick.choice(origins)[start : start + length]])
+    earlier = set()
+    for words, row in zip(texts, sorted(find_repeated_passages(documents(spark, map(" ".join, texts))).collect())):
+        windows = [tuple(words[start : start + 50]) for start in range(len(words) - 49)]
+        repeated = {start + step for start, window in enumerate(windows) if window in earlier for step in range(50)}
+        assert repeated <= {place for part in row.passages for place in range(part.start, part.end)}
+        for part in row.passages:
+            source = texts[part.source_doc_id][part.source_start : part.source_end]
+            assert part.source_doc_id < row.doc_id and (part.edits or source == words[part.start : part.end])
+        earlier.update(windows)

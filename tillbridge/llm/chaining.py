@@ -47,6 +47,11 @@ def _sliding(pick: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
+def window_minima(values: np.ndarray, window: int) -> np.ndarray:
+    """For each place, the smallest of the ``window`` values from there on, or zero where there are fewer."""
+    return _sliding(np.minimum, np.concatenate([values, np.zeros(window - 1, values.dtype)]), window)
+
+
 def winnow(hashes: np.ndarray, remaining: np.ndarray, window: int) -> np.ndarray:
     """The places of the hashes that are the smallest of some window of their text (Schleimer et al., 2003).
 
@@ -54,7 +59,7 @@ def winnow(hashes: np.ndarray, remaining: np.ndarray, window: int) -> np.ndarray
     in it, whatever surrounds it.
     """
     padding = np.zeros(window - 1, np.uint64)
-    smallest = np.where(remaining >= window, _sliding(np.minimum, np.concatenate([hashes, padding]), window), 0)
+    smallest = np.where(remaining >= window, window_minima(hashes, window), 0)
     return np.flatnonzero(_sliding(np.maximum, np.concatenate([padding, smallest]), window) == hashes)
 
 

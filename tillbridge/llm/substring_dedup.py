@@ -5,6 +5,9 @@
    gives a million matches and no pairs, and a document has at most one match per seed.
 3. A document's matches with each earlier document are chained.
 4. Each chain is aligned with the excerpt of the earlier document that it points to.
+5. The first holder of a seed may have only a part of the passage. So wherever seeds match and the alignments leave
+   words uncut, each phrase (a run of as many words as the shortest passage) is joined with its own first holder.
+   This finds every exact repeat, again without pairs.
 """
 
 import itertools
@@ -18,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbridge.llm.chaining import Run, align_chain, collinear_chains, diagonal_runs, winnow
+from tillbridge.llm.chaining import Run, align_chain, collinear_chains, diagonal_runs, window_minima, winnow
 from tillbridge.llm.corpus import Columns, arrow_schema, map_texts, per_text, with_keys
-from tillbridge.llm.texts import GOLDEN, Texts, as_list, places_within, sliced, window_hashes
-from tillbridge.operators.keyed import look_up, sparse_join
+from tillbridge.llm.texts import GOLDEN, Texts, as_list, group_equal, places_within, sliced, window_hashes
+from tillbridge.operators.keyed import first_per_key, look_up, sparse_join
 from tillbridge.settings import require
 from tillbridge.sources.workspace import materialize
 
@@ -31,9 +34,12 @@ _WORD_BYTES = 4
 # An alignment may reach this many words beyond the outermost seeds of its chain.
 _REACH = 100
 
+_SEED = "seed BIGINT, key BIGINT, x INT, is_first BOOLEAN"
 _CHAIN = "key BIGINT, source BIGINT, y BIGINT, words BIGINT, runs BINARY"
 _PASSAGES = """ARRAY<STRUCT<
     start: BIGINT, end: BIGINT, source_doc_id: BIGINT, source_start: BIGINT, source_end: BIGINT, edits: BIGINT>>"""
+_ALIGNED = f"key BIGINT, passages {_PASSAGES}, uncut ARRAY<STRUCT<phrase: BIGINT, seed: BIGINT, x: BIGINT>>"
+_PHRASE = "phrase BIGINT, source BIGINT, source_doc_id BIGINT, y BIGINT"
 
 
 @dataclass(frozen=True)
@@ -88,10 +94,8 @@ def _seeds(repeats: Repeats, chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _matches(documents: DataFrame, repeats: Repeats) -> DataFrame:
+def _matches(seeds: DataFrame) -> DataFrame:
     """Per ``key``, the ``matches`` of its seeds with their first occurrences in earlier documents."""
-    schema = "seed BIGINT, key BIGINT, x INT, is_first BOOLEAN"
-    seeds = materialize(map_texts(documents.select("key", "text"), partial(_seeds, repeats), schema))
     firsts = (
         seeds.where("is_first")
         .groupBy("seed")
@@ -126,10 +130,10 @@ def _word_hashes(chunk: pa.RecordBatch) -> Columns:
     return {"source": chunk["key"], "source_doc_id": chunk["doc_id"], "hashes": hashes}
 
 
-def _chains_with_excerpts(documents: DataFrame, repeats: Repeats) -> DataFrame:
+def _chains_with_excerpts(documents: DataFrame, seeds: DataFrame, repeats: Repeats) -> DataFrame:
     """Per ``key``, its ``chains``, each with the hashes of the source's words around it."""
     chain = partial(_chain, repeats, arrow_schema(_CHAIN))
-    chains = materialize(_matches(documents, repeats).mapInArrow(chain, _CHAIN))
+    chains = materialize(_matches(seeds).mapInArrow(chain, _CHAIN))
     wanted = chains.selectExpr("source AS key").distinct()
     sources = sparse_join(documents.select("key", "doc_id", "text"), wanted, "key", "left_semi")
     hashes = map_texts(sources, _word_hashes, "source BIGINT, source_doc_id BIGINT, hashes BINARY")
@@ -175,15 +179,94 @@ def _stretches(passages: list[dict], min_words: int) -> list[list[dict]]:
     return [stretch for stretch in stretches if stretch[-1]["end"] - stretch[0]["start"] >= min_words]
 
 
-def _cut(repeats: Repeats, column: pa.Array, chains: pa.Array) -> Columns:
-    """Align each text's chains and cut out what is repeated. ``text`` stays null where nothing is cut."""
+def _align(repeats: Repeats, chunk: pa.RecordBatch) -> Columns:
+    """Per text that may lose words, its aligned ``passages``, and the ``uncut`` phrases that may still be repeats."""
+    texts = Texts(chunk["text"])
+    words = texts.words()
+    hashes = texts.hashes(words)
+    passages, is_matched, is_cut = [], np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+    for (first, last), chains in zip(itertools.pairwise(words.bounds), chunk["chains"]):
+        found, own = [], hashes[first:last].astype(np.uint32)
+        for chain in chains.as_py():
+            found.extend(_aligned(repeats, own, chain))
+            for x, _, span in np.frombuffer(chain["runs"], "<i4").reshape(-1, 3).tolist():
+                is_matched[first + x : first + x + span + 1] = True
+        for stretch in _stretches(found, repeats.min_words):
+            is_cut[first + stretch[0]["start"] : first + stretch[-1]["end"]] = True
+        passages.append(found)
+
+    # An earlier holder of a phrase picks the same seed in each of the phrase's windows, so all these have matched.
+    runs = window_hashes(hashes, repeats.seed_words)
+    seeds, windows = window_minima(runs, repeats.window), repeats.min_words - repeats.seed_words - repeats.window + 2
+    may_repeat = window_minima(np.isin(seeds, runs[is_matched]), windows) & (words.remaining() >= repeats.min_words)
+    is_uncut = may_repeat & ~window_minima(is_cut, repeats.min_words)
+    places = np.flatnonzero(is_uncut)
+    phrases = {
+        "phrase": window_hashes(hashes, repeats.min_words)[places].view(np.int64),
+        "seed": seeds[places].view(np.int64),
+        "x": places - words.bounds[words.owners[places]],
+    }
+    offsets = np.searchsorted(places, words.bounds).astype(np.int32)
+    kept = np.flatnonzero(words.totals(is_cut | is_uncut))
+    return {
+        "key": chunk["key"].take(kept),
+        "passages": [passages[number] for number in kept],
+        "uncut": pa.ListArray.from_arrays(offsets, pa.record_batch(phrases).to_struct_array()).take(kept),
+    }
+
+
+def _phrases(repeats: Repeats, chunk: pa.RecordBatch) -> Columns:
+    """Each text's distinct phrases whose first seed is among the wanted ``seeds``, with their first places."""
+    texts = Texts(chunk["text"])
+    words = texts.words()
+    hashes = texts.hashes(words)
+    seeds = window_minima(window_hashes(hashes, repeats.seed_words), repeats.window).view(np.int64)
+    is_wanted = np.isin(seeds, chunk["seeds"].flatten().to_numpy())
+    places = np.flatnonzero(is_wanted & (words.remaining() >= repeats.min_words))
+    phrases, owners = window_hashes(hashes, repeats.min_words)[places], words.owners[places]
+    first = group_equal(phrases, owners)[1]
+    return {
+        "phrase": phrases[first].view(np.int64),
+        "source": chunk["key"].take(owners[first]),
+        "source_doc_id": chunk["doc_id"].take(owners[first]),
+        "y": (places - words.bounds[owners])[first],
+    }
+
+
+def _repeated_phrases(documents: DataFrame, seeds: DataFrame, aligned: DataFrame, repeats: Repeats) -> DataFrame:
+    """Per ``key``, those of its uncut ``phrases`` that an earlier document holds, each with its first occurrence."""
+    uncut = aligned.select("key", F.inline("uncut"))
+    held = sparse_join(seeds.where("is_first"), uncut.select("seed").distinct(), "seed", "left_semi")
+    wanted = held.groupBy("key").agg(F.collect_list("seed").alias("seeds"))
+    holders = sparse_join(documents.select("key", "doc_id", "text"), wanted, "key")
+    firsts = first_per_key(map_texts(holders, partial(_phrases, repeats), _PHRASE), ["phrase"], ["source"])
+    matches = look_up(uncut.drop("seed"), firsts, "phrase", ["key", "x"], "inner").where("source < key")
+    return matches.groupBy("key").agg(F.collect_list(F.struct("source", "source_doc_id", "x", "y")).alias("phrases"))
+
+
+def _exact_passages(phrases: list[dict], min_words: int) -> Iterator[dict]:
+    """Repeated phrases as passages. Those that overlap or touch alike in both documents make one."""
+    ordered = sorted(phrases, key=itemgetter("source", "x"))
+    for (_, source_doc_id), own in itertools.groupby(ordered, itemgetter("source", "source_doc_id")):
+        for x, y, span in diagonal_runs([(phrase["x"], phrase["y"]) for phrase in own], min_words):
+            yield {
+                "start": x,
+                "end": x + span + min_words,
+                "source_doc_id": source_doc_id,
+                "source_start": y,
+                "source_end": y + span + min_words,
+                "edits": 0,
+            }
+
+
+def _cut(repeats: Repeats, column: pa.Array, passages: pa.Array, phrases: pa.Array) -> Columns:
+    """Cut each text's aligned passages and repeated phrases out of it. ``text`` stays null where nothing is cut."""
     texts = Texts(column)
     words = texts.words()
-    hashes = texts.hashes(words).astype(np.uint32)
     result = {"text": [None] * len(texts), "removed_words": [0] * len(texts), "passages": [[]] * len(texts)}
-    for number in np.flatnonzero(chains.is_valid()):
+    for number in np.flatnonzero(passages.is_valid()):
         first, last = words.bounds[number : number + 2]
-        found = [part for chain in chains[number].as_py() for part in _aligned(repeats, hashes[first:last], chain)]
+        found = [*passages[number].as_py(), *_exact_passages(phrases[number].as_py() or [], repeats.min_words)]
         if not (stretches := _stretches(found, repeats.min_words)):
             continue
         word_starts = np.append(words.starts[first:last], texts.bounds[number + 1] - 1)
@@ -198,10 +281,15 @@ def _cut(repeats: Repeats, column: pa.Array, chains: pa.Array) -> Columns:
 
 def _with_cuts(docs: DataFrame, repeats: Repeats) -> DataFrame:
     documents = with_keys(docs)
-    chained = sparse_join(documents.select("key", "row"), _chains_with_excerpts(documents, repeats), "key", "left")
-    text = F.when(F.col("chains").isNotNull(), F.make_valid_utf8("row.text"))
+    texts = documents.select("key", "text")
+    seeds = materialize(map_texts(texts, partial(_seeds, repeats), _SEED))
+    chained = sparse_join(texts, _chains_with_excerpts(documents, seeds, repeats), "key")
+    aligned = materialize(map_texts(chained, partial(_align, repeats), _ALIGNED))
+    found = aligned.drop("uncut").join(_repeated_phrases(documents, seeds, aligned, repeats), "key", "left")
+    rows = sparse_join(documents.select("key", "row"), found, "key", "left")
+    text = F.when(F.col("passages").isNotNull(), F.make_valid_utf8("row.text"))
     schema = f"text STRING, removed_words BIGINT, passages {_PASSAGES}"
-    return chained.select("row", per_text(partial(_cut, repeats), schema, text, "chains").alias("cut"))
+    return rows.select("row", per_text(partial(_cut, repeats), schema, text, "passages", "phrases").alias("cut"))
 
 
 def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
