@@ -29,6 +29,31 @@ def test_toxic_documents_that_nobody_confirmed_are_found(spark):
     assert values(score_toxicity(documents(spark, new), model).where("score >= 0.7"), "doc_id") == [0, 1]
 
 
+def flagged(spark, texts, toxic):
+    """The documents that score high when every fourth toxic one is confirmed."""
+    docs = documents(spark, map(" ".join, texts))
+    model = train_toxicity_model(docs, ids(spark, *toxic[::4]), len(toxic) / len(texts))
+    return values(score_toxicity(docs, model).where("score >= 0.7"), "doc_id")
+
+
+@pytest.mark.parametrize("toxic", [800, 1800])
+def test_toxic_documents_are_found_when_they_are_a_third_or_most_of_all(spark, toxic):
+    texts = [prose(number, 40) + [INSULTS[number % 3]] * (number < toxic) for number in range(2400)]
+    assert flagged(spark, texts, range(toxic)) == list(range(toxic))
+
+
+@pytest.mark.parametrize("length", [40, 20_000])
+def test_many_copies_of_one_toxic_text_do_not_hide_the_other_toxic_documents(spark, length):
+    others = [prose(number, 40) + [INSULTS[number % 3]] * (number < 400) for number in range(1600)]
+    texts = [[*prose("copied", length), INSULTS[0]]] * 800 + others
+    assert flagged(spark, texts, range(1200)) == list(range(1200))
+
+
+def test_a_much_copied_toxic_text_is_found_although_no_other_has_its_insult(spark):
+    texts = [[*prose("copied", 40), INSULTS[0]]] * 400 + [prose(number, 40) for number in range(800)]
+    assert flagged(spark, texts, range(400)) == list(range(400))
+
+
 def test_a_model_that_could_learn_every_row_by_heart_keeps_its_risk_from_going_negative():
     confirmed, unlabelled = (Examples(np.arange(count), np.arange(count), count) for count in (10, 500))
     parameters = minimise_risk(confirmed, unlabelled, 500, 0.2, Training())

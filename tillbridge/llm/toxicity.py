@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbridge.llm.boosted_trees import sigmoid
@@ -27,15 +27,18 @@ from tillbridge.sources.workspace import materialize
 # A word's beginning, in bytes. It lets the forms of a word share what is learned about any of them.
 _STEM_BYTES = 5
 
+# A text that is confirmed again and again is known by this many of its rarest cues, even if no other text has them.
+_MARKS = 8
+
 
 @dataclass(frozen=True)
 class Training:
     """How the model is fitted.
 
     Cues are counted in all documents. The model uses at most ``max_cues`` of those that are at least ``min_lift`` times
-    as common in confirmed documents. The more of these there are, the more cues get a chance to look telling, so a
-    cue's log-likelihood ratio must exceed the logarithm of their number by ``evidence_margin``. The weights are fitted
-    on at most ``max_rows`` confirmed documents and as many unlabelled ones.
+    as common in confirmed documents as in clean text. The more documents are confirmed, the more cues get a chance to
+    look telling, so a cue's log-likelihood ratio must exceed the logarithm of their number by ``evidence_margin``. The
+    weights are fitted on at most ``max_rows`` confirmed documents and as many unlabelled ones.
     """
 
     max_cues: int = 4096
@@ -53,11 +56,15 @@ class Training:
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix of zeros and ones: the ``rows`` and ``columns`` of the ones, and the ``count`` of all rows."""
+    """A sparse matrix of zeros and ones: the ``rows`` and ``columns`` of the ones, and the ``count`` of all rows.
+
+    ``copies`` says for how many documents each row stands, if not for one.
+    """
 
     rows: np.ndarray
     columns: np.ndarray
     count: int
+    copies: np.ndarray | None = None
 
     def margins(self, parameters: np.ndarray) -> np.ndarray:
         """The linear model's output per row. The last parameter is the bias."""
@@ -66,8 +73,9 @@ class Examples:
     def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score, which is also the sigmoid loss if all rows are clean, and its gradient."""
         scores = sigmoid(self.margins(parameters))
-        slopes = scores * (1 - scores) / self.count
-        return scores.mean(), np.append(np.bincount(self.columns, slopes[self.rows], len(parameters) - 1), slopes.sum())
+        shares = scores / self.count if self.copies is None else scores * self.copies / self.copies.sum()
+        slopes = shares * (1 - scores)
+        return shares.sum(), np.append(np.bincount(self.columns, slopes[self.rows], len(parameters) - 1), slopes.sum())
 
 
 @dataclass(frozen=True)
@@ -124,21 +132,58 @@ def _count_cues(chunk: pa.RecordBatch) -> Columns:
     return dict(zip(("cue", "documents"), np.unique(_cues(chunk["text"])[0], return_counts=True)))
 
 
-def _telling_cues(confirmed: DataFrame, unlabelled: DataFrame, training: Training) -> np.ndarray:
-    """The cues that are clearly more common in the confirmed documents, by a Poisson likelihood ratio."""
+def _list_cues(chunk: pa.RecordBatch) -> Columns:
+    cues, owners = _cues(chunk["text"])
+    return {"cue": cues, "digest": chunk["digest"].take(owners), "copies": chunk["copies"].take(owners)}
+
+
+def _cue_counts(confirmed: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """Per ``cue`` of the confirmed texts, in how many of these it is ``found``, and in how many texts ``anywhere``."""
 
     def documents_per_cue(texts: DataFrame, name: str) -> DataFrame:
         counts = map_texts(texts.select("text"), _count_cues, "cue BIGINT, documents BIGINT")
         return counts.groupBy("cue").agg(F.sum("documents").alias(name))
 
-    count = confirmed.count()
-    ratio, min_evidence = count / max(unlabelled.count(), 1), math.log1p(count) + training.evidence_margin
+    return documents_per_cue(confirmed, "found").join(documents_per_cue(unlabelled, "anywhere"), "cue")
+
+
+def _telling_cues(counts: DataFrame, count: int, total: int, prior: float, min_lift: float) -> DataFrame:
+    """The cues that are clearly more common in the ``count`` confirmed texts than in the clean ones of the ``total``.
+
+    A cue's rate in clean text is its rate in all texts less the part that the toxic ones contribute. The ``evidence``
+    that it is no chance find is a binomial likelihood ratio, which also holds for cues that most texts have.
+    """
+    toxic, overall = F.col("found") / count, F.col("anywhere") / total
+    clean = (overall - prior * toxic) / (1 - prior)
+    lacking = F.when(toxic < 1, (1 - toxic) * (F.log1p(-toxic) - F.log1p(-overall))).otherwise(0)
+    evidence = count * (toxic * F.ln(toxic / overall) + lacking)
+    return counts.where(toxic >= min_lift * clean).select("cue", evidence.alias("evidence"))
+
+
+def _marks(copied: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rarest cues of each copied text, with the number of its confirmed copies as their ``evidence``."""
+    cues = map_texts(copied, _list_cues, "cue BIGINT, digest BIGINT, copies BIGINT").join(counts, "cue")
+    ranked = cues.withColumn("rank", F.row_number().over(Window.partitionBy("digest").orderBy("anywhere", "cue")))
+    return ranked.where(F.col("rank") <= _MARKS).selectExpr("cue", "double(copies) AS evidence")
+
+
+def _choose_cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> np.ndarray:
+    """The model's cues. A text that is confirmed several times counts once, or all its words would look telling."""
+    digest = F.xxhash64("text").alias("digest")
+    distinct = materialize(confirmed.groupBy(digest, "text").agg(F.count("*").alias("copies")))
+    copied = distinct.where("copies > 1")
+    others = sparse_join(unlabelled.select(digest, "text"), copied.select("digest"), "digest", "left_anti")
+    texts = others.select("text").union(copied.select("text"))
+    count, total = distinct.count(), max(texts.count(), 1)
+    # Only toxic documents were left out, so the number of clean ones stays the same.
+    share = max(1 - (1 - prior) * max(unlabelled.count(), 1) / total, 0.0)
+    counts = materialize(_cue_counts(distinct, texts))
     chosen = (
-        documents_per_cue(confirmed, "found")
-        .join(documents_per_cue(unlabelled, "anywhere"), "cue", "left")
-        .withColumn("expected", F.coalesce("anywhere", F.lit(1)) * ratio)
-        .withColumn("evidence", F.expr("found * ln(found / expected) - found + expected"))
-        .where(f"found >= {training.min_lift} * expected AND evidence >= {min_evidence}")
+        _telling_cues(counts, count, total, share, training.min_lift)
+        .union(_marks(copied, counts))
+        .where(F.col("evidence") >= math.log1p(count) + training.evidence_margin)
+        .groupBy("cue")
+        .agg(F.max("evidence").alias("evidence"))
         .orderBy(F.desc("evidence"), "cue")
         .limit(training.max_cues)
     )
@@ -152,9 +197,15 @@ def _describe(cues: np.ndarray, chunk: pa.RecordBatch) -> Columns:
 
 
 def _sample(texts: DataFrame, cues: np.ndarray, limit: int) -> Examples:
-    described = materialize(map_texts(texts, partial(_describe, cues), "doc_id BIGINT, cues ARRAY<INT>"))
-    lists = bounded_sample(described, limit)["cues"].combine_chunks()
-    return Examples(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), len(lists))
+    """At most ``limit`` of the texts. Those with the same cues share a row, so copies take no memory of their own."""
+    described = map_texts(texts, partial(_describe, cues), "doc_id BIGINT, cues ARRAY<INT>")
+    described = materialize(described.withColumn("pattern", F.xxhash64("cues")))
+    drawn = bounded_sample(described.drop("cues"), limit)["pattern"]
+    patterns, copies = np.unique(drawn.to_numpy(), return_counts=True)
+    wanted = F.broadcast(texts.sparkSession.createDataFrame(pa.table({"pattern": patterns})))
+    rows = described.join(wanted, "pattern", "left_semi").select("pattern", "cues").distinct().toArrow()
+    lists = rows["cues"].combine_chunks().take(pc.index_in(patterns, rows["pattern"].combine_chunks()))
+    return Examples(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), len(lists), copies)
 
 
 def train_toxicity_model(
@@ -168,7 +219,7 @@ def train_toxicity_model(
     require(0 < prior < 1, "the share of toxic documents lies between 0 and 1")
     unlabelled, ids = docs.select(document_id(), whole_text()), confirmed_ids.select(document_id()).distinct()
     confirmed = materialize(sparse_join(unlabelled, ids, "doc_id", "left_semi"))
-    cues = _telling_cues(confirmed, unlabelled, training)
+    cues = _choose_cues(confirmed, unlabelled, prior, training)
     samples = (_sample(texts, cues, training.max_rows) for texts in (confirmed, unlabelled))
     return ToxicityModel(cues, minimise_risk(*samples, len(cues), prior, training))
 
