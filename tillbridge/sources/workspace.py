@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -63,16 +63,28 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         files.delete(path, True)
 
 
+def _table_path(spark: SparkSession) -> str:
+    scratch = _scratch_folder.get()
+    return f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "table")
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into the shared folder, and return them as read from there.
 
     This cuts the lineage like a checkpoint. As Parquet, it also lets later steps read single columns, and tells
     the planner the true size.
     """
-    spark = rows.sparkSession
-    scratch = _scratch_folder.get()
-    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "table")
+    path = _table_path(rows.sparkSession)
     rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove all that it materialized on the way."""
+    path = _table_path(spark)
+    with scratch_space(spark):
+        rows = compute()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
