@@ -4,11 +4,13 @@ import os
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import duckdb
 from pyspark.sql import functions as F
 
 from tests.rows import frame
+from tillbridge.llm.texts import CHUNK_BYTES
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -59,6 +61,11 @@ def odd_rows():
     return [*enumerate(texts), repeated, repeated, (100, "the same id"), (None, "no id at all"), (-(2**63), "lowest")]
 
 
+@cache
+def longer_than_a_chunk():
+    return " ".join(prose("endless", CHUNK_BYTES // 5))
+
+
 def with_clashing_columns(rows):
     return rows.select("*", *(F.lit(name).alias(name) for name in _CLASHING))
 
@@ -66,7 +73,7 @@ def with_clashing_columns(rows):
 def assert_matches_sql(result, folder, sql):
     """The result's columns that the statement has hold exactly its rows."""
     with duckdb.connect() as database:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "benchmark"):
             path = f"{folder}/{name}.parquet"
             database.execute(f"CREATE VIEW {name} AS FROM '{f'{path}/*.parquet' if os.path.isdir(path) else path}'")
         cursor = database.execute(sql)

@@ -1,5 +1,6 @@
 """What the corpus operators share on the Spark side: row keys, functions of texts, and bounded samples."""
 
+import functools
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillbridge.llm.texts import CHUNK_BYTES, chunk_ranges
 from tillbridge.operators.numbering import number_rows
-from tillbridge.sources.workspace import materialize
+from tillbridge.sources.workspace import materialize, only_result
 
 # Columns by name, as Arrow or NumPy arrays or lists.
 Columns = Mapping[str, object]
@@ -27,6 +28,21 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``job(spark, ...)`` store its result, and leave neither working files nor a changed session behind."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *arguments: object) -> DataFrame:
+        had_batch_size = spark.conf.get(_BATCH_SETTING, None) is not None
+        try:
+            return only_result(spark, lambda: job(spark, *arguments))
+        finally:
+            if not had_batch_size:
+                spark.conf.unset(_BATCH_SETTING)
+
+    return run
+
+
 def whole_text(name: str = "text") -> Column:
     """The text as the operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)

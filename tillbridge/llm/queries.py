@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbridge.llm import (
+    lexical_search,
     mixing,
     near_dedup,
     neighbours,
     packing,
+    pieces,
     quality_classifier,
     quality_rules,
     substring_dedup,
     toxicity,
     warc,
 )
+from tillbridge.llm.corpus import self_contained
 from tillbridge.llm.token_counts import count_tokens
 from tillbridge.llm.tokenizer import tokenizer_path
 from tillbridge.sources.workspace import new_folder
@@ -113,3 +116,21 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings for each one whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return neighbours.search(neighbours.build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+
+
+@self_contained
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, with digests in place of the ids and the text."""
+    return pieces.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+@self_contained
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search_documents(docs, items)

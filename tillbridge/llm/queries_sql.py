@@ -71,3 +71,25 @@ SELECT page_id, payload_bytes, payload_digest,
     CASE WHEN repeated THEN original END AS refers_to
 FROM ranked
 """
+
+_TERMS = r"""regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"""
+
+RANKED_DOCUMENTS = f"""
+WITH
+postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL),
+totals AS (SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS terms FROM postings),
+norms AS (
+    SELECT doc_id, 50 + 50 * sum(tf) * any_value(documents) // any_value(terms) AS m FROM postings, totals GROUP BY 1),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(documents) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, totals GROUP BY term),
+asked AS (SELECT DISTINCT item_id, term FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

@@ -48,16 +48,27 @@ def places_within(counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
 
 
-def chunk_ranges(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a column of texts into runs of rows that hold about ``size`` bytes, or a single longer text."""
-    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy() + 1, dtype=np.int64)
+def expand_ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places in several ranges, range by range, and the number of each one's range."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return np.arange(len(owners)) + (starts - bounds_of(counts)[:-1])[owners], owners
+
+
+def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items of the given sizes into runs that hold at most ``limit`` in all, or a single larger item."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
-    while start < len(column):
-        stop = max(start + 1, int(np.searchsorted(ends, size + (ends[start - 1] if start else 0), "right")))
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(ends, limit + (ends[start - 1] if start else 0), "right")))
         yield slice(start, stop)
         start = stop
 
 
+def chunk_ranges(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a column of texts into runs of rows that hold about ``size`` bytes, or a single longer text."""
+    return runs_within(pc.binary_length(column).fill_null(0).to_numpy() + 1, size)
+
+
 def buffers_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column without nulls, and the bounds of its values in them."""
     column = column.cast(pa.large_binary())
@@ -77,6 +88,12 @@ def as_list(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
+def characters_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of a text column without nulls, and the bounds of its values in them."""
+    wide = buffers_of(column)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(column).to_numpy())
+
+
 def code_points(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The characters of two to four bytes that start at the given places of UTF-8 text."""
     lead = data[starts].astype(np.int32)
