@@ -60,8 +60,9 @@ def add_file(tables, name, rows):
     folder = f"{tables.folder}/{name}.parquet"
     os.makedirs(folder, exist_ok=True)
     number = len(os.listdir(folder))
-    pq.write_table(_arrow_table(name, rows), f"{folder}/part-{number}.parquet")
-    os.utime(f"{folder}/part-{number}.parquet", (at(number).timestamp(),) * 2)
+    pq.write_table(_arrow_table(name, rows), f"{folder}/_unfinished")
+    os.utime(f"{folder}/_unfinished", (at(number).timestamp(),) * 2)
+    os.rename(f"{folder}/_unfinished", f"{folder}/part-{number}.parquet")
 
 
 def make_tables(spark, folder, **rows):

@@ -58,3 +58,7 @@ MAX_REQUEST_SIZE = 100
 
 # An order in one of these statuses will not be paid, so its quote must be voided.
 VOID_STATUSES = ("cancelled", "refunded", "failed")
+
+# The webhook endpoint admits this many requests per sender in so many seconds.
+RATE_LIMIT = 20
+RATE_SECONDS = 5

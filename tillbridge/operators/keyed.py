@@ -1,12 +1,12 @@
 """One row per key, and joins that stay even when one key holds a large share of the rows."""
 
-import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, TimestampNTZType
 
 from tillbridge.sources.workspace import materialize
 
@@ -20,9 +20,12 @@ _SLICES_PER_PARTITION = 128
 _FILTER_WORDS = 1 << 21
 _FILTER_KEYS = 10 * _FILTER_WORDS
 
-# Up to this many keys become a filter that reaches the scan, together with at most so many ranges that cover them.
-_FILTERED_KEYS = 5000
+# Any number of keys reach the scan as so many ranges that cover them, and up to this many also one by one.
 _FILTERED_RANGES = 64
+_FILTERED_KEYS = 5000
+
+# What Spark takes as the size of a source that does not know it.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def _one_per_key(
@@ -50,14 +53,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
     return _one_per_key(F.min_by, rows, keys, order, totals)
 
 
+def source_bytes(table: DataFrame) -> int:
+    """The size of all that the table is computed from."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether all that the table is computed from fits under ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether all that the table is computed from is small enough to broadcast.
 
     This bounds the size of a table that has no more rows than its sources. A source of unknown size is not small.
     """
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return source_bytes(table) <= broadcast_bytes(table.sparkSession)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -128,31 +140,69 @@ def _literal(value: int | str | datetime) -> str:
     return f"TIMESTAMP_NTZ '{value}'" if isinstance(value, datetime) else f"{value:d}L"
 
 
-def _among(key: str, values: list) -> str:
-    """A condition for the sorted values. Parquet skips pages only by a list's two ends, so ranges come with it."""
-    if isinstance(values[0], str):
-        cuts = range(0, len(values), math.ceil(len(values) / _FILTERED_RANGES))
-    else:
-        cuts = sorted(range(1, len(values)), key=lambda cut: values[cut - 1] - values[cut])[: _FILTERED_RANGES - 1]
-    literals = list(map(_literal, values))
-    bounds = itertools.pairwise(sorted({0, *cuts, len(values)}))
-    ranges = " OR ".join(f"{key} >= {literals[start]} AND {key} <= {literals[end - 1]}" for start, end in bounds)
-    return f"{key} IN ({', '.join(literals)}) AND ({ranges})"
+def one_of(key: str, values: Iterable[int | str | datetime]) -> str:
+    """A condition for one or more values."""
+    return f"{key} IN ({', '.join(map(_literal, values))})"
+
+
+def _within(key: str, starts: list, ends: list) -> str:
+    """A condition for ranges, nested evenly. Parquet skips pages by it, but for a list only by the list's two ends."""
+    if len(starts) == 1:
+        return f"{key} >= {_literal(starts[0])} AND {key} <= {_literal(ends[0])}"
+    half = len(starts) // 2
+    return f"({_within(key, starts[:half], ends[:half])}) OR ({_within(key, starts[half:], ends[half:])})"
+
+
+def _position(keys: DataFrame) -> Column:
+    """The key as a number, by which to tell wide gaps from narrow ones. A text counts by its first bytes."""
+    (key,) = keys.schema
+    if isinstance(key.dataType, StringType):
+        return F.expr(f"double(conv(hex(rpad(binary({key.name}), 7)), 16, 10))")
+    if isinstance(key.dataType, TimestampNTZType):
+        return F.expr(f"double(timestamp({key.name}))")
+    return F.col(key.name).cast("double")
+
+
+def _cover(starts: list[tuple], ends: list[tuple]) -> tuple[list, list]:
+    """Join sorted ranges, whose two ends are given as key and position, across all but the widest gaps."""
+    widest = sorted(range(1, len(starts)), key=lambda cut: ends[cut - 1][1] - starts[cut][1])[: _FILTERED_RANGES - 1]
+    cuts = sorted(widest)
+    return [starts[cut][0] for cut in (0, *cuts)], [ends[cut - 1][0] for cut in (*cuts, len(ends))]
+
+
+def _runs(keys: DataFrame) -> tuple[list[tuple], list[tuple]]:
+    """The starts and ends of ranges that cover many keys. Only the widest gaps and two keys per task are collected."""
+    (key,) = keys.columns
+    slices = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_slice = Window.partitionBy("slice").orderBy("here")
+    neighbours = (
+        keys.repartitionByRange(slices, key)
+        .select(F.struct(key, _position(keys).alias("position")).alias("here"), F.spark_partition_id().alias("slice"))
+        .select("here", F.lag("here").over(in_slice).alias("before"), F.lead("here").over(in_slice).alias("after"))
+    )
+    edges_first = F.expr("before IS NULL OR after IS NULL").desc(), F.expr("before.position - here.position")
+    cuts = neighbours.orderBy(*edges_first).limit(2 * slices + _FILTERED_RANGES).collect()
+    ends = [cut.before for cut in cuts if cut.before] + [cut.here for cut in cuts if not cut.after]
+    return sorted(cut.here for cut in cuts), sorted(ends)
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The table, cut down to the keys in the one column of ``keys`` where that is cheap; it may keep other rows too.
+    """The table, cut down to the keys in the one column of ``keys``; or all of it, if it is no larger than these.
 
-    When a small batch meets a large table, the table is filtered as it is scanned and never shuffled whole. If the
-    keys are few, the filter is pushed down: a table in key order, or a database, then reads only what holds them.
+    Ranges that cover the keys are pushed down, however many these are, so a table in key order, or a database, reads
+    only what lies near them. The table's rows are never shuffled to meet few keys, nor to meet many if it is bucketed.
     """
-    if is_small(table) or not is_small(keys):
+    size = source_bytes(table)
+    if size <= broadcast_bytes(table.sparkSession) or size <= source_bytes(keys) < _UNKNOWN_BYTES:
         return table
-    (key,), keys = keys.columns, keys.dropna().distinct()
-    values = sorted(value for (value,) in keys.limit(_FILTERED_KEYS + 1).collect())
-    if len(values) > _FILTERED_KEYS:
-        return table.join(F.broadcast(keys), key, "left_semi")
-    return table.where(_among(key, values)) if values else table.limit(0)
+    (key,), keys = keys.columns, reusable(keys.dropna().distinct())
+    few = sorted(keys.select(key, _position(keys)).limit(_FILTERED_KEYS + 1).collect())
+    if not few:
+        return table.limit(0)
+    if len(few) <= _FILTERED_KEYS:
+        return table.where(one_of(key, (value for value, _ in few))).where(_within(key, *_cover(few, few)))
+    near = table.where(_within(key, *_cover(*_runs(keys))))
+    return near.join(F.broadcast(keys) if is_small(keys) else keys, key, "left_semi").select(table.columns)
 
 
 def in_portions(rows: DataFrame, key: str, portions: int) -> list[DataFrame]:
@@ -167,3 +217,8 @@ def in_portions(rows: DataFrame, key: str, portions: int) -> list[DataFrame]:
 def without(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose key does not occur in ``known``, which may repeat keys freely."""
     return rows.join(known.select(key).distinct(), key, "left_anti")
+
+
+def without_among(rows: DataFrame, among: str, known: DataFrame, key: str) -> DataFrame:
+    """``without`` for the rows that meet the condition ``among``. The others all stay, and are not even shuffled."""
+    return rows.where(f"NOT ({among}) <=> true").unionByName(without(rows.where(among), known, key))

@@ -6,6 +6,7 @@ over the same or overlapping deliveries stores nothing twice and changes no quot
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,23 +34,28 @@ QUOTES = Table(
     clerk STRING, status STRING, terms_code STRING, processed_at TIMESTAMP_NTZ, invoice_name STRING,
     invoice_id STRING""",
     key="quote_id",
+    in_ranges=True,
 )
 QUOTE_LINES = Table(
     "quote_lines",
     f"""quote_id BIGINT, line_no INT, store STRING, sku STRING, unit STRING, quantity {QUANTITY}, amount {MONEY},
     out_quantity {QUANTITY}, out_unit STRING, status STRING, tax_rate {TAX_RATE}""",
     key="quote_id",
+    in_ranges=True,
 )
 LEDGER = Table(
     "order_ledger",
     """order_id BIGINT, quote_id BIGINT, status_code INT, recorded_at TIMESTAMP_NTZ, kind INT, request_id BIGINT,
     item_count INT""",
     key="order_id",
+    bucketed=True,
+    in_ranges=True,
 )
 REJECTS = Table(
     "request_rejects",
     "request_id BIGINT, rejected_at TIMESTAMP_NTZ, stage STRING, reason STRING, order_id BIGINT, excerpt STRING",
     key="request_id",
+    bucketed=True,
 )
 DAMAGED_LINES = Table("damaged_lines", "file STRING, line STRING", key="file")
 LAST_QUOTE = Table("last_quote", "quote_id BIGINT", replace=True)
@@ -81,19 +87,29 @@ def _entries(out: OutputFolder) -> DataFrame:
     return out.read(LEDGER).select("quote_id", "request_id").union(out.read(PURGED).select("quote_id", "request_id"))
 
 
-def current_ledger(log: DataFrame, out: OutputFolder) -> DataFrame:
-    """The ledger rows of the back office and of intake that have not been purged, in the columns of ``PURGED``."""
-    back_office = ledger_of(log).selectExpr("order_id", "quote_id", "id AS log_id")
+def current_ledger(log: DataFrame, out: OutputFolder, orders: DataFrame | None = None) -> DataFrame:
+    """The ledger rows of the back office and of intake that have not been purged, in the columns of ``PURGED``.
+
+    With ``orders``, only the rows of these are sure to be there.
+    """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if orders is None else narrowed(rows, orders.select("order_id"))
+
+    back_office = wanted(ledger_of(log).selectExpr("order_id", "quote_id", "id AS log_id"))
     if out.has(PURGED):
-        back_office = back_office.join(out.read(PURGED), ["order_id", "log_id"], "left_anti")
-    own = out.read(LEDGER).select("order_id", "quote_id", "request_id")
+        back_office = back_office.join(wanted(out.read(PURGED)), ["order_id", "log_id"], "left_anti")
+    own = wanted(out.read(LEDGER)).select("order_id", "quote_id", "request_id")
     return own.unionByName(back_office, allowMissingColumns=True)
 
 
 def _recorded(requests: DataFrame, out: OutputFolder) -> DataFrame:
-    """Ids of requests that intake has stored or refused before, among them all such ones of the given requests."""
-    recorded = _entries(out).select("request_id").union(out.read(REJECTS).select("request_id"))
-    return narrowed(recorded, requests.select("request_id"))
+    """Ids of requests that intake has stored or refused before, among them all such ones of the given requests.
+
+    Each table is asked by its own key. A request that comes again names the same order.
+    """
+    found = (narrowed(out.read(table), requests.select(table.key)) for table in (LEDGER, PURGED, REJECTS))
+    return reduce(DataFrame.union, (rows.select("request_id") for rows in found))
 
 
 def _readable(deliveries: DataFrame, out: OutputFolder) -> tuple[DataFrame, dict[Table, DataFrame]]:
@@ -112,7 +128,7 @@ def _unstored_orders(requests: DataFrame, tables: Tables, out: OutputFolder) ->
         purged = narrowed(out.read(PURGED), order_ids)
         of_purged = entries_of(valid_orders(requests).select("order_id", "request_id"), purged, ["request_id"])
         requests = without(requests, of_purged.join(_recorded(requests, out), "request_id", "left_semi"), "request_id")
-    stored = narrowed(current_ledger(tables.read("sync_log"), out).select("order_id"), order_ids)
+    stored = current_ledger(tables.read("sync_log"), out, order_ids).select("order_id")
     return attach_latest_rate(new_orders(requests, stored), tables.read("exchange_rates"))
 
 

@@ -4,6 +4,9 @@ Timestamps are ``TIMESTAMP_NTZ`` holding UTC. Documents keep the keys they have
 fields that some job reads.
 """
 
+# The range of a BIGINT.
+LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
+
 MONEY = "DECIMAL(18,2)"
 QUANTITY = "DECIMAL(15,4)"
 TAX_RATE = "DECIMAL(5,2)"

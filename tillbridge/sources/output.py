@@ -13,19 +13,32 @@ Different jobs can share a folder, but each table has one writer at a time.
 
 import math
 import re
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import cache, partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbridge.sources.workspace import hadoop_path, list_names
+from tillbridge.operators.keyed import broadcast_bytes, one_of, source_bytes
+from tillbridge.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from tillbridge.sources.workspace import hadoop_path, list_names, read_lines, write_lines
 
-_COMMIT_NAME = re.compile("(?P<number>[0-9]+)-[0-9a-f]+(?P<replaces>-whole|-from-(?P<first>[0-9]+))?")
+_COMMIT_NAME = re.compile(
+    "(?P<number>[0-9]+)-[0-9a-f]+(?P<replaces>-whole|-from-(?P<first>[0-9]+))?(-in-(?P<buckets>[0-9]+))?"
+)
+
+# A key range has a row for every so many bytes of its table, within these limits. A large table thus has large files.
+_TABLE_BYTES_PER_RANGE_ROW, _RANGE_ROWS = 200_000, (20_000, 2_000_000)
+
+# For more unknown commits than this, listing the markers is cheaper than asking for each.
+_MARKERS_ASKED_FOR = 16
 
 # Names the current files of a table, for readers that know nothing of commits.
 MANIFEST = "_manifest"
@@ -42,6 +55,8 @@ class Table:
     """A table that a job writes. Each commit adds rows to it or, with ``replace``, takes the place of the last.
 
     Rows are stored in the order of the ``key``, so that Parquet can skip all pages but those of the keys asked for.
+    The large parts of a ``bucketed`` table join on the key without a shuffle. A table ``in_ranges`` has a file for
+    each range of keys, so that deleting rows rewrites only theirs.
     """
 
     name: str
@@ -50,6 +65,8 @@ class Table:
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     key: str | None = None
+    bucketed: bool = False
+    in_ranges: bool = False
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -67,6 +84,18 @@ def _replaces_from(commit: str) -> float:
     return int(name["first"] or 0) if name["replaces"] else math.inf
 
 
+def _buckets(commit: str) -> int:
+    return int(_COMMIT_NAME.fullmatch(commit)["buckets"] or 0)
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
+    """Run steps that don't depend on each other at the same time, and raise the error of the first that fails."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 class OutputFolder:
     """The committed tables under one root."""
 
@@ -74,13 +103,20 @@ class OutputFolder:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.max_parts = max_parts
-        # Markers are never removed, so they are listed again only when a table holds a commit that is not among these.
+        # Markers are never removed, so they are looked at again only when a table holds a commit that is not known.
         self._committed: set[str] = set()
+        self._last_number: int | None = None
+        self._numbering = threading.Lock()
+        self._read_bucketed, self._read_lines = cache(partial(read_bucketed, spark)), cache(partial(read_lines, spark))
 
     def has(self, table: Table) -> bool:
         """Whether any commit has written the table."""
         return bool(self.paths(table))
 
+    def version(self, table: Table) -> int:
+        """The number of the table's newest commit, which says which of two tables was written last; 0 without one."""
+        return max(map(_number, self._parts(table)), default=0)
+
     def paths(self, table: Table) -> list[str]:
         """The folders that make up the table now, oldest first."""
         return [self.path(table, commit) for commit in self._parts(table)]
@@ -101,14 +137,14 @@ class OutputFolder:
         """Like ``read``, with a ``commit`` column that sorts the rows from the oldest write to the newest."""
         return self.load(table, self.paths(table))
 
+    def by_range(self, table: Table) -> DataFrame:
+        """Like ``read``, for a table in ranges, with the name of each row's ``key_range``."""
+        return self._scan(table, self.paths(table)).drop("commit")
+
     def load(self, table: Table, paths: list[str]) -> DataFrame:
         """The rows in some of the table's folders, with their ``commit``."""
-        schema = f"{table.schema}, commit STRING"
-        if not paths:
-            return no_rows(self.spark, schema)
-        options = FORMAT_OPTIONS.get(table.format, {})
-        rows = self.spark.read.load(paths, table.format, schema, basePath=f"{self.root}/{table.name}", **options)
-        return rows.to(StructType.fromDDL(schema)) if table.partition_by else rows
+        rows = self._scan(table, paths)
+        return rows.drop("key_range") if table.in_ranges else rows
 
     @contextmanager
     def commit(self, whole: bool = False) -> Iterator["Commit"]:
@@ -116,9 +152,11 @@ class OutputFolder:
 
         With ``whole``, what is written takes the place of all earlier rows of the same tables.
         """
-        last = max(map(_number, self._commits_in("_commits")), default=0)
-        with self._commit(last + 1, "-whole" if whole else "") as commit:
+        with self._commit(self._next_number(), "-whole" if whole else "") as commit:
             yield commit
+        for table in commit.written:
+            if table.bucketed and (size := self._size(table, commit.name)) > broadcast_bytes(self.spark):
+                self._merge(table, [commit.name], size)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Commit one table, and return the new rows as stored."""
@@ -141,46 +179,111 @@ class OutputFolder:
         if len(older) <= self.max_parts:
             return
         for part in reversed(older):
-            files, path = hadoop_path(self.spark, self.path(table, part))
-            part_size = files.getContentSummary(path).getLength()
+            part_size = self._size(table, part)
             if merged and part_size > 2 * size:
                 break
             merged, size = [part, *merged], size + part_size
         if len(merged) > 1:
-            rows = thin_out(self.load(table, [self.path(table, part) for part in merged]))
-            first = min(_number(merged[0]), _replaces_from(merged[0]))
-            with self._commit(_number(merged[-1]), f"-from-{first}") as commit:
-                commit.write(table, rows.repartitionByRange(table.key) if table.key else rows)
+            self._merge(table, merged, size, thin_out)
 
     def write_manifest(self, table: Table) -> str:
         """List the table's current files in order, one per line and relative to its folder. Returns the list's path."""
-        lines = [
-            f"commit={commit}/{name}\n"
+        replaced = set(self._replaced(table))
+        files = [
+            f"commit={commit}/{name}"
             for commit in self._parts(table)
             for name in sorted(list_names(self.spark, self.path(table, commit)))
-            if not name.startswith(("_", "."))
+            if not name.startswith(("_", ".")) and name not in replaced
         ]
         manifest = f"{self.root}/{table.name}/{MANIFEST}"
-        files, path = hadoop_path(self.spark, manifest)
-        with closing(files.create(path, True)) as stream:
-            stream.write("".join(lines).encode())
+        write_lines(self.spark, manifest, files)
         return manifest
 
     def progress_path(self, flow: str) -> str:
         """Where a stream keeps its offsets and state."""
         return f"{self.root}/_progress/{flow}"
 
+    def replaced_path(self, table: Table) -> str:
+        """The folder in which each commit lists the key ranges of earlier ones that it takes the place of."""
+        return f"{self.root}/{table.name}/_replaced"
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme. The catalog would take a relative one as lying in its warehouse."""
+        files, resolved = hadoop_path(self.spark, path)
+        return files.makeQualified(resolved).toString()
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        schema = f"{table.schema}, commit STRING"
+        if not paths:
+            return no_rows(self.spark, f"{schema}, key_range STRING" if table.in_ranges else schema)
+        commits = {path: path.rpartition("commit=")[2] for path in paths}
+        scans = []
+        if plain := [path for path, commit in commits.items() if not _buckets(commit)]:
+            options = {"basePath": f"{self.root}/{table.name}", **FORMAT_OPTIONS.get(table.format, {})}
+            rows = self.spark.read.load(plain, table.format, schema, **options)
+            scans.append(rows.to(StructType.fromDDL(schema)) if table.partition_by else rows)
+        for path, commit in commits.items():
+            if buckets := _buckets(commit):
+                rows = self._read_bucketed(self.qualified(path), table.schema, table.key, buckets)
+                scans.append(rows.withColumn("commit", F.lit(commit)))
+        if not table.in_ranges:
+            return reduce(DataFrame.union, scans)
+        rows = reduce(DataFrame.union, (scan.withColumn("key_range", F.col("_metadata.file_name")) for scan in scans))
+        replaced = self._replaced(table)
+        return rows.where(f"NOT {one_of('key_range', replaced)}") if replaced else rows
+
+    def _replaced(self, table: Table) -> list[str]:
+        lists = self._among_committed(set(list_names(self.spark, self.replaced_path(table))))
+        return [name for commit in lists for name in self._read_lines(f"{self.replaced_path(table)}/{commit}")]
+
+    def _size(self, table: Table, commit: str) -> int:
+        files, path = hadoop_path(self.spark, self.path(table, commit))
+        return files.getContentSummary(path).getLength()
+
+    def _merge(
+        self, table: Table, parts: list[str], size: int, thin_out: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        rows = thin_out(self.load(table, [self.path(table, part) for part in parts]))
+        suffix = f"-from-{min(_number(parts[0]), _replaces_from(parts[0]))}"
+        if table.bucketed and size > broadcast_bytes(self.spark):
+            suffix += f"-in-{bucket_count(size)}"
+        else:
+            rows = rows.repartitionByRange(table.key) if table.key else rows.hint("rebalance")
+        with self._commit(_number(parts[-1]), suffix) as commit:
+            commit.write_all({table: rows})
+
     def _parts(self, table: Table) -> list[str]:
         """The commits that make up the table now, oldest first."""
-        written, parts = self._commits_in(table.name), []
-        if not written <= self._committed:
-            self._committed.update(self._commits_in("_commits"))
-        for commit in sorted(written & self._committed, key=lambda name: (_number(name), -_replaces_from(name), name)):
+        parts, written = [], self._among_committed(self._commits_in(table.name))
+        for commit in sorted(written, key=lambda name: (_number(name), -_replaces_from(name), _buckets(name), name)):
             while parts and (table.replace or _number(parts[-1]) >= _replaces_from(commit)):
                 parts.pop()
             parts.append(commit)
         return parts
 
+    def _among_committed(self, commits: set[str]) -> set[str]:
+        unknown = commits - self._committed
+        if len(unknown) > _MARKERS_ASKED_FOR:
+            self._committed.update(self._commits_in("_commits"))
+        else:
+            for commit in unknown:
+                files, marker = hadoop_path(self.spark, f"{self.root}/_commits/{commit}")
+                if files.exists(marker):
+                    self._committed.add(commit)
+        return commits & self._committed
+
+    def _next_number(self) -> int:
+        """A number above all that are in use. Each is claimed by an empty file, so only the first needs a listing."""
+        with self._numbering:
+            if self._last_number is None:
+                self._last_number = max(map(_number, self._commits_in("_commits")), default=0)
+            while True:
+                self._last_number += 1
+                files, claim = hadoop_path(self.spark, f"{self.root}/_numbers/{self._last_number:08d}")
+                if not files.exists(claim):
+                    files.create(claim, True).close()
+                    return self._last_number
+
     @contextmanager
     def _commit(self, number: int, suffix: str) -> Iterator["Commit"]:
         commit = Commit(self, f"{number:08d}-{uuid.uuid4().hex[:8]}{suffix}")
@@ -200,6 +303,7 @@ class Commit:
 
     folder: OutputFolder
     name: str
+    written: list[Table] = field(default_factory=list)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the table's columns of the rows, and return them as stored: reading them computes nothing again."""
@@ -208,19 +312,23 @@ class Commit:
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write tables that don't depend on each other, side by side."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.folder.spark)(self._save), table, rows)
-                for table, rows in tables.items()
-            ]
-        for write in writes:
-            write.result()
+        side_by_side(self.folder.spark, (partial(self._save, table, rows) for table, rows in tables.items()))
+
+    def replace_ranges(self, table: Table, key_ranges: list[str], rows: DataFrame) -> None:
+        """Write rows that take the place of the named ranges of a table."""
+        self._save(table, rows)
+        if key_ranges:
+            write_lines(self.folder.spark, f"{self.folder.replaced_path(table)}/{self.name}", key_ranges)
 
     def _save(self, table: Table, rows: DataFrame) -> None:
-        rows = rows.to(StructType.fromDDL(table.schema))
-        (rows.sortWithinPartitions(table.key) if table.key else rows).write.save(
-            self.folder.path(table, self.name),
-            table.format,
-            partitionBy=list(table.partition_by) or None,
-            **FORMAT_OPTIONS.get(table.format, {}),
-        )
+        rows, path = rows.to(StructType.fromDDL(table.schema)), self.folder.path(table, self.name)
+        options = dict(FORMAT_OPTIONS.get(table.format, {}))
+        if table.in_ranges:
+            fewest, most = _RANGE_ROWS
+            options["maxRecordsPerFile"] = min(max(source_bytes(rows) // _TABLE_BYTES_PER_RANGE_ROW, fewest), most)
+        if buckets := _buckets(self.name):
+            write_bucketed(rows, self.folder.qualified(path), table.key, buckets, options)
+        else:
+            rows = rows.sortWithinPartitions(table.key) if table.key else rows
+            rows.write.save(path, table.format, partitionBy=list(table.partition_by) or None, **options)
+        self.written.append(table)

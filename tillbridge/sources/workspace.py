@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,6 +29,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.rpartition("/")[2] for entry in listing.split(",") if entry]
 
 
+def write_lines(spark: SparkSession, file: str, lines: Iterable[str]) -> None:
+    """Write a short list from the driver."""
+    files, path = hadoop_path(spark, file)
+    with closing(files.create(path, True)) as stream:
+        stream.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def read_lines(spark: SparkSession, file: str) -> list[str]:
+    """What ``write_lines`` has written."""
+    files, path = hadoop_path(spark, file)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode().splitlines()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext

@@ -1,9 +1,9 @@
 """Monitors of the webhook endpoint, which count each request once, however late it comes.
 
 That needs every request id ever seen, so the state is no store in the executors' memory but tables in the output
-folder. They are kept in key order, and a batch reads only the pages that can hold its own requests and windows. It
-commits the new ids together with the windows that they changed, so a replayed batch counts nothing twice. Readers take
-each window's last version.
+folder. They are bucketed and in key order, so a batch of any size reads only the pages that can hold its own requests
+and windows, and shuffles none of them. It commits the new ids together with the windows that they changed, so a
+replayed batch counts nothing twice. Readers take each window's last version.
 """
 
 from collections.abc import Mapping
@@ -13,15 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbridge.codes import RATE_LIMIT, RATE_SECONDS
 from tillbridge.operators.keyed import first_per_key, last_per_key, narrowed, without
 from tillbridge.operators.webhooks import classify
 from tillbridge.sources.output import OutputFolder, Table
 from tillbridge.sources.workspace import materialize, scratch_space
 from tillbridge.streaming.runner import start_batches
 
-# The endpoint admits this many requests per sender and window.
-RATE_LIMIT = 20
-RATE_WINDOW = "5 seconds"
+RATE_WINDOW = f"{RATE_SECONDS} seconds"
 
 
 @dataclass(frozen=True)
@@ -62,17 +61,18 @@ class _Counter:
 
 
 _RATES = _Counter(
-    Table("rate_counted_requests", "request_id BIGINT", key="request_id"),
-    Table("request_rates", "ip STRING, window_start TIMESTAMP_NTZ, requests BIGINT", key="window_start"),
+    Table("rate_counted_requests", "request_id BIGINT", key="request_id", bucketed=True),
+    Table("request_rates", "ip STRING, window_start TIMESTAMP_NTZ, requests BIGINT", key="window_start", bucketed=True),
     by="ip",
     totals={},
 )
 _HEALTH = _Counter(
-    Table("health_counted_requests", "request_id BIGINT", key="request_id"),
+    Table("health_counted_requests", "request_id BIGINT", key="request_id", bucketed=True),
     Table(
         "hourly_health",
         "hour_start TIMESTAMP_NTZ, outcome STRING, requests BIGINT, body_bytes BIGINT, last_at TIMESTAMP_NTZ",
         key="hour_start",
+        bucketed=True,
     ),
     by="outcome",
     totals={"body_bytes": "sum", "last_at": "max"},

@@ -16,6 +16,7 @@ STOCK_FEED = Table(
     "stock_feed",
     f"sku STRING, image_id BIGINT, stock_quantity {QUANTITY}, remote_id BIGINT, action STRING",
     key="sku",
+    bucketed=True,
 )
 
 
