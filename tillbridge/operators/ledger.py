@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbridge.codes import Kind
-from tillbridge.operators.keyed import first_per_key, look_up, reusable, without
+from tillbridge.operators.keyed import first_per_key, look_up, reusable, without, without_among
+
+IS_LEDGER_ROW, IS_QUOTE = f"kind = {Kind.WEB_ORDER}", "doc_type = 'quote'"
 
 
 def ledger_of(log: DataFrame) -> DataFrame:
@@ -26,11 +28,6 @@ def merge_entries(entries: DataFrame, additions: DataFrame) -> DataFrame:
     return entries.selectExpr(*columns, "false AS is_new").unionByName(added)
 
 
-def _delete(table: DataFrame, among: str, keys: DataFrame, key: str) -> DataFrame:
-    """The table without the rows that meet ``among`` and have one of the keys. Other rows are not even shuffled."""
-    return table.where(f"NOT ({among}) <=> true").unionByName(without(table.where(among), keys, key))
-
-
 def entries_of(ledger: DataFrame, orders: DataFrame, spread_by: list[str]) -> DataFrame:
     """The ledger rows of the given orders, which may be listed more than once."""
     return look_up(reusable(ledger), orders.select("order_id").distinct(), "order_id", spread_by, "left_semi")
@@ -43,8 +40,8 @@ def purge(log: DataFrame, trade_docs: DataFrame, entries: DataFrame) -> tuple[Da
     quotes and orders, and are never touched.
     """
     return (
-        _delete(log, f"kind = {Kind.WEB_ORDER}", entries.selectExpr("log_id AS id"), "id"),
-        _delete(trade_docs, "doc_type = 'quote'", entries.selectExpr("quote_id AS doc_id"), "doc_id"),
+        without_among(log, IS_LEDGER_ROW, entries.selectExpr("log_id AS id"), "id"),
+        without_among(trade_docs, IS_QUOTE, entries.selectExpr("quote_id AS doc_id"), "doc_id"),
     )
 
 

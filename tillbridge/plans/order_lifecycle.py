@@ -10,32 +10,47 @@ from pyspark.sql import functions as F
 
 from tillbridge.codes import VOID_STATUSES
 from tillbridge.functions.documents import entry_count
-from tillbridge.operators.keyed import last_per_key
+from tillbridge.operators.keyed import last_per_key, narrowed
 from tillbridge.operators.ledger import ledger_of, order_balances
 from tillbridge.operators.orders import valid_orders
 from tillbridge.plans.order_intake import LEDGER, PURGED, QUOTE_LINES, QUOTES, screen_and_store
-from tillbridge.plans.order_upkeep import PURGED_DOCS, PURGED_LOG, purge_orders
+from tillbridge.plans.order_upkeep import PURGED_DOCS, PURGED_LOG, purge_orders, uncopied
 from tillbridge.settings import IntakeSettings
 from tillbridge.sources.output import OutputFolder, Table
 from tillbridge.sources.tables import Tables
-from tillbridge.sources.workspace import scratch_space
+from tillbridge.sources.workspace import materialize, scratch_space
 
 # Each order's newest valid request over all runs, so that an older one that comes late decides nothing.
 STATUSES = Table(
-    "order_statuses", "order_id BIGINT, received_at TIMESTAMP_NTZ, request_id BIGINT, status STRING", replace=True
+    "order_statuses",
+    "order_id BIGINT, received_at TIMESTAMP_NTZ, request_id BIGINT, status STRING",
+    key="order_id",
+    bucketed=True,
 )
 
 
+def _newest(requests: DataFrame) -> DataFrame:
+    return last_per_key(requests, ["order_id"], ["received_at", "request_id"])
+
+
 def run_lifecycle(
     deliveries: DataFrame, tables: Tables, settings: IntakeSettings, out: OutputFolder, now: datetime
 ) -> None:
-    """Take in the new orders, then purge every order whose newest valid request is cancelled, refunded or failed."""
+    """Take in the new orders, then purge every order whose newest valid request is cancelled, refunded or failed.
+
+    Only the orders of these deliveries and of the back office's new ledger rows can have become due for that.
+    """
+    log, trade_docs = tables.read("sync_log"), tables.read("trade_docs")
+    out.consolidate(STATUSES, _newest)
     with scratch_space(out.spark):
         known = out.read(STATUSES)
         requests = valid_orders(screen_and_store(deliveries, tables, settings, out, now)).select(known.columns)
-        newest = out.write(STATUSES, last_per_key(known.union(requests), ["order_id"], ["received_at", "request_id"]))
-    called_off = newest.where(F.col("status").isin(*VOID_STATUSES))
-    purge_orders(tables.read("sync_log"), tables.read("trade_docs"), called_off, out)
+        booked = ledger_of(uncopied(log, trade_docs, out)[0])
+        touched = requests.select("order_id").union(booked.select("order_id")).distinct()
+        known = narrowed(known, touched).join(touched, "order_id", "left_semi")
+        newest = materialize(_newest(known.union(requests)))
+        out.write(STATUSES, newest.join(known, ["order_id", "request_id"], "left_anti"))
+        purge_orders(log, trade_docs, newest.where(F.col("status").isin(*VOID_STATUSES)), out)
 
 
 def booked_orders(out: OutputFolder) -> DataFrame:

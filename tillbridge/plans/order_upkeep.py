@@ -1,14 +1,17 @@
 """Jobs on stored orders: merging the ledger, purging orders, and publishing quotes to the live database."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbridge.operators.keyed import look_up, narrowed, reusable, without
-from tillbridge.operators.ledger import entries_of, first_entries, ledger_of, merge_entries, purge
+from tillbridge.operators.keyed import look_up, narrowed, reusable
+from tillbridge.operators.ledger import IS_LEDGER_ROW, IS_QUOTE, first_entries, ledger_of, merge_entries, purge
 from tillbridge.plans.order_intake import LAST_QUOTE, LEDGER, PURGED, QUOTE_LINES, QUOTES, current_ledger, last_quote_id
 from tillbridge.schemas import TABLES
 from tillbridge.sources.database import OUTCOMES, Database
-from tillbridge.sources.output import OutputFolder, Table
+from tillbridge.sources.key_ranges import Deletion
+from tillbridge.sources.output import OutputFolder, Table, side_by_side
 from tillbridge.sources.workspace import materialize, scratch_space
 
 MERGED_LEDGER = Table(
@@ -16,8 +19,12 @@ MERGED_LEDGER = Table(
     "order_id BIGINT, quote_id BIGINT, status_code INT, recorded_at TIMESTAMP_NTZ, is_new BOOLEAN",
     replace=True,
 )
-PURGED_LOG = Table("purged_sync_log", TABLES["sync_log"], replace=True)
-PURGED_DOCS = Table("purged_trade_docs", TABLES["trade_docs"], replace=True)
+PURGED_LOG = Table("purged_sync_log", TABLES["sync_log"], key="id", in_ranges=True)
+PURGED_DOCS = Table("purged_trade_docs", TABLES["trade_docs"], key="doc_id", in_ranges=True)
+
+# The highest id of a log row, of a quote and of any other document that the two copies have taken in.
+COPY_MARKS = Table("purged_copy_marks", "log_id BIGINT, quote_id BIGINT, sale_id BIGINT", replace=True)
+
 PUBLICATIONS = Table("publications", OUTCOMES, key="quote_id")
 
 # Where publishing stands: the orders that have ``failed``, and the highest quote id that has been offered.
@@ -33,29 +40,66 @@ def merge_ledger(log: DataFrame, additions: DataFrame, out: OutputFolder) -> Dat
 def purge_orders(
     log: DataFrame, trade_docs: DataFrame, orders: DataFrame, out: OutputFolder
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the log and the trade documents without the orders, and return them as written.
+    """Remove the orders from the folder's copies of the log and the trade documents, and return these copies.
+
+    The first purge writes the copies. A later one adds the rows with higher ids, and rewrites only the id ranges from
+    which something goes; to pick up edits of older rows, use ``renew_copies``.
 
     In the same commit, the orders leave the tables that intake has written to this folder. Only their ids stay, so
     that they are missing from every later copy too, no request that intake has seen stores them again, and no quote id
     is used twice.
     """
-    with scratch_space(out.spark), out.commit(whole=True) as commit:
-        gone = materialize(_entries_to_purge(log, trade_docs, orders, out))
-        purged = out.read(PURGED).unionByName(gone)
-        last_id = out.spark.range(1).select(F.lit(last_quote_id(trade_docs, out)).alias("quote_id"))
-        kept_log, kept_docs = purge(log, trade_docs, purged)
-        written = {PURGED_LOG: kept_log, PURGED_DOCS: kept_docs, PURGED: purged, LAST_QUOTE: last_id}
-        if out.has(LEDGER) and not gone.isEmpty():
-            written |= {table: without(out.read(table), gone, table.key) for table in (QUOTES, QUOTE_LINES, LEDGER)}
-        commit.write_all(written)
+    for table in (PURGED_LOG, PURGED_DOCS, PURGED):
+        out.consolidate(table)
+    with scratch_space(out.spark):
+        gone = materialize(_entries_to_purge(log, trade_docs, materialize(orders.select("order_id").distinct()), out))
+        new_log, new_docs = uncopied(log, trade_docs, out)
+        has_new = not (out.has(COPY_MARKS) and new_log.isEmpty() and new_docs.isEmpty())
+        if has_new or not gone.isEmpty():
+            added_log, added_docs = purge(new_log, new_docs, gone) if has_new else (None, None)
+            deletions = [
+                Deletion(PURGED_LOG, gone.select("log_id"), IS_LEDGER_ROW, added_log),
+                Deletion(PURGED_DOCS, gone.select("quote_id"), IS_QUOTE, added_docs),
+                *(Deletion(table, gone.select(table.key)) for table in (QUOTES, QUOTE_LINES, LEDGER)),
+            ]
+            last_id = out.spark.sql(f"SELECT {last_quote_id(trade_docs, out)}L AS quote_id")
+            records = {PURGED: gone, LAST_QUOTE: last_id, COPY_MARKS: _marks(new_log, new_docs, out.read(COPY_MARKS))}
+            with out.commit() as commit:
+                steps = [partial(deletion.apply, commit) for deletion in deletions]
+                side_by_side(out.spark, [*steps, partial(commit.write_all, records)])
     return out.read(PURGED_LOG), out.read(PURGED_DOCS)
 
 
+def renew_copies(log: DataFrame, trade_docs: DataFrame, out: OutputFolder) -> None:
+    """Copy the log and the trade documents whole again, without all that has been purged so far."""
+    kept_log, kept_docs = purge(log, trade_docs, out.read(PURGED))
+    copies = {PURGED_LOG: kept_log.repartitionByRange("id"), PURGED_DOCS: kept_docs.repartitionByRange("doc_id")}
+    with out.commit(whole=True) as commit:
+        commit.write_all(copies | {COPY_MARKS: _marks(log, trade_docs, out.read(COPY_MARKS))})
+
+
+def uncopied(log: DataFrame, trade_docs: DataFrame, out: OutputFolder) -> tuple[DataFrame, DataFrame]:
+    """The log rows and the documents that have come since the folder's copies last took any in."""
+    if not out.has(COPY_MARKS):
+        return log, trade_docs
+    log_rows, quotes, sales = (
+        "true" if mark is None else f"{column} > {mark}L"
+        for column, mark in zip(("id", "doc_id", "doc_id"), out.read(COPY_MARKS).first())
+    )
+    return log.where(log_rows), trade_docs.where(f"{IS_QUOTE} AND {quotes} OR NOT {IS_QUOTE} AND {sales}")
+
+
+def _marks(log: DataFrame, trade_docs: DataFrame, earlier: DataFrame) -> DataFrame:
+    documents = trade_docs.selectExpr("NULL", f"IF({IS_QUOTE}, doc_id, NULL)", f"IF({IS_QUOTE}, NULL, doc_id)")
+    ids = earlier.union(log.selectExpr("id", "NULL", "NULL")).union(documents)
+    return ids.agg(*(F.max(name).alias(name) for name in earlier.columns))
+
+
 def _entries_to_purge(log: DataFrame, trade_docs: DataFrame, orders: DataFrame, out: OutputFolder) -> DataFrame:
     """The orders' ledger rows. An id that names no quote becomes null, since a later quote may yet be given it."""
-    entries = reusable(entries_of(current_ledger(log, out), orders, ["log_id"]))
-    quote_ids = out.read(QUOTES).select("quote_id").union(trade_docs.where("doc_type = 'quote'").select("doc_id"))
-    stored = quote_ids.distinct().selectExpr("quote_id", "quote_id AS stored_id")
+    entries = materialize(look_up(current_ledger(log, out, orders), orders, "order_id", ["log_id"], "left_semi"))
+    quote_ids = out.read(QUOTES).select("quote_id").union(trade_docs.where(IS_QUOTE).select("doc_id"))
+    stored = narrowed(quote_ids, entries.select("quote_id")).distinct().selectExpr("quote_id", "quote_id AS stored_id")
     return look_up(entries, stored, "quote_id", ["log_id"]).drop("quote_id").withColumnRenamed("stored_id", "quote_id")
 
 
