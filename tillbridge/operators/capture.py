@@ -15,6 +15,7 @@ from tillbridge.codes import Kind
 from tillbridge.functions.text import fullmatch
 from tillbridge.functions.times import utc_literal
 from tillbridge.operators.catalog import with_categories
+from tillbridge.operators.differences import where_different
 from tillbridge.operators.keyed import look_up
 from tillbridge.operators.numbering import number_rows
 from tillbridge.operators.payloads import encode_payload, with_product_fields
@@ -178,10 +179,12 @@ def snapshot_images(before: DataFrame, after: DataFrame, entity: str, now: datet
     """Row images from two snapshots of an entity's table, for sources that have neither triggers nor a change feed.
 
     There is one image per row that is new or differs; it has no ``image_id``. Writes that cancel out are invisible.
+    The snapshots are scanned a few times, but only the rows near a change are joined.
     """
     require(entity in WATCHED, f"unknown entity {entity!r}")
     key, row = f"struct({_SNAPSHOT_KEYS[entity]}) AS key", f"struct({', '.join(WATCHED[entity])})"
     earlier, later = before.selectExpr(key, f"{row} AS old_row"), after.selectExpr(key, f"{row} AS new_row")
+    earlier, later = where_different(earlier, later, "key")
     if entity == "price":
         # The price list can repeat a key. A row counts if no earlier row equals it, and any of those serves as old.
         later = later.distinct().subtract(earlier.distinct())
