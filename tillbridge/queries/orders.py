@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbridge.codes import ORDER_STATUS_CODES, Endpoint, Kind
-from tillbridge.operators import history, ledger, order_audits, orders, quotes, webhooks
+from tillbridge.operators import bursts, history, ledger, order_audits, orders, quotes, webhooks
 from tillbridge.operators.keyed import reusable
 from tillbridge.operators.numbering import highest, number_rows
 from tillbridge.plans import order_intake as intake
@@ -56,6 +56,11 @@ def rate_limit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.read_bursts(out)
 
 
+def sliding_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that put their sender over the limit within any five seconds, also across a window's edge."""
+    return bursts.sliding_bursts(ParquetTables(spark, data_dir).read("webhook_deliveries"))
+
+
 def webhook_health_stream(spark: SparkSession, data_dir: str, settings: IntakeSettings | None = None) -> DataFrame:
     """Stream the deliveries through the health monitor: requests per hour and outcome."""
     settings = settings or IntakeSettings.from_environment()

@@ -97,6 +97,19 @@ SELECT ip, time_bucket(INTERVAL 5 SECOND, received_at, TIMESTAMP '1970-01-01') A
 FROM webhook_deliveries GROUP BY ip, window_start HAVING requests > 20
 """
 
+SLIDING_REQUEST_BURSTS = f"""
+WITH requests AS (SELECT DISTINCT request_id, ip, received_at FROM webhook_deliveries),
+counted AS (
+    SELECT own.*, count(*) AS requests, min(other.received_at) AS first_at
+    FROM requests own JOIN requests other ON other.ip = own.ip AND other.received_at <= own.received_at
+                                             AND other.received_at > own.received_at - INTERVAL 5 SECOND
+    GROUP BY ALL)
+SELECT counted.*, window_start IS NULL AS missed_by_windows
+FROM counted LEFT JOIN ({RATE_LIMIT_WINDOWS}) fixed
+    ON fixed.ip = counted.ip AND window_start = time_bucket(INTERVAL 5 SECOND, received_at, TIMESTAMP '1970-01-01')
+WHERE counted.requests > 20
+"""
+
 WEBHOOK_HEALTH_STREAM = f"""
 SELECT date_trunc('hour', received_at) AS hour_start, outcome, count(*) AS requests,
        coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes, max(received_at) AS last_at
