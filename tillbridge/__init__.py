@@ -9,10 +9,10 @@ from pyspark import cloudpickle
 
 from tillbridge import codes, settings
 from tillbridge.operators import components
-from tillbridge.sources import database, protocol, rest
+from tillbridge.sources import database, pages, protocol, rest
 
 __version__ = "0.1.0"
 
 # These modules hold all that runs inside tasks. It travels with the task, so executors need no copy of the package.
-for _module in (codes, settings, components, database, protocol, rest):
+for _module in (codes, settings, components, database, pages, protocol, rest):
     cloudpickle.register_pickle_by_value(_module)

@@ -47,14 +47,18 @@ def parse_object(text: Column | str, fields: str) -> Column:
     return F.coalesce(_read_flawless(text, f"STRUCT<{fields}>"), checked_first)
 
 
+def entry_texts(text: Column | str) -> Column:
+    """The text of each entry of a text that is known to be a JSON array."""
+    return F.get(_parse_between("[", text, "]", "ARRAY<ARRAY<STRING>>"), 0)
+
+
 def parse_array(text: Column | str, fields: str) -> Column:
     """The entries of a JSON array with their declared fields, or null if the text is anything else.
 
     An entry of the wrong shape would spoil a typed read of the whole array, so such an array is read entry by entry.
     """
     well_formed = _parse_between('{"value":', text, f',"{_END}":1}}', f"`{_END}` INT")[_END].isNotNull()
-    entry_texts = F.when(well_formed, F.get(_parse_between("[", text, "]", "ARRAY<ARRAY<STRING>>"), 0))
-    one_by_one = F.transform(entry_texts, lambda entry: read_fields(entry, fields))
+    one_by_one = F.transform(F.when(well_formed, entry_texts(text)), lambda entry: read_fields(entry, fields))
     return F.coalesce(_read_flawless(text, f"ARRAY<STRUCT<{fields}>>"), one_by_one)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbridge import schemas
 from tillbridge.codes import Endpoint
-from tillbridge.functions.documents import parse_array
+from tillbridge.functions.documents import entry_texts, evaluated_once, parse_array, read_fields
 from tillbridge.functions.text import mask_keys
 from tillbridge.operators.keyed import last_per_key
 from tillbridge.settings import require
@@ -60,6 +60,8 @@ _LISTINGS = {
     ),
 }
 
+LISTED_ENDPOINTS = tuple(_LISTINGS)
+
 
 def newest_entries(calls: DataFrame, endpoint: str, fields: str) -> DataFrame:
     """The declared fields of each id's newest entry on the endpoint's pages. Older versions never fill a null."""
@@ -86,3 +88,22 @@ def unreadable_pages(calls: DataFrame, endpoint: str) -> DataFrame:
         .where(parse_array("response", "id BIGINT").isNull())
         .select("call_id", "called_at", "endpoint", mask_keys("response").alias("response"))
     )
+
+
+def fetched_entries(pages: DataFrame) -> DataFrame:
+    """Per endpoint and id on one download's pages, its last ``entry`` with its place, a ``label`` and its ``copies``.
+
+    An id comes more than once if the listing shifts while it is paged through.
+    """
+    label = f"""CASE WHEN endpoint IN ('{Endpoint.ORDERS}', '{Endpoint.WEBHOOKS}') THEN fields.status
+        WHEN endpoint = '{Endpoint.CUSTOMERS}' THEN fields.email ELSE fields.name END AS label"""
+    fields = read_fields("entry", "id BIGINT, status STRING, email STRING, name STRING")
+    place = "bigint(page) AS page_no", "position + 1 AS slot"
+    entries = (
+        pages.select("endpoint", "page", "attempts", F.posexplode(entry_texts("response")).alias("position", "entry"))
+        .withColumn("fields", evaluated_once(fields))
+        .selectExpr("endpoint", "fields.id AS remote_id", *place, "attempts", label, "entry")
+        .where("remote_id IS NOT NULL")
+    )
+    last = last_per_key(entries, ["endpoint", "remote_id"], ["page_no", "slot"], F.count("*").alias("copies"))
+    return last.select("endpoint", "remote_id", "page_no", "slot", "attempts", "copies", "label", "entry")

@@ -84,12 +84,21 @@ def unreadable_pages_table(endpoint: str) -> Table:
     return Table(f"unreadable_{endpoint.replace('/', '_')}_pages", schema, replace=True)
 
 
+def load_listings(calls: DataFrame, endpoints: Sequence[str], out: OutputFolder) -> dict[str, DataFrame]:
+    """Write the endpoints' listings from their landed pages, set the unreadable pages aside, and return them."""
+    tables, written = {}, {}
+    for endpoint in endpoints:
+        entries = listing(calls, endpoint)
+        name = f"{endpoint.replace('/', '_')}_listing"
+        tables[endpoint] = Table(name, entries.schema.toNullable().toDDL(), replace=True)
+        written |= {tables[endpoint]: entries, unreadable_pages_table(endpoint): unreadable_pages(calls, endpoint)}
+    out.write_all(written)
+    return {endpoint: out.read(table) for endpoint, table in tables.items()}
+
+
 def load_listing(calls: DataFrame, endpoint: str, out: OutputFolder) -> DataFrame:
-    """Write the endpoint's listing from its landed pages, set the unreadable pages aside, and return the listing."""
-    entries = listing(calls, endpoint)
-    table = Table(f"{endpoint.replace('/', '_')}_listing", entries.schema.toNullable().toDDL(), replace=True)
-    out.write_all({table: entries, unreadable_pages_table(endpoint): unreadable_pages(calls, endpoint)})
-    return out.read(table)
+    """``load_listings`` for one endpoint."""
+    return load_listings(calls, [endpoint], out)[endpoint]
 
 
 def update_mirror(shop_products: DataFrame, calls: DataFrame, out: OutputFolder) -> DataFrame:

@@ -1,12 +1,16 @@
-"""A sender and a lookup for the shop's REST API."""
+"""A sender, a lookup and a fetcher of listings for the shop's REST API."""
 
 import base64
+import socket
+import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from tillbridge.codes import Endpoint
 from tillbridge.settings import require
+from tillbridge.sources.protocol import NotApplied
 
 
 @dataclass(frozen=True)
@@ -24,17 +28,35 @@ class RestClient:
 
     def send(self, endpoint: str, body: str) -> str:
         """Post a JSON body and return the response's text."""
-        return self._call(endpoint, body.encode())
+        try:
+            return self._call(endpoint, body.encode())
+        except urllib.error.URLError as problem:
+            is_turned_away = isinstance(problem, urllib.error.HTTPError) and 400 <= problem.code < 500
+            if is_turned_away or isinstance(problem.reason, ConnectionRefusedError | socket.gaierror):
+                raise NotApplied(problem) from None
+            raise
 
     def lookup(self, skus: list[str]) -> str:
         """Ask for the products with these SKUs."""
         return self._call(f"{Endpoint.PRODUCT_LOOKUP}?{urllib.parse.urlencode({'skus': ','.join(skus)})}")
 
+    def count_pages(self, endpoint: str, parameters: Mapping[str, object]) -> int:
+        """Ask how many pages a listing has, which the shop says in a header of each."""
+        with self._open(f"{endpoint}?{urllib.parse.urlencode(parameters)}") as response:
+            return int(response.headers["X-WP-TotalPages"])
+
+    def fetch_page(self, endpoint: str, parameters: Mapping[str, object]) -> str:
+        """Ask for a page of a listing."""
+        return self._call(f"{endpoint}?{urllib.parse.urlencode(parameters)}")
+
     def _call(self, path: str, body: bytes | None = None) -> str:
+        with self._open(path, body) as response:
+            return response.read().decode("utf-8-sig")
+
+    def _open(self, path: str, body: bytes | None = None):
         request = urllib.request.Request(
             f"{self.base_url.rstrip('/')}/{path}", body, {"Content-Type": "application/json"}
         )
         credentials = base64.b64encode(f"{self.key}:{self.secret}".encode()).decode()
         request.add_unredirected_header("Authorization", f"Basic {credentials}")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return response.read().decode("utf-8-sig")
+        return urllib.request.urlopen(request, timeout=self.timeout_seconds)
