@@ -1,8 +1,10 @@
 import json
 
+from tests.costs import rows_shuffled
 from tests.rows import NOON, frame, image, make_tables, stock_change, values
 from tillbridge.operators import capture
 from tillbridge.plans.change_capture import CHANGE_LOG, capture_changes, capture_differences, copy_log
+from tillbridge.sources.workspace import materialize
 
 
 def images_of(spark, entity, *writes, item="1", **columns):
@@ -72,7 +74,7 @@ def test_captured_changes_continue_a_copy_of_the_log_and_a_rerun_appends_nothing
         copy_log(tables.read("sync_log"), out)
         assert capture_changes(tables.read("row_images"), tables, out).count() == appended
     log = out.read(CHANGE_LOG)
-    assert values(log.where("id = 40").drop("image_id")) == values(tables.read("sync_log"))
+    assert values(log.where("id = 40").drop("image_id", "after_log_id")) == values(tables.read("sync_log"))
     assert values(log.where("id > 40"), "id", "image_id", "kind", "stock", "payload", "synced_at") == [
         (41, 5, 10, None, '{"descripcion":"Food","woocommerce_id":null,"activo":0}', None),
         (42, 7, 8, 3, None, None),
@@ -108,3 +110,31 @@ def test_two_snapshots_give_the_same_changes_as_row_images_would(spark, tmp_path
     ]
     assert json.loads(values(changes.where("id = 5"), "payload")[0]) == {"precio": 5, "unidad": ""}
     assert capture_differences(after, after, out, NOON).isEmpty()
+
+
+def stock_snapshots(spark, rows, changes):
+    """Two snapshots in different orders, between which so many levels have changed and one row is new."""
+    before = spark.range(rows).selectExpr("string(id) AS sku", "'01' AS store", "id % 50 AS stock")
+    level = f"IF(id % {rows // changes} = 0, NULL, id % 50) AS stock"
+    after = spark.range(rows + 1).repartition(5).selectExpr("string(id) AS sku", "'01' AS store", level)
+    return materialize(before), materialize(after)
+
+
+def test_comparing_snapshots_shuffles_by_the_number_of_changes_and_not_of_rows(spark, configure):
+    def cost(rows, changes):
+        snapshots, found = stock_snapshots(spark, rows, changes), []
+        shuffled = rows_shuffled(
+            spark, lambda: found.extend(values(capture.snapshot_images(*snapshots, "stock", NOON), "item"))
+        )
+        assert sorted(map(int, found)) == list(range(0, rows + 1, rows // changes))
+        return shuffled
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    few, few_of_many, many = cost(200_000, 20), cost(2_000_000, 20), cost(2_000_000, 2000)
+    assert few_of_many < 3 * few < many < 2_000_000
+
+
+def test_digests_tell_swapped_nulls_and_repeated_rows_apart(spark):
+    before = frame(spark, "products", [("1", "Pan", None), *[("2", "Sal")] * 2, ("3", "Té")])
+    after = frame(spark, "products", [("1", None, "Pan"), *[("2", "Miel")] * 2, ("3", "Té")])
+    assert set(values(capture.snapshot_images(before, after, "product", NOON), "item")) == {"1", "2"}

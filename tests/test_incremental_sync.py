@@ -175,6 +175,8 @@ def test_the_shop_ends_up_right_whatever_the_order_of_arrival_and_the_failures(s
     for part, troubled in enumerate([SKUS[::2], SKUS[1::2], []]):
         fake_shop.set(refused=troubled[::3], ignored=troubled[1::3], fatal=troubled[2::3])
         run(sync, *rows["sync_log"][part::3])
+        if not (live or troubled):
+            sync.settle_doubts(fake_shop.lookup)
         assert out.read(BACKLOG).isEmpty() == (not troubled)
 
     # What a new product starts with depends on which of its changes came first, but its stock does not.

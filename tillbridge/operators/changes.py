@@ -18,6 +18,10 @@ from tillbridge.operators.numbering import top
 # A change replaces the older ones with the same key. Without the store in it, another store's stock would hide ours.
 CHANGE_KEY = ("item", "kind", "store")
 
+# The value in the shop that a change sets. Only stock is kept per store; other changes apply whatever store they name.
+SCOPE_KEY = ("item", "kind", f"IF(kind = {Kind.STOCK}, store, NULL) AS store")
+SCOPE = f"struct({', '.join(SCOPE_KEY)}) AS scope"
+
 CHANGE_COLUMNS = ("id", "kind", "changed_at", "item", "store", "stock", "payload", "op")
 
 

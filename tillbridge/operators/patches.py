@@ -24,18 +24,23 @@ class _Field(NamedTuple):
     differs: str
 
 
-# A name is never blanked, and a change without a category leaves the shop's categories alone.
+# A name is never blanked, and a change without a category leaves the shop's categories alone. A shop value
+# that is null, except for the low-stock level, is unknown and so differs from any other.
 _FIELDS = {
-    "name": _Field(Kind.PRODUCT, "descripcion", "name <> shop_name"),
-    "ean": _Field(Kind.PRODUCT, "coalesce(codean, '')", "ean <> shop_ean"),
-    "short_description": _Field(Kind.PRODUCT, "coalesce(unidad, '')", "short_description <> shop_short_description"),
+    "name": _Field(Kind.PRODUCT, "descripcion", "name IS NOT NULL AND NOT name <=> shop_name"),
+    "ean": _Field(Kind.PRODUCT, "coalesce(codean, '')", "NOT ean <=> shop_ean"),
+    "short_description": _Field(
+        Kind.PRODUCT, "coalesce(unidad, '')", "NOT short_description <=> shop_short_description"
+    ),
     "low_stock_amount": _Field(Kind.PRODUCT, "nullifzero(stockmin)", "NOT low_stock_amount <=> shop_low_stock_amount"),
     "remote_category_id": _Field(
         Kind.PRODUCT, "nullifzero(remote_category_id)", "array_position(shop_category_ids, remote_category_id) = 0"
     ),
-    "regular_price": _Field(Kind.PRICE, f"CAST(zeroifnull(precio) AS {MONEY})", "regular_price <> shop_regular_price"),
+    "regular_price": _Field(
+        Kind.PRICE, f"CAST(zeroifnull(precio) AS {MONEY})", "NOT regular_price <=> shop_regular_price"
+    ),
     "stock_quantity": _Field(
-        Kind.STOCK, f"CAST(zeroifnull(stock) AS {QUANTITY})", "stock_quantity <> shop_stock_quantity"
+        Kind.STOCK, f"CAST(zeroifnull(stock) AS {QUANTITY})", "NOT stock_quantity <=> shop_stock_quantity"
     ),
 }
 

@@ -1,7 +1,7 @@
 """From the back office's writes to the shop in one run: link categories, capture the writes, send, clear the queue.
 
-The job keeps a queue of its own, which starts as the sync log. Each run adds the log's newer rows and the newly
-captured changes, and writes what is left. How far it has read is committed together with that queue, and every stage
+The job keeps a queue of its own, which holds only open changes. Each run adds the log's newer changes and the newly
+captured ones, and writes what is left. How far it has read is committed together with that queue, and every stage
 is safe to repeat, so a stopped run loses nothing.
 """
 
@@ -13,16 +13,18 @@ from tillbridge.operators.changes import is_pending
 from tillbridge.plans import category_sync
 from tillbridge.plans.category_links import LinkedTables
 from tillbridge.plans.change_capture import CHANGE_LOG, capture_changes
-from tillbridge.plans.incremental_sync import IncrementalSync, unhandled
+from tillbridge.plans.incremental_sync import BACKLOG, IncrementalSync, unhandled
+from tillbridge.plans.journal import CAPTURE, LOG
 from tillbridge.schemas import TABLES
 from tillbridge.sources.output import OutputFolder, Table
 from tillbridge.sources.workspace import scratch_space
 
-QUEUE = Table("queue", TABLES["sync_log"], replace=True)
+# Both writers hand out the same ids, so the ``source`` is part of a change's key.
+QUEUE = Table("queue", f"{TABLES['sync_log']}, source STRING", replace=True)
 
 # The highest id that the queue has taken in from each source.
 MARKS = Table("queue_marks", "source STRING, last_id BIGINT", replace=True)
-_ID_COLUMNS = {"sync_log": "id", "shop_calls": "call_id", CHANGE_LOG.name: "id"}
+_ID_COLUMNS = {"sync_log": "id", "shop_calls": "call_id"}
 
 
 def _link_categories(queue: DataFrame, calls: DataFrame, sync: IncrementalSync) -> DataFrame:
@@ -48,17 +50,19 @@ def run_round_trip(sync: IncrementalSync, images: DataFrame) -> DataFrame:
         return rows.where(F.col(_ID_COLUMNS[source]) > last_ids[source]) if source in last_ids else rows
 
     new = {source: unread(source, tables.read(source)) for source in ("sync_log", "shop_calls")}
-    queue = _link_categories(out.read(QUEUE).unionByName(new["sync_log"]), new["shop_calls"], sync)
-    capture_changes(images, tables, out)
-    new[CHANGE_LOG.name] = unread(CHANGE_LOG.name, out.read(CHANGE_LOG))
-    queue = queue.unionByName(new[CHANGE_LOG.name].drop("image_id"))
-    sync.run(queue, with_backlog=False)
-
     for source, rows in new.items():
         marks = marks.union(rows.select(F.lit(source), _ID_COLUMNS[source]))
-    marks = marks.groupBy("source").agg(F.max("last_id").alias("last_id"))
     with scratch_space(out.spark):
-        out.write_all({QUEUE: unhandled(queue, out), MARKS: marks})
+        # The marks are taken first. A row that a live table gains meanwhile is then read again, rather than never.
+        marks = materialize(marks.groupBy("source").agg(F.max("last_id").alias("last_id")))
+        queue = out.read(QUEUE).where(F.col("source") == LOG).drop("source").union(new["sync_log"].where(is_pending()))
+        queue = materialize(_link_categories(queue, new["shop_calls"], sync))
+        capture_changes(images, tables, sync.journal.captures)
+        sync.run(queue, with_backlog=False)
+
+        failed = sync.journal.as_written(out.read(BACKLOG)).where(F.col("source") == CAPTURE)
+        left = unhandled(queue, out).withColumn("source", F.lit(LOG)).unionByName(failed, allowMissingColumns=True)
+        out.write_all({QUEUE: left, MARKS: marks})
     return out.read(QUEUE)
 
 

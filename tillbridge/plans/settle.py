@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillbridge.functions.text import blank_as_null
 from tillbridge.plans.category_links import LINKS, LinkedTables
-from tillbridge.plans.change_capture import with_captured
 from tillbridge.plans.incremental_sync import ACKNOWLEDGED, BACKLOG, REJECTS, RESULTS, IncrementalSync
 from tillbridge.sources.output import Table, no_rows
 
@@ -36,7 +35,7 @@ def _echoes(before: DataFrame, after: DataFrame, links: DataFrame) -> DataFrame:
 def sync_until_settled(sync: IncrementalSync, log: DataFrame) -> DataFrame:
     """Run passes until nothing is left, or a pass leaves no less than the one before. Returns one row per pass."""
     out, tables = sync.out, LinkedTables(sync.tables, sync.out)
-    changes, echoed = with_captured(log, out), no_rows(out.spark, RESULTS.schema)
+    changes, echoed = log, no_rows(out.spark, RESULTS.schema)
     report, left_before = no_rows(out.spark, PASSES.schema), None
     for pass_no in itertools.count(1):
         before = tables.read("categories")

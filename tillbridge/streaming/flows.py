@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbridge.operators.changes import notifications
-from tillbridge.plans.change_capture import CHANGE_LOG, capture_changes
+from tillbridge.plans.change_capture import capture_changes
 from tillbridge.plans.incremental_sync import IncrementalSync
 from tillbridge.plans.order_intake import take_in_orders
 from tillbridge.plans.order_upkeep import publish_quotes
@@ -70,12 +70,11 @@ def start_backlog_retries(sync: IncrementalSync, interval_seconds: int) -> Strea
 def start_capture_and_sync(
     images: DataFrame, sync: IncrementalSync, interval_seconds: int | None = None
 ) -> StreamingQuery:
-    """Take a stream of row images all the way to the shop: capture each batch, and then sync what it appended."""
+    """Take a stream of row images all the way to the shop: capture each batch, and then sync all that waits."""
 
     def capture_and_sync(batch: DataFrame) -> None:
-        capture_changes(batch, sync.tables, sync.out)
-        # A replayed batch appends nothing, yet its changes may not have been synced. They are still the last commit.
-        sync.run(sync.out.read_last(CHANGE_LOG), datetime.now(UTC))
+        capture_changes(batch, sync.tables, sync.journal.captures)
+        sync.retry_backlog(datetime.now(UTC))
 
     return start_batches(images, capture_and_sync, sync.out, "capture_and_sync", interval_seconds)
 
