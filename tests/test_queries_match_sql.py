@@ -38,7 +38,8 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
     }
 
     def compare(tables, name):
-        result = QUERIES[name](spark, folders[tables])
+        # Where polls end is free.
+        result = QUERIES[name](spark, folders[tables]).drop("poll_no")
         assert_matches_sql(result, folders[tables], STATEMENTS[name], json_columns=("billing", "shipping"))
 
     selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]

@@ -19,24 +19,31 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbridge.operators.listings import LISTED_ENDPOINTS
 from tillbridge.plans import change_capture, copies, log_upkeep, order_intake, order_upkeep, settle
 from tillbridge.plans.catalog_history import TAILS, extend_history
 from tillbridge.plans.full_sync import FullSync
 from tillbridge.plans.incremental_sync import BACKLOG, IncrementalSync
+from tillbridge.plans.landed_doubts import settle_landed_sends
 from tillbridge.plans.live_queue import drain_queue
 from tillbridge.plans.order_lifecycle import run_lifecycle
+from tillbridge.plans.outbox import IN_DOUBT
 from tillbridge.plans.round_trip import run_round_trip
+from tillbridge.plans.shop_download import download_shop
+from tillbridge.plans.two_writers import writer_progress
 from tillbridge.queries import capture, catalog, orders, reports, sync
 from tillbridge.session import build_session
 from tillbridge.settings import IntakeSettings, ServiceSettings, SyncSettings, require
 from tillbridge.sources.database import Database
 from tillbridge.sources.landing import read_webhook_lines
 from tillbridge.sources.output import OutputFolder
+from tillbridge.sources.pages import Paging
 from tillbridge.sources.protocol import dry_run
 from tillbridge.sources.rest import RestClient
 from tillbridge.sources.shop import Shop
 from tillbridge.sources.tables import DatabaseTable, JdbcTables, LiveTables, ParquetTables
 from tillbridge.streaming import flows
+from tillbridge.streaming.queue_follower import POLL_SECONDS, Polling, QueueFollower, start_following
 from tillbridge.streaming.runner import await_all
 from tillbridge.streaming.service import run_service, service_totals
 
@@ -88,12 +95,15 @@ class _Run:
     def sync_settings(self) -> SyncSettings:
         return SyncSettings(**self.given(SyncSettings))
 
+    def client(self) -> RestClient:
+        keys = (os.environ.get(f"TILLBRIDGE_SHOP_{name}", "") for name in ("KEY", "SECRET"))
+        return RestClient(self.options.shop_url, *keys)
+
     def shop(self) -> Shop:
         if self.options.dry_run:
             return Shop(dry_run, self.tables.read("shop_products"), **self.given(Shop))
         require(self.options.shop_url, "give --shop-url or --dry-run")
-        keys = (os.environ.get(f"TILLBRIDGE_SHOP_{name}", "") for name in ("KEY", "SECRET"))
-        client = RestClient(self.options.shop_url, *keys)
+        client = self.client()
         return Shop(client.send, client.lookup, **self.given(Shop))
 
     def database(self) -> Database:
@@ -107,6 +117,10 @@ class _Run:
         return (self.tables.stream if streaming else self.tables.read)("webhook_deliveries")
 
 
+def _announce_copies(out: OutputFolder) -> None:
+    print(out.write_manifest(order_upkeep.PURGED_LOG), out.write_manifest(order_upkeep.PURGED_DOCS), sep="\n")
+
+
 def _intake(run: _Run) -> None:
     """store the new orders among the webhook deliveries"""
     settings = run.intake_settings()
@@ -119,7 +133,7 @@ def _lifecycle(run: _Run) -> None:
     """store the new orders, and purge those that the shop has called off"""
     settings = run.intake_settings()
     run_lifecycle(run.deliveries(streaming=False), run.tables, settings, run.out, run.now)
-    print(*run.out.paths(order_upkeep.PURGED_LOG), *run.out.paths(order_upkeep.PURGED_DOCS), sep="\n")
+    _announce_copies(run.out)
 
 
 def _publish(run: _Run) -> None:
@@ -144,8 +158,11 @@ def _capture(run: _Run) -> None:
 def _sync(run: _Run) -> None:
     """send the pending changes of the sync log and of the captured change log to the shop"""
     settings, shop = run.sync_settings(), run.shop()
-    job = IncrementalSync(run.tables, shop, settings, run.out)
-    log = change_capture.with_captured(run.tables.read("sync_log"), OutputFolder(run.spark, run.options.output))
+    # A dry run sends what the real runs have captured, unless it captures itself.
+    captures = None if run.options.capture or run.options.follow else OutputFolder(run.spark, run.options.output)
+    job, log = IncrementalSync(run.tables, shop, settings, run.out, captures), run.tables.read("sync_log")
+    if run.options.capture:
+        change_capture.capture_changes(run.tables.read("row_images"), run.tables, run.out)
     if run.options.until_settled:
         settle.sync_until_settled(job, log).show()
     else:
@@ -159,6 +176,35 @@ def _sync(run: _Run) -> None:
         await_all(flows.start_capture_and_sync(images, job, interval), flows.start_backlog_retries(job, interval))
 
 
+def _follow(run: _Run) -> None:
+    """poll the change queue by id, stored or in the database, and sync what each poll finds"""
+    settings, polling, shop = run.sync_settings(), Polling(**run.given(Polling)), run.shop()
+    require(run.options.interval >= 1, "the interval is at least one second")
+    follower = QueueFollower(IncrementalSync(run.tables, shop, settings, run.out), polling, log_errors=True)
+    start_following(follower, None if run.options.once else run.options.interval).awaitTermination()
+    print(f"{run.out.read(BACKLOG).count()} changes are left")
+
+
+def _settle(run: _Run) -> None:
+    """settle the product sends whose answers were lost, and send what the shop turns out to lack"""
+    settings, shop = run.sync_settings(), run.shop()
+    settle_landed_sends(run.tables, shop, settings, run.out).groupBy("resolution", "error").count().show()
+
+
+def _status(run: _Run) -> None:
+    """show how far the sync has got with each writer's changes, and how many sends are in doubt"""
+    writer_progress(run.out).show()
+    print(f"{run.out.read(BACKLOG).count()} changes are left, and {run.out.read(IN_DOUBT).count()} sends in doubt")
+
+
+def _download(run: _Run) -> None:
+    """download the shop's listings page by page, or resume a download"""
+    endpoints, size = run.options.listing or LISTED_ENDPOINTS, run.options.page_size
+    sizes = {} if size is None else dict.fromkeys(endpoints, size)
+    paging = Paging(sizes, dict.fromkeys(endpoints, dict(run.options.filter)), **run.given(Paging))
+    print(f"{download_shop(run.client(), paging, run.out, run.options.run_id, endpoints).count()} pages are written")
+
+
 def _round_trip(run: _Run) -> None:
     """link categories, capture the back office's writes, send them, and write the remaining queue"""
     settings, shop = run.sync_settings(), run.shop()
@@ -190,7 +236,9 @@ def _full_sync(run: _Run) -> None:
 def _serve(run: _Run) -> None:
     """run order intake and the catalog sync continuously"""
     settings = ServiceSettings(run.intake_settings(), run.sync_settings(), **run.given(ServiceSettings))
-    shop, log = (run.shop(), run.tables.stream("sync_log")) if settings.sync_enabled else (None, None)
+    shop = run.shop() if settings.sync_enabled else None
+    by_id = run.options.by_id or (run.options.jdbc and "sync_log" in run.tables.database.tables)
+    log = run.tables.stream("sync_log") if settings.sync_enabled and not by_id else None
     database = run.database() if run.options.database else None
     deliveries = run.deliveries(streaming=True)
     run_service(deliveries, log, run.tables, shop, settings, run.out, not run.options.once, database)
@@ -211,8 +259,11 @@ def _snapshot(run: _Run) -> None:
 def _purge(run: _Run) -> None:
     """write the sync log, the trade documents and the stored orders without the listed ones"""
     order_ids = run.spark.read.csv(run.options.orders, "order_id BIGINT", mode="FAILFAST")
-    order_upkeep.purge_orders(run.tables.read("sync_log"), run.tables.read("trade_docs"), order_ids, run.out)
-    print(*run.out.paths(order_upkeep.PURGED_LOG), *run.out.paths(order_upkeep.PURGED_DOCS), sep="\n")
+    log, trade_docs = run.tables.read("sync_log"), run.tables.read("trade_docs")
+    if run.options.renew_copies:
+        order_upkeep.renew_copies(log, trade_docs, run.out)
+    order_upkeep.purge_orders(log, trade_docs, order_ids, run.out)
+    _announce_copies(run.out)
 
 
 def _migrate(run: _Run) -> None:
@@ -235,10 +286,13 @@ def _query(run: _Run) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    def group() -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False)
+    def group(*parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        return argparse.ArgumentParser(add_help=False, parents=parents)
 
-    output, tables, store, intake, shop = group(), group(), group(), group(), group()
+    output, tables, store, intake, pace = group(), group(), group(), group(), group()
+    pace.add_argument("--parallel-requests", type=int)
+    pace.add_argument("--pause", dest="request_pause_seconds", type=float, metavar="SECONDS", help="between requests")
+    shop = group(pace)
     output.add_argument("--output", required=True, help="the folder for the job's tables and progress")
     tables.add_argument("--tables", required=True, help="the folder of the input tables")
     tables.add_argument(
@@ -253,8 +307,6 @@ def _parser() -> argparse.ArgumentParser:
     target = shop.add_mutually_exclusive_group()
     target.add_argument("--shop-url", help="the base address of the shop's API")
     target.add_argument("--dry-run", action="store_true", help="compare with the shop_products table; send nothing")
-    shop.add_argument("--parallel-requests", type=int)
-    shop.add_argument("--pause", dest="request_pause_seconds", type=float, metavar="SECONDS", help="between requests")
 
     parser = argparse.ArgumentParser(prog="tillbridge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -277,9 +329,26 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--since-snapshot", metavar="FOLDER", help="compare with earlier tables instead of using images")
 
     passes = command("sync", _sync, tables, output, store, shop)
+    passes.add_argument("--capture", action="store_true", help="first capture the new row images")
     passes.add_argument("--until-settled", action="store_true", help="repeat until the backlog stops shrinking")
     passes.add_argument("--write-remaining", action="store_true", help="write the sync log without what is handled")
     passes.add_argument("--follow", type=int, metavar="SECONDS", help="then keep capturing and syncing row images")
+
+    follow = command("follow", _follow, tables, output, store, shop)
+    follow.add_argument("--interval", type=int, default=POLL_SECONDS, metavar="SECONDS")
+    follow.add_argument("--once", action="store_true", help="follow the queue to its end, and stop")
+    for name in ("--max-rows", "--id-ranges", "--look-back-ids"):
+        follow.add_argument(name, type=int)
+
+    download = command("download", _download, output, pace)
+    download.add_argument("--shop-url", required=True, help="the base address of the shop's API")
+    download.add_argument("--run-id", required=True, help="the same id resumes a download; a new one starts over")
+    download.add_argument("--listing", action="append", choices=LISTED_ENDPOINTS, help="by default all")
+    download.add_argument("--page-size", type=int)
+    download.add_argument("--filter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+
+    command("settle", _settle, tables, output, store, shop)
+    command("status", _status, output)
     command("round-trip", _round_trip, tables, output, store, shop)
     command("drain", _drain, tables, output, store, shop)
     command("history", _history, tables, output)
@@ -293,11 +362,14 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--no-sync", dest="sync_enabled", action="store_false")
     serve.add_argument("--sync-interval", dest="sync_interval_seconds", type=int, metavar="SECONDS")
     serve.add_argument("--database", metavar="MODULE:NAME", help="publish orders as they come; see publish")
+    serve.add_argument("--by-id", action="store_true", help="follow a stored sync log by id, as one in the database is")
     serve.add_argument("--once", action="store_true", help="work off what has arrived, and end")
 
     command("export", _export, tables, output).add_argument("--store", required=True)
     command("snapshot", _snapshot, tables, output)
-    command("purge", _purge, tables, output).add_argument("--orders", required=True, help="a CSV list of order ids")
+    purge = command("purge", _purge, tables, output)
+    purge.add_argument("--orders", required=True, help="a CSV list of order ids")
+    purge.add_argument("--renew-copies", action="store_true", help="copy the input tables whole again, with all edits")
     command("migrate", _migrate, output).add_argument("logs", nargs="+", help="stored logs, as Parquet")
 
     query = command("query", _query)

@@ -8,7 +8,8 @@ from tillbridge.operators import answers, reports
 from tillbridge.operators.numbering import number_rows
 from tillbridge.plans import copies
 from tillbridge.plans.error_log import log_failed_calls
-from tillbridge.queries.trial import trial_folder
+from tillbridge.plans.landed_doubts import settle_landed_sends
+from tillbridge.queries.trial import SYNC, trial_folder, trial_shop
 from tillbridge.settings import SHOP_STORE
 from tillbridge.sources.tables import ParquetTables
 
@@ -100,6 +101,12 @@ def shop_mirror_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def settle_sends_in_doubt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle the landed product entries that got no answer: for each, what the shop has of it and what was done."""
+    tables = ParquetTables(spark, data_dir)
+    return settle_landed_sends(tables, trial_shop(tables), SYNC, trial_folder(spark, "doubts")).drop("error")
+
+
 def redacted_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the failed shop calls with their API keys masked: the entries as written."""
     entries = log_failed_calls(ParquetTables(spark, data_dir).read("shop_calls"), trial_folder(spark, "error-log"))

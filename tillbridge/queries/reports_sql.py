@@ -1,6 +1,6 @@
 """The results of the listings, exports and copies in DuckDB's SQL."""
 
-from tillbridge.queries.shared_sql import CALL_RESULTS, integer, json_if, newest_entries
+from tillbridge.queries.shared_sql import CALL_RESULTS, integer, json_if, newest_entries, tidy
 
 LATEST_PRODUCTS = """
 SELECT sku, (row_number() OVER (ORDER BY length(sku) DESC, sku DESC))::INT AS row_no, line_code, ean, unit, name,
@@ -126,3 +126,39 @@ SELECT call_id, endpoint AS origin, called_at AS logged_at, 'ERROR' AS level,
        len(regexp_extract_all(error_text, '\bc[ks]_\w+'))::INT AS keys_masked
 FROM shop_calls WHERE error_text IS NOT NULL
 """
+
+
+def _is_stale(field: str, sent: str, shown: str) -> str:
+    holds = f"json_exists(entry, '$.{field}')"
+    last_holder = f"max(CASE WHEN {holds} THEN turn END) OVER (PARTITION BY remote_id)"
+    return f"CASE WHEN remote_id IS NOT NULL AND turn = {last_holder} AND {sent} <> {shown} THEN '{field}' END"
+
+
+def _is_stale_number(field: str, number_type: str) -> str:
+    return _is_stale(field, f"coalesce((entry ->> '{field}')::{number_type}, 0)", f"coalesce({field}, 0)")
+
+
+SETTLE_SENDS_IN_DOUBT = f"""
+WITH shop AS MATERIALIZED ({SHOP_MIRROR_UPSERT}),
+batches AS (
+    SELECT call_id, {json_if("request", "OBJECT")} AS asked, {json_if("response", "OBJECT")} AS answer
+    FROM shop_calls WHERE endpoint = 'products/batch'),
+lists AS (
+    SELECT call_id, 'create' AS action, asked -> '$.create[*]' AS sent, answer -> '$.create[*]' AS results FROM batches
+    UNION ALL SELECT call_id, 'update', asked -> '$.update[*]', answer -> '$.update[*]' FROM batches),
+entries AS (SELECT *, unnest(sent) AS entry, generate_subscripts(sent, 1)::INT AS entry_no FROM lists),
+named AS (
+    SELECT call_id, action, entry_no, entry, entry_no > coalesce(len(results), 0) AS in_doubt,
+           row_number() OVER (ORDER BY call_id, action, entry_no) AS turn,
+           CASE WHEN action = 'create' THEN first_id ELSE {integer("entry", "id")} END AS id
+    FROM entries LEFT JOIN (SELECT sku, min(remote_id) AS first_id FROM shop GROUP BY sku) ON sku = (entry ->> 'sku')),
+compared AS (
+    SELECT *, concat_ws(',', {_is_stale("name", tidy("entry ->> 'name'"), tidy("name"))},
+                        {_is_stale_number("regular_price", "DECIMAL(18,2)")},
+                        {_is_stale_number("stock_quantity", "DECIMAL(15,4)")}) AS stale_fields
+    FROM named LEFT JOIN shop ON remote_id = id)
+SELECT call_id, action, entry_no, remote_id, stale_fields,
+       CASE WHEN stale_fields <> '' THEN 'patch' WHEN remote_id IS NOT NULL THEN 'settled'
+            WHEN action = 'create' THEN 'not_created' ELSE 'gone' END AS resolution
+FROM compared WHERE in_doubt
+"""

@@ -95,6 +95,11 @@ LINE_CATEGORIES = """
 
 PENDING = "SELECT * FROM sync_log WHERE kind IN (6, 8, 9, 10) AND synced_at IS NULL"
 
+# Whether a change has a valid item and, where its kind has one, a readable payload.
+IS_USABLE = f"""coalesce(
+    CASE WHEN kind = 10 THEN regexp_full_match(item, '0*[1-9][0-9]*') ELSE {tidy("item")} <> '' END
+    AND (kind = 8 OR {json_if("payload", "OBJECT")} IS NOT NULL), false)"""
+
 # The periods in which each price and each stock level held.
 VALUE_PERIODS = f"""
 WITH changes AS (

@@ -9,10 +9,11 @@ from tillbridge.operators.entries import with_updated_fields
 from tillbridge.plans import log_upkeep, round_trip, settle
 from tillbridge.plans.catalog_history import extend_history, read_history
 from tillbridge.plans.category_sync import prepare_upserts, sync_categories
-from tillbridge.plans.incremental_sync import IncrementalSync, synced_products
+from tillbridge.plans.incremental_sync import IncrementalSync, synced_products, synced_values
 from tillbridge.queries.trial import SYNC, trial_folder, trial_shop
 from tillbridge.settings import SyncSettings
 from tillbridge.sources.tables import ParquetTables, Tables
+from tillbridge.streaming.queue_follower import Polling, QueueFollower, polled_rows, start_following
 
 _SYNCED_COLUMNS = (
     "sku",
@@ -149,6 +150,20 @@ def incremental_sync(spark: SparkSession, data_dir: str, settings: SyncSettings
     return synced_products(sync.out, settings.store).selectExpr(*_SYNCED_COLUMNS)
 
 
+def follow_queue_stream(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:
+    """Follow the log by id to its end, at most two fifths of it in a poll: each row with its poll and its outcome.
+
+    A SKU's last change also shows the values that the SKU then has in the shop.
+    """
+    tables = ParquetTables(spark, data_dir)
+    sync, polling = _sync(tables, settings), Polling(max_rows=2 * tables.read("sync_log").count() // 5 + 1)
+    start_following(QueueFollower(sync, polling), interval_seconds=None).awaitTermination()
+    shown = ("regular_price", "stock_quantity", "ean")
+    final = synced_values(sync.out, settings.store).selectExpr("last_change_id AS id", *shown)
+    polled = polled_rows(sync.out).select("id", "poll_no", "kind", "item", "store", "outcome")
+    return polled.join(final, "id", "left")
+
+
 def catalog_round_trip(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:
     """Link categories, capture the row images and sync: each changed SKU's shop product, with its categories."""
     tables = ParquetTables(spark, data_dir)

@@ -3,6 +3,7 @@
 from tillbridge.queries.shared_sql import (
     CALL_RESULTS,
     FIRST_LISTINGS,
+    IS_USABLE,
     PENDING,
     VALUE_PERIODS,
     first_price,
@@ -241,3 +242,24 @@ GROUP BY item QUALIFY estimated_changes * 1000 > total_changes
 """
 
 CATALOG_HISTORY = VALUE_PERIODS
+
+# Each changed SKU's values in the shop, as far as they don't depend on how the changes are batched.
+SYNCED_VALUES = f"""{COUNTED_CHANGES}
+SELECT sku, s.id AS remote_id, last_change_id,
+       CASE WHEN p.id IS NOT NULL THEN coalesce(p.precio, 0) WHEN s.id IS NOT NULL THEN coalesce(s.regular_price, 0)
+       END::DECIMAL(18,2) AS regular_price,
+       CASE WHEN q.id IS NOT NULL THEN coalesce(q.stock, 0) WHEN s.id IS NOT NULL THEN coalesce(s.stock_quantity, 0)
+       END::DECIMAL(15,4) AS stock_quantity,
+       CASE WHEN d.id IS NOT NULL THEN coalesce(d.codean, '') WHEN s.id IS NOT NULL THEN {tidy("s.ean")} END AS ean
+FROM (SELECT sku, max(id) AS last_change_id FROM counted GROUP BY sku)
+LEFT JOIN shop s USING (sku) LEFT JOIN last_product d USING (sku) LEFT JOIN last_price p USING (sku)
+LEFT JOIN last_stock q USING (sku)
+"""
+
+FOLLOW_QUEUE_STREAM = f"""
+SELECT id, kind, item, store,
+       CASE WHEN id NOT IN (SELECT id FROM ({PENDING})) THEN 'ignored' WHEN {IS_USABLE} THEN 'handled'
+            ELSE 'unusable' END AS outcome,
+       regular_price, stock_quantity, ean
+FROM sync_log LEFT JOIN ({SYNCED_VALUES}) ON id = last_change_id
+"""

@@ -2,7 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,14 @@ from tillbridge.schemas import TABLES
 from tillbridge.settings import require
 
 
+class IdSpan(NamedTuple):
+    """The lowest and the highest ``id`` of some rows, which are None if there are no rows."""
+
+    first: int | None
+    last: int | None
+    rows: int
+
+
 def declared_schema(name: str) -> str:
     """The schema of a logical table. An unknown name is an error."""
     require(name in TABLES, f"unknown table {name!r}; the tables are {', '.join(TABLES)}")
@@ -39,6 +48,14 @@ class Tables(ABC):
             rows = rows.where(rows[column].isNull() if value is None else rows[column] == F.lit(value))
         return rows
 
+    def read_ids(self, name: str, first: int, last: int, ranges: int = 1) -> DataFrame:
+        """The rows from one ``id`` to another, as they are now. A database is read in so many ranges side by side."""
+        return self._scan(name).where(F.col("id").between(first, last))
+
+    def id_span(self, name: str, first: int, last: int) -> IdSpan:
+        """What the table holds from one ``id`` to another."""
+        return IdSpan(*self.read_ids(name, first, last).selectExpr("min(id)", "max(id)", "count(*)").first())
+
     def check(self, name: str) -> None:
         """Raise ``ValueError`` if the stored table lacks a declared column or holds it in another type."""
         declared = StructType.fromDDL(declared_schema(name))
@@ -110,6 +127,21 @@ class JdbcTables(Tables):
         except AnalysisException as problem:
             raise ValueError(f"table {name}: {problem.getMessage()}") from None
 
+    def read_ids(self, name: str, first: int, last: int, ranges: int = 1) -> DataFrame:
+        table = self.tables[name]
+        split = {"partitionColumn": table.columns.get("id", "id"), "numPartitions": ranges}
+        table = replace(table, options={**table.options, **split, "lowerBound": first, "upperBound": last})
+        in_ranges = JdbcTables(self.spark, tables={name: table}, **self.options)
+        return in_ranges.read(name).where(F.col("id").between(first, last))
+
+    def id_span(self, name: str, first: int, last: int) -> IdSpan:
+        """The database answers this from its index, so no ids are fetched."""
+        column = self.stored_column(name, "id")
+        query = f"""SELECT MIN({column}) AS first_id, MAX({column}) AS last_id, COUNT(*) AS id_count
+            FROM {self.tables[name].name} WHERE {column} BETWEEN {first:d} AND {last:d}"""
+        found = self.spark.read.load(format="jdbc", query=query, **self.options).collect()[0]
+        return IdSpan(*(None if value is None else int(value) for value in found))
+
     def connect(self):
         """A JDBC connection of the driver's own, which commits each statement. The caller closes it."""
         java = self.spark._jvm.java
@@ -162,11 +194,20 @@ class LiveTables(ParquetTables):
         self.database = database
 
     def check(self, name: str) -> None:
-        (self.database if name in self.database.tables else super()).check(name)
+        self._holder(name).check(name)
+
+    def read_ids(self, name: str, first: int, last: int, ranges: int = 1) -> DataFrame:
+        return self._holder(name).read_ids(name, first, last, ranges)
+
+    def id_span(self, name: str, first: int, last: int) -> IdSpan:
+        return self._holder(name).id_span(name, first, last)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        require(name not in self.database.tables, f"{name} is in the database, which cannot be read as a stream")
+        require(name not in self.database.tables, f"{name} is in the database, which can only be followed by id")
         return super().stream(name, files_per_batch)
 
     def _scan(self, name: str) -> DataFrame:
-        return self.database.read(name) if name in self.database.tables else super()._scan(name)
+        return self._holder(name)._scan(name)
+
+    def _holder(self, name: str) -> Tables:
+        return self.database if name in self.database.tables else super()

@@ -13,6 +13,7 @@ from tillbridge.sources.output import OutputFolder
 from tillbridge.sources.shop import Shop
 from tillbridge.sources.tables import Tables
 from tillbridge.streaming.flows import start_backlog_retries, start_catalog_sync, start_order_intake
+from tillbridge.streaming.queue_follower import QueueFollower, start_following
 from tillbridge.streaming.runner import await_all
 
 # A buyer is waiting for the order, so intake looks for new deliveries far more often than the sync does.
@@ -31,12 +32,12 @@ def run_service(
 ) -> None:
     """Run both flows over their streams until one fails or, without ``keep_running``, both have used them up.
 
-    The log and the shop are needed only if the sync is enabled. With a database, orders are published to it as
-    they are stored.
+    The shop is needed only if the sync is enabled. Without a stream of the log, the sync follows the table itself by
+    id, wherever it is. With a database, orders are published to it as they are stored.
     """
     require(deliveries.isStreaming, "the deliveries must be a stream")
     if settings.sync_enabled:
-        require(log is not None and log.isStreaming, "the catalog sync needs the log as a stream")
+        require(log is None or log.isStreaming, "the catalog sync needs the log as a stream")
         require(shop, "the catalog sync needs a shop")
 
     intake_interval = INTAKE_INTERVAL_SECONDS if keep_running else None
@@ -48,9 +49,12 @@ def run_service(
     try:
         if settings.sync_enabled:
             sync = IncrementalSync(tables, shop, settings.sync, out)
-            flows.append(start_catalog_sync(log, sync, sync_interval, log_errors=True))
-            if keep_running:
-                flows.append(start_backlog_retries(sync, sync_interval))
+            if log is None:
+                flows.append(start_following(QueueFollower(sync, log_errors=True), sync_interval))
+            else:
+                flows.append(start_catalog_sync(log, sync, sync_interval, log_errors=True))
+                if keep_running:
+                    flows.append(start_backlog_retries(sync, sync_interval))
         await_all(*flows)
     finally:
         for flow in flows:
