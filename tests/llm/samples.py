@@ -73,9 +73,10 @@ def with_clashing_columns(rows):
 def assert_matches_sql(result, folder, sql):
     """The result's columns that the statement has hold exactly its rows."""
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "benchmark"):
+        for name in re.findall("(?<=FROM )(?:documents|pages|benchmark)", sql):
             path = f"{folder}/{name}.parquet"
-            database.execute(f"CREATE VIEW {name} AS FROM '{f'{path}/*.parquet' if os.path.isdir(path) else path}'")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            database.execute(f"CREATE OR REPLACE VIEW {name} AS FROM '{files}'")
         cursor = database.execute(sql)
         columns = [column[0] for column in cursor.description]
         assert Counter(map(tuple, result.select(columns).collect())) == Counter(cursor.fetchall())

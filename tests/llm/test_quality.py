@@ -7,7 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.samples import assert_matches_sql, documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.samples import (
+    assert_matches_sql,
+    documents,
+    longer_than_a_chunk,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.rows import frame, values
 from tillbridge.llm import quality_classifier, queries, queries_sql
 from tillbridge.llm.boosted_trees import Boosting, fit_forest
@@ -58,20 +66,54 @@ def test_documents_unlike_every_language_go_and_sound_ones_stay(spark):
     ]
     docs = with_clashing_columns(documents(spark, sound + spared + junk))
     references = fit_references(docs)
-    assert references.keys() == {"aa", "bb"} and set(references["bb"].words[:5]) == set(RUSSIAN_LIKE["common"])
+    assert references.keys() == {"aa", "bb", "cc"}
+    assert set(references["bb"].words[:5]) == set(RUSSIAN_LIKE["common"])
     judged = apply_quality_rules(docs, references)
     assert values(judged.where("NOT kept AND NOT base_failed"), "doc_id") == [300, 301, 302]
     assert sorted(drop_rejected(docs).collect()) == sorted(docs.where("doc_id < 300").collect())
 
 
-def test_odd_rows_are_judged_by_the_base_rules_where_there_is_no_reference(spark):
+def test_odd_rows_are_held_against_prose_where_there_is_no_reference(spark):
     def expected(doc_id, text):
         counts = counted_by_hand(text)
         failed = counts[0] < 20 or 100 * counts[4] > 30 * counts[0]
-        return (doc_id, *counts, failed, not failed, None, None)
+        return (doc_id, *counts, failed, not failed, len(text or "") >= 100, None)
+
+    rows = [*odd_rows(), (200, longer_than_a_chunk())]
+    judged = apply_quality_rules(with_clashing_columns(documents(spark, rows)))
+    judged = judged.withColumn("character_distance", judged.character_distance.isNotNull())
+    assert Counter(map(tuple, judged.collect())) == Counter(expected(*row) for row in rows)
+
+
+@pytest.mark.parametrize(("rows", "lang"), [(9, "und"), (10, "und"), (100, "und"), (300, "aa")])
+def test_no_amount_of_junk_becomes_a_language_or_shifts_one(spark, rows, lang):
+    def junk(seed):
+        return "$$$ ".join(prose(seed, 200)).upper()
+
+    unspaced = "\n".join("".join(prose(line, 8, "山水日月木", "的，")) + "。" for line in range(30))
+    sound = [(number, " ".join(prose(number, 200)), "aa") for number in range(200)]
+    sound += [(200, " ".join(prose("rare", 200, **RUSSIAN_LIKE)), "bb"), (201, unspaced, "cc")]
+    tags = ["aa", None, "zz", *[lang] * rows]
+    docs = documents(spark, sound + [(1000 + number, junk(number), tag) for number, tag in enumerate(tags)])
+    assert values(drop_rejected(docs), "doc_id") == list(range(202))
+
 
-    judged = apply_quality_rules(with_clashing_columns(documents(spark, odd_rows())))
-    assert Counter(map(tuple, judged.collect())) == Counter(expected(*row) for row in odd_rows())
+def test_references_and_distances_are_those_of_plain_python(spark):
+    def distance(p, q):
+        p, q = ({name: count / sum(counts.values()) for name, count in counts.items()} for counts in (p, q))
+        halves = ((own[name], p.get(name, 0) + q.get(name, 0)) for own in (p, q) for name in own if own[name])
+        return math.sqrt(sum(part * math.log2(2 * part / both) for part, both in halves) / 2)
+
+    def mean(histograms):
+        return sum((Counter({name: own[name] / own.total() for name in own}) for own in histograms), Counter())
+
+    texts = [" ".join(prose(number, 60 + 20 * number, common=list("abcdefghijklmnopqrstuvwx"))) for number in range(30)]
+    classes = [Counter(map(str.isspace, text)) for text in texts]
+    words = [Counter(word if len(word) == 1 else "other" for word in text.split()) for text in texts]
+    judged = apply_quality_rules(documents(spark, [(number, text, "aa") for number, text in enumerate(texts)]))
+    for number, *found in values(judged.where("kept"), "doc_id", "character_distance", "word_distance"):
+        assert found == pytest.approx([distance(own[number], mean(own)) for own in (classes, words)], abs=1e-4)
+    assert judged.where("kept").count() == len(texts)
 
 
 def test_the_rules_match_their_sql_and_the_labels_of_the_sample_corpus(spark, data_dir):
@@ -100,6 +142,21 @@ def test_the_flat_forest_learns_an_interaction_and_equals_a_walk_down_each_tree(
     assert forest.probabilities(features[:50]) == pytest.approx([walk(row) for row in features[:50]])
 
 
+def test_a_split_is_the_best_of_all_and_a_tie_goes_to_the_first_feature():
+    draw = np.random.default_rng(2)
+    features = draw.integers(8, size=(400, 3))[:, [0, 1, 1, 2]].astype(float)
+    labels = (features[:, 1] + draw.normal(size=400) > 4).astype(float)
+    forest = fit_forest(features, labels, Boosting(trees=1, depth=1))
+    start = 1 / (1 + math.exp(-forest.base))
+
+    def merit(left):
+        return sum((start - labels[side]).sum() ** 2 / (side.sum() * start * (1 - start) + 2) for side in (left, ~left))
+
+    splits = [(feature, value) for feature in range(4) for value in range(8)]
+    best = max(splits, key=lambda split: merit(features[:, split[0]] <= split[1]))
+    assert (forest.feature[0, 0], int(forest.threshold[0, 0])) == best and best[0] == 1
+
+
 def test_odd_rows_are_scored_whatever_labels_there_are(spark):
     described = quality_classifier.describe_documents(with_clashing_columns(documents(spark, odd_rows())))
 

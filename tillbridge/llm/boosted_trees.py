@@ -59,7 +59,10 @@ def _bin_edges(features: np.ndarray, bins: int) -> np.ndarray:
 def _best_splits(
     binned: np.ndarray, node: np.ndarray, nodes: int, gradient: np.ndarray, hessian: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the feature and the last bin to go left. Without a gain, all bins go left."""
+    """For each node of a level, the feature and the last bin to go left. Without a gain, all bins go left.
+
+    Of splits with equal gains, that of the first feature and then of the lowest bin wins.
+    """
     cells = [node * boosting.bins + column for column in binned]
 
     def left_sums(weights: np.ndarray) -> np.ndarray:

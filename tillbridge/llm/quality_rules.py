@@ -1,11 +1,13 @@
 """Quality rules: a document must be long enough, not repeat itself, and look like one of the corpus's languages.
 
 A language's reference is two histograms, of character classes and of its commonest words, averaged over all its
-documents that pass the base rules. A document is rejected if one of its own histograms lies too far from every
-reference, by Jensen-Shannon distance. No labels are needed, and a wrong ``lang`` costs a sound document nothing.
+documents that pass the base rules and are written like prose. Junk thus neither forms a reference nor shifts one,
+however much of it there is. A document stays if both of its own histograms lie near those of one reference, by
+Jensen-Shannon distance: that of its own ``lang``, or any other that is plainly a language. No labels are needed.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +25,12 @@ from tillbridge.settings import require
 # The references travel with every task, so their number is bounded. More languages than this are an error.
 MAX_LANGUAGES = 2000
 
+# The rough shares of the character classes in prose, whatever its script.
+PROSE = np.array([0.77, 0.03, 0.01, 0.15, 0.036, 0.002, 0.002])
+
+# A plain language lies this near ``PROSE``, and unlike a list it has common words whose share is within these limits.
+_PLAIN_DISTANCE, _COMMON_SHARE = 0.25, (0.1, 0.85)
+
 # What a row of the reference counts is about.
 _DOCUMENTS, _CHARACTER_CLASS, _WORD = range(3)
 
@@ -35,20 +43,21 @@ class QualityRules:
     """The limits of the rules. Distances run from 0 to 1, and those given here hold for long texts.
 
     The histogram of a short text strays from its reference by chance alone. Below the ``*_to_compare`` guards it is
-    not compared at all, and above them the limit is widened by what chance explains.
+    not compared at all, and above them the limit is widened by what chance explains. A text is written like prose if
+    its characters lie within ``max_prose_distance`` of ``PROSE``, which scripts without spaces still do.
     """
 
     min_words: int = 20
     max_repeated_percent: int = 30
     common_words: int = 24
-    min_reference_documents: int = 10
     min_characters_to_compare: int = 100
     min_words_to_compare: int = 50
     max_character_distance: float = 0.2
     max_word_distance: float = 0.2
+    max_prose_distance: float = 0.38
 
     def __post_init__(self):
-        require(self.common_words >= 1 and self.min_reference_documents >= 1, "a reference needs words and documents")
+        require(self.common_words >= 1, "a reference needs at least one word")
 
     def base_failed(self, statistics: TextStatistics) -> np.ndarray:
         repetitive = 100 * statistics.n_repeat_words > self.max_repeated_percent * statistics.n_words
@@ -63,6 +72,12 @@ class LanguageReference:
     words: list[str]
     word_shares: np.ndarray
 
+    @property
+    def is_plain_language(self) -> bool:
+        """Whether this is so much like prose that it may also speak for documents of another or no ``lang``."""
+        is_near = jensen_shannon_distance(self.character_shares[None], PROSE)[0] <= _PLAIN_DISTANCE
+        return is_near and _COMMON_SHARE[0] <= 1 - self.word_shares[-1] <= _COMMON_SHARE[1]
+
 
 def jensen_shannon_distance(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """The distance of each row of counts from the reference shares, from 0 for equal to 1 for disjoint."""
@@ -86,6 +101,7 @@ def _reference_counts(rules: QualityRules, chunk: pa.RecordBatch) -> Columns:
     """The sums of the chunk's histograms per language. Each document weighs 1, however long it is."""
     statistics = TextStatistics(chunk["text"])
     sound = ~rules.base_failed(statistics)
+    sound &= jensen_shannon_distance(statistics.character_classes, PROSE) <= rules.max_prose_distance
     classes = share(statistics.character_classes, statistics.character_classes.sum(axis=1, keepdims=True))
     languages = chunk["lang"].dictionary_encode()
     parts = []
@@ -109,7 +125,7 @@ def _reference_counts(rules: QualityRules, chunk: pa.RecordBatch) -> Columns:
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, LanguageReference]:
-    """The reference of each ``lang`` that has enough sound documents, from exact counts over all of them."""
+    """The reference of each ``lang`` that has a sound document, from exact counts over all of them."""
     texts = docs.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
     counts = map_texts(texts, partial(_reference_counts, rules), "lang STRING, kind INT, name STRING, weight DOUBLE")
     # Rounding keeps the order of adding, which differs from run to run, from deciding ties.
@@ -121,7 +137,7 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dic
         totals.withColumn("place", place)
         .where(F.col("place") <= rows_per_kind)
         .withColumn("documents", documents)
-        .where(F.col("documents") >= rules.min_reference_documents)
+        .where(F.col("documents") > 0)
         .selectExpr("lang", "kind", "place", "name", "weight / documents")
         .limit(3 * rows_per_kind * (MAX_LANGUAGES + 1))
     )
@@ -139,45 +155,51 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dic
     return {language: reference(kinds[_CHARACTER_CLASS], kinds[_WORD]) for language, kinds in shares.items()}
 
 
-def _word_distances(texts: pa.Array, references: list[LanguageReference]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distance from the nearest reference by its words, and the number of these."""
-    words, counts = _lower_case_words(texts)
+def _word_distances(
+    words: pa.DictionaryArray, counts: np.ndarray, references: list[LanguageReference]
+) -> Iterator[np.ndarray]:
+    """For each reference, the distances of the texts from it by their words."""
     known = pa.array(sorted({word for reference in references for word in reference.words}), pa.string())
     numbers = pc.index_in(words.dictionary, known).fill_null(-1).to_numpy()[words.indices.to_numpy()]
     owners, numbers = np.repeat(np.arange(len(counts)), counts)[numbers >= 0], numbers[numbers >= 0]
-    nearest = np.ones(len(counts))
     for reference in references:
         others = len(reference.words)
         bins = pc.index_in(known, pa.array(reference.words, pa.string())).fill_null(others)
         cells = np.bincount(owners * (others + 1) + bins.to_numpy()[numbers], minlength=len(counts) * (others + 1))
         histograms = cells.reshape(len(counts), others + 1)
         histograms[:, others] = counts - histograms[:, :others].sum(axis=1)
-        nearest = np.minimum(nearest, jensen_shannon_distance(histograms, reference.word_shares))
-    return nearest, counts
+        yield jensen_shannon_distance(histograms, reference.word_shares)
 
 
-def _too_far(distance: np.ndarray, limit: float, bins: int, sample: np.ndarray) -> np.ndarray:
-    """Whether the distance exceeds the limit by more than chance explains in a sample of that size.
+def _excess(distance: np.ndarray, limit: float, bins: int, sample: np.ndarray) -> np.ndarray:
+    """How far the squared distance exceeds that of the limit and what chance explains in a sample of that size.
 
     By chance alone, the squared distance is about a chi-squared variable over ``8 ln 2`` times the sample size. The
     allowance is its mean plus four standard deviations.
     """
-    return distance**2 > limit**2 + share(bins + 4 * np.sqrt(2 * bins), sample) / (8 * np.log(2))
+    return distance**2 - limit**2 - share(bins + 4 * np.sqrt(2 * bins), sample) / (8 * np.log(2))
 
 
 def _judge(references: dict[str, LanguageReference], rules: QualityRules, texts: pa.Array, lang: pa.Array) -> Columns:
-    statistics = TextStatistics(texts)
+    statistics, (lowered, words) = TextStatistics(texts), _lower_case_words(texts)
     classes, characters = statistics.character_classes, statistics.character_classes.sum(axis=1)
-    by_characters = np.ones(len(texts))
-    for reference in references.values():
-        by_characters = np.minimum(by_characters, jensen_shannon_distance(classes, reference.character_shares))
-    by_words, words = _word_distances(texts, list(references.values()))
-
-    comparable = np.array([bool(references) if name is None else name in references for name in lang.to_pylist()])
-    has_characters = comparable & (characters >= rules.min_characters_to_compare)
-    has_words = comparable & (words >= rules.min_words_to_compare)
-    diverges = has_characters & _too_far(by_characters, rules.max_character_distance, classes.shape[1], characters)
-    diverges |= has_words & _too_far(by_words, rules.max_word_distance, rules.common_words, words)
+    has_characters, has_words = characters >= rules.min_characters_to_compare, words >= rules.min_words_to_compare
+
+    def character_excess(distance: np.ndarray, limit: float) -> np.ndarray:
+        return np.where(has_characters, _excess(distance, limit, classes.shape[1], characters), -1)
+
+    by_characters, by_words = jensen_shannon_distance(classes, PROSE), np.zeros(len(texts))
+    least = np.full(len(texts), np.inf)
+    for (name, reference), distance in zip(references.items(), _word_distances(lowered, words, [*references.values()])):
+        character_distance = jensen_shannon_distance(classes, reference.character_shares)
+        word_excess = np.where(has_words, _excess(distance, rules.max_word_distance, rules.common_words, words), -1)
+        excess = np.maximum(character_excess(character_distance, rules.max_character_distance), word_excess)
+        is_own = pc.equal(lang, name).fill_null(False).to_numpy(zero_copy_only=False)
+        nearer = (excess < least) & (is_own | reference.is_plain_language)
+        least[nearer], by_characters[nearer] = excess[nearer], character_distance[nearer]
+        by_words[nearer] = distance[nearer]
+    has_reference = least < np.inf
+    diverges = np.where(has_reference, least, character_excess(by_characters, rules.max_prose_distance)) > 0
     base_failed = rules.base_failed(statistics)
     return {
         "n_words": statistics.n_words,
@@ -188,7 +210,7 @@ def _judge(references: dict[str, LanguageReference], rules: QualityRules, texts:
         "base_failed": base_failed,
         "kept": ~(base_failed | diverges),
         "character_distance": pa.array(by_characters, mask=~has_characters),
-        "word_distance": pa.array(by_words, mask=~has_words),
+        "word_distance": pa.array(by_words, mask=~(has_words & has_reference)),
     }
 
 
@@ -204,8 +226,9 @@ def apply_quality_rules(
     """Per document: ``doc_id``, its counts (see ``TextStatistics``), ``base_failed``, ``kept`` and its two distances.
 
     Without ``references``, they are fitted on the documents themselves. A null or empty text has no words and fails
-    the base rules. A distance is null, and rejects nothing, if the text is below its guard or its ``lang`` has no
-    reference; a null ``lang`` is compared like any other. Repeated rows are each judged, and alike.
+    the base rules. A distance is null, and rejects nothing, if the text is below its guard. A text for which no
+    reference speaks is held against ``PROSE`` by its characters alone. Of references that fit equally, the first
+    counts. Repeated rows are each judged, and alike.
     """
     return docs.select(document_id(), _verdict(docs, references, rules)).select("doc_id", "verdict.*")
 
