@@ -1,14 +1,15 @@
 """The insults in these texts are invented words, made up for the tests."""
 
+import math
 import zlib
 
 import numpy as np
 import pytest
 
-from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.samples import documents, longer_than_a_chunk, odd_rows, prose, with_clashing_columns
 from tests.rows import frame, values
-from tillbridge.llm import queries
-from tillbridge.llm.toxicity import Examples, Training, minimise_risk, score_toxicity, train_toxicity_model
+from tillbridge.llm import queries, toxicity
+from tillbridge.llm.toxicity import Examples, Training, minimise_risk, score_toxicity, train_toxicity_model, untrained
 
 INSULTS = ["grumbleworm", "snotwizzle", "blörk"]
 
@@ -54,9 +55,50 @@ def test_a_much_copied_toxic_text_is_found_although_no_other_has_its_insult(spar
     assert flagged(spark, texts, range(400)) == list(range(400))
 
 
+@pytest.mark.parametrize("changed", [1, 300])
+def test_many_near_copies_of_a_long_toxic_text_make_no_clean_document_toxic(spark, monkeypatch, changed):
+    def near_copy(number):
+        words = list(original)
+        for place in np.random.default_rng(number).integers(6000, size=changed):
+            words[place] = f"{number}x{place}"
+        return words
+
+    monkeypatch.setattr(toxicity, "SHARD_CUES", 3000)
+    original = [*prose("copied", 6000), INSULTS[0]]
+    others = [prose(number, 40) + [INSULTS[number % 3]] * (number < 400) for number in range(1600)]
+    assert flagged(spark, [*map(near_copy, range(800)), *others], range(1200)) == list(range(1200))
+
+
+def test_the_risk_and_its_gradient_are_those_of_a_plain_version():
+    draw = np.random.default_rng(1)
+    toxic, everything, copies = draw.random((6, 5)) < 0.6, draw.random((20, 5)) < 0.3, draw.integers(1, 4, 20)
+
+    def plain(parameters):
+        def score(row):
+            return 1 / (1 + math.exp(-parameters[:-1][row].sum() / math.sqrt(max(row.sum(), 1)) - parameters[-1]))
+
+        confirmed, unlabelled = (np.mean([*map(score, rows)]) for rows in (toxic, np.repeat(everything, copies, 0)))
+        return np.array([0.3 * (1 - confirmed), unlabelled - 0.3 * confirmed])
+
+    parameters = draw.normal(size=6)
+    examples = Examples(*np.nonzero(toxic), 6), Examples(*np.nonzero(everything), 20, copies)
+    losses, gradients = zip(*toxicity.risk_terms(*examples, 0.3, parameters))
+    slopes = [(plain(parameters + step) - plain(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    assert losses == pytest.approx(plain(parameters)) and np.allclose(gradients, np.transpose(slopes), atol=1e-8)
+
+
+def test_a_model_is_trained_on_odd_rows_and_scores_them(spark):
+    plain = [(number, " ".join(prose(number, 30) + INSULTS[:1] * (number % 5 == 0))) for number in range(1000, 1300)]
+    rows = [*odd_rows(), *plain, (2000, f"{longer_than_a_chunk()} {INSULTS[0]}")]
+    docs = with_clashing_columns(documents(spark, rows))
+    scores = score_toxicity(docs, train_toxicity_model(docs, ids(spark, 0, 1, None, *range(1000, 1300, 10)), 0.2))
+    assert values(scores.where("score >= 0.7"), "doc_id") == [*range(1000, 1300, 5), 2000]
+    assert scores.where("score BETWEEN 0 AND 1").count() == len(rows)
+
+
 def test_a_model_that_could_learn_every_row_by_heart_keeps_its_risk_from_going_negative():
     confirmed, unlabelled = (Examples(np.arange(count), np.arange(count), count) for count in (10, 500))
-    parameters = minimise_risk(confirmed, unlabelled, 500, 0.2, Training())
+    parameters = minimise_risk(confirmed, unlabelled, untrained(500, 0.2), 0.2, Training())
     assert unlabelled.mean_score(parameters)[0] - 0.2 * confirmed.mean_score(parameters)[0] > -0.02
 
 

@@ -4,61 +4,70 @@ Moderation confirms toxic documents, but never says that the others are clean. G
 loss on clean ones can still be estimated: it is the loss on unlabelled documents less the part that toxic ones
 contribute. A model that overfits drives this estimate below zero, so training does not let it go there.
 
-The model is linear in cues: whether a text holds a word, or a word with a certain beginning, anywhere.
+The model is linear in cues: whether a text holds a word, a word with a certain beginning, or a value of a signature
+that near copies share. While words are chosen as cues, a group of near copies weighs as much as one document, or all
+the words of a much copied text would look telling.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbridge.llm.boosted_trees import sigmoid
-from tillbridge.llm.corpus import Columns, bounded_sample, document_id, map_texts, whole_text
+from tillbridge.llm.corpus import Columns, bounded_sample, document_id, map_texts, whole_text, with_keys
+from tillbridge.llm.sketches import shingle_sets
 from tillbridge.llm.texts import GOLDEN, Spans, Texts, bounds_of, group_equal
-from tillbridge.operators.keyed import sparse_join
+from tillbridge.operators.keyed import look_up, sparse_join
 from tillbridge.settings import require
 from tillbridge.sources.workspace import materialize
 
 # A word's beginning, in bytes. It lets the forms of a word share what is learned about any of them.
 _STEM_BYTES = 5
 
-# A text that is confirmed again and again is known by this many of its rarest cues, even if no other text has them.
-_MARKS = 8
+# A text's signature is the lowest hashes of its runs of words. Texts that share a few of these count as near copies.
+_SIGNATURE_WORDS, _SIGNATURE_VALUES, _SHARED_BY_COPIES = 4, 8, 3
+
+# A task fits on at most about this many cues of unlabelled rows.
+SHARD_CUES = 2_000_000
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted.
+    """How the model is fitted: on at most ``max_confirmed`` confirmed documents, and on every unlabelled one.
+
+    The model uses all cues that are at least ``min_lift`` times as common in confirmed documents as in clean text. The
+    more documents are confirmed, the more cues get a chance to look telling, so a cue's log-likelihood ratio must
+    exceed the logarithm of their number by ``evidence_margin``. No cues compete, so ties decide nothing.
 
-    Cues are counted in all documents. The model uses at most ``max_cues`` of those that are at least ``min_lift`` times
-    as common in confirmed documents as in clean text. The more documents are confirmed, the more cues get a chance to
-    look telling, so a cue's log-likelihood ratio must exceed the logarithm of their number by ``evidence_margin``. The
-    weights are fitted on at most ``max_rows`` confirmed documents and as many unlabelled ones.
+    In each of the ``rounds``, every shard of the unlabelled rows takes so many ``steps``, and their parameters are then
+    averaged (McDonald, Hall and Mann, 2010).
     """
 
-    max_cues: int = 4096
     min_lift: float = 4.0
     evidence_margin: float = 1.0
-    max_rows: int = 100_000
-    steps: int = 300
+    max_confirmed: int = 100_000
+    rounds: int = 2
+    steps: int = 200
     learning_rate: float = 0.1
     l2: float = 1e-6
 
     def __post_init__(self):
-        require(min(self.max_cues, self.max_rows, self.steps) >= 1, "training needs cues, rows and steps")
+        require(min(self.max_confirmed, self.rounds, self.steps) >= 1, "training needs rows, rounds and steps")
         require(self.min_lift >= 1, "a cue is more common in toxic documents than in others")
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix of zeros and ones: the ``rows`` and ``columns`` of the ones, and the ``count`` of all rows.
+    """Which rows hold which cues: a place in ``rows`` and ``columns`` for each, and the ``count`` of all rows.
 
-    ``copies`` says for how many documents each row stands, if not for one.
+    ``copies`` says for how many documents each row stands, if not for one. Every row is scaled to length 1, so that
+    one with thousands of cues does not saturate the sigmoid at the first step.
     """
 
     rows: np.ndarray
@@ -66,16 +75,28 @@ class Examples:
     count: int
     copies: np.ndarray | None = None
 
+    @classmethod
+    def from_patterns(cls, patterns: pa.Table) -> "Examples":
+        """The examples for distinct lists of ``cues`` with their ``copies``, in an order that reruns repeat."""
+        patterns = patterns.sort_by("digest")
+        lists, copies = patterns["cues"].combine_chunks(), patterns["copies"].to_numpy()
+        return cls(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), len(lists), copies)
+
+    @cached_property
+    def _scales(self) -> np.ndarray:
+        return 1 / np.sqrt(np.maximum(np.bincount(self.rows, minlength=self.count), 1))
+
     def margins(self, parameters: np.ndarray) -> np.ndarray:
         """The linear model's output per row. The last parameter is the bias."""
-        return np.bincount(self.rows, parameters[self.columns], self.count) + parameters[-1]
+        return self._scales * np.bincount(self.rows, parameters[self.columns], self.count) + parameters[-1]
 
     def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score, which is also the sigmoid loss if all rows are clean, and its gradient."""
         scores = sigmoid(self.margins(parameters))
         shares = scores / self.count if self.copies is None else scores * self.copies / self.copies.sum()
         slopes = shares * (1 - scores)
-        return shares.sum(), np.append(np.bincount(self.columns, slopes[self.rows], len(parameters) - 1), slopes.sum())
+        by_cue = np.bincount(self.columns, (slopes * self._scales)[self.rows], len(parameters) - 1)
+        return shares.sum(), np.append(by_cue, slopes.sum())
 
 
 @dataclass(frozen=True)
@@ -89,18 +110,22 @@ class ToxicityModel:
         return sigmoid(_examples(self.cues, texts).margins(self.parameters))
 
 
-def minimise_risk(confirmed: Examples, unlabelled: Examples, cues: int, prior: float, training: Training) -> np.ndarray:
-    """The parameters that minimise the non-negative estimate of the sigmoid loss, found with Adam.
+def risk_terms(
+    confirmed: Examples, unlabelled: Examples, prior: float, parameters: np.ndarray
+) -> tuple[tuple[float, np.ndarray], tuple[float, np.ndarray]]:
+    """The estimated sigmoid loss on toxic and on clean documents, each with its gradient."""
+    (toxic, toxic_slope), (everything, slope) = confirmed.mean_score(parameters), unlabelled.mean_score(parameters)
+    return (prior * (1 - toxic), -prior * toxic_slope), (everything - prior * toxic, slope - prior * toxic_slope)
 
-    The estimate is ``prior * (1 - toxic) + max(0, all - prior * toxic)``, where ``toxic`` and ``all`` are the mean
-    scores of the confirmed and the unlabelled rows. While the second term is negative, a step only raises it again.
-    """
-    parameters = np.append(np.zeros(cues), np.log(prior / (1 - prior)))
-    momentum, variance = np.zeros(cues + 1), np.zeros(cues + 1)
-    for step in range(1, training.steps + 1 if confirmed.count and unlabelled.count else 0):
-        (toxic, toxic_slope), (everything, slope) = confirmed.mean_score(parameters), unlabelled.mean_score(parameters)
-        clean_slope = slope - prior * toxic_slope
-        gradient = clean_slope - prior * toxic_slope if everything >= prior * toxic else -clean_slope
+
+def minimise_risk(
+    confirmed: Examples, unlabelled: Examples, start: np.ndarray, prior: float, training: Training
+) -> np.ndarray:
+    """Lower the sum of the ``risk_terms`` with Adam. While the second is negative, a step only raises it again."""
+    parameters, momentum, variance = start.copy(), np.zeros(len(start)), np.zeros(len(start))
+    for step in range(1, training.steps + 1):
+        (_, toxic_slope), (clean_loss, clean_slope) = risk_terms(confirmed, unlabelled, prior, parameters)
+        gradient = toxic_slope + clean_slope if clean_loss >= 0 else -clean_slope
         gradient[:-1] += training.l2 * parameters[:-1]
         momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.999 * variance + 0.001 * gradient**2
         scale = np.sqrt(variance / (1 - 0.999**step)) + 1e-12
@@ -108,8 +133,13 @@ def minimise_risk(confirmed: Examples, unlabelled: Examples, cues: int, prior: f
     return parameters
 
 
-def _cues(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cues of each text, and the number of the text that holds each."""
+def untrained(cues: int, prior: float) -> np.ndarray:
+    """The parameters that give every text the prior as its score."""
+    return np.append(np.zeros(cues), np.log(prior / (1 - prior)))
+
+
+def _word_cues(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words and word beginnings of each text, and the number of the text that holds each."""
     texts = Texts(pc.utf8_lower(column))
     words = texts.terms()
     hashes, owners = texts.hashes(words), words.owners
@@ -121,91 +151,108 @@ def _cues(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return cues, np.concatenate([owners[first], owners[long][first_stem]])
 
 
+def _signatures(column: pa.Array) -> pa.ListArray:
+    return pc.list_slice(shingle_sets(column, _SIGNATURE_WORDS), 0, _SIGNATURE_VALUES)
+
+
 def _examples(known: np.ndarray, texts: pa.Array) -> Examples:
-    cues, owners = _cues(texts)
+    (cues, owners), signatures = _word_cues(texts), _signatures(texts)
+    cues = np.concatenate([cues, signatures.flatten().to_numpy()])
+    owners = np.concatenate([owners, signatures.value_parent_indices().to_numpy()])
     columns = pc.index_in(cues, pa.array(known, pa.int64())).fill_null(-1).to_numpy()
     cells = np.sort(owners[columns >= 0] << 32 | columns[columns >= 0])
     return Examples(cells >> 32, cells & 0xFFFFFFFF, len(texts))
 
 
-def _count_cues(chunk: pa.RecordBatch) -> Columns:
-    return dict(zip(("cue", "documents"), np.unique(_cues(chunk["text"])[0], return_counts=True)))
-
-
-def _list_cues(chunk: pa.RecordBatch) -> Columns:
-    cues, owners = _cues(chunk["text"])
-    return {"cue": cues, "digest": chunk["digest"].take(owners), "copies": chunk["copies"].take(owners)}
+def _sign(chunk: pa.RecordBatch) -> Columns:
+    return {"key": chunk["key"], "doc_id": chunk["doc_id"], "signature": _signatures(chunk["text"])}
 
 
-def _cue_counts(confirmed: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """Per ``cue`` of the confirmed texts, in how many of these it is ``found``, and in how many texts ``anywhere``."""
+def _count_words(chunk: pa.RecordBatch) -> Columns:
+    cues, owners = _word_cues(chunk["text"])
+    distinct = pa.array(cues).dictionary_encode()
+    weights = chunk["weight"].to_numpy()[owners]
+    return {"cue": distinct.dictionary, "weight": np.bincount(distinct.indices.to_numpy(), weights)}
 
-    def documents_per_cue(texts: DataFrame, name: str) -> DataFrame:
-        counts = map_texts(texts.select("text"), _count_cues, "cue BIGINT, documents BIGINT")
-        return counts.groupBy("cue").agg(F.sum("documents").alias(name))
 
-    return documents_per_cue(confirmed, "found").join(documents_per_cue(unlabelled, "anywhere"), "cue")
+def _describe(cues: np.ndarray, chunk: pa.RecordBatch) -> Columns:
+    examples = _examples(cues, chunk["text"])
+    offsets = bounds_of(np.bincount(examples.rows, minlength=len(chunk))).astype(np.int32)
+    return {"key": chunk["key"], "cues": pa.ListArray.from_arrays(offsets, examples.columns.astype(np.int32))}
 
 
-def _telling_cues(counts: DataFrame, count: int, total: int, prior: float, min_lift: float) -> DataFrame:
-    """The cues that are clearly more common in the ``count`` confirmed texts than in the clean ones of the ``total``.
+def _telling_cues(found: DataFrame, anywhere: DataFrame, sizes: tuple, prior: float, training: Training) -> DataFrame:
+    """The cues that are clearly more common in confirmed texts than in clean ones.
 
-    A cue's rate in clean text is its rate in all texts less the part that the toxic ones contribute. The ``evidence``
-    that it is no chance find is a binomial likelihood ratio, which also holds for cues that most texts have.
+    The tables give each ``cue``'s ``weight`` in the confirmed and in all texts, and ``sizes`` what these weigh in all.
+    A cue's rate in clean text is its rate in all texts less the part that the toxic ones contribute. The evidence that
+    it is no chance find is a binomial likelihood ratio, which also holds for cues that most texts have.
     """
-    toxic, overall = F.col("found") / count, F.col("anywhere") / total
+    count, total = sizes
+    counts = found.toDF("cue", "found").join(anywhere.toDF("cue", "anywhere"), "cue")
+    # Rounding keeps the order of adding, which differs from run to run, from deciding anything.
+    toxic, overall = ((F.col(name) / size).cast("float") for name, size in (("found", count), ("anywhere", total)))
     clean = (overall - prior * toxic) / (1 - prior)
     lacking = F.when(toxic < 1, (1 - toxic) * (F.log1p(-toxic) - F.log1p(-overall))).otherwise(0)
     evidence = count * (toxic * F.ln(toxic / overall) + lacking)
-    return counts.where(toxic >= min_lift * clean).select("cue", evidence.alias("evidence"))
-
-
-def _marks(copied: DataFrame, counts: DataFrame) -> DataFrame:
-    """The rarest cues of each copied text, with the number of its confirmed copies as their ``evidence``."""
-    cues = map_texts(copied, _list_cues, "cue BIGINT, digest BIGINT, copies BIGINT").join(counts, "cue")
-    ranked = cues.withColumn("rank", F.row_number().over(Window.partitionBy("digest").orderBy("anywhere", "cue")))
-    return ranked.where(F.col("rank") <= _MARKS).selectExpr("cue", "double(copies) AS evidence")
-
-
-def _choose_cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> np.ndarray:
-    """The model's cues. A text that is confirmed several times counts once, or all its words would look telling."""
-    digest = F.xxhash64("text").alias("digest")
-    distinct = materialize(confirmed.groupBy(digest, "text").agg(F.count("*").alias("copies")))
-    copied = distinct.where("copies > 1")
-    others = sparse_join(unlabelled.select(digest, "text"), copied.select("digest"), "digest", "left_anti")
-    texts = others.select("text").union(copied.select("text"))
-    count, total = distinct.count(), max(texts.count(), 1)
-    # Only toxic documents were left out, so the number of clean ones stays the same.
-    share = max(1 - (1 - prior) * max(unlabelled.count(), 1) / total, 0.0)
-    counts = materialize(_cue_counts(distinct, texts))
-    chosen = (
-        _telling_cues(counts, count, total, share, training.min_lift)
-        .union(_marks(copied, counts))
-        .where(F.col("evidence") >= math.log1p(count) + training.evidence_margin)
-        .groupBy("cue")
-        .agg(F.max("evidence").alias("evidence"))
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(training.max_cues)
+    is_telling = (toxic >= training.min_lift * clean) & (evidence >= math.log1p(count) + training.evidence_margin)
+    return counts.where(is_telling).select("cue")
+
+
+def _copy_weights(entries: DataFrame, holders: DataFrame) -> DataFrame:
+    """For each ``key`` that has near copies, one over their number as its ``weight``."""
+    shared = look_up(entries, holders.where("weight > 1"), "cue", ["key"], "inner")
+    copies = F.expr(f"get(sort_array(collect_list(weight), false), least({_SHARED_BY_COPIES}, signature_size) - 1)")
+    return shared.groupBy("key", "signature_size").agg((1 / copies).alias("weight")).dropna().select("key", "weight")
+
+
+def _choose_cues(
+    texts: DataFrame, signed: DataFrame, confirmed: DataFrame, prior: float, training: Training
+) -> np.ndarray:
+    def per_cue(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("cue").agg(F.sum("weight").alias("weight"))
+
+    def weighed(rows: DataFrame) -> DataFrame:
+        return sparse_join(rows, weights, "key", "left").fillna({"weight": 1.0})
+
+    entries = signed.selectExpr("key", "size(signature) AS signature_size", "explode(signature) AS cue", "1D AS weight")
+    holders = materialize(per_cue(entries))
+    weights = materialize(_copy_weights(entries.drop("weight"), holders))
+    (count, groups), (total, all_groups) = (
+        weighed(rows.select("key")).selectExpr("count(*)", "float(sum(weight))").first() for rows in (confirmed, signed)
+    )
+    signatures = _telling_cues(per_cue(entries.join(confirmed, "key")), holders, (count, total), prior, training)
+
+    # Toxic documents are taken to be copied as often as the confirmed ones, and clean ones to weigh something.
+    weighted_prior = min(prior * (groups / count) / (all_groups / total), (1 + prior) / 2)
+    found, anywhere = (
+        per_cue(map_texts(weighed(rows), _count_words, "cue BIGINT, weight DOUBLE"))
+        for rows in (texts.join(confirmed, "key"), texts)
     )
-    return np.sort(chosen.select("cue").toArrow()["cue"].to_numpy())
+    words = _telling_cues(found, anywhere, (groups, all_groups), weighted_prior, training)
+    return np.unique(words.union(signatures).toArrow()["cue"].to_numpy())
 
 
-def _describe(cues: np.ndarray, chunk: pa.RecordBatch) -> Columns:
-    examples = _examples(cues, chunk["text"])
-    offsets = bounds_of(np.bincount(examples.rows, minlength=len(chunk))).astype(np.int32)
-    return {"doc_id": chunk["doc_id"], "cues": pa.ListArray.from_arrays(offsets, examples.columns.astype(np.int32))}
+def _patterns(described: DataFrame, *keys: str) -> DataFrame:
+    return described.groupBy(*keys, "cues").agg(F.count("*").alias("copies")).withColumn("digest", F.xxhash64("cues"))
 
 
-def _sample(texts: DataFrame, cues: np.ndarray, limit: int) -> Examples:
-    """At most ``limit`` of the texts. Those with the same cues share a row, so copies take no memory of their own."""
-    described = map_texts(texts, partial(_describe, cues), "doc_id BIGINT, cues ARRAY<INT>")
-    described = materialize(described.withColumn("pattern", F.xxhash64("cues")))
-    drawn = bounded_sample(described.drop("cues"), limit)["pattern"]
-    patterns, copies = np.unique(drawn.to_numpy(), return_counts=True)
-    wanted = F.broadcast(texts.sparkSession.createDataFrame(pa.table({"pattern": patterns})))
-    rows = described.join(wanted, "pattern", "left_semi").select("pattern", "cues").distinct().toArrow()
-    lists = rows["cues"].combine_chunks().take(pc.index_in(patterns, rows["pattern"].combine_chunks()))
-    return Examples(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), len(lists), copies)
+def _fit(described: DataFrame, confirmed: DataFrame, cues: int, prior: float, training: Training) -> np.ndarray:
+    """Every unlabelled row is in one shard, drawn at random, so each shard's risk estimates that of them all."""
+    toxic = Examples.from_patterns(_patterns(described.join(confirmed, "key")).toArrow())
+    shards = max(math.ceil(described.selectExpr("sum(size(cues))").first()[0] / SHARD_CUES), 1)
+    patterns = materialize(_patterns(described.withColumn("shard", F.pmod(F.xxhash64("key"), shards)), "shard"))
+    parameters = untrained(cues, prior)
+
+    def descend(shard: pa.Table) -> pa.Table:
+        fitted = minimise_risk(toxic, Examples.from_patterns(shard), parameters, prior, training)
+        return pa.table({"place": np.arange(len(fitted)), "value": fitted})
+
+    for _ in range(training.rounds):
+        fitted = patterns.groupBy("shard").applyInArrow(descend, "place BIGINT, value DOUBLE")
+        means = fitted.groupBy("place").agg(F.avg("value").cast("float").alias("value")).toArrow()
+        parameters = means.sort_by("place")["value"].to_numpy().astype(float)
+    return parameters
 
 
 def train_toxicity_model(
@@ -217,11 +264,16 @@ def train_toxicity_model(
     twice counts once, and one of no document is ignored. Without confirmed documents, every score is the prior.
     """
     require(0 < prior < 1, "the share of toxic documents lies between 0 and 1")
-    unlabelled, ids = docs.select(document_id(), whole_text()), confirmed_ids.select(document_id()).distinct()
-    confirmed = materialize(sparse_join(unlabelled, ids, "doc_id", "left_semi"))
-    cues = _choose_cues(confirmed, unlabelled, prior, training)
-    samples = (_sample(texts, cues, training.max_rows) for texts in (confirmed, unlabelled))
-    return ToxicityModel(cues, minimise_risk(*samples, len(cues), prior, training))
+    documents = with_keys(docs.select("doc_id", "text")).drop("row")
+    signed = materialize(map_texts(documents, _sign, "key BIGINT, doc_id BIGINT, signature ARRAY<BIGINT>"))
+    ids = confirmed_ids.select(document_id()).distinct()
+    labelled = materialize(look_up(signed.select("doc_id", "key"), ids, "doc_id", ["key"], "left_semi"))
+    if not len(sample := bounded_sample(labelled, training.max_confirmed)):
+        return ToxicityModel(np.zeros(0, np.int64), untrained(0, prior))
+    texts, confirmed = documents.drop("doc_id"), F.broadcast(docs.sparkSession.createDataFrame(sample.select(["key"])))
+    cues = _choose_cues(texts, signed, confirmed, prior, training)
+    described = materialize(map_texts(texts, partial(_describe, cues), "key BIGINT, cues ARRAY<INT>"))
+    return ToxicityModel(cues, _fit(described, confirmed, len(cues), prior, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
