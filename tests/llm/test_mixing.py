@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -11,7 +12,7 @@ from tests.llm.samples import assert_matches_sql, documents, odd_rows, with_clas
 from tests.rows import values
 from tillbridge.llm import queries, queries_sql
 from tillbridge.llm.apportionment import capped_shares, sainte_lague
-from tillbridge.llm.mixing import Mix, mix_sources, plan_quotas, repeating, take_mix
+from tillbridge.llm.mixing import Mix, mix_sources, plan_quotas, repeating, take_mix, take_sharded_mix
 
 
 @settings(deadline=None)
@@ -36,8 +37,8 @@ def test_an_excess_is_shared_anew_until_no_share_is_above_its_cap():
 
 def test_every_shard_has_whole_quotas_in_the_proportions_of_the_mix():
     sizes = {"b": 10**12, None: 10**12, "B": 2 * 10**12, "é": 0}
-    block, quotas = plan_quotas(sizes, Mix(repeating(5, 2, 1), shards=7))
-    assert block == 2048
+    block = 2048
+    quotas = plan_quotas(sizes, Mix(repeating(5, 2, 1), shards=7, block_words=block))
     for source, weight in {"B": 5, "b": 2, "é": 0, None: 5}.items():
         target, per_shard = quotas[source]
         assert target == pytest.approx(4 * 10**12 * weight / 12)
@@ -48,7 +49,7 @@ def test_sources_reach_their_targets_with_whole_documents_whatever_the_partition
     pick = random.Random(1)
     sources = ["hot"] * 1500 + ["mid"] * 400 + [None] * 90 + ["tiny"] * 10 + ["unwanted"] * 20
     rows = [(number, "w " * pick.randint(1, 40), None, source) for number, source in enumerate(sources)]
-    docs, mix = documents(spark, rows), Mix({"hot": 10, "mid": 8, None: 1, "tiny": 5}, shards=4)
+    docs, mix = documents(spark, rows), Mix({"hot": 10, "mid": 8, None: 1, "tiny": 5}, shards=4, block_words=3)
     mixed = values(mix_sources(docs, mix))
 
     taken, copies, targets, per_shard = Counter(), defaultdict(set), {}, Counter()
@@ -74,3 +75,22 @@ def test_odd_rows_of_a_single_source_are_each_taken_once_if_they_have_words(spar
 
 def test_the_sample_corpus_has_the_sizes_of_its_sql(spark, data_dir):
     assert_matches_sql(queries.source_mix(spark, data_dir), data_dir, queries_sql.SOURCE_SIZES)
+
+
+def test_cutting_the_last_document_meets_the_quota_and_copies_carry_their_shards(spark):
+    docs = documents(spark, [(1, " a\tb\n c  d e ", None, "small"), (2, "w " * 19, None, "large")])
+    mix = Mix({"small": 13, "large": 11}, shards=3, block_words=1, cut_last=True)
+    assert values(mix_sources(docs, mix), "taken") == [11, 13]
+    assert values(take_sharded_mix(docs.selectExpr("*", "9 AS shard"), mix), "doc_id", "copy", "shard", "text") == [
+        (1, 0, 0, " a\tb\n c  d e "),
+        (1, 1, 1, " a\tb\n c  d e "),
+        (1, 2, 2, " a\tb\n c"),
+        (2, 0, 1, " ".join("w" * 11)),
+    ]
+
+
+def test_even_the_smallest_sample_corpus_comes_near_every_target(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    mixed = queries.source_mix(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")
+    totals = values(mixed.groupBy("source", "target").sum("taken"))
+    assert all(taken == pytest.approx(target, rel=0.02) for _, target, taken in totals)

@@ -1,7 +1,8 @@
 import inspect
+import itertools
 import subprocess
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark import cloudpickle
 import corpus_pipeline
 from tests.llm.samples import DOCUMENTS, documents, odd_rows, prose, with_clashing_columns
 from tests.rows import frame, values
-from tillbridge.llm import chaining, queries, sketches, statistics, tokenizer, warc_format
+from tillbridge.llm import chaining, mixing, packing, queries, sketches, statistics, tokenizer, warc_format
 from tillbridge.sources.workspace import materialize
 
 TABLES = {
@@ -18,6 +19,7 @@ TABLES = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "benchmark": "item_id BIGINT, text STRING",
 }
 
 
@@ -47,6 +49,27 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     mixed = Counter(values(results["mixing"], "doc_id"))
     assert mixed[1001] == 3 and mixed[13] == 1
     assert Counter(values(results["packing"].where("piece = 0"), "doc_id")) == mixed
+    copies, shards, sequences = zip(*values(results["packing"].where("doc_id = 1001"), "copy", "shard", "sequence_id"))
+    assert copies == (0, 1, 2) and len(set(shards)) == len(set(sequences)) == 3
+
+
+@pytest.mark.parametrize("dealt_by", ["mixing", "packing"])
+def test_a_packed_mix_keeps_its_shards_apart_and_no_copy_beside_another(spark, dealt_by):
+    rows = [(number, " ".join(prose(number, 5 + number % 40)), None, str(number % 4)) for number in range(400)]
+    mix = mixing.Mix({"0": 12, "1": 2, "2": 1, "3": 1}, shards=4, block_words=8)
+    mixed = mixing.take_sharded_mix(documents(spark, rows), mix)
+    tokenizer_file = tokenizer.tokenizer_path(queries.PACKING_TOKENIZER)
+    pieces = packing.cut_into_pieces(mixed, tokenizer_file, capacity=64, carried=["shard", "copy"])
+    packed = materialize(packing.pack_shards(pieces, 4 if dealt_by == "packing" else None, capacity=64))
+    sequences = defaultdict(list)
+    for sequence_id, *piece in values(packed, "sequence_id", "offset", "length", "shard", "doc_id"):
+        sequences[sequence_id].append(piece)
+    assert list(sequences) == list(range(len(sequences)))
+    for offsets, lengths, shards, doc_ids in (zip(*held) for held in sequences.values()):
+        assert [*offsets, sum(lengths)] == [0, *itertools.accumulate(lengths)] and sum(lengths) <= 64
+        assert len(set(shards)) == 1 and len(set(doc_ids)) == len(doc_ids)
+    named = ["doc_id", "copy", "shard"][: 3 if dealt_by == "mixing" else 2]
+    assert values(packed.where("piece = 0"), *named) == values(mixed, *named)
 
 
 @pytest.mark.parametrize("rows", [[], [{}, {}]], ids=["empty", "all null"])
@@ -55,10 +78,11 @@ def test_every_query_takes_tables_without_content(spark, tmp_path, rows):
         frame(spark, schema, rows).write.parquet(f"{tmp_path}/{name}.parquet")
     functions = (function for _, function in inspect.getmembers(queries, inspect.isfunction))
     jobs = [job for job in functions if list(inspect.signature(job).parameters) == ["spark", "data_dir"]]
-    expected = {corpus_pipeline.run: 0} | dict.fromkeys(jobs, len(rows)) | {queries.nearest_neighbours: 0}
+    expected = {corpus_pipeline.run: 0} | dict.fromkeys(jobs, len(rows))
+    expected |= {queries.nearest_neighbours: 0, queries.ranked_documents: 0}
     with ThreadPoolExecutor(4) as pool:
         counts = pool.map(lambda job: len(job(spark, str(tmp_path)).collect()), expected)
-        assert dict(zip(expected, counts)) == expected and len(expected) == 11
+        assert dict(zip(expected, counts)) == expected and len(expected) == 13
 
 
 def test_what_runs_in_tasks_loads_where_the_package_is_not_installed():

@@ -4,6 +4,7 @@ A configuration says how many items of each size share one bin. The program asks
 so that all items are packed into the fewest bins. It is small, because it only sees a few hundred distinct sizes.
 """
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,4 +89,6 @@ def optimal_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int)
             uses = np.maximum(uses - amount * direction, 0)
             uses[leaving] = amount
             prices -= gains[entering] * pivot(candidates[entering], direction, leaving)
+    else:
+        warnings.warn(f"the search for configurations ended up to {uses.sum() / lower_bound - 1:.2%} above the optimum")
     return basis.astype(np.int64), np.maximum(_times(inverse, demand), 0)

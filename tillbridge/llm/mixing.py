@@ -3,8 +3,8 @@
 The seed puts each source's documents into a random order. That order, repeated for every epoch, is cut into blocks of
 equally many words, so each block is a seeded draw from its source. The blocks of the mix are apportioned to the
 sources by highest quotients and dealt to shards in that order, which gives every shard a whole quota per source and
-the mix of the whole. A source fills its quotas with its next blocks. Documents stay whole: each goes with the block
-that holds its middle word.
+the mix of the whole. A source fills its quotas with its next blocks. Each document goes with the block that holds
+its middle word.
 """
 
 import itertools
@@ -25,9 +25,6 @@ from tillbridge.sources.workspace import materialize
 # The plan has a row per source and is broadcast. More sources than this are an error.
 MAX_SOURCES = 100_000
 
-# The smallest target is this many blocks at least, so rounding to whole blocks moves no target by much.
-_BLOCKS_PER_TARGET = 200
-
 # A source is cut into slices by its share of the rows. With many to a partition, chance collisions even out.
 _SLICES_PER_PARTITION = 16
 
@@ -46,7 +43,8 @@ def repeating(*weights: float) -> Weights:
 class Mix:
     """A mix of ``total_words``, by default as many as the corpus has, that uses no source over ``max_epochs`` times.
 
-    A block has ``block_words`` words, or fewer if that is too coarse for the smallest target.
+    A source's quota is whole blocks of ``block_words`` words. With ``cut_last``, the one document in which a quota ends
+    is taken in part, so the quota is met exactly; otherwise it is missed by up to half a document.
     """
 
     weights: Weights
@@ -55,6 +53,7 @@ class Mix:
     shards: int = 16
     block_words: int = 2048
     seed: int = 0
+    cut_last: bool = False
 
     def __post_init__(self):
         require(min(self.max_epochs, self.shards, self.block_words) >= 1, "a mix needs an epoch, a shard and blocks")
@@ -65,20 +64,18 @@ def _measure(chunk: pa.RecordBatch) -> Columns:
     return {**{name: chunk[name] for name in ("key", "doc_id", "source")}, "size": Texts(chunk["text"]).words().counts}
 
 
-def plan_quotas(sizes: Mapping[str | None, int], mix: Mix) -> tuple[int, dict[str | None, tuple[float, list[int]]]]:
-    """The words in a block, and for each source of the given size its target and its quota of blocks in each shard."""
+def plan_quotas(sizes: Mapping[str | None, int], mix: Mix) -> dict[str | None, tuple[float, list[int]]]:
+    """For each source of the given size, its target and its quota of blocks in each shard."""
     sources = sorted(sizes, key=lambda source: (source is None, source))
     weights = mix.weights(sources) if callable(mix.weights) else [mix.weights.get(source, 0) for source in sources]
     require(len(weights) == len(sources) and min(weights, default=0) >= 0, "each source needs a weight from 0")
     total = sum(sizes.values()) if mix.total_words is None else mix.total_words
     targets = capped_shares(total, weights, [mix.max_epochs * sizes[source] for source in sources])
 
-    smallest = min(filter(None, targets), default=0)
-    block = min(max(smallest // _BLOCKS_PER_TARGET, 1), mix.block_words)
-    blocks = round(sum(targets) / block)
+    blocks = round(sum(targets) / mix.block_words)
     held = zip(*(sainte_lague(targets, blocks * shard // mix.shards) for shard in range(mix.shards + 1)))
     quotas = ([after - before for before, after in itertools.pairwise(seats)] for seats in held)
-    return block, {source: (float(target), quota) for source, target, quota in zip(sources, targets, quotas)}
+    return {source: (float(target), quota) for source, target, quota in zip(sources, targets, quotas)}
 
 
 def _plan(measured: DataFrame, mix: Mix) -> DataFrame:
@@ -86,13 +83,13 @@ def _plan(measured: DataFrame, mix: Mix) -> DataFrame:
     spark = measured.sparkSession
     totals = measured.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
     require(len(totals) <= MAX_SOURCES, f"a mix has at most {MAX_SOURCES} sources")
-    block, quotas = plan_quotas({source: size for source, size, _ in totals}, mix)
+    quotas = plan_quotas({source: size for source, size, _ in totals}, mix)
     all_rows = sum(rows for _, _, rows in totals)
     all_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema, plan = arrow_schema(_PLAN), []
     for number, (source, size, rows) in enumerate(totals):
         target, quota = quotas[source]
-        words_by_shard = [block * blocks for blocks in itertools.accumulate(quota)]
+        words_by_shard = [mix.block_words * blocks for blocks in itertools.accumulate(quota)]
         slices = math.ceil(all_slices * rows / all_rows)
         plan.append(dict(zip(schema.names, (source, number, slices, size, target, words_by_shard))))
     return spark.createDataFrame(pa.Table.from_pylist(plan, schema))
@@ -112,15 +109,18 @@ def _selection(documents: DataFrame, mix: Mix) -> DataFrame:
     in_source = F.sum("words").over(Window.partitionBy("number").orderBy("slice")) - F.col("words")
     slices = drawn.groupBy("number", "slice").agg(F.sum("size").alias("words")).withColumn("words_before", in_source)
     in_slice = F.sum("size").over(Window.partitionBy("number", "slice").orderBy("draw", "key")) - F.col("size")
-    middles = f"transform(sequence(0, {mix.max_epochs - 1}), epoch -> epoch * source_size + start + size DIV 2)"
-    taken = f"filter({middles}, middle -> size > 0 AND middle < element_at(words_by_shard, -1))"
-    shards = f"transform({taken}, middle -> size(filter(words_by_shard, end -> end <= middle)))"
+    quota, begin = "element_at(words_by_shard, -1)", "(epoch * source_size + start)"
+    words = f"least(size, {quota} - {begin})" if mix.cut_last else "size"
+    shard = f"size(filter(words_by_shard, end -> end <= {begin} + {words} DIV 2))"
+    copy = f"epoch -> struct(epoch AS copy, {shard} AS shard, {words} AS words)"
+    offered = f"transform(sequence(0, {mix.max_epochs - 1}), {copy})"
+    copies = f"filter({offered}, copy -> copy.words > 0 AND copy.shard < {mix.shards})"
     # There is a slice per source and a fixed number per shuffle partition, which bounds this broadcast.
     return (
         drawn.join(F.broadcast(slices), ["number", "slice"])
         .withColumn("start", F.col("words_before") + in_slice)
         .join(F.broadcast(plan), "number")
-        .withColumn("shards", F.expr(shards))
+        .withColumn("copies", F.expr(copies))
     )
 
 
@@ -128,17 +128,32 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Per document: ``doc_id``, its ``size`` in words, ``source_size``, its source's ``target``, and what is taken.
 
     ``taken`` counts the document's words in the mix, repeats included, and ``shards`` has the shard of each copy. The
-    documents of a source differ by at most one copy, and together miss its quota by at most half a document. The same
-    seed gives the same mix, however the table is partitioned.
+    documents of a source differ by at most one copy. The same seed gives the same mix, however the table is
+    partitioned.
 
     Null is a source like any other. A document without words is never taken. Repeated rows are drawn independently.
     """
     selection = _selection(with_keys(docs.select("doc_id", "text", "source")), mix)
-    return selection.selectExpr("doc_id", "size", "source_size", "target", "size * size(shards) AS taken", "shards")
+    taken = "aggregate(copies.words, 0L, (total, words) -> total + words) AS taken"
+    return selection.selectExpr("doc_id", "size", "source_size", "target", taken, "copies.shard AS shards")
+
+
+def _taken_rows(docs: DataFrame, mix: Mix) -> DataFrame:
+    documents = with_keys(docs)
+    copies = _selection(documents, mix).select("key", "size", F.inline("copies"))
+    rows = documents.select("key", "row").join(copies.hint("shuffle_hash"), "key")
+    if not mix.cut_last:
+        return rows
+    words = F.split("row.text", r"(?<=\S)(?=\s)")
+    cut = F.col("row").withField("text", F.array_join(F.slice(words, 1, F.col("words").cast("int")), ""))
+    return rows.withColumn("row", F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row")))
 
 
 def take_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: each document with all its columns, as often as ``mix_sources`` takes it."""
-    documents = with_keys(docs)
-    copies = _selection(documents, mix).select("key", F.explode("shards"))
-    return documents.select("key", "row").join(copies.hint("shuffle_hash"), "key").select("row.*")
+    return _taken_rows(docs, mix).select("row.*")
+
+
+def take_sharded_mix(docs: DataFrame, mix: Mix) -> DataFrame:
+    """``take_mix`` with each row's ``shard`` and its number as a ``copy``, from 0, in place of any such columns."""
+    return _taken_rows(docs.drop("shard", "copy"), mix).select("row.*", "shard", "copy")

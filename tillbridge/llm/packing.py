@@ -1,15 +1,17 @@
 """Best-fit packing: documents become training sequences with little padding, and are cut only if they are too long."""
 
 from array import array
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbridge.llm.corpus import Columns, document_id, map_texts, whole_text
 from tillbridge.llm.packing_plan import Placement, plan_packing
-from tillbridge.llm.texts import as_list, buffers_of, places_within, sliced
+from tillbridge.llm.texts import as_list, bounds_of, buffers_of, places_within, sliced
 from tillbridge.llm.tokenizer import SharedTokenizer
 from tillbridge.operators.numbering import number_rows
 from tillbridge.settings import require
@@ -18,6 +20,9 @@ from tillbridge.sources.workspace import materialize
 CAPACITY = 2048
 ID_BYTES = 4
 
+# Each shard has a plan, and all plans are broadcast. More shards than this are an error.
+MAX_SHARDS = 256
+
 # A task remembers the ids of at most this many pre-tokens, and encodes at most so many in one call.
 _REMEMBERED = 500_000
 _ENCODED_AT_ONCE = 20_000
@@ -52,7 +57,7 @@ class _Cutter:
         owners, piece = np.repeat(np.arange(len(chunk)), counts), places_within(counts)
         edges = np.append(starts[owners] + piece * self.capacity, starts[-1])
         return {
-            "doc_id": chunk["doc_id"].take(owners),
+            **{name: chunk[name].take(owners) for name in chunk.column_names if name != "text"},
             "piece": piece,
             "start": piece * self.capacity,
             "length": np.diff(edges),
@@ -60,16 +65,20 @@ class _Cutter:
         }
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0, carried: Sequence[str] = ()
+) -> DataFrame:
     """Encode each document, end it with ``end_id``, and cut it after every ``capacity`` tokens.
 
     Per piece: ``doc_id``, its number ``piece`` from 0, its ``start`` among the document's ids, its ``length``, and
     ``token_ids`` as little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds the end id.
+    The document's ``carried`` columns follow.
     """
     require(capacity >= 1, "a sequence holds at least one token")
     cutter = _Cutter(SharedTokenizer(docs.sparkSession, tokenizer_file), capacity, end_id)
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, token_ids BINARY"
-    return map_texts(docs.select(document_id(), whole_text()), cutter, schema)
+    schema += f", {docs.select(*carried).schema.toNullable().toDDL()}" if carried else ""
+    return map_texts(docs.select(document_id(), whole_text(), *carried), cutter, schema)
 
 
 def pack_pieces(
@@ -83,33 +92,92 @@ def pack_pieces(
 
     Repeated rows are each packed. Input columns named like the two results are replaced.
     """
-    require(groups >= 1 and 0 < small_share <= 1, "packing needs a group and a share of the capacity from 0 to 1")
+    stored = _stored(pieces)
+    places = _places(stored.selectExpr("*", "0 AS shard", "0 AS copy"), capacity, groups, small_share, seed)
+    return stored.join(places.hint("shuffle_hash"), "key").select("row.*", "sequence_id", "offset")
+
+
+def pack_shards(
+    pieces: DataFrame,
+    shards: int | None = None,
+    capacity: int = CAPACITY,
+    groups: int = 256,
+    small_share: float = 1 / 4,
+    seed: int = 0,
+) -> DataFrame:
+    """``pack_pieces`` for a mix: each ``shard`` fills its own run of sequences, so a ``copy`` does not meet another.
+
+    The pieces carry both columns from ``take_sharded_mix``. If the number of ``shards`` is given, they need not:
+    repeated pieces are then numbered here, and a document's copies are dealt to shards that lie evenly apart.
+    """
+    require(shards is None or 1 <= shards <= MAX_SHARDS, f"there are 1 to {MAX_SHARDS} shards")
+    stored = _stored(pieces)
+    if shards is None:
+        dealt = stored.selectExpr("*", *(f"zeroifnull(int(row.{name})) AS {name}" for name in ("shard", "copy")))
+    else:
+        digest, repeats = F.xxhash64(F.col("row").dropFields("shard", "copy")), Window.partitionBy("digest")
+        dealt = (
+            stored.select("key", F.expr("struct(row.doc_id, row.piece, row.length) AS row"), digest.alias("digest"))
+            .withColumn("copy", F.row_number().over(repeats.orderBy("key")) - 1)
+            .withColumn("apart", F.floor(F.col("copy") * shards / F.count("*").over(repeats)))
+            .withColumn("shard", F.expr(f"int((pmod(xxhash64({seed}, row.doc_id), {shards}) + apart) % {shards})"))
+        )
+        dealt = materialize(dealt)
+    places = _places(dealt, capacity, groups, small_share, seed)
+    packed = stored.join(places.hint("shuffle_hash"), "key").withColumn("row", F.col("row").dropFields("shard", "copy"))
+    return packed.select("row.*", "shard", "copy", "sequence_id", "offset")
+
+
+def _stored(pieces: DataFrame) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
-    lengths = stored.select("key", "row.length", F.xxhash64(F.lit(seed), "row.doc_id", "row.piece").alias("draw"))
+    return materialize(pieces.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+
+
+def _plans(spark: SparkSession, histograms: dict[int, dict[int, int]], *options: float) -> DataFrame:
+    """The placements of all shards, each planned by a task. Ranks and sequences count on from shard to shard."""
+    shards, names = sorted(histograms), ["shard", *Placement._fields]
+    sizes = {(shard, length): count for shard in shards for length, count in sorted(histograms[shard].items())}
+    ranks_before = dict(zip(sizes, bounds_of(np.array(list(sizes.values())))))
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shards[number] for batch in batches for number in batch["id"].to_pylist()):
+            rows = [(shard, *placement) for placement in plan_packing(histograms[shard], *options)]
+            yield pa.record_batch(list(np.array(rows, np.int64).T), names)
+
+    planned = spark.range(0, len(shards), 1, max(len(shards), 1)).mapInArrow(plan, " BIGINT, ".join(names) + " BIGINT")
+    table = planned.toArrow()
+    columns, sequences = {name: table[name].to_numpy().copy() for name in names}, 0
+    columns["first_rank"] += np.array([ranks_before[key] for key in zip(columns["shard"], columns["length"])], np.int64)
+    ends = columns["first_sequence"] - (-columns["pieces"] // columns["per_sequence"])
+    for own in (columns["shard"] == shard for shard in shards):
+        columns["first_sequence"][own] += sequences
+        sequences += ends[own].max()
+    return spark.createDataFrame(pa.table(columns))
+
+
+def _places(dealt: DataFrame, capacity: int, groups: int, small_share: float, seed: int) -> DataFrame:
+    """For each ``key`` of stored pieces with their ``shard`` and ``copy``, its ``sequence_id`` and ``offset``."""
+    require(groups >= 1 and 0 < small_share <= 1, "packing needs a group and a share of the capacity from 0 to 1")
+    draw = F.xxhash64(F.lit(seed), "row.doc_id", "row.piece", "copy").alias("draw")
+    lengths = dealt.select("key", "shard", "copy", "row.length", draw)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(lengths.groupBy(fitting).count().collect())
-    require(None not in histogram, f"every piece must have a length from 1 to {capacity}")
-
-    shorter = dict(zip(sorted(histogram), np.cumsum([0] + [histogram[length] for length in sorted(histogram)])))
-    placements = [
-        placement._replace(first_rank=shorter[placement.length] + placement.first_rank)
-        for placement in plan_packing(histogram, capacity, groups, small_share)
-    ]
-    columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
-    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-
-    places = (
-        number_rows(lengths, ["length", "draw", "key"], "rank", after=-1)
-        .join(F.broadcast(plan), "length")
+    histograms = defaultdict(dict)
+    for shard, length, count in lengths.groupBy("shard", fitting).count().head(MAX_SHARDS * capacity + 1):
+        require(length, f"every piece must have a length from 1 to {capacity}")
+        histograms[shard][length] = count
+    require(len(histograms) <= MAX_SHARDS, f"there are at most {MAX_SHARDS} shards")
+    return (
+        number_rows(lengths, ["shard", "length", "draw", "key"], "rank", after=-1)
+        .join(F.broadcast(_plans(dealt.sparkSession, histograms, capacity, groups, small_share)), ["shard", "length"])
         .where("rank >= first_rank AND rank < first_rank + pieces")
         .selectExpr(
             "key",
+            "shard",
+            "copy",
             "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
-    return stored.join(places.hint("shuffle_hash"), "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
