@@ -135,3 +135,27 @@ def test_every_exact_repeat_among_overlapping_quotes_and_periodic_texts_is_cut(s
             source = texts[part.source_doc_id][part.source_start : part.source_end]
             assert part.source_doc_id < row.doc_id and (part.edits or source == words[part.start : part.end])
         earlier.update(windows)
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, word in enumerate(a, 1):
+        above, row = row, [i]
+        for j, other in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+    return row[-1]
+
+
+def test_nearly_all_passages_that_a_plain_aligner_finds_nine_tenths_alike_are_cut(spark):
+    pick, texts = random.Random(1), []
+    for case in range(120):
+        passage = prose(f"passage {case}", 100)
+        copy = list(passage)
+        for place in range(95, 0, -10) if case % 2 else sorted(pick.sample(range(100), 10), reverse=True):
+            copy[place : place + 1] = pick.choice([[], [f"new{place}"], [f"new{place}", copy[place]]])
+        assert edit_distance(passage, copy) <= 10
+        texts += [[*own(f"{case}{side}"), *words, *own(f"{side}{case}")] for side, words in zip("ab", (passage, copy))]
+    found = find_repeated_passages(documents(spark, map(" ".join, texts)))
+    removed = [words for _, words in values(found, "doc_id", "removed_words")]
+    assert not any(removed[::2])
+    assert all(sum(words >= 50 for words in copies) >= 0.9 * 60 for copies in (removed[1::4], removed[3::4]))

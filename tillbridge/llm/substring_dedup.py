@@ -47,13 +47,14 @@ class Repeats:
     """What counts as repeated: ``min_words`` or more in a row that align with earlier text at ``min_identity``.
 
     Seeds have ``seed_words`` words, and one is picked among every ``window`` of them, so every shared run of
-    ``seed_words + window - 1`` words has a seed. A passage in which edits leave no such run may be missed.
+    ``seed_words + window - 1`` words has a seed. Shorter runs give one by chance, and one seed is enough to align a
+    whole passage, so at 90 percent identity hardly any passage of a hundred words is missed.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 12
-    window: int = 12
+    seed_words: int = 7
+    window: int = 9
 
     def __post_init__(self):
         require(self.seed_words >= 1 and self.window >= 1, "seeds and their window need a length")
