@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.samples import assert_matches_sql, documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.rows import frame, values
-from tillbridge.llm import linking, queries, queries_sql
+from tillbridge.llm import linking, near_dedup, queries, queries_sql
 from tillbridge.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from tillbridge.llm.sketches import may_be_similar, overlaps
 
@@ -78,11 +78,33 @@ def test_a_large_group_of_near_copies_is_compared_in_linear_time_and_small_block
         return overlaps(left, right) > 0
 
     members = frame(spark, "group BIGINT, key BIGINT, items ARRAY<BIGINT>", [(1, key, [7]) for key in range(2000)])
-    assert list(Counter(values(linking.linked_components(members, all_alike), "component")).values()) == [2000]
+    assert list(Counter(values(linking.linked_components(members, all_alike, 80), "component")).values()) == [2000]
     compared = list(map(int, log.read_text().split()))
     assert max(compared) < 45**2 and sum(compared) < 2000 * 25
 
 
+def test_pages_of_one_template_need_linearly_many_comparisons(spark, monkeypatch, tmp_path):
+    def counted(name):
+        compare, log = getattr(near_dedup, name), tmp_path / name
+
+        def compare_and_count(*arguments):
+            with log.open("a") as file:
+                print(len(arguments[-2]) * len(arguments[-1]), file=file)
+            return compare(*arguments)
+
+        monkeypatch.setattr(near_dedup, name, compare_and_count)
+        log.touch()
+        return log
+
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 50)
+    logs, template = [counted("may_be_similar"), counted("are_similar")], prose("template", 160)
+    pages = [template + prose(number, 30) for number in range(1900)]
+    texts = [" ".join(words) for words in (*pages, *(page[:-1] for page in pages[:100]))]
+    found = values(find_near_duplicates(documents(spark, texts)), "doc_id", "component_id")
+    assert found == [(number, number % 1900) for number in range(2000)]
+    assert all(sum(map(int, log.read_text().split())) < 2000 * 60 for log in logs)
+
+
 def test_odd_rows_keep_one_of_each_repeated_row_and_every_empty_text(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     assert Counter(drop_near_duplicates(docs).collect()) == Counter(set(docs.collect()))

@@ -5,14 +5,16 @@ member, which keeps all that the links connect:
 
 1. Each block of a group is compared within itself, and with the group's leader. That settles a small group, and in a
    large one every member that it connects with the leader: a large group of near copies costs linear time.
-2. Links among settled members would add nothing. The other members are compared with all blocks of their group.
+2. Links among settled members would add nothing. Where other members are left, a prefix filter (Xiao et al., 2008)
+   splits their group into parts between which there can be no link. Pages of one template thereby fall apart.
+3. In each part, the members that a missing link would need are compared with all blocks of the part.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbridge.operators.components import connected_components, lowest_connected
@@ -62,27 +64,70 @@ def _all(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
 
-def linked_components(members: DataFrame, compare: Comparison) -> DataFrame:
+def _regrouped(crowd: DataFrame, percent: int) -> DataFrame:
+    """The ``key`` of each set that can be ``percent`` alike with another, with a new ``group`` and ``is_anchor``.
+
+    With all items ordered rarest first, two such sets share one of the larger set's first few items, and this is among
+    even fewer first items of the smaller, which makes that an anchor. The filter is exact: it loses no link.
+    """
+    entries = crowd.selectExpr("key", "size(items) AS size", "explode(items) AS item")
+    shared = entries.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
+    from_the_end = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("holders"), "item"))
+    prefixes = materialize(
+        look_up(entries, shared, "item", ["key"], "inner")
+        .withColumn("remaining", from_the_end.cast("long"))
+        .where(f"100 * remaining >= {percent}L * size")
+        .selectExpr("key", "item", "size", f"{100 + percent} * remaining >= {2 * percent}L * size AS is_anchor")
+    )
+    lists = prefixes.groupBy("item").agg(
+        F.expr("min(IF(is_anchor, key, NULL)) AS anchor"), F.expr("max(IF(is_anchor, size, NULL)) AS anchor_size")
+    )
+    listed = look_up(prefixes, lists.dropna(), "item", ["key"], "inner")
+    listed = listed.where(f"100L * anchor_size >= {percent}L * size")
+    groups = connected_components(listed.selectExpr("key AS a", "anchor AS b").distinct()).toDF("key", "group")
+    return groups.join(prefixes.groupBy("key").agg(F.bool_or("is_anchor").alias("is_anchor")), "key")
+
+
+def _remaining_edges(crowd: DataFrame, compare: Comparison) -> DataFrame:
+    """Every missing link has a stray and an anchor. Whichever of the two are fewer in a group meet all its members."""
+    sides = materialize(crowd.groupBy("group").agg(F.expr("count_if(is_stray) < count_if(is_anchor) AS by_strays")))
+    seeking = look_up(crowd, sides, "group", ["key"]).where("IF(by_strays, is_stray, is_anchor)").drop("by_strays")
+    rows = seeking.groupBy("group").agg(_blocks_needed().alias("rows"))
+    grid = materialize(rows.join(crowd.groupBy("group").agg(_blocks_needed().alias("blocks")), "group"))
+    left, right = (look_up(side, grid, "group", ["key"], "inner") for side in (seeking, crowd))
+    left = left.select("*", _own("rows").alias("row"), F.explode(_all("blocks")).alias("column"))
+    right = right.select("*", F.explode(_all("rows")).alias("row"), _own("blocks").alias("column"))
+    tiles = left.withColumn("on_left", F.lit(True)).unionByName(right.withColumn("on_left", F.lit(False)))
+    return _compare_tiles(tiles, compare)
+
+
+def linked_components(members: DataFrame, compare: Comparison, percent: int | None = None) -> DataFrame:
     """Give each ``key`` that is linked with another a ``component``, which all keys connected with it share.
 
-    ``members`` has a row for each ``key`` in each ``group``, with the key's ``items``.
+    ``members`` has a row for each ``key`` in each ``group``, with the key's ``items``. If ``percent`` is given, each
+    key is in one group, and linked sets share at least so much of their union. Without it, a large group stays together
+    whole. That takes no comparison and loses no link, which is all that a search for candidates needs.
     """
     members = materialize(members)
     sizes = members.groupBy("group").agg(_blocks_needed().alias("blocks"), F.min("key").alias("leader"))
     large = materialize(sizes.where("blocks > 1"))
-    blocks = F.when(F.col("key") == F.col("leader"), _all("blocks")).otherwise(F.array(_own("blocks")))
     tiles = look_up(members, large, "group", ["key"]).withColumns({"column": F.lit(0), "on_left": F.lit(True)})
-    edges = _compare_tiles(tiles.withColumn("row", F.explode(blocks)), compare)
+    crowd = tiles.where("blocks > 1").select("group", "key", "leader", "items")
+    if percent is None:
+        edges = _compare_tiles(tiles.where("blocks IS NULL").withColumn("row", F.lit(0)), compare)
+        return _components(edges.union(crowd.drop("items")))
 
+    blocks = F.when(F.col("key") == F.col("leader"), _all("blocks")).otherwise(F.array(_own("blocks")))
+    edges = materialize(_compare_tiles(tiles.withColumn("row", F.explode(blocks)), compare))
     if not large.isEmpty():
-        edges = materialize(edges)
-        crowd = look_up(members, large, "group", ["key"], "inner")
         settled = edges.selectExpr("group", "key", "root AS leader")
-        strays = materialize(crowd.where("key <> leader").join(settled, settled.columns, "left_anti"))
-        rows = materialize(strays.groupBy("group").agg(_blocks_needed().alias("rows")))
-        left, right = (look_up(side, rows, "group", ["key"], "inner") for side in (strays, crowd))
-        left = left.select("*", _own("rows").alias("row"), F.explode(_all("blocks")).alias("column"))
-        right = right.select("*", F.explode(_all("rows")).alias("row"), _own("blocks").alias("column"))
-        tiles = left.withColumn("on_left", F.lit(True)).unionByName(right.withColumn("on_left", F.lit(False)))
-        edges = edges.union(_compare_tiles(tiles, compare))
+        strays = materialize(crowd.drop("items").where("key <> leader").join(settled, settled.columns, "left_anti"))
+        if not strays.isEmpty():
+            crowd = materialize(look_up(members, strays.select("group").distinct(), "group", ["key"], "left_semi"))
+            parts = _regrouped(crowd, percent).join(strays.selectExpr("key", "true AS is_stray"), "key", "left")
+            edges = edges.union(_remaining_edges(materialize(crowd.drop("group").join(parts, "key")), compare))
+    return _components(edges)
+
+
+def _components(edges: DataFrame) -> DataFrame:
     return connected_components(edges.selectExpr("key AS a", "root AS b")).toDF("key", "component")

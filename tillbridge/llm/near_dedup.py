@@ -113,7 +113,8 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     set_schema = "group BIGINT, key BIGINT, items ARRAY<BIGINT>"
     sets = map_texts(sparse_join(texts.drop("doc_id"), candidates, "key"), partial(_full_sets, similarity), set_schema)
-    components = linked_components(sets, partial(are_similar, similarity.percent)).toDF("original", "component")
+    components = linked_components(sets, partial(are_similar, similarity.percent), similarity.percent)
+    components = components.toDF("original", "component")
 
     members = sketched.select("key", "doc_id", "n_shingles").join(copies, "key", "left")
     members = look_up(members.withColumn("original", F.coalesce("original", "key")), components, "original", ["key"])
