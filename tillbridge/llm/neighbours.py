@@ -2,34 +2,35 @@
 
 A vector's code is the signs of its rotated offset from the centroid. With two scalars, the offset's length and how well
 the code points its way, the code gives an unbiased estimate of an inner product and a bound on its error. A search
-computes the exact distance only where that bound leaves a vector a chance to be among the nearest.
+scans only codes and scalars, each shard of them against each block of queries, all in one job. It fetches an original
+vector only where the bound leaves it a chance to be among the nearest.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbridge.llm.corpus import arrow_schema
 from tillbridge.llm.texts import buffers_of, places_within, sliced
+from tillbridge.operators.keyed import look_up, sparse_join
 from tillbridge.settings import require
-from tillbridge.sources.workspace import materialize, new_folder
+from tillbridge.sources.workspace import materialize
 
-# The index is scanned once per block of queries. A block is broadcast, and has about this many components in all.
-QUERY_BLOCK_VALUES = 1 << 22
+# On average, a shard has at most this many bits of codes, and a block this many components of queries.
+SHARD_BITS, QUERY_BLOCK_VALUES = 1 << 23, 1 << 20
 
-# A task estimates this many queries against this many codes at a time, and reranks so many components at a time.
-_TILE_QUERIES, _TILE_CODES, _RERANKED_VALUES = 256, 4096, 1 << 20
+# A task holds this many estimates at a time.
+_ESTIMATES = 1 << 21
 
 # Covers the rounding of the estimates, which use single precision.
 _ROUNDING = 1e-5
 
-_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+_CANDIDATES = "query_id BIGINT, vec_id BIGINT, at_least DOUBLE, likely_within DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,10 @@ class Quantizer:
     centroid: np.ndarray
     rotation: np.ndarray
 
-    def matrix(self, vectors: pa.ListArray, width: int = 0) -> np.ndarray:
-        """The vectors as rows of doubles, filled up with zeros to the index's dimension or the given width."""
+    def matrix(self, vectors: pa.ListArray) -> np.ndarray:
+        """The vectors as rows of doubles, filled up with zeros to the index's dimension."""
         lengths = vectors.value_lengths().to_numpy()
-        matrix = np.zeros((len(vectors), max(len(self.centroid), width, lengths.max(initial=0))))
+        matrix = np.zeros((len(vectors), max(len(self.centroid), lengths.max(initial=0))))
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
         return matrix
 
@@ -56,7 +57,7 @@ class Quantizer:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` has ``vec_id``, the original ``embedding``, its packed ``code``, ``radius`` and ``alignment``."""
+    """``entries`` has ``vec_id``, the ``embedding``, its ``digest``, ``code``, ``radius`` and ``alignment``."""
 
     quantizer: Quantizer
     entries: DataFrame
@@ -93,96 +94,87 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> Vecto
         return _encode(quantizer, column)
 
     encoded = F.arrow_udf(encode, "code BINARY, radius DOUBLE, alignment FLOAT")("embedding").alias("encoded")
-    return VectorIndex(quantizer, materialize(vectors.select("*", encoded).select(*vectors.columns, "encoded.*")))
-
-
-class _Nearest:
-    """The nearest vectors that a task has found so far for a tile of queries."""
-
-    def __init__(self, quantizer: Quantizer, queries: pa.Table, count: int, confidence: float):
-        self.query_ids, self.count, self.confidence = queries["vec_id"].to_numpy(), count, confidence
-        self.vectors = quantizer.matrix(queries["embedding"].combine_chunks())
-        self.radius, self.directions = quantizer.rotate(self.vectors)
-        self.queries, self.ids, self.distances = np.zeros(0, np.intp), np.zeros(0, np.int64), np.zeros(0)
-        self.farthest = np.full(len(queries), np.inf)
-
-    def _lower_bounds(self, signs: np.ndarray, radius: np.ndarray, alignment: np.ndarray) -> np.ndarray:
-        """Per query and entry, a squared distance that the true one falls below only by a rare chance."""
-        bits = signs.shape[1]
-        error = self.confidence * np.sqrt(np.maximum(1 / alignment**2 - 1, 0) / (bits - 1)) + _ROUNDING
-        cosine = (self.directions @ signs.T) / (alignment * math.sqrt(bits)) + error
-        return (self.radius**2)[:, None] + radius**2 - 2 * np.outer(self.radius, radius) * cosine
-
-    def _rerank(self, queries: np.ndarray, entries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        step = max(_RERANKED_VALUES // vectors.shape[1], 1)
-        others = self.query_ids[queries] != ids[entries]
-        queries, entries = queries[others], entries[others]
-        for start in range(0, len(queries), step):
-            some, their = queries[start : start + step], entries[start : start + step]
-            distances = np.sqrt(np.square(self.vectors[some] - vectors[their]).sum(axis=1))
-            near = distances <= self.farthest[some]
-            self._keep(some[near], ids[their[near]], distances[near])
-
-    def _keep(self, *found: np.ndarray) -> None:
-        queries, ids, distances = map(np.concatenate, zip((self.queries, self.ids, self.distances), found))
-        order = np.lexsort((distances, ids, queries))
-        order = order[(np.diff(queries[order], prepend=-1) != 0) | (np.diff(ids[order], prepend=0) != 0)]
-        order = order[np.lexsort((ids[order], distances[order], queries[order]))]
-        places = places_within(np.bincount(queries[order]))
-        kept, last = order[places < self.count], order[places == self.count - 1]
-        self.queries, self.ids, self.distances = queries[kept], ids[kept], distances[kept]
-        self.farthest[queries[last]] = distances[last]
-
-    def visit(self, entries: pa.RecordBatch, signs: np.ndarray, vectors: np.ndarray) -> None:
-        ids = entries["vec_id"].to_numpy()
-        vectors = np.pad(vectors, ((0, 0), (0, self.vectors.shape[1] - vectors.shape[1])))
-        bounds = self._lower_bounds(signs, entries["radius"].to_numpy(), entries["alignment"].to_numpy())
-        if len(ids) > (first := 4 * self.count) and np.isinf(self.farthest).any():
-            # The most promising entries give each query a distance that the others have to beat.
-            promising = np.argpartition(bounds, first, axis=1)[:, :first]
-            self._rerank(np.repeat(np.arange(len(bounds)), first), promising.ravel(), ids, vectors)
-        self._rerank(*np.nonzero(bounds <= (self.farthest**2)[:, None]), ids, vectors)
+    entries = vectors.select("*", encoded).selectExpr(*vectors.columns, "xxhash64(embedding) AS digest", "encoded.*")
+    return VectorIndex(quantizer, materialize(entries))
+
+
+def _without_needless_copies(shard: pa.Table, count: int) -> pa.Table:
+    """The shard with only the lowest ids of each vector: as many as a result has, and one for the query's own."""
+    shard = shard.sort_by([("digest", "ascending"), ("vec_id", "ascending")])
+    digests, ids = shard["digest"].to_numpy(), shard["vec_id"].to_numpy()
+    distinct = np.flatnonzero(np.append(True, (digests[1:] != digests[:-1]) | (ids[1:] != ids[:-1])))
+    return shard.take(distinct[places_within(np.unique(digests[distinct], return_counts=True)[1]) <= count])
 
 
 def _scan(
-    quantizer: Quantizer, block: Broadcast, count: int, confidence: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The nearest entries of one part of the index, for each query of the block."""
-    starts = range(0, len(block.value), _TILE_QUERIES)
-    tiles = [_Nearest(quantizer, block.value.slice(start, _TILE_QUERIES), count, confidence) for start in starts]
-    for batch in batches:
-        for start in range(0, len(batch), _TILE_CODES):
-            entries = batch.slice(start, _TILE_CODES)
-            signs = np.unpackbits(buffers_of(entries["code"])[0]).reshape(len(entries), -1) * np.float32(2) - 1
-            vectors = quantizer.matrix(entries["embedding"])
-            for tile in tiles:
-                tile.visit(entries, signs, vectors)
-    for tile in tiles:
-        yield pa.record_batch({"query_id": tile.query_ids[tile.queries], "vec_id": tile.ids, "score": tile.distances})
+    quantizer: Quantizer, count: int, confidence: float, schema: pa.Schema, shard: pa.Table, block: pa.Table
+) -> pa.Table:
+    """The entries of a shard that can be among a query's nearest, with two squared distances.
+
+    The true one is ``at_least`` the first but for a rare chance. The second is wider than the estimate by a third of
+    that error bound, because the best of many estimates are too good on average.
+    """
+    if not (len(shard) and len(block)):
+        return schema.empty_table()
+    shard = _without_needless_copies(shard, count)
+    ids, radius, alignment = (shard[name].to_numpy() for name in ("vec_id", "radius", "alignment"))
+    signs = np.unpackbits(buffers_of(shard["code"].combine_chunks())[0]).reshape(len(shard), -1) * np.float32(2) - 1
+    bits, one_per_id = signs.shape[1], np.unique(ids, return_index=True)[1]
+    error = confidence * np.sqrt(np.maximum(1 / alignment**2 - 1, 0) / (bits - 1)) + _ROUNDING
+    found = []
+    for queries in block.to_batches(max(_ESTIMATES // len(shard), 1)):
+        query_ids = queries["vec_id"].to_numpy()
+        query_radius, directions = quantizer.rotate(quantizer.matrix(queries["embedding"]))
+        scale, cosine = np.outer(2 * query_radius, radius), directions @ signs.T / (alignment * math.sqrt(bits))
+        at_least = (query_radius**2)[:, None] + radius**2 - scale * (cosine + error)
+        at_least[query_ids[:, None] == ids] = np.nan
+        likely_within, limit = at_least + scale * (4 / 3 * error), np.inf
+        if len(one_per_id) > count:
+            limit = np.partition(likely_within[:, one_per_id], count - 1)[:, count - 1 : count]
+        rows, entries = pairs = np.nonzero(at_least <= limit)
+        found.append(pa.record_batch([query_ids[rows], ids[entries], at_least[pairs], likely_within[pairs]], schema))
+    return pa.Table.from_batches(found)
+
+
+def candidates(index: VectorIndex, queries: DataFrame, count: int, confidence: float) -> DataFrame:
+    """The pairs (``query_id``, ``vec_id``) that the index's codes leave to be reranked, for stored queries."""
+    shards = max(math.ceil(index.entries.count() * index.quantizer.rotation.shape[1] / SHARD_BITS), 1)
+    blocks = math.ceil(queries.selectExpr("greatest(sum(size(embedding)), 1)").first()[0] / QUERY_BLOCK_VALUES)
+    codes = index.entries.drop("embedding").selectExpr(
+        "*", f"pmod(xxhash64(vec_id), {shards}) AS shard", f"explode(sequence(0L, {blocks - 1}L)) AS block"
+    )
+    asking = queries.selectExpr(
+        "*", f"explode(sequence(0L, {shards - 1}L)) AS shard", f"pmod(xxhash64(vec_id), {blocks}) AS block"
+    )
+    scan = partial(_scan, index.quantizer, count, confidence, arrow_schema(_CANDIDATES))
+    found = codes.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block")).applyInArrow(scan, _CANDIDATES)
+    least = (F.min(name).alias(name) for name in ("at_least", "likely_within"))
+    found = materialize(found.groupBy("query_id", "vec_id").agg(*least))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("likely_within"))
+    limits = found.withColumn("place", place).where(f"place = {count}").selectExpr("query_id", "likely_within AS far")
+    hopeful = look_up(found, limits, "query_id", ["vec_id"]).where("far IS NULL OR at_least <= far")
+    return hopeful.select("query_id", "vec_id")
 
 
 def search(index: VectorIndex, queries: DataFrame, count: int = 10, confidence: float = 3.0) -> DataFrame:
     """The ``count`` nearest vectors found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the exact Euclidean distance of the original vectors in double precision, and ties go to the smaller
-    id. A query never finds its own id. The error bound is ``confidence`` standard deviations wide: at 3, about one in
-    a thousand of the neighbours that only just belong to the result is lost.
+    id. A query never finds its own id. The error bound is ``confidence`` standard deviations wide: at 3, a few in
+    a thousand of the neighbours that only just belong to the result are lost.
 
     Queries that are not usable give no rows, and one with too few candidates gives fewer. An id that several rows
     share, among the queries or in the index, counts once, at the distance of its nearest row.
     """
     require(count >= 1 and confidence >= 0, "a search needs a number of neighbours and a confidence from 0")
-    spark, folder = queries.sparkSession, new_folder(queries.sparkSession, "neighbours")
-    queries = materialize(usable_vectors(queries))
-    values = queries.agg(F.sum(F.greatest(F.size("embedding"), F.lit(index.quantizer.rotation.shape[1])))).first()[0]
-    blocks = max(math.ceil((values or 0) / QUERY_BLOCK_VALUES), 1)
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    for number in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id"), blocks) == number)
-        block = spark.sparkContext.broadcast(asked.distinct().toArrow())
-        found = index.entries.mapInArrow(partial(_scan, index.quantizer, block, count, confidence), _FOUND)
-        found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        ranked.where(F.col("rank") <= count).write.parquet(folder, mode="append")
-        block.destroy()
-    return spark.read.schema(ranked.schema).parquet(folder)
+    queries = materialize(usable_vectors(queries).distinct())
+    pairs = materialize(candidates(index, queries, count, confidence))
+    wanted = pairs.select("vec_id").distinct()
+    originals = sparse_join(index.entries.select("vec_id", "embedding"), wanted, "vec_id", "left_semi").distinct()
+    pairs = look_up(pairs, originals, "vec_id", ["query_id"], "inner")
+    pairs = look_up(pairs, queries.toDF("query_id", "query"), "query_id", ["vec_id"], "inner")
+    offsets = "zip_with(query, embedding, (a, b) -> zeroifnull(double(a)) - zeroifnull(double(b)))"
+    score = F.expr(f"min(sqrt(aggregate({offsets}, 0D, (total, part) -> total + part * part))) AS score")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
+    ranked = pairs.groupBy("query_id", "vec_id").agg(score).select("query_id", rank, "vec_id", "score")
+    return ranked.where(F.col("rank") <= count)
