@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_TEXTS, assert_matches_sql, documents, with_clashing_columns
 from tests.rows import frame, values
-from tillbridge.llm import queries, queries_sql, warc
+from tillbridge.llm import queries, queries_sql, warc, warc_format
 from tillbridge.llm.warc_format import Gap, Record, encode_record, gzip_member, salvage, sha256_label
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -47,10 +47,28 @@ def test_archives_of_other_writers_are_read():
     assert (first.fields["note"], gap.problem, last.block) == ("folded line", "wrong block digest", b"old")
 
 
-def test_a_member_that_unpacks_beyond_the_limit_is_set_aside():
+def test_a_record_that_unpacks_beyond_the_limit_is_set_aside():
     bomb, sound = (gzip_member(encode_record(FIELDS, block)) for block in (bytes(10**6), b"sound"))
-    gap, record = salvage(bomb + sound, max_member_bytes=1000)
-    assert gap == Gap(0, len(bomb), "gzip member too large") and record.block == b"sound"
+    gap, record = salvage(bomb + sound, max_record_bytes=1000)
+    assert gap == Gap(0, len(bomb), "record too large") and record.block == b"sound"
+
+
+@pytest.mark.parametrize("portion", [1, 5000, 1 << 25])
+def test_an_archive_gzipped_whole_gives_all_its_records_however_large_it_is(monkeypatch, portion):
+    monkeypatch.setattr(warc_format, "PORTION_BYTES", portion)
+    monkeypatch.setattr(warc_format, "_READ_BYTES", 7)
+    blocks = [random.Random(number).randbytes(number) for number in range(300)]
+    records = [encode_record(FIELDS, block) for block in blocks]
+    whole = gzip.compress(b"".join([*records[:100], b"noise" * 900, *records[100:]]))
+    entries = list(salvage(whole, max_record_bytes=1000))
+    assert blocks_in(entries) == blocks and entries[100].problem == "no version line" and len(entries) == 301
+    *before, gap = salvage(whole[:-9000], max_record_bytes=1000)
+    assert gap.problem and (portion > 5000 or blocks_in(before)[:200] == blocks[:200])
+
+
+def test_a_header_may_be_of_any_length():
+    (record,) = salvage(encode_record(FIELDS | {"WARC-Target-URI": "data:," + "x" * (5 << 20)}, b"sound"))
+    assert record.block == b"sound"
 
 
 def test_pages_survive_the_round_trip_and_damage_costs_only_its_own_record(spark, tmp_path):
@@ -59,7 +77,7 @@ def test_pages_survive_the_round_trip_and_damage_costs_only_its_own_record(spark
         (number, "https://a.example/ü\r\nWARC-Type: x" if number else None, html) for number, html in enumerate(htmls)
     ]
     warc.write_archives(frame(spark, PAGES, rows).coalesce(1), f"{tmp_path}/crawl", NOON, archive_bytes=4000)
-    files = sorted((tmp_path / "crawl").glob("*.warc.gz"))
+    files = sorted((tmp_path / "crawl").glob("part-*"))
     assert len(files) > 2
     assert sum(gzip.decompress(file.read_bytes()).count(b"\r\nWARC-Type: ") for file in files) == len(rows)
 

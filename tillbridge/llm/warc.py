@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbridge.llm.corpus import arrow_schema, use_small_batches, with_keys
 from tillbridge.llm.texts import CHUNK_BYTES, chunk_ranges
 from tillbridge.llm.warc_format import (
-    MAX_MEMBER_BYTES,
+    MAX_RECORD_BYTES,
     Gap,
     Record,
     encode_record,
@@ -24,10 +24,13 @@ from tillbridge.llm.warc_format import (
     split_http,
 )
 from tillbridge.operators.keyed import look_up, sparse_join
-from tillbridge.sources.workspace import hadoop_path, list_names, materialize
+from tillbridge.sources.workspace import materialize
 
 ARCHIVE_BYTES = 16 << 20
 
+# About what a record takes up as a row, without its payload.
+_ROW_BYTES = 1000
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _KEPT_IN_URIS = "%/:?#[]@!$&'()*+,;="
 
@@ -100,7 +103,10 @@ def write_archives(
     min_revisit_bytes: int = 100,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Write a record per page (``page_id``, ``url``, ``html``) to ``.warc.gz`` files in a new folder.
+    """Write a record per page (``page_id``, ``url``, ``html``) to gzipped WARC files in a new folder.
+
+    The files keep the names that Spark commits them under, ``part-*.txt``, since renaming would take a call per file
+    from the driver, and on an object store a copy.
 
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, the one with the smallest id is a response and
     the others revisit it. The ids are kept in the fields ``Page-ID`` and ``Refers-To-Page-ID``. A null ``html`` is an
@@ -117,17 +123,6 @@ def write_archives(
     # The text writer copies bytes as they are and ends each row with the 0 that it lacks. Spark thus commits the files,
     # on any file system, and a task that is run again leaves no second copy.
     archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none", "\0")
-    _name_as_archives(pages.sparkSession, folder)
-
-
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that have just been written the ending that other tools expect."""
-    for name in list_names(spark, folder):
-        if name.endswith(".txt"):
-            files, written = hadoop_path(spark, f"{folder}/{name}")
-            _, archive = hadoop_path(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-            if not files.rename(written, archive):
-                raise OSError(f"could not rename {name} in {folder}")
 
 
 def _entry(found: Record | Gap) -> dict:
@@ -153,29 +148,29 @@ def _entry(found: Record | Gap) -> dict:
     }
 
 
-def _entries(schema: pa.Schema, max_member_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(schema: pa.Schema, max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for found in salvage(content.as_py(), max_member_bytes):
+            for found in salvage(content.as_py(), max_record_bytes):
                 rows.append(_entry(found) | {"file": path})
-                size += found.length + len(rows[-1].get("payload") or b"")
+                size += _ROW_BYTES + len(rows[-1].get("payload") or b"")
                 if size >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_archives(spark: SparkSession, folder: str, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
-    """A row per sound record and per gap of the folder's ``.warc`` and ``.warc.gz`` files, wherever they are damaged.
+def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """A row per sound record and per gap of the folder's ``.warc``, ``.warc.gz`` and ``part-*`` files.
 
     Every row has its ``file``, ``offset`` and ``length`` in bytes. A gap has only a ``problem`` besides. A record has
     its type, id, target, all its ``fields``, and its ``payload`` with size and SHA-256. A revisit has no payload, and
     the size and digest that it states. A task holds one file at a time, so files must fit into its memory.
     """
     use_small_batches(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    read = partial(_entries, arrow_schema(_ENTRIES), max_member_bytes)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "{*.warc,*.warc.gz,part-*}").load(folder)
+    read = partial(_entries, arrow_schema(_ENTRIES), max_record_bytes)
     return files.select("path", "content").mapInArrow(read, _ENTRIES)
 
 

@@ -3,6 +3,7 @@
 An archive is a series of records, plain or each in a gzip member of its own. A record passes if its member's checksum,
 its version line, its required fields, its length, its closing line breaks and its block digest are all right. After a
 failure the reader searches for the next member or version line that passes, and reports the bytes between as a gap.
+A large member, such as a whole archive gzipped at once, is parsed while it is inflated.
 """
 
 import base64
@@ -12,16 +13,19 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-# A member that unpacks to more than this is set aside as a gap, since it could exhaust a task's memory.
-MAX_MEMBER_BYTES = 1 << 30
+# A single record that is larger than this is set aside as a gap, since it could exhaust a task's memory.
+MAX_RECORD_BYTES = 1 << 30
+
+# So much of a member is inflated at a time. A smaller member gives its records only once its checksum has passed.
+PORTION_BYTES = 32 << 20
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_START, _GZIP_FORMAT = b"\x1f\x8b\x08", 31
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_START) + b"|" + _VERSION_LINE.pattern)
+_HEAD_END = re.compile(re.escape(_BLANK_LINE) + rb"|WARC/1\.[01]\r\nWARC-")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
-_MAX_HEADER_BYTES = 1 << 22
 _READ_BYTES = 1 << 14
 
 
@@ -46,6 +50,10 @@ class _Damage(Exception):
     """A check has failed."""
 
 
+class _CutOff(_Damage):
+    """A check has failed for want of further bytes."""
+
+
 def sha256_label(content: bytes) -> str:
     return f"sha256:{hashlib.sha256(content).hexdigest()}"
 
@@ -84,60 +92,84 @@ def _has_digest(block: bytes, label: str) -> bool:
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def _plain_record(data: bytes, start: int) -> Record:
+def _plain_record(data: bytes, start: int, max_bytes: int) -> Record:
     if not _VERSION_LINE.match(data, start):
-        raise _Damage("no version line")
-    head_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    fields = parse_fields(data[start:head_end]) if head_end >= 0 else {}
+        raise (_CutOff if len(data) - start < len("WARC/1.1\r\n") else _Damage)("no version line")
+    if not (head := _HEAD_END.search(data, start + 1, start + max_bytes)):
+        raise (_CutOff if len(data) - start < max_bytes else _Damage)("bad header")
+    if head[0] != _BLANK_LINE or data[start : head.start()].lower().count(b"\r\nwarc-type:") > 1:
+        raise _Damage("header cut off by the next record")
+    fields = parse_fields(data[start : head.start()])
     if not _REQUIRED_FIELDS <= fields.keys() or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("bad header")
-    if data[start:head_end].lower().count(b"\r\nwarc-type:") > 1:
-        raise _Damage("header cut off by the next record")
-    block_start = head_end + len(_BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
+    block_end = head.end() + int(fields["content-length"])
+    if block_end - start > max_bytes:
+        raise _Damage("record too large")
     if not data.startswith(_BLANK_LINE, block_end):
-        raise _Damage("wrong length")
-    block = data[block_start:block_end]
+        raise (_CutOff if len(data) < block_end + len(_BLANK_LINE) else _Damage)("wrong length")
+    block = data[head.end() : block_end]
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("wrong block digest")
     return Record(start, block_end + len(_BLANK_LINE) - start, fields, block)
 
 
-def _member(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start``, and the member's length."""
-    inflater, content, place = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
-    while not inflater.eof:
-        if not (part := data[place : place + _READ_BYTES]):
-            raise _Damage("gzip member cut off")
-        try:
-            content += inflater.decompress(part)
-        except zlib.error:
-            raise _Damage("bad gzip member") from None
-        if len(content) > max_bytes:
-            raise _Damage("gzip member too large")
-        place += len(part)
-    return bytes(content), place - len(inflater.unused_data) - start
-
-
-def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
+class _Member:
+    """The gzip member at a place of an archive. ``length`` is how much of it has been read."""
+
+    def __init__(self, data: bytes, start: int):
+        self._data, self._start, self._inflater = data, start, zlib.decompressobj(_GZIP_FORMAT)
+        self.length = 0
+
+    def _portion(self, size: int) -> bytes:
+        content = bytearray()
+        while len(content) < size and not self._inflater.eof:
+            place = self._start + self.length
+            if not (part := self._data[place : place + _READ_BYTES]):
+                raise _Damage("gzip member cut off")
+            try:
+                content += self._inflater.decompress(part)
+            except zlib.error:
+                raise _Damage("bad gzip member") from None
+            self.length += len(part) - len(self._inflater.unused_data)
+        return bytes(content)
+
+    def entries(self, max_record_bytes: int) -> Iterator[Record | Gap]:
+        """The records and gaps in the member. No more than a portion and one record are held at a time."""
+        content, place, problem = b"", 0, None
+        while place < len(content) or not self._inflater.eof:
+            try:
+                record = _plain_record(content, place, max_record_bytes)
+            except _Damage as damage:
+                if isinstance(damage, _CutOff) and not self._inflater.eof:
+                    content, place = content[place:] + self._portion(max(PORTION_BYTES, len(content) - place)), 0
+                else:
+                    problem, following = problem or str(damage), _VERSION_LINE.search(content, place + 1)
+                    place = following.start() if following else max(place + 1, len(content) - len("WARC/1.1\r"))
+                continue
+            if problem:
+                yield Gap(self._start, self.length, problem)
+            yield record._replace(offset=self._start, length=self.length)
+            place, problem = place + record.length, None
+        if problem:
+            yield Gap(self._start, self.length, problem)
+
+
+def salvage(data: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
     """The records and gaps of an archive, in order. All that lies inside a gzip member has the member's place."""
     place, gap = 0, None
     while place < len(data):
         try:
-            if max_member_bytes and data.startswith(_GZIP_START, place):
-                content, length = _member(data, place, max_member_bytes)
-                found = (entry._replace(offset=place, length=length) for entry in salvage(content, 0))
-            else:
-                found = [_plain_record(data, place)]
-                length = found[0].length
+            is_member = data.startswith(_GZIP_START, place)
+            unit = _Member(data, place) if is_member else _plain_record(data, place, max_record_bytes)
+            for entry in unit.entries(max_record_bytes) if is_member else [unit]:
+                if gap:
+                    yield gap._replace(length=place - gap.offset)
+                gap = None
+                yield entry
+            place += unit.length
         except _Damage as damage:
             gap = gap or Gap(place, 0, str(damage))
             following = _ANY_START.search(data, place + 1)
             place = following.start() if following else len(data)
-            continue
-        if gap:
-            yield gap._replace(length=place - gap.offset)
-        yield from found
-        place, gap = place + length, None
     if gap:
         yield gap._replace(length=place - gap.offset)
