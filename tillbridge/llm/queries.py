@@ -25,7 +25,7 @@ from tillbridge.sources.workspace import new_folder
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
-SOURCE_MIX = mixing.Mix(mixing.repeating(5, 2, 1))
+SOURCE_MIX = mixing.Mix(mixing.repeating(5, 2, 1), block_words=8, cut_last=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +47,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
 
 
+@self_contained
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER))
@@ -62,21 +63,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(quality_classifier.score_quality(described, model), held_out, 0.3)
 
 
+@self_contained
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quality rules measure in every document, and whether they keep it."""
     return quality_rules.apply_quality_rules(read_table(spark, data_dir, "documents"))
 
 
+@self_contained
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that it repeats, and where these came from."""
     return substring_dedup.find_repeated_passages(read_table(spark, data_dir, "documents"))
 
 
+@self_contained
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document goes into a mix of the corpus's size in which the sources weigh 5, 2, 1, 5, ..."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_MIX)
 
 
+@self_contained
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, where those that share 85 percent of their three-word shingles are linked."""
     similarity = near_dedup.Similarity(shingle_words=3, percent=85)
@@ -85,6 +90,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+@self_contained
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from the WARC archives just written for it. A gap in these is an error."""
     folder = new_folder(spark, "archives")
@@ -99,6 +105,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@self_contained
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that has not seen a held-out third.
 
@@ -112,6 +119,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(toxicity.score_toxicity(docs, model), held_out, 0.7)
 
 
+@self_contained
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings for each one whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
