@@ -5,6 +5,7 @@ executor costs no earlier stage. All stages but the last return the columns of `
 """
 
 import argparse
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +34,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that every source reaches its target."""
-    return mixing.take_mix(docs, SOURCE_MIX)
+    """Take each document up to three times, and always whole, so that every source comes near its target."""
+    return mixing.take_mix(docs, replace(SOURCE_MIX, cut_last=False))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of each document in the mix, with its place in a sequence, its ids and their checksum."""
-    packed = packing.pack_pieces(packing.cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER)))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")
+    """A row per piece of each document in the mix, with its place in a sequence, its ids and their checksum.
+
+    Repeated rows are numbered as copies and go to different shards, so that a model does not meet them side by side.
+    """
+    packed = packing.pack_shards(packing.cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER)), SOURCE_MIX.shards)
+    checksum, place = F.crc32("token_ids").alias("ids_crc32"), ("sequence_id", "offset", "shard", "copy")
+    return packed.select("doc_id", "piece", "start", "length", checksum, *place, "token_ids")
 
 
 STAGES = [
