@@ -12,15 +12,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 BUCKET_BYTES = 32 << 20
-_FEWEST_BUCKETS = 2
 
 # A range of keys has a part in every bucket. Small pages keep a scan for it from reading much else.
-_PAGE_OPTIONS = {"parquet.page.row.count.limit": 1000}
+_PAGE_OPTIONS = {"parquet.page.row.count.limit": 5000}
 
 
 def bucket_count(size: int) -> int:
     """The buckets for so many bytes. It is a power of two, so that parts of similar size share one exchange."""
-    return 2 ** math.ceil(math.log2(max(size / BUCKET_BYTES, _FEWEST_BUCKETS)))
+    return 2 ** math.ceil(math.log2(max(size / BUCKET_BYTES, 1)))
 
 
 @contextmanager
