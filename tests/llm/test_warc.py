@@ -66,8 +66,8 @@ def test_an_archive_gzipped_whole_gives_all_its_records_however_large_it_is(monk
     assert gap.problem and (portion > 5000 or blocks_in(before)[:200] == blocks[:200])
 
 
-def test_a_header_may_be_of_any_length():
-    (record,) = salvage(encode_record(FIELDS | {"WARC-Target-URI": "data:," + "x" * (5 << 20)}, b"sound"))
+def test_a_header_field_may_be_of_any_length_and_end_like_a_version_line():
+    (record,) = salvage(encode_record(FIELDS | {"WARC-Target-URI": f"data:,{'x' * (5 << 20)}/WARC/1.1"}, b"sound"))
     assert record.block == b"sound"
 
 

@@ -23,7 +23,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_START, _GZIP_FORMAT = b"\x1f\x8b\x08", 31
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_START) + b"|" + _VERSION_LINE.pattern)
-_HEAD_END = re.compile(re.escape(_BLANK_LINE) + rb"|WARC/1\.[01]\r\nWARC-")
+_HEAD_END = re.compile(re.escape(_BLANK_LINE) + b"|\r\n" + _VERSION_LINE.pattern)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _READ_BYTES = 1 << 14
