@@ -70,7 +70,7 @@ def test_a_large_batch_costs_the_same_after_ten_times_the_history(spark, tmp_pat
     moved, shuffled = [], []
     for rows in (200_000, 2_000_000):
         out = OutputFolder(spark, tmp_path / str(rows))
-        history = spark.range(rows).selectExpr("id", *columns, "8 AS kind")
+        history = spark.range(rows).selectExpr("id", *columns, "8 AS kind", "'a' AS ip", "'a' AS outcome")
         out.write_all({**dict.fromkeys(HISTORIES[job], history), order_intake.LAST_QUOTE: history.where("id = 9")})
         before = bytes_counted(spark, "bytesRead", "bytesWritten")
         shuffled.append(rows_shuffled(spark, lambda: run(out)))
