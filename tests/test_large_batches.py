@@ -67,8 +67,10 @@ def test_a_large_batch_costs_the_same_after_ten_times_the_history(spark, tmp_pat
     columns = [f"id AS {name}_id" for name in ("order", "quote", "request", "remote")]
     columns += [f"{MOMENT} AS {name}_start" for name in ("window", "hour")]
     columns += [f"string(id + {NEW}) AS {name}" for name in ("item", "sku")]
+    columns.append(f"{monitors.in_seconds(MOMENT)} AS start_second")
     moved, shuffled = [], []
-    for rows in (200_000, 2_000_000):
+    # A history that is smaller than the batch is simply joined whole, so both of these are larger.
+    for rows in (400_000, 4_000_000):
         out = OutputFolder(spark, tmp_path / str(rows))
         history = spark.range(rows).selectExpr("id", *columns, "8 AS kind", "'a' AS ip", "'a' AS outcome")
         out.write_all({**dict.fromkeys(HISTORIES[job], history), order_intake.LAST_QUOTE: history.where("id = 9")})

@@ -23,15 +23,22 @@ from tillbridge.streaming.runner import start_batches
 RATE_WINDOW = f"{RATE_SECONDS} seconds"
 
 
+def in_seconds(moment: str) -> str:
+    """An expression for the whole seconds from the start of 1970 to a time without a zone."""
+    return f"CAST({moment} - TIMESTAMP_NTZ '1970-01-01' AS BIGINT)"
+
+
 @dataclass(frozen=True)
 class _Counter:
-    """Totals of requests per window, whose start is the ``windows`` table's key, and per value of the column ``by``.
+    """Totals of requests per window, which begins at the column ``start``, and per value of the column ``by``.
 
-    ``totals`` names further columns with the function that combines their values, such as ``sum``.
+    ``totals`` names further columns with the function that combines their values, such as ``sum``. The ``windows`` are
+    keyed by their start in seconds, because Spark pushes no filter on a time without a zone down to Parquet.
     """
 
     counted: Table
     windows: Table
+    start: str
     by: str
     totals: Mapping[str, str]
 
@@ -39,7 +46,8 @@ class _Counter:
         out.consolidate(self.counted)
         out.consolidate(self.windows, self.newest)
         with scratch_space(out.spark), out.commit() as commit:
-            new = materialize(first_per_key(requests, ["request_id"], [self.windows.key]))
+            new = first_per_key(requests, ["request_id"], [self.start])
+            new = materialize(new.withColumn(self.windows.key, F.expr(in_seconds(self.start))))
             if out.has(self.counted):
                 counted = narrowed(out.read(self.counted), new.select("request_id"))
                 new = materialize(without(new, counted, "request_id"))
@@ -53,7 +61,7 @@ class _Counter:
 
     @property
     def _key(self) -> list[str]:
-        return [self.windows.key, self.by]
+        return [self.windows.key, self.start, self.by]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         totals = (F.expr(f"{function}({name}) AS {name}") for name, function in self.totals.items())
@@ -62,7 +70,13 @@ class _Counter:
 
 _RATES = _Counter(
     Table("rate_counted_requests", "request_id BIGINT", key="request_id", bucketed=True),
-    Table("request_rates", "ip STRING, window_start TIMESTAMP_NTZ, requests BIGINT", key="window_start", bucketed=True),
+    Table(
+        "request_rates",
+        "ip STRING, window_start TIMESTAMP_NTZ, requests BIGINT, start_second BIGINT",
+        key="start_second",
+        bucketed=True,
+    ),
+    start="window_start",
     by="ip",
     totals={},
 )
@@ -70,10 +84,12 @@ _HEALTH = _Counter(
     Table("health_counted_requests", "request_id BIGINT", key="request_id", bucketed=True),
     Table(
         "hourly_health",
-        "hour_start TIMESTAMP_NTZ, outcome STRING, requests BIGINT, body_bytes BIGINT, last_at TIMESTAMP_NTZ",
-        key="hour_start",
+        """hour_start TIMESTAMP_NTZ, outcome STRING, requests BIGINT, body_bytes BIGINT, last_at TIMESTAMP_NTZ,
+        start_second BIGINT""",
+        key="start_second",
         bucketed=True,
     ),
+    start="hour_start",
     by="outcome",
     totals={"body_bytes": "sum", "last_at": "max"},
 )
@@ -94,7 +110,7 @@ def start_rate_limit_monitor(
 def read_bursts(out: OutputFolder, limit: int = RATE_LIMIT) -> DataFrame:
     """One row per sender and window over the limit. Counts only rise, so the scan can skip all lower versions."""
     over = out.read(_RATES.windows).where(F.col("requests") > limit)
-    return _RATES.newest(over).withColumn("over_limit", F.col("requests") - limit)
+    return _RATES.newest(over).drop("start_second").withColumn("over_limit", F.col("requests") - limit)
 
 
 def start_health_monitor(
@@ -113,4 +129,4 @@ def start_health_monitor(
 
 def read_health(out: OutputFolder) -> DataFrame:
     """One row per hour and outcome."""
-    return _HEALTH.newest(out.read(_HEALTH.windows))
+    return _HEALTH.newest(out.read(_HEALTH.windows)).drop("start_second")
