@@ -1,13 +1,18 @@
 """The full sync: send a complete shop product for every catalog product.
 
 A run is named by its ``run_id``. Calling it again with the same id sends only what the shop has not confirmed, so a
-stopped run resumes and refused products get another try. A new id starts from nothing.
+stopped run resumes and refused products get another try. A new id sends everything again.
+
+No product is created twice. A live shop is asked again about what it lacked. A snapshot of the shop is completed with
+the products that either sync has since created from the same folder, and a create whose answer was lost is held back
+until it is settled (see ``sent_products``).
 """
 
 import logging
 import math
 import time
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +21,17 @@ from tillbridge.codes import MAX_REQUEST_SIZE
 from tillbridge.functions.text import sku_order
 from tillbridge.operators.catalog import full_sync_plan, match_remote, product_details
 from tillbridge.operators.entries import full_sync_entries
-from tillbridge.operators.keyed import without
+from tillbridge.operators.keyed import without, without_among
 from tillbridge.operators.numbering import Numbering
 from tillbridge.operators.prices import catalog_prices
 from tillbridge.operators.progress import mark_done, progress_total
 from tillbridge.plans.category_links import LinkedTables
+from tillbridge.plans.outbox import SENT, creates_in_doubt, known_products
+from tillbridge.plans.sent_products import PORTION, RESULTS, creates, settle_creates
 from tillbridge.schemas import MONEY, QUANTITY
 from tillbridge.settings import SyncSettings, require
 from tillbridge.sources.output import OutputFolder, Table
+from tillbridge.sources.protocol import Lookup
 from tillbridge.sources.shop import Shop
 from tillbridge.sources.tables import Tables
 from tillbridge.sources.workspace import scratch_space
@@ -36,13 +44,6 @@ MAPPING = Table(
     regular_price {MONEY}, ean STRING""",
     partition_by=("run_id",),
 )
-RESULTS = Table(
-    "full_sync_results",
-    f"""run_id STRING, sku STRING, batch_no BIGINT, action STRING, remote_id BIGINT, name STRING,
-    short_description STRING, ean STRING, stock_quantity {QUANTITY}, regular_price {MONEY}, status STRING,
-    low_stock_amount {QUANTITY}, remote_category_id BIGINT, result_id BIGINT, error STRING""",
-    partition_by=("run_id",),
-)
 PROGRESS = Table("full_sync_progress", "run_id STRING, sku STRING, done BOOLEAN", partition_by=("run_id",))
 
 # Unless told otherwise, a run commits after its first few batches, and then at the shop's pace about this often.
@@ -76,12 +77,14 @@ class FullSync:
         """Send every product that is not done, once, in batches by SKU order. Returns the ``progress``.
 
         Results and progress are committed every few minutes, or after each ``batches_per_commit`` batches. A stop
-        loses only what was sent since the last commit.
+        leaves in doubt only what was sent since the last commit.
         """
         require(batches_per_commit is None or batches_per_commit >= 1, "a commit holds at least one batch")
         with scratch_space(self.out.spark):
             done = self._read(PROGRESS).where("done")
             plan = without(read_plan(self.tables, self._current_mapping(done), self.settings.store), done, "sku")
+            if self._is_ahead_of_snapshot():
+                plan = without_among(plan, "action = 'create'", creates_in_doubt(self.out), "sku")
             for batches in self._portions(plan, "sent", self.settings.full_sync_batch_size, batches_per_commit):
                 self._send(batches)
         return self.progress()
@@ -95,6 +98,19 @@ class FullSync:
                 self.out.write(MAPPING, self._tagged(match_remote(skus, self.shop.find(skus))))
         return self._read(MAPPING)
 
+    def settle_doubts(self, present: DataFrame | Lookup) -> None:
+        """Settle the creates in doubt against a lookup, or products downloaded since, so that ``run`` can send them.
+
+        A run with a live lookup does this by itself. With a snapshot, it cannot know that a create has failed.
+        """
+        with scratch_space(self.out.spark):
+            skus = self.in_doubt()
+            settle_creates(self.out, match_remote(skus, replace(self.shop, products=present).find(skus)))
+
+    def in_doubt(self) -> DataFrame:
+        """The SKUs that this or an earlier run may or may not have created."""
+        return creates(self.out).where("in_doubt").select("sku")
+
     def record_done(self, skus: DataFrame) -> None:
         """Take over progress that was made elsewhere, such as the SKUs returned in a run's landed calls."""
         self.out.write(PROGRESS, self._tagged(skus.selectExpr("sku", "true AS done")))
@@ -107,14 +123,24 @@ class FullSync:
         """One row: the ``total`` number of products, the number ``done`` and the ``percent_done``."""
         return progress_total(mark_done(self.tables.read("products"), self._read(PROGRESS).where("done")))
 
+    def _is_ahead_of_snapshot(self) -> bool:
+        return not self.shop.is_live and (self.out.has(PORTION) or self.out.has(SENT))
+
     def _current_mapping(self, done: DataFrame) -> DataFrame:
         saved = self._read(MAPPING)
         mapping = self.map_catalog()
-        if not self.shop.is_live:
+        if not (self.shop.is_live or self._is_ahead_of_snapshot()):
             return mapping
         # A create may have reached the shop just before the stop. Ask again, rather than create it a second time.
         unsure = without(saved.where("remote_id IS NULL"), done, "sku")
-        return without(mapping, unsure, "sku").unionByName(match_remote(unsure, self.shop.find(unsure)))
+        mapping = without(mapping, unsure, "sku").unionByName(match_remote(unsure, self.shop.find(unsure)))
+        if self.shop.is_live:
+            settle_creates(self.out, mapping)
+            return mapping
+        settle_creates(self.out, mapping.where("remote_id IS NOT NULL"))
+        own = creates(self.out).select("sku", "remote_id").union(known_products(self.out).select("sku", "remote_id"))
+        own = own.groupBy("sku").agg(F.min("remote_id").alias("own_id"))
+        return mapping.join(own, "sku", "left").selectExpr("sku", "coalesce(remote_id, own_id) AS remote_id")
 
     def _portions(self, rows: DataFrame, verb: str, size: int, fixed_batches: int | None = None) -> Iterator[DataFrame]:
         """The rows in SKU order with their ``batch_no``, in portions that each take the caller a few minutes."""
@@ -130,6 +156,7 @@ class FullSync:
             batches = fixed_batches or math.ceil(batches * _SECONDS_PER_COMMIT / (time.monotonic() - started))
 
     def _send(self, batches: DataFrame) -> None:
+        self.out.write(PORTION, self._tagged(batches))
         outgoing = full_sync_entries(batches, self.settings)
         with self.out.commit() as commit:
             results = commit.write(RESULTS, self._tagged(self.shop.deliver_batches(outgoing)))

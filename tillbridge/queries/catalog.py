@@ -111,7 +111,7 @@ def full_sync(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC)
     """Run a full sync: every product as it was sent."""
     sync = _full_sync(ParquetTables(spark, data_dir), settings)
     sync.run()
-    return sync.results().drop("batch_no", "result_id", "error")
+    return sync.results().drop("batch_no", "result_id", "error", "in_doubt")
 
 
 def resumable_full_sync(spark: SparkSession, data_dir: str, settings: SyncSettings = SYNC) -> DataFrame:
