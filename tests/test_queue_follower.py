@@ -1,5 +1,6 @@
 """Following the change queue by id. The database is Spark's bundled Derby, embedded and in memory."""
 
+import random
 import time
 import uuid
 from contextlib import closing
@@ -8,6 +9,7 @@ import pytest
 
 from tests.rows import INTAKE, add_file, at, change, frame, ledger_row, make_tables, stock_change, values
 from tillbridge.cli import main
+from tillbridge.operators.differences import missing_ids
 from tillbridge.plans.incremental_sync import REJECTS, IncrementalSync
 from tillbridge.queries.sync import follow_queue_stream
 from tillbridge.settings import ServiceSettings, SyncSettings
@@ -117,3 +119,39 @@ def test_the_command_follows_to_the_end(spark, tables, out):
 def test_the_sample_log_is_followed_in_several_polls_in_id_order(spark, data_dir):
     polls = [poll_no for _, poll_no in values(follow_queue_stream(spark, data_dir), "id", "poll_no")]
     assert polls == sorted(polls) and set(polls) == set(range(1, polls[-1] + 1)) and polls[-1] >= 3
+
+
+def test_missing_ids_are_the_difference_of_the_two_sets(spark):
+    draw = random.Random(3)
+    ids = [-(2**63), 2**63 - 1, 2**63 - 2, *range(-200, 200), *(draw.getrandbits(62) for _ in range(50))]
+    had, known = draw.choices(ids, k=600) + ids[:2], draw.choices(ids[2:], k=400)
+    rows, seen = (frame(spark, "id BIGINT", [(number,) for number in side]) for side in ([*had, None], known))
+    assert values(missing_ids(rows, seen, "id"), "id") == sorted(set(had) - set(known))
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_sweep_finds_rows_far_behind_the_offset_and_keeps_the_newer_value(
+    spark, tmp_path, tables, follower, fake_shop, out, in_database
+):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    live = LiveTables(JdbcTables(spark, url, {"sync_log": DatabaseTable("OUTBOX")}), tables.folder)
+
+    def queue(*rows):
+        if in_database:
+            frame(spark, "sync_log", rows).coalesce(1).write.jdbc(url, "OUTBOX", "append")
+        else:
+            add_file(tables, "sync_log", rows)
+
+    queue(stock_change(500, "1", 3), stock_change(9000, "1", 4))
+    running = follower(live if in_database else tables, look_back_ids=10, sweep_every=3)
+    assert running.sweep() == 0
+    running.catch_up()
+    queue(stock_change(7, "2", 6), stock_change(501, "1", 1))
+    running.catch_up()
+    assert values(out.read(POLLED), "id") == [500, 9000]
+
+    running.catch_up()
+    assert values(out.read(POLLED), "id", "poll_no") == [(7, 2), (500, 1), (501, 2), (9000, 1)]
+    assert [fake_shop.product(sku)["stock_quantity"] for sku in "12"] == [4, 6]
+    assert running.sweep() == 0

@@ -4,6 +4,9 @@ A poll reads the rows above the last offset, in several id ranges side by side,
 with the new offset. Only then does it sync them, from that copy. A stop at any point therefore neither skips a row nor
 records one twice, and the table's owner is free to delete what has been polled.
 
+Ids are handed out before their transactions commit, so a row can appear behind the offset. Each poll looks back a short
+way for such rows, and from time to time a sweep compares all of the table's ids with the polled ones.
+
 The offsets are kept in the output folder, and a stream of ticks sets the pace. A streaming source written in Python
 could keep them in Spark's log instead, but could use neither Spark's JDBC reader nor its file systems.
 """
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbridge.operators.changes import is_pending, with_reject_reason
-from tillbridge.operators.keyed import without
+from tillbridge.operators.differences import missing_ids
+from tillbridge.operators.keyed import narrowed, without
 from tillbridge.plans.incremental_sync import IncrementalSync, unhandled
 from tillbridge.schemas import HIGHEST_ID, LOWEST_ID, TABLES
 from tillbridge.settings import require
@@ -37,16 +41,19 @@ class Polling:
     """A poll takes at most ``max_rows`` rows, and reads a database in up to ``id_ranges`` connections.
 
     A transaction can commit after one with a higher id. So a poll also looks for rows that it has not seen among the
-    last ``look_back_ids`` ids before its offset.
+    last ``look_back_ids`` ids before its offset. Rows that lie further back are found by a sweep, which ends every
+    ``sweep_every``-th catching up of a follower.
     """
 
     max_rows: int = 5_000_000
     id_ranges: int = 8
     look_back_ids: int = 1000
+    sweep_every: int = 60
 
     def __post_init__(self) -> None:
         require(self.max_rows >= 1 and self.id_ranges >= 1, "a poll reads at least one row in at least one range")
         require(self.look_back_ids >= 0, "a poll cannot look back a negative number of ids")
+        require(self.sweep_every >= 1, "there is at least one poll between two sweeps")
 
 
 class QueueFollower:
@@ -56,11 +63,35 @@ class QueueFollower:
         sync.tables.check("sync_log")
         self.sync, self.polling, self.log_errors = sync, polling, log_errors
         self.tables, self.out = sync.tables, sync.out
+        self._times_caught_up = 0
 
     def catch_up(self) -> None:
-        """Poll until a poll has reached the end of the queue."""
+        """Poll until a poll has reached the end of the queue, and sweep if it is time to."""
         while self.poll():
             pass
+        self._times_caught_up += 1
+        if self._times_caught_up % self.polling.sweep_every == 0:
+            self.sweep()
+
+    def sweep(self) -> int:
+        """Record and sync, as one poll, all rows up to the offset that no poll has seen. Returns their number.
+
+        Only the table's ids are read in full. A row that is found never overwrites a newer change of the same value.
+        """
+        poll_no, last_id, is_synced = self.out.read(OFFSET).first() or (0, None, True)
+        if not is_synced:
+            self._sync(poll_no, last_id)
+        if last_id is None or not (behind := self._span(LOWEST_ID, last_id)).rows:
+            return 0
+        with scratch_space(self.out.spark):
+            rows = self.tables.read_ids("sync_log", behind.first, behind.last, self.polling.id_ranges)
+            missed = materialize(missing_ids(rows, self.out.read(POLLED), "id"))
+            if missed.isEmpty():
+                return 0
+            found = self._record(poll_no + 1, narrowed(rows, missed).join(missed, "id", "left_semi"), last_id)
+        if found:
+            self._sync(poll_no + 1, last_id)
+        return found
 
     def poll(self) -> bool:
         """Record and sync the next rows, or retry the backlog if there are none. Returns whether more are waiting."""
@@ -96,14 +127,14 @@ class QueueFollower:
             parts.append(without(self.tables.read_ids("sync_log", first, last_id), seen, "id"))
         return reduce(DataFrame.unionByName, parts)
 
-    def _record(self, poll_no: int, rows: DataFrame, last_id: int) -> bool:
-        """Commit the rows and the offset, unless there are no rows."""
+    def _record(self, poll_no: int, rows: DataFrame, last_id: int) -> int:
+        """Commit the rows and the offset, unless there are no rows. Returns their number."""
         with scratch_space(self.out.spark):
             rows, counts = counting(rows.withColumn("poll_no", F.lit(poll_no)), rows_read="true")
             rows = materialize(rows)
             if counts.get["rows_read"]:
                 self.out.write_all({POLLED: rows, OFFSET: self._offset(poll_no, last_id, is_synced=False)})
-        return counts.get["rows_read"] > 0
+        return counts.get["rows_read"]
 
     def _sync(self, poll_no: int, last_id: int) -> None:
         self.sync.run(self.out.read_last(POLLED), self._error_time())
