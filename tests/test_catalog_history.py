@@ -6,8 +6,9 @@ from tests.sql import assert_matches_sql
 from tillbridge.cli import main
 from tillbridge.operators.history import lines_against_history, periods, value_changes
 from tillbridge.operators.series import in_slices
-from tillbridge.plans.catalog_history import CLOSED_PERIODS, TAILS, extend_history, read_history
+from tillbridge.plans.catalog_history import CLOSED_PERIODS, REBUILT, TAILS, extend_history, read_history
 from tillbridge.queries.sync_sql import CATALOG_HISTORY
+from tillbridge.sources.output import OutputFolder
 
 ORDERS = """order_id BIGINT, created_at TIMESTAMP_NTZ,
     line_items ARRAY<STRUCT<sku STRING, quantity DECIMAL(15,4), price DECIMAL(18,6)>>"""
@@ -61,3 +62,27 @@ def test_a_line_meets_the_period_that_holds_its_moment_and_its_gap_is_rounded_on
         (3, 2, 3, 2, Decimal("0.00"), True),
         (3, 3, None, None, None, None),
     ]
+
+
+def test_a_late_change_splits_a_period_of_its_own_series_and_is_put_on_record(spark, out):
+    def load(*levels):
+        return extend_history(frame(spark, "sync_log", [stock_change(*level) for level in levels]), out)
+
+    assert load((1, "1", 5), (4, "1", 5), (6, "1", 2), (7, "1", 3), (8, "1", 4), (2, "2", 1)) == 0
+    assert [load((3, "1", 9), (5, "2", 0)) for _ in range(2)] == [1, 0]
+    history = values(read_history(out).where("sku = '1'"), "change_id", "stock", "valid_to")
+    assert history == [(1, 5, at(3)), (3, 9, at(4)), (4, 5, at(6)), (6, 2, at(7)), (7, 3, at(8)), (8, 4, None)]
+    assert values(out.read(REBUILT), "sku", "first_id", "last_id") == [("1", 3, 8)]
+
+
+def test_loads_in_any_order_give_the_history_of_one(spark, tmp_path, as_if_large):
+    draw, loads = random.Random(11), [[], [], [], []]
+    for number in range(1, 401):
+        sku, store = draw.choice(["1", str(draw.randint(2, 30))]), draw.choice(["01", "01", None])
+        level = stock_change(number, sku, draw.choice([None, 1, 2]), store, changed_at=at(number + draw.randint(-9, 9)))
+        loads[draw.randrange(4) if number % 9 == 0 else (number - 1) // 100].append(level)
+    out = OutputFolder(spark, tmp_path / "out", max_parts=1)
+    rebuilt = [extend_history(frame(spark, "sync_log", rows + loads[0][:20]), out) for rows in loads]
+    assert all(rebuilt[1:]) and rebuilt[-1] < out.read_last(TAILS).count()
+    tables = make_tables(spark, tmp_path / "tables", sync_log=[row for rows in loads for row in rows])
+    assert_matches_sql(read_history(out), tables.folder, CATALOG_HISTORY)

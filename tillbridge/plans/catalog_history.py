@@ -1,67 +1,113 @@
 """A lasting history of prices and stock levels. The sync deletes what it has handled, so load the log before it does.
 
-Periods that no later change can touch are appended once. Each series also has a tail of at most two changes, from
+Periods that no newer change can touch are appended once. Each series also has a tail of at most two changes, from
 which the next load goes on. A load thus reads no closed period, and writes only for the series that have changed.
+
+A change can also come late, after one with a higher id, and then move any period of its series. So all changes are
+kept as they were loaded, and such a series is built again from them. Its new periods take the place of the earlier
+ones, and ``rebuilt_series`` records which change caused that.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbridge.operators.history import effective_changes, value_changes
-from tillbridge.operators.keyed import last_per_key, look_up, narrowed
+from tillbridge.operators.keyed import last_per_key, look_up, narrowed, without
 from tillbridge.schemas import MONEY, QUANTITY
+from tillbridge.settings import require
 from tillbridge.sources.output import OutputFolder, Table
-from tillbridge.sources.workspace import materialize, scratch_space
+from tillbridge.sources.workspace import counting, materialize, scratch_space
 
 _SERIES = ("sku", "kind", "store")
-_PERIOD = f"price {MONEY}, stock {QUANTITY}, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
+_NAMED = "sku STRING, kind INT, store STRING"
+_VALUE = f"price {MONEY}, stock {QUANTITY}"
+_PERIOD = f"{_VALUE}, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
+
+LOADED = Table("loaded_changes", f"change_id BIGINT, {_NAMED}, changed_at TIMESTAMP_NTZ, {_VALUE}", key="change_id")
 
-CLOSED_PERIODS = Table("closed_periods", f"change_id BIGINT, sku STRING, kind INT, store STRING, {_PERIOD}", key="sku")
+# ``load_no`` rises from one load to the next.
+CLOSED_PERIODS = Table("closed_periods", f"change_id BIGINT, {_NAMED}, {_PERIOD}, load_no BIGINT", key="sku")
 TAILS = Table(
     "series_tails",
-    f"""sku STRING, kind INT, store STRING, last_id BIGINT,
-    changes ARRAY<STRUCT<change_id BIGINT, {_PERIOD}, starts BOOLEAN>>""",
+    f"{_NAMED}, last_id BIGINT, load_no BIGINT, changes ARRAY<STRUCT<change_id BIGINT, {_PERIOD}, starts BOOLEAN>>",
     key="sku",
 )
 
+# The series had reached ``last_id`` when a load brought ``first_id``.
+REBUILT = Table("rebuilt_series", f"{_NAMED}, first_id BIGINT, last_id BIGINT, load_no BIGINT", key="sku")
+
 
 def _newest(tails: DataFrame) -> DataFrame:
-    return last_per_key(tails, _SERIES, ["last_id"])
+    return last_per_key(tails, _SERIES, ["last_id", "load_no"])
+
+
+def _by_series(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("series", F.struct(*_SERIES)).drop(*_SERIES)
+
 
+def _flat(rows: DataFrame) -> DataFrame:
+    return rows.select("series.*", "*").drop("series")
 
-def _continued(changes: DataFrame, out: OutputFolder) -> DataFrame:
-    """The changes that are newer than their series' tail, together with the tails that they continue."""
+
+def _not_loaded(changes: DataFrame, out: OutputFolder) -> DataFrame:
+    if not out.has(LOADED):
+        return changes
     changes = materialize(changes)
-    tails = _newest(narrowed(out.read(TAILS), changes.select("series.sku")))
-    tails = materialize(tails.select(F.struct(*_SERIES).alias("series"), "last_id", "changes"))
-    marked = look_up(changes, tails.drop("changes"), "series", spread_by=["change_id"])
-    newer = materialize(marked.where("last_id IS NULL OR change_id > last_id").drop("last_id"))
-    touched = tails.join(newer.select("series").distinct(), "series").select("series", F.inline("changes"))
-    return newer.unionByName(touched.withColumnRenamed("valid_from", "changed_at").select(newer.columns))
+    return without(changes, narrowed(out.read(LOADED), changes.select("change_id")), "change_id")
+
+
+def _touched_tails(new: DataFrame, out: OutputFolder) -> DataFrame:
+    """The tails of the series that have new changes, with the ``first_id`` of these, and whether that ``is_late``."""
+    firsts = new.groupBy("series").agg(F.min("change_id").alias("first_id"))
+    tails = _by_series(_newest(narrowed(out.read(TAILS), new.select("series.sku"))))
+    return tails.join(firsts, "series").selectExpr("*", "first_id < last_id AS is_late")
+
+
+def _all_changes(series: DataFrame, out: OutputFolder) -> DataFrame:
+    loaded = _by_series(narrowed(out.read(LOADED), series.select("series.sku")))
+    return look_up(loaded, series.select("series"), "series", spread_by=["change_id"], how="inner")
 
 
-def extend_history(log: DataFrame, out: OutputFolder) -> None:
+def extend_history(log: DataFrame, out: OutputFolder) -> int:
     """Add the log's price and stock changes to the folder's history, with the same result as one load of all rows.
 
-    The log may still hold rows that were loaded before, or have lost them. Each series must arrive in id order: a
-    change whose id is not above the newest loaded one of its series counts as loaded.
+    The log may still hold rows that were loaded before, or have lost them, and loads may bring ids in any order.
+    Returns the number of series that were rebuilt for late changes. Rebuilding scans the loaded changes once.
     """
-    out.consolidate(CLOSED_PERIODS)
+    require(out.has(LOADED) or not out.has(TAILS), f"the history cannot be extended without its table {LOADED.name}")
+    for table in (LOADED, CLOSED_PERIODS, REBUILT):
+        out.consolidate(table)
     out.consolidate(TAILS, _newest)
-    with scratch_space(out.spark):
-        changes = value_changes(log)
-        effective = materialize(effective_changes(_continued(changes, out) if out.has(TAILS) else changes))
+    load_no, rebuilt, written = F.lit(out.version(TAILS)), 0, {}
+    with scratch_space(out.spark), out.commit() as commit:
+        changes = _by_series(commit.write(LOADED, _flat(_not_loaded(value_changes(log), out))))
+        if out.has(TAILS):
+            touched, counts = counting(_touched_tails(changes, out), late="is_late")
+            touched = materialize(touched)
+            carried = touched.where("NOT is_late").select("series", F.inline("changes"))
+            changes = changes.union(carried.withColumnRenamed("valid_from", "changed_at").select(changes.columns))
+            if rebuilt := counts.get["late"]:
+                changes = changes.unionByName(_all_changes(touched.where("is_late"), out))
+                written[REBUILT] = _flat(touched.where("is_late"))
+        effective = materialize(effective_changes(changes))
         change = F.struct("change_id", "price", "stock", "valid_from", "valid_to", "starts")
-        tails = (
+        written[CLOSED_PERIODS] = effective.where("is_final")
+        written[TAILS] = (
             effective.where("NOT is_final")
             .groupBy(*_SERIES)
             .agg(F.max("change_id").alias("last_id"), F.sort_array(F.collect_list(change)).alias("changes"))
         )
-        out.write_all({CLOSED_PERIODS: effective.where("is_final"), TAILS: tails})
+        commit.write_all({table: rows.withColumn("load_no", load_no) for table, rows in written.items()})
+    return rebuilt
 
 
 def read_history(out: OutputFolder) -> DataFrame:
     """Every period that has been loaded, from ``valid_from`` up to but not including ``valid_to``."""
     closed = out.read(CLOSED_PERIODS)
+    columns = closed.drop("load_no").columns
+    if out.has(REBUILT):
+        rebuilt = _by_series(out.read(REBUILT)).groupBy("series").agg(F.max("load_no").alias("rebuilt_in"))
+        marked = look_up(_by_series(closed), rebuilt, "series", spread_by=["change_id"])
+        closed = _flat(marked.where("rebuilt_in IS NULL OR load_no >= rebuilt_in"))
     recent = _newest(out.read(TAILS)).select(*_SERIES, F.inline("changes")).where("starts")
-    return closed.unionByName(recent.select(closed.columns))
+    return closed.select(columns).union(recent.select(columns))
