@@ -20,7 +20,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbridge.operators.listings import LISTED_ENDPOINTS
-from tillbridge.plans import change_capture, copies, log_upkeep, order_intake, order_upkeep, settle
+from tillbridge.plans import change_capture, copies, log_upkeep, order_intake, order_upkeep, sent_products, settle
 from tillbridge.plans.catalog_history import TAILS, extend_history
 from tillbridge.plans.full_sync import FullSync
 from tillbridge.plans.incremental_sync import BACKLOG, IncrementalSync
@@ -195,6 +195,7 @@ def _status(run: _Run) -> None:
     """show how far the sync has got with each writer's changes, and how many sends are in doubt"""
     writer_progress(run.out).show()
     print(f"{run.out.read(BACKLOG).count()} changes are left, and {run.out.read(IN_DOUBT).count()} sends in doubt")
+    print(f"{sent_products.creates(run.out).where('in_doubt').count()} creates of full syncs are in doubt")
 
 
 def _download(run: _Run) -> None:
@@ -222,8 +223,8 @@ def _drain(run: _Run) -> None:
 
 def _history(run: _Run) -> None:
     """add the log's price and stock changes to the lasting history"""
-    extend_history(run.tables.read("sync_log"), run.out)
-    print(f"extended {run.out.read_last(TAILS).count()} series")
+    rebuilt = extend_history(run.tables.read("sync_log"), run.out)
+    print(f"extended {run.out.read_last(TAILS).count()} series, and rebuilt {rebuilt} of them for late changes")
 
 
 def _full_sync(run: _Run) -> None:
@@ -337,7 +338,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, tables, output, store, shop)
     follow.add_argument("--interval", type=int, default=POLL_SECONDS, metavar="SECONDS")
     follow.add_argument("--once", action="store_true", help="follow the queue to its end, and stop")
-    for name in ("--max-rows", "--id-ranges", "--look-back-ids"):
+    for name in ("--max-rows", "--id-ranges", "--look-back-ids", "--sweep-every"):
         follow.add_argument(name, type=int)
 
     download = command("download", _download, output, pace)
