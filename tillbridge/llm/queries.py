@@ -42,6 +42,7 @@ def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataF
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+@self_contained
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
@@ -54,6 +55,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+@self_contained
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, by trees that have not seen the labels of a held-out fifth."""
     held_out = _in_fold(0, 5)
