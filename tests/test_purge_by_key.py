@@ -6,6 +6,7 @@ import pytest
 
 from tests.costs import bytes_counted
 from tests.rows import INTAKE, NOON, RATE, add_file, delivery, frame, ledger_row, make_tables, order, values
+from tillbridge.operators.differences import differing_keys
 from tillbridge.plans.order_intake import LEDGER, QUOTE_LINES, QUOTES
 from tillbridge.plans.order_lifecycle import booked_orders, run_lifecycle
 from tillbridge.plans.order_upkeep import PURGED_DOCS, PURGED_LOG, purge_orders, renew_copies
@@ -89,3 +90,30 @@ def test_a_ledger_row_that_the_back_office_adds_for_a_called_off_order_goes_too(
     add_file(tables, "sync_log", [ledger_row(1, 7, None), ledger_row(2, 8, None)])
     run_lifecycle(cancellation.limit(0), tables, INTAKE, out, NOON)
     assert values(booked_orders(out), "order_id", "purged") == [(7, True), (8, False)]
+
+
+def test_keys_differ_by_their_copies_and_by_where_nested_nulls_are(spark):
+    schema = "id BIGINT, lines ARRAY<STRUCT<sku STRING, unit STRING>>"
+    same = [(1, [{"sku": "a", "unit": "b"}]), (1, None), (2, [])]
+    before = frame(spark, schema, [*same, (3, [{"sku": "a"}]), (4, None), (5, [])])
+    after = frame(spark, schema, [*same, (2, []), (3, [{"unit": "a"}]), (4, []), (6, [])])
+    assert values(differing_keys(before, after, "id"), "id") == [2, 3, 4, 5, 6]
+
+
+def test_renewing_the_copies_writes_only_the_ranges_with_an_edited_deleted_or_late_row(spark, out):
+    def log(absent, edited):
+        ids = spark.range(1_000_000).where(f"id <> {absent}")
+        rows = ids.selectExpr("id", "3 AS kind", "id AS sale_id", f"IF(id = {edited}, 5, 1) AS status_code")
+        return materialize(rows.unionByName(frame(spark, "sync_log"), allowMissingColumns=True))
+
+    def written(rows):
+        before = bytes_counted(spark, "bytesWritten")
+        renew_copies(rows, frame(spark, "trade_docs"), out)
+        return bytes_counted(spark, "bytesWritten") - before
+
+    earlier, later = log(absent=9, edited=-1), log(absent=600_000, edited=11)
+    whole_copy = written(earlier)
+    purge_orders(earlier, frame(spark, "trade_docs"), orders(spark, 7), out)
+    assert written(later) < whole_copy / 10
+    copy, expected = (rows.select("id", "status_code") for rows in (out.read(PURGED_LOG), later.where("id <> 7")))
+    assert copy.count() == expected.count() and copy.exceptAll(expected).isEmpty()

@@ -370,7 +370,7 @@ def _parser() -> argparse.ArgumentParser:
     command("snapshot", _snapshot, tables, output)
     purge = command("purge", _purge, tables, output)
     purge.add_argument("--orders", required=True, help="a CSV list of order ids")
-    purge.add_argument("--renew-copies", action="store_true", help="copy the input tables whole again, with all edits")
+    purge.add_argument("--renew-copies", action="store_true", help="also pick up edits and deletions of older rows")
     command("migrate", _migrate, output).add_argument("logs", nargs="+", help="stored logs, as Parquet")
 
     query = command("query", _query)

@@ -10,7 +10,7 @@ from tillbridge.operators.ledger import IS_LEDGER_ROW, IS_QUOTE, first_entries,
 from tillbridge.plans.order_intake import LAST_QUOTE, LEDGER, PURGED, QUOTE_LINES, QUOTES, current_ledger, last_quote_id
 from tillbridge.schemas import TABLES
 from tillbridge.sources.database import OUTCOMES, Database
-from tillbridge.sources.key_ranges import Deletion
+from tillbridge.sources.key_ranges import Deletion, bring_up_to_date
 from tillbridge.sources.output import OutputFolder, Table, side_by_side
 from tillbridge.sources.workspace import materialize, scratch_space
 
@@ -71,11 +71,19 @@ def purge_orders(
 
 
 def renew_copies(log: DataFrame, trade_docs: DataFrame, out: OutputFolder) -> None:
-    """Copy the log and the trade documents whole again, without all that has been purged so far."""
-    kept_log, kept_docs = purge(log, trade_docs, out.read(PURGED))
-    copies = {PURGED_LOG: kept_log.repartitionByRange("id"), PURGED_DOCS: kept_docs.repartitionByRange("doc_id")}
-    with out.commit(whole=True) as commit:
-        commit.write_all(copies | {COPY_MARKS: _marks(log, trade_docs, out.read(COPY_MARKS))})
+    """Make the copies equal to the log and the trade documents again, without all that has been purged so far.
+
+    This picks up edited and deleted rows, and those that came late with a low id. Both sides are compared by digests,
+    and only the id ranges that differ are written.
+    """
+    copies = dict(zip((PURGED_LOG, PURGED_DOCS), purge(log, trade_docs, out.read(PURGED))))
+    with scratch_space(out.spark), out.commit() as commit:
+        for table, rows in copies.items():
+            if out.has(table):
+                bring_up_to_date(table, rows, commit)
+            else:
+                commit.write(table, rows.repartitionByRange(table.key))
+        commit.write(COPY_MARKS, _marks(log, trade_docs, out.read(COPY_MARKS)))
 
 
 def uncopied(log: DataFrame, trade_docs: DataFrame, out: OutputFolder) -> tuple[DataFrame, DataFrame]:

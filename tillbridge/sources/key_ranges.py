@@ -1,12 +1,14 @@
-"""Deleting by key from a table that is stored in key ranges. Only the ranges that hold a key are written again."""
+"""Changing a table that is stored in key ranges, by key. Only the ranges that hold a key are written again."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillbridge.operators.differences import differing_keys
 from tillbridge.operators.keyed import narrowed, one_of, without_among
 from tillbridge.settings import require
 from tillbridge.sources.output import Commit, Table
+from tillbridge.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -33,3 +35,10 @@ class Deletion:
             rows = left if rows is None else left.unionByName(rows)
         if rows is not None:
             commit.replace_ranges(self.table, touched, rows.repartitionByRange(key))
+
+
+def bring_up_to_date(table: Table, rows: DataFrame, commit: Commit) -> None:
+    """Make the table hold exactly the rows, whose keys are not null, by rewriting the ranges in which it differs."""
+    changed = materialize(differing_keys(commit.folder.read(table), rows, table.key))
+    if not changed.isEmpty():
+        Deletion(table, changed, added=narrowed(rows, changed).join(changed, table.key, "left_semi")).apply(commit)
