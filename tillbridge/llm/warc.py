@@ -2,7 +2,7 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
@@ -23,10 +23,13 @@ from tillbridge.llm.warc_format import (
     sha256_label,
     split_http,
 )
+from tillbridge.llm.warc_ranges import can_open, cut_into_ranges, open_archive
 from tillbridge.operators.keyed import look_up, sparse_join
+from tillbridge.settings import require
 from tillbridge.sources.workspace import materialize
 
 ARCHIVE_BYTES = 16 << 20
+RANGE_BYTES = 64 << 20
 
 # About what a record takes up as a row, without its payload.
 _ROW_BYTES = 1000
@@ -148,30 +151,55 @@ def _entry(found: Record | Gap) -> dict:
     }
 
 
-def _entries(schema: pa.Schema, max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_files(max_record_bytes: int, files: pa.RecordBatch) -> Iterator[dict]:
+    for path, content in zip(files["path"].to_pylist(), files["content"]):
+        for found in salvage(content.as_py(), max_record_bytes):
+            yield _entry(found) | {"file": path}
+
+
+def _in_ranges(max_record_bytes: int, ranges: pa.RecordBatch) -> Iterator[dict]:
+    for part in ranges.to_pylist():
+        with open_archive(part["path"]) as archive:
+            for found in salvage(archive, max_record_bytes, part["start"], part["stop"]):
+                yield _entry(found) | {"file": part["path"]}
+
+
+def _entries(schema: pa.Schema, read: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for found in salvage(content.as_py(), max_record_bytes):
-                rows.append(_entry(found) | {"file": path})
-                size += _ROW_BYTES + len(rows[-1].get("payload") or b"")
-                if size >= CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
+    for row in (row for batch in batches for row in read(batch)):
+        rows.append(row)
+        size += _ROW_BYTES + len(row.get("payload") or b"")
+        if size >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """A row per sound record and per gap of the folder's ``.warc``, ``.warc.gz`` and ``part-*`` files.
 
     Every row has its ``file``, ``offset`` and ``length`` in bytes. A gap has only a ``problem`` besides. A record has
     its type, id, target, all its ``fields``, and its ``payload`` with size and SHA-256. A revisit has no payload, and
-    the size and digest that it states. A task holds one file at a time, so files must fit into its memory.
+    the size and digest that it states.
+
+    A file above ``range_bytes`` is parsed twice, in ranges of about that size, and gives the same rows without being
+    held by any task. That takes a file system which PyArrow can open; on another, files must fit into a task's memory.
     """
+    require(range_bytes >= 1, "a range has at least one byte")
     use_small_batches(spark)
+
+    def entries(parts: DataFrame, read: Callable) -> DataFrame:
+        return parts.mapInArrow(partial(_entries, arrow_schema(_ENTRIES), partial(read, max_record_bytes)), _ENTRIES)
+
     files = spark.read.format("binaryFile").option("pathGlobFilter", "{*.warc,*.warc.gz,part-*}").load(folder)
-    read = partial(_entries, arrow_schema(_ENTRIES), max_record_bytes)
-    return files.select("path", "content").mapInArrow(read, _ENTRIES)
+    is_large = F.col("length") > range_bytes
+    large = files.where(is_large).select("path", "length")
+    if not (example := large.first()) or not can_open(example.path):
+        return entries(files.select("path", "content"), _in_files)
+    whole = entries(files.where(~is_large).select("path", "content"), _in_files)
+    return whole.union(entries(cut_into_ranges(large, range_bytes, max_record_bytes), _in_ranges))
 
 
 def salvage_archives(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:

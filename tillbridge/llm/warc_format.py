@@ -10,8 +10,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Generator, Iterator, Mapping
+from typing import NamedTuple, Protocol
 
 # A single record that is larger than this is set aside as a gap, since it could exhaust a task's memory.
 MAX_RECORD_BYTES = 1 << 30
@@ -29,6 +29,14 @@ _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _READ_BYTES = 1 << 14
 
 
+class Archive(Protocol):
+    """The bytes of an archive, or a file that can be sliced like them."""
+
+    def __len__(self) -> int: ...
+
+    def __getitem__(self, part: slice, /) -> bytes: ...
+
+
 class Record(NamedTuple):
     """A sound record, with the bytes of the archive that hold it. The names of its fields are in lower case."""
 
@@ -116,7 +124,7 @@ def _plain_record(data: bytes, start: int, max_bytes: int) -> Record:
 class _Member:
     """The gzip member at a place of an archive. ``length`` is how much of it has been read."""
 
-    def __init__(self, data: bytes, start: int):
+    def __init__(self, data: Archive, start: int):
         self._data, self._start, self._inflater = data, start, zlib.decompressobj(_GZIP_FORMAT)
         self.length = 0
 
@@ -154,13 +162,38 @@ class _Member:
             yield Gap(self._start, self.length, problem)
 
 
-def salvage(data: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
-    """The records and gaps of an archive, in order. All that lies inside a gzip member has the member's place."""
-    place, gap = 0, None
-    while place < len(data):
+def _record_at(data: Archive, start: int, max_bytes: int) -> Record:
+    """The plain record at a place, of which more is fetched until it is whole."""
+    size = _READ_BYTES
+    while True:
+        try:
+            return _plain_record(data[start : start + size], 0, max_bytes)._replace(offset=start)
+        except _CutOff:
+            if start + size >= len(data):
+                raise
+            size *= 2
+
+
+def _next_start(data: Archive, start: int, stop: int) -> int:
+    """The first place of a range at which a member or a version line begins, or else the range's end."""
+    for place in range(start, stop, _READ_BYTES):
+        if found := _ANY_START.search(data[place : place + _READ_BYTES + len("WARC/1.1\r")]):
+            return min(place + found.start(), stop)
+    return stop
+
+
+def salvage(
+    data: Archive, max_record_bytes: int = MAX_RECORD_BYTES, start: int = 0, stop: int | None = None
+) -> Generator[Record | Gap, None, int]:
+    """The records and gaps of an archive, in order. All that lies inside a gzip member has the member's place.
+
+    Of a range, it gives those that begin there, and returns the place at which the last of them ends.
+    """
+    place, stop, gap = start, len(data) if stop is None else stop, None
+    while place < stop:
         try:
-            is_member = data.startswith(_GZIP_START, place)
-            unit = _Member(data, place) if is_member else _plain_record(data, place, max_record_bytes)
+            is_member = data[place : place + len(_GZIP_START)] == _GZIP_START
+            unit = _Member(data, place) if is_member else _record_at(data, place, max_record_bytes)
             for entry in unit.entries(max_record_bytes) if is_member else [unit]:
                 if gap:
                     yield gap._replace(length=place - gap.offset)
@@ -169,7 +202,7 @@ def salvage(data: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[R
             place += unit.length
         except _Damage as damage:
             gap = gap or Gap(place, 0, str(damage))
-            following = _ANY_START.search(data, place + 1)
-            place = following.start() if following else len(data)
+            place = _next_start(data, place + 1, stop)
     if gap:
         yield gap._replace(length=place - gap.offset)
+    return place
