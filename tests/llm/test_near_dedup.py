@@ -10,6 +10,7 @@ from tests.rows import frame, values
 from tillbridge.llm import linking, near_dedup, queries, queries_sql
 from tillbridge.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from tillbridge.llm.sketches import may_be_similar, overlaps
+from tillbridge.operators import components
 
 
 def shingles(text, width):
@@ -68,6 +69,14 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, as_if_large, configure
     assert values(found) == brute_force(texts, similarity)
 
 
+def test_groups_stay_whole_when_their_links_are_too_many_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
+    texts = [" ".join(edited(prose(number % 3, 200), number, 1)) for number in range(90)]
+    expected = brute_force(texts, Similarity(3, 85))
+    assert sum(kept for *_, kept in expected) == 3
+    assert values(find_near_duplicates(documents(spark, texts), Similarity(3, 85))) == expected
+
+
 def test_a_large_group_of_near_copies_is_compared_in_linear_time_and_small_blocks(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(linking, "BLOCK_MEMBERS", 20)
     log = tmp_path / "comparisons"

@@ -67,7 +67,7 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """The rows with each node in the column replaced by its root, if it has one."""
     roots = merges.selectExpr(f"node AS {column}", "root AS new_name")
     joined = look_up(rows, roots, column, spread_by=rows.columns)
-    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
