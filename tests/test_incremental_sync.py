@@ -165,6 +165,17 @@ def test_after_a_stop_no_portion_that_was_committed_is_sent_again(spark, tmp_pat
     assert values(out.read(ACKNOWLEDGED), "id") == [*range(1, 31), 99]
 
 
+def test_a_portion_gives_every_sending_task_a_full_share(spark, tmp_path, fake_shop, out):
+    listed = [{"id": number, "sku": str(number)} for number in range(1, 61)]
+    fake_shop.set(products=listed)
+    tables = make_tables(spark, tmp_path / "tables", shop_products=listed)
+    shop = fake_shop.connect(tables.read("shop_products"), parallel_requests=3)
+    sync = IncrementalSync(tables, shop, SyncSettings(changes_per_commit=10), out)
+    run(sync, *(stock_change(row["id"], row["sku"], 7) for row in listed))
+    assert len(out.paths(RESULTS)) == 2
+    assert sorted(entry["id"] for entry in fake_shop.sent("update")) == list(range(1, 61))
+
+
 @pytest.mark.parametrize("live", [True, False])
 def test_the_shop_ends_up_right_whatever_the_order_of_arrival_and_the_failures(spark, tmp_path, fake_shop, out, live):
     rows = awkward_rows(seed=5)

@@ -13,7 +13,7 @@ from tests.test_queries_match_sql import STATEMENTS
 from tillbridge.cli import QUERIES
 from tillbridge.functions.text import sku_order
 from tillbridge.operators import components
-from tillbridge.operators.keyed import first_per_key, is_small, last_per_key, look_up, narrowed, sparse_join
+from tillbridge.operators.keyed import first_per_key, in_portions, is_small, last_per_key, look_up, narrowed, sparse_join
 from tillbridge.operators.numbering import Numbering, number_rows
 from tillbridge.sources.workspace import materialize
 
@@ -61,6 +61,12 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark, configure, capsys)
     assert narrowed(large, large) is large
 
 
+def test_a_portion_is_stored_for_several_tasks_to_read(spark, as_if_large):
+    portions = in_portions(spark.range(3000), "id", 3)
+    assert sorted(key for portion in portions for key in values(portion, "id")) == list(range(3000))
+    assert all(len(values(portion.select(F.input_file_name()).distinct())) > 1 for portion in portions)
+
+
 def test_rows_are_numbered_without_gaps_across_ranges(spark, as_if_large):
     skus = [str(number) for number in random.Random(1).sample(range(200_000), 3000)]
     numbered = number_rows(frame(spark, "sku STRING", [(sku,) for sku in skus]), sku_order(), "place", after=2**40)
