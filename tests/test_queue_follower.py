@@ -4,9 +4,11 @@ import random
 import time
 import uuid
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 
+from tests.costs import bytes_counted
 from tests.rows import INTAKE, add_file, at, change, frame, ledger_row, make_tables, stock_change, values
 from tillbridge.cli import main
 from tillbridge.operators.differences import missing_ids
@@ -50,6 +52,16 @@ def test_polls_stay_within_their_limit_whatever_the_gaps_between_ids(tables, fol
     assert set(polls) == set(range(1, polls[-1] + 1)) and max(map(polls.count, polls)) <= 6
 
 
+def test_a_poll_writes_its_rows_once(spark, tables, follower, out, monkeypatch):
+    monkeypatch.setattr(IncrementalSync, "run", lambda *_: None)
+    add_file(tables, "sync_log", [stock_change(number, str(number), number) for number in range(20_000)])
+    before = bytes_counted(spark, "bytesWritten")
+    follower().catch_up()
+    stored = sum(file.stat().st_size for file in Path(out.root, POLLED.name).rglob("*.parquet"))
+    assert bytes_counted(spark, "bytesWritten") - before < 1.2 * stored
+    assert out.read(POLLED).count() == 20_000
+
+
 def test_an_empty_poll_sends_only_retries_and_a_slow_transaction_is_not_skipped(tables, follower, fake_shop, out):
     fake_shop.set(refused=["2"])
     blank = change(9, 10, "4", {"descripcion": " "})

@@ -11,6 +11,7 @@ The offsets are kept in the output folder, and a stream of ticks sets the pace.
 could keep them in Spark's log instead, but could use neither Spark's JDBC reader nor its file systems.
 """
 
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -21,13 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbridge.operators.changes import is_pending, with_reject_reason
 from tillbridge.operators.differences import missing_ids
-from tillbridge.operators.keyed import narrowed, without
+from tillbridge.operators.keyed import narrowed, reusable, without
 from tillbridge.plans.incremental_sync import IncrementalSync, unhandled
 from tillbridge.schemas import HIGHEST_ID, LOWEST_ID, TABLES
 from tillbridge.settings import require
 from tillbridge.sources.output import OutputFolder, Table
 from tillbridge.sources.tables import IdSpan
-from tillbridge.sources.workspace import counting, materialize, scratch_space
+from tillbridge.sources.workspace import materialize, scratch_space
 from tillbridge.streaming.runner import start_batches
 
 POLL_SECONDS = 60
@@ -56,6 +57,10 @@ class Polling:
         require(self.sweep_every >= 1, "there is at least one poll between two sweeps")
 
 
+class _NothingPolled(Exception):
+    """Gives up the commit of a poll whose rows were all deleted before they could be copied."""
+
+
 class QueueFollower:
     """Polls the sync's ``sync_log`` table. One follower at a time may use an output folder."""
 
@@ -129,12 +134,13 @@ class QueueFollower:
 
     def _record(self, poll_no: int, rows: DataFrame, last_id: int) -> int:
         """Commit the rows and the offset, unless there are no rows. Returns their number."""
-        with scratch_space(self.out.spark):
-            rows, counts = counting(rows.withColumn("poll_no", F.lit(poll_no)), rows_read="true")
-            rows = materialize(rows)
-            if counts.get["rows_read"]:
-                self.out.write_all({POLLED: rows, OFFSET: self._offset(poll_no, last_id, is_synced=False)})
-        return counts.get["rows_read"]
+        if not rows.isEmpty():
+            with suppress(_NothingPolled), self.out.commit() as commit:
+                if not (count := commit.write(POLLED, rows.withColumn("poll_no", F.lit(poll_no))).count()):
+                    raise _NothingPolled
+                commit.write(OFFSET, self._offset(poll_no, last_id, is_synced=False))
+                return count
+        return 0
 
     def _sync(self, poll_no: int, last_id: int) -> None:
         self.sync.run(self.out.read_last(POLLED), self._error_time())
@@ -157,7 +163,7 @@ def start_following(follower: QueueFollower, interval_seconds: int | None = POLL
 def polled_rows(out: OutputFolder) -> DataFrame:
     """Every row as it was polled, with its ``outcome``: ignored, unusable, handled, or still waiting for the shop."""
     polled = out.read(POLLED)
-    waiting = unhandled(polled.where(is_pending()), out).selectExpr("id", "true AS is_waiting")
+    waiting = reusable(unhandled(polled.where(is_pending()), out).selectExpr("id", "true AS is_waiting"))
     outcome = (
         F.when(~is_pending().eqNullSafe(True), "ignored")
         .when(F.isnotnull("reason"), "unusable")
