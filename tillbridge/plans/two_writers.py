@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbridge.codes import Kind
 from tillbridge.operators.changes import CHANGE_KEY
-from tillbridge.operators.keyed import look_up
+from tillbridge.operators.keyed import look_up, reusable
 from tillbridge.plans.change_capture import capture_changes
 from tillbridge.plans.incremental_sync import BACKLOG, IncrementalSync
 from tillbridge.plans.journal import JOURNAL, WRITER_MARKS, Journal
@@ -29,9 +29,12 @@ def change_outcomes(out: OutputFolder, store: str) -> DataFrame:
     shown = known_products(out).selectExpr("sku AS item", "regular_price", "stock_quantity")
     at_store = (F.col("kind") == Kind.STOCK) & (F.col("store") == store)
     value = F.when(F.col("kind") == Kind.PRICE, F.col("regular_price")).when(at_store, F.col("stock_quantity"))
-    winners = journal.where("usable AND NOT outdated").groupBy("run_no", *CHANGE_KEY)
+    rivals = journal.where("usable AND NOT outdated").groupBy("run_no", *CHANGE_KEY)
+    winners = reusable(rivals.agg(F.max("change_no").alias("change_no")))
+    is_shown = ((F.col("kind") == Kind.PRICE) | at_store).eqNullSafe(True)
     decided = (
-        look_up(winners.agg(F.max("change_no").alias("change_no")), shown, "item", spread_by=["change_no"])
+        look_up(winners.where(is_shown), shown, "item", spread_by=["change_no"])
+        .unionByName(winners.where(~is_shown), allowMissingColumns=True)
         .join(out.read(BACKLOG).selectExpr("id AS change_no", "'failed' AS failure"), "change_no", "left")
         .select(
             "change_no",
