@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_rows
+from tests.costs import rows_shuffled
 from tests.rows import frame, make_tables, values
 from tests.sql import assert_matches_sql
 from tests.test_queries_match_sql import STATEMENTS
@@ -61,6 +62,19 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark, configure, capsys)
     assert narrowed(large, large) is large
 
 
+def test_a_table_little_larger_than_the_keys_is_not_searched_for_their_ranges(spark, as_if_large):
+    table, keys = spark.range(60_000), spark.range(0, 60_000, 3)
+    assert rows_shuffled(spark, lambda: narrowed(table, keys)) <= 20_000
+    assert values(narrowed(table, keys), "id") == list(range(0, 60_000, 3))
+
+
+def test_only_gaps_that_save_reading_are_tested_for(spark, as_if_large, capsys):
+    keys = spark.range(0, 30_000, 5).union(spark.range(900_000, 930_000, 5))
+    near = narrowed(spark.range(10**6), keys)
+    assert set(re.findall(r"<= (\d+)", plan_of(near, capsys))) == {"29995", "929995"}
+    assert values(near, "id") == values(keys, "id")
+
+
 def test_a_portion_is_stored_for_several_tasks_to_read(spark, as_if_large):
     portions = in_portions(spark.range(3000), "id", 3)
     assert sorted(key for portion in portions for key in values(portion, "id")) == list(range(3000))
